@@ -13,7 +13,7 @@ from shoptrail.functions.times import (
     parse_instant,
     utc_day,
 )
-from shoptrail.operators.decode import is_array, is_blank, parse_lines, raw_field
+from shoptrail.operators.decode import is_array, is_blank, parse_lines, raw_field, typed_object
 from shoptrail.operators.filters import with_time
 from shoptrail.operators.measures import max_before
 from shoptrail.operators.paths import VISITOR
@@ -71,9 +71,6 @@ def profile_schema(lines: DataFrame) -> DataFrame:
     # Lets the last of two equal keys win, as it does when events are decoded.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    def members(value: Column) -> Column:
-        return F.try_variant_get(value, "$", "map<string, variant>")
-
     def typed_keys(values: Column, prefix: str) -> Column:
         typed = F.transform(
             F.map_entries(values),
@@ -85,13 +82,9 @@ def profile_schema(lines: DataFrame) -> DataFrame:
         return F.coalesce(typed, F.array())
 
     top = F.col("top")
-    name = F.try_element_at(top, F.lit("event"))
-    properties = members(F.try_element_at(top, F.lit("properties")))
-    objects = (
-        parse_lines(lines)
-        .where(F.col("record").isNotNull())
-        .select("file_name", members(F.try_parse_json("line")).alias("top"))
-    )
+    name = top["event"]
+    properties = F.try_variant_get(top["properties"], "$", "map<string, variant>")
+    objects = lines.select("file_name", typed_object().alias("top"))
     # Lines come in few shapes, so they are counted before their fields are spread out.
     shapes = objects.groupBy(
         "file_name",

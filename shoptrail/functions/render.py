@@ -74,6 +74,12 @@ def counts_record() -> Column:
     return _fill(COUNTS_RECORD, "user_id", "product_id", *counters)
 
 
+def recorded_total(record: Column | str) -> Column:
+    """Read the sum of the counters back from a :func:`counts_record`: its last four numbers."""
+    numbers = F.regexp_extract_all(record, F.lit(r"(\d+)"))
+    return sum(F.element_at(numbers, -place).cast("long") for place in range(1, 5))
+
+
 def single_line(text: Column | str) -> Column:
     """Spell out line breaks, so that the text takes exactly one line of a file."""
     return _escaped(as_column(text), _LINE_BREAK_ESCAPES)

@@ -12,10 +12,15 @@ from shoptrail.operators.decode import STRICT, check_error_mode, decode_events
 from shoptrail.operators.filters import browsing, with_time
 from shoptrail.operators.paths import count_paths, count_view_led_paths, find_paths
 from shoptrail.operators.touches import count_user_products, counter_total
-from shoptrail.sources.files import SharedPath
 from shoptrail.sources.log import read_log
-from shoptrail.sources.scratch import materialize
-from shoptrail.sources.sinks import is_complete, read_report, write_report, write_table
+from shoptrail.sources.scratch import materialize, scratch_scope
+from shoptrail.sources.sinks import (
+    check_target,
+    is_complete,
+    read_report,
+    write_report,
+    write_table,
+)
 
 
 def product_path_frequency(events: DataFrame, on_error: str = STRICT) -> DataFrame:
@@ -48,16 +53,34 @@ def view_led_path_report(events: DataFrame, on_error: str = STRICT) -> DataFrame
 
 @dataclass(frozen=True)
 class _Job:
+    """How to compute a result, what each of its rows adds to the total, and how it prints."""
+
     compute: Callable[[DataFrame, str], DataFrame]
     amount: Callable[[], Column]
-    is_report: bool = False
+    line: Callable[[], Column]
+    amount_in_line: Callable[[str], Column]
+    always_text: bool = False
 
 
 JOBS = {
-    "product_path_frequency": _Job(product_path_frequency, lambda: F.col("frequency")),
-    "user_product_counts": _Job(lambda events, _: user_product_counts(events), counter_total),
+    "product_path_frequency": _Job(
+        compute=product_path_frequency,
+        amount=lambda: F.col("frequency"),
+        line=lambda: render.report_line("path"),
+        amount_in_line=render.reported_frequency,
+    ),
+    "user_product_counts": _Job(
+        compute=lambda events, on_error: user_product_counts(events),
+        amount=counter_total,
+        line=lambda: F.col("record"),
+        amount_in_line=render.recorded_total,
+    ),
     "view_led_path_report": _Job(
-        view_led_path_report, lambda: render.reported_frequency("line"), is_report=True
+        compute=view_led_path_report,
+        amount=lambda: F.col("frequency"),
+        line=lambda: F.col("line"),
+        amount_in_line=render.reported_frequency,
+        always_text=True,
     ),
 }
 DEFAULT_JOBS = ("product_path_frequency",)
@@ -70,11 +93,13 @@ def run_jobs(
     jobs: Sequence[str] = DEFAULT_JOBS,
     on_error: str = STRICT,
     log_format: str = "text",
+    as_text: bool = False,
 ) -> DataFrame:
     """Run jobs over a log and write each result to ``output_dir/<job>``, replacing the old one.
 
-    Several jobs share one decoding of the log. The report is written as text and the others as
-    Parquet; a folder gets its ``_SUCCESS`` marker only once it is whole.
+    Several jobs share one decoding of the log. The view-led report is written as text, and the
+    other results as Parquet unless ``as_text`` is set. A folder gets its ``_SUCCESS`` marker only
+    once it is whole.
 
     Returns:
         For each ``job``, the ``result_rows`` read back from its folder and the ``total`` of their
@@ -86,28 +111,34 @@ def run_jobs(
     check_error_mode(on_error)
     targets = {name: f"{output_dir}/{name}" for name in jobs}
     for target in targets.values():
-        if SharedPath(spark, target).holds(SharedPath(spark, input_path)):
-            raise ValueError(f"Writing {target} would replace the input")
-
-    events = decode_events(read_log(spark, input_path, log_format), on_error)
-    if len(targets) > 1:
-        events = materialize(events.drop("event"))
+        check_target(spark, target, input_path)
 
     summary = []
-    for name, target in targets.items():
-        job = JOBS[name]
-        result = job.compute(events, on_error)
-        written = (
-            write_report(result, target, "position") if job.is_report else write_table(result, target)
-        )
-        rows, total = written.agg(F.count("*"), F.sum(job.amount())).first()
-        summary.append({"job": name, "result_rows": rows, "total": total or 0})
+    with scratch_scope(spark):
+        events = decode_events(read_log(spark, input_path, log_format), on_error)
+        if len(targets) > 1:
+            events = materialize(events.drop("event"))
+        for name, target in targets.items():
+            job = JOBS[name]
+            rows, total = _write(job, job.compute(events, on_error), target, as_text)
+            summary.append({"job": name, "result_rows": rows, "total": total or 0})
     return spark.createDataFrame(pa.Table.from_pylist(summary))
 
 
-def read_result(spark: SparkSession, output_dir: str, job: str) -> DataFrame:
+def read_result(spark: SparkSession, output_dir: str, job: str, as_text: bool = False) -> DataFrame:
     """Read what :func:`run_jobs` wrote for a job, refusing the remains of a stopped run."""
     target = f"{output_dir}/{job}"
     if not is_complete(spark, target):
         raise FileNotFoundError(f"No complete result in {target}")
-    return read_report(spark, target) if JOBS[job].is_report else spark.read.parquet(target)
+    is_text = as_text or JOBS[job].always_text
+    return read_report(spark, target) if is_text else spark.read.parquet(target)
+
+
+def _write(job: _Job, result: DataFrame, target: str, as_text: bool) -> tuple[int, int | None]:
+    if as_text or job.always_text:
+        order = "position" if "position" in result.columns else None
+        written = write_report(result.withColumn("line", job.line()), target, order)
+        amount = job.amount_in_line("line")
+    else:
+        written, amount = write_table(result, target), job.amount()
+    return written.agg(F.count("*"), F.sum(amount)).first()

@@ -5,50 +5,91 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import VIEW
 from shoptrail.operators.filters import product_browsing
+from shoptrail.operators.measures import previous_row
 from shoptrail.operators.skew import HotKeys, salted_join
 from shoptrail.operators.steps import next_step, path_steps
 from shoptrail.sources.scratch import materialize
 
+# Taken off a successor's count, since one that was seen only once is seldom seen again.
+DISCOUNT = 0.75
+
 
 def predict_next_products(events: DataFrame, cutoff: datetime) -> DataFrame:
     """For each transition from the cutoff on, the ``actual`` next product and the ``predicted``.
 
-    The model is a first-order Markov chain with back-off, trained on the steps before the cutoff.
-    It predicts the product's most frequent successor, and of equally frequent ones the one that is
-    most often moved to at all. A product without successors gets the most frequent one of its
-    type, and failing that the most common product.
+    A visitor stays with the product, goes back to the one before, or moves on. How often each
+    happens, and where each product's visitors move on to, is learned from the steps before the
+    cutoff. The likeliest of the three that names a product from those steps is predicted, and
+    failing that the most common product.
     """
-    steps = path_steps(product_browsing(events), next=next_step("product_id", "received_at"))
+    came_from = previous_row("kind", "product_id").then(
+        lambda previous: F.when(previous.kind == VIEW, previous.product_id)
+    )
+    steps = path_steps(
+        product_browsing(events), came_from=came_from, next=next_step("product_id", "received_at")
+    )
     steps = materialize(
-        steps.where(F.col("product_id").isNotNull()).select(
+        steps.where(F.isnotnull("product_id")).select(
             "seq",
             "product_id",
-            "product_type",
+            "came_from",
             F.col("next.product_id").alias("actual"),
             (F.col("received_at") < cutoff).alias("starts_before"),
             (F.col("next.received_at") < cutoff).alias("ends_before"),
         )
     )
-    transitions = steps.where(F.col("actual").isNotNull())
-    training = transitions.where("ends_before")
-    arrivals = training.groupBy("actual").agg(F.count("*").alias("arrivals"))
+    training = steps.where("starts_before").withColumn(
+        "actual", F.when(F.col("ends_before"), F.col("actual"))
+    )
+    stays = F.col("actual") == F.col("product_id")
+    returns = ~stays & F.col("actual").eqNullSafe(F.col("came_from"))
+    shares = training.where(F.isnotnull("actual")).agg(
+        F.avg(stays.cast("int")), F.avg(F.when(F.isnotnull("came_from"), returns.cast("int")))
+    )
+    stay_share, return_share = (share or 0.0 for share in shares.first())
+    products = materialize(_best_successors(training, ~stays & ~returns))
+
+    later = steps.where(~F.col("starts_before") & F.isnotnull("actual"))
+    staying = products.withColumn("stay_chance", F.lit(stay_share))
+    returning = products.select(
+        F.col("product_id").alias("came_from"), F.lit(return_share).alias("return_chance")
+    )
+    options = later
+    for key, known in {"product_id": staying, "came_from": returning}.items():
+        options = salted_join(options, known, HotKeys.sample(later, [key]), "left")
+
+    moves_on = 1 - stay_share - F.coalesce("return_chance", F.lit(0.0))
+    likeliest = F.greatest(
+        _option(F.col("stay_chance"), "product_id"),
+        _option(F.col("return_chance"), "came_from"),
+        _option(moves_on * F.col("successor_share"), "successor"),
+    )
+    most_common = products.select(_most_counted("product_id", F.col("steps"))).scalar()
+    return options.select("seq", "actual", F.coalesce(likeliest.product, most_common).alias("predicted"))
 
-    later = transitions.where(~F.col("starts_before"))
-    predicted = later
-    for context in ("product_id", "product_type"):
-        successors = training.groupBy(context, "actual").count().join(arrivals, "actual")
-        best = successors.groupBy(context).agg(
-            _most("actual", "count", "arrivals").alias(f"after_{context}")
+
+def _best_successors(training: DataFrame, moves_on: Column) -> DataFrame:
+    """Every product in training, with the one it is most often left for, if any."""
+    moves = F.when(F.isnotnull("successor"), F.col("count")).otherwise(0)
+    share = (F.nullifzero(F.max(moves)) - DISCOUNT) / (F.sum(moves) + 1)
+    return (
+        training.groupBy("product_id", F.when(moves_on, F.col("actual")).alias("successor"))
+        .count()
+        .groupBy("product_id")
+        .agg(
+            _most_counted("successor", moves).alias("successor"),
+            share.alias("successor_share"),
+            F.sum("count").alias("steps"),
         )
-        predicted = salted_join(predicted, materialize(best), HotKeys.sample(later, [context]), "left")
+    )
+
 
-    seen = steps.where("starts_before").groupBy("product_id").count()
-    most_common = seen.select(_most("product_id", "count")).scalar()
-    choice = F.coalesce("after_product_id", "after_product_type", most_common)
-    return predicted.select("seq", "actual", choice.alias("predicted"))
+def _most_counted(product: str, count: Column) -> Column:
+    """Aggregate: the product with the greatest count, and of several the smallest."""
+    return F.min(F.struct(-count, product))[product]
 
 
-def _most(product: str, *counts: str) -> Column:
-    """Aggregate: the product with the greatest counts, and of several the smallest."""
-    return F.min(F.struct(*(-F.col(count) for count in counts), product))[product]
+def _option(chance: Column, product: str) -> Column:
+    return F.when(chance.isNotNull(), F.struct(chance.alias("chance"), F.col(product).alias("product")))

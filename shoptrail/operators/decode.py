@@ -1,5 +1,7 @@
 """Decoding of raw log lines into events."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_END_MARK = "shoptrail_end_of_line"
 
 
 def check_error_mode(on_error: str) -> None:
@@ -38,13 +41,10 @@ def parse_lines(lines: DataFrame, on_error: str = LENIENT) -> DataFrame:
     In strict mode a line that is neither such an object nor blank stops the job.
     """
     check_error_mode(on_error)
-    without_properties = _sole_object(_ENVELOPE_FIELDS).withField(
-        "properties", F.lit(None).cast(_PROPERTIES_TYPE)
-    )
     # The second parse runs only if the first fails, as it does when `properties` is no object.
     attempts = [
         _sole_object(f"{_ENVELOPE_FIELDS}, properties: {_PROPERTIES_TYPE}"),
-        without_properties,
+        _sole_object(_ENVELOPE_FIELDS).withField("properties", F.lit(None).cast(_PROPERTIES_TYPE)),
     ]
     if on_error == STRICT:
         problem = F.format_string("Not a JSON object in %s: %s", "file_name", "line")
@@ -61,14 +61,17 @@ def raw_field(path: str) -> Column:
 def is_array(path: str) -> Column:
     """Whether a key of a parsed line holds a JSON array.
 
-    A string that starts with a bracket reads like an array. Only the rare lines that have such
-    a string are parsed again, with types, to tell the two apart.
+    A string that starts with a bracket, plain or escaped, reads like an array. Only the rare lines
+    that may have such a string are parsed again, with types, to tell the two apart.
     """
-    line = F.col("line")
-    ambiguous = line.contains('"[') | line.contains('"\\u005')
-    typed = F.try_variant_get(F.try_parse_json(line), f"$.{path}", "variant")
-    is_string = F.when(ambiguous, F.schema_of_variant(typed) == "STRING").eqNullSafe(True)
-    return F.when(raw_field(path).startswith("["), ~is_string).otherwise(False)
+    return F.expr(
+        rf"""CASE
+            WHEN startswith(record.{path}, '[') IS NOT TRUE THEN false
+            WHEN NOT contains(line, '"[') AND NOT contains(line, r'"\u005') THEN true
+            ELSE schema_of_variant(try_variant_get(try_parse_json(line), '$.{path}'))
+                IS DISTINCT FROM 'STRING'
+        END"""
+    )
 
 
 def event_columns() -> list[Column]:
@@ -102,25 +105,39 @@ def decode_events(lines: DataFrame, on_error: str = STRICT) -> DataFrame:
     Unknown keys and blank lines are ignored. Other lines stop the job in strict mode and are
     dropped in lenient mode. A missing or invalid time reads as null in both.
     """
-    return parse_lines(lines, on_error).where(F.col("record").isNotNull()).select(*event_columns())
+    return parse_lines(lines, on_error).where(F.isnotnull("record")).select(*event_columns())
 
 
-def _sole_object(fields: str) -> Column:
-    """Parse the line, giving null unless it is one object with nothing after it.
+def typed_object() -> Column:
+    """All top-level keys of the line with their typed values; null unless it is exactly one object.
 
-    Spark's parser stops after the first value, so it would accept two lines that were glued
-    together. The line is therefore parsed as the head of a list that must end, one item later,
-    with the line's own hash.
+    Spark rejects an object that repeats a key, unless ``spark.sql.variant.allowDuplicateKeys`` is
+    set.
     """
-    seal = F.xxhash64("line")
-    sealed = F.concat(
-        F.lit('{"items":['), "line", F.lit(',{"seal":"'), seal.cast("string"), F.lit('"}]}')
-    )
-    schema = f"items array<struct<seal: string, {fields}>>, unreadable string"
+    items = F.try_variant_get(F.try_parse_json(_marked_line()), "$.items", "array<map<string, variant>>")
+    return _let(items, lambda both: F.when(F.map_contains_key(F.get(both, 1), _END_MARK), both[0]))
+
+
+def _sole_object(fields: str) -> Column:
+    schema = f"items array<struct<{_END_MARK}: string, {fields}>>, unreadable string"
 
     def sole_item(parsed: Column) -> Column:
         items = parsed["items"]
-        intact = parsed.unreadable.isNull() & (F.get(items, 1).seal == seal.cast("string"))
+        intact = F.isnull(parsed.unreadable) & F.isnotnull(F.get(items, 1)[_END_MARK])
         return F.when(intact, F.get(items, 0))
 
-    return F.transform(F.array(F.from_json(sealed, schema, _STANDARD_JSON)), sole_item)[0]
+    return _let(F.from_json(_marked_line(), schema, _STANDARD_JSON), sole_item)
+
+
+def _marked_line() -> Column:
+    """The line as the first item of a list whose second is an end mark.
+
+    Spark's parsers stop after the first value, so they would accept two lines that were glued
+    together. With anything after the line's first value, the mark is not found in its place.
+    """
+    return F.concat(F.lit('{"items":['), "line", F.lit(f',{{"{_END_MARK}":""}}]}}'))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)

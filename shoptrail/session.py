@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a skewed join even where that costs a later stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default, this type has statistics, so filters on time can skip row groups.
@@ -13,6 +15,11 @@ _SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. The master, memory and partition counts are left to ``spark-submit``."""
+    """Start a session. The master, memory and partition counts are left to ``spark-submit``.
+
+    A session that is running already is returned as it is.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("shoptrail").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

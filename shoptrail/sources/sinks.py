@@ -8,6 +8,12 @@ from shoptrail.functions.render import single_line
 from shoptrail.sources.files import SharedPath
 
 
+def check_target(spark: SparkSession, target: str, source: str) -> None:
+    """Refuse a target whose replacement would take the input with it."""
+    if SharedPath(spark, target).holds(SharedPath(spark, source)):
+        raise ValueError(f"Writing {target} would replace the input {source}")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, optionally with a folder for each value of some columns.
 
