@@ -12,6 +12,7 @@ from shoptrail.operators.measures import count_before, previous_row
 from shoptrail.operators.paths import VISITOR
 from shoptrail.operators.steps import segment_number
 from shoptrail.operators.timeline import TIME_ORDER, Timeline, scan
+from shoptrail.sources.scratch import materialize
 
 
 def number_timelines(events: DataFrame) -> DataFrame:
@@ -49,8 +50,8 @@ def group_events(
     A key with more than ``page_size`` events takes several rows, numbered by ``page`` from 1, so
     that every event is there and no row grows without bound.
     """
-    timeline = Timeline(events, [key], order)
-    numbered = timeline.scan(events.withColumn("item", item), earlier=count_before())
+    items = materialize(events.select(key, *order, item.alias("item")))
+    numbered = Timeline(items, [key], order).scan(items, earlier=count_before())
     page = F.floor(F.col("earlier") / page_size) + 1
     return numbered.groupBy(key, page.alias("page")).agg(
         F.count("*").alias("event_count"),

@@ -8,8 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import render
-from shoptrail.operators.decode import STRICT, check_error_mode, decode_events
-from shoptrail.operators.filters import browsing, with_time
+from shoptrail.operators.decode import (
+    COUNTER_KEYS,
+    PATH_KEYS,
+    STRICT,
+    check_error_mode,
+    decode_events,
+)
+from shoptrail.operators.filters import in_section, with_time
+from shoptrail.operators.once import computed_once
 from shoptrail.operators.paths import count_paths, count_view_led_paths, find_paths
 from shoptrail.operators.touches import count_user_products, counter_total
 from shoptrail.sources.log import read_log
@@ -29,7 +36,7 @@ def product_path_frequency(events: DataFrame, on_error: str = STRICT) -> DataFra
     Each path comes as structured ``steps``, printed as ``path``, and with its count as ``record``.
     In strict mode an event with a section but no valid time stops the job.
     """
-    counts = count_paths(find_paths(browsing(events, on_error=on_error)))
+    counts = count_paths(find_paths(_timed(in_section(events), on_error)))
     return counts.select(
         render.path_text().alias("path"), "frequency", render.path_record().alias("record"), "steps"
     )
@@ -41,14 +48,14 @@ def user_product_counts(events: DataFrame) -> DataFrame:
 
 
 def view_led_path_report(events: DataFrame, on_error: str = STRICT) -> DataFrame:
-    """The report ``line`` of each path that starts with a view, by first-seen ``position``.
+    """The report ``line`` of each path that starts with a view, sorted as first seen.
 
     All events count, with or without a section. In strict mode one without a valid time stops
     the job.
     """
     line = render.report_line(render.quoted_path_text())
-    counts = count_view_led_paths(with_time(events, on_error))
-    return counts.select("position", line.alias("line"), "frequency")
+    counts = count_view_led_paths(_timed(events, on_error))
+    return counts.select(line.alias("line"), "frequency")
 
 
 @dataclass(frozen=True)
@@ -59,6 +66,7 @@ class _Job:
     amount: Callable[[], Column]
     line: Callable[[], Column]
     amount_in_line: Callable[[str], Column]
+    needed_keys: tuple[str, ...] = ()
     always_text: bool = False
 
 
@@ -68,12 +76,14 @@ JOBS = {
         amount=lambda: F.col("frequency"),
         line=lambda: render.report_line("path"),
         amount_in_line=render.reported_frequency,
+        needed_keys=PATH_KEYS,
     ),
     "user_product_counts": _Job(
         compute=lambda events, on_error: user_product_counts(events),
         amount=counter_total,
         line=lambda: F.col("record"),
         amount_in_line=render.recorded_total,
+        needed_keys=COUNTER_KEYS,
     ),
     "view_led_path_report": _Job(
         compute=view_led_path_report,
@@ -115,9 +125,11 @@ def run_jobs(
 
     summary = []
     with scratch_scope(spark):
-        events = decode_events(read_log(spark, input_path, log_format), on_error)
+        lines = read_log(spark, input_path, log_format)
         if len(targets) > 1:
-            events = materialize(events.drop("event"))
+            events = materialize(decode_events(lines, on_error).drop("event"))
+        else:
+            events = decode_events(lines, on_error, JOBS[jobs[0]].needed_keys)
         for name, target in targets.items():
             job = JOBS[name]
             rows, total = _write(job, job.compute(events, on_error), target, as_text)
@@ -134,10 +146,13 @@ def read_result(spark: SparkSession, output_dir: str, job: str, as_text: bool =
     return read_report(spark, target) if is_text else spark.read.parquet(target)
 
 
+def _timed(events: DataFrame, on_error: str) -> DataFrame:
+    return with_time(computed_once(events, "received_at", F.col("received_at")), on_error)
+
+
 def _write(job: _Job, result: DataFrame, target: str, as_text: bool) -> tuple[int, int | None]:
     if as_text or job.always_text:
-        order = "position" if "position" in result.columns else None
-        written = write_report(result.withColumn("line", job.line()), target, order)
+        written = write_report(result.withColumn("line", job.line()), target)
         amount = job.amount_in_line("line")
     else:
         written, amount = write_table(result, target), job.amount()

@@ -1,42 +1,51 @@
 """Stored user and product counters that follow the deliveries."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.maintenance.deliveries import Deliveries, apply_in_order
-from shoptrail.operators.merge import merge_counts
-from shoptrail.operators.touches import COUNTERS, COUNTERS_SCHEMA, count_user_products
+from shoptrail.operators.changes import signed_changes
+from shoptrail.operators.filters import identified
+from shoptrail.operators.merge import any_nonzero, merge_counts
+from shoptrail.operators.touches import (
+    COUNTERS,
+    COUNTERS_SCHEMA,
+    count_user_products,
+    counters,
+    expand_touches,
+)
 from shoptrail.sources.store import Store, Table
 
 USER_PRODUCT_COUNTS = Table(
-    "user_product_counts", f"user_id string, product_id string, {COUNTERS_SCHEMA}, bucket int", "bucket"
+    "user_product_counts",
+    f"user_id string, product_id string, {COUNTERS_SCHEMA}",
+    bucket_by=("user_id", "product_id"),
 )
 
 
-def add_to_counters(store: Store, changes: DataFrame) -> None:
-    """Add counts per user and product to the stored ones."""
-    bucketed = changes.withColumn("bucket", store.bucket("user_id", "product_id"))
-    merge_counts(store, USER_PRODUCT_COUNTS, bucketed, COUNTERS)
-
-
-def read_counters(store: Store) -> DataFrame:
-    """The stored counters."""
-    return store.read(USER_PRODUCT_COUNTS).drop("bucket")
-
-
 def merge_counters(deliveries: Deliveries, store: Store) -> DataFrame:
     """Bring the stored counters up to date, and return them.
 
     A delivery adds what its events count and takes back what the versions it replaces counted. The
     result equals a full recount.
     """
+    merge = partial(merge_counts, store, USER_PRODUCT_COUNTS)
 
     def load() -> None:
-        add_to_counters(store, count_user_products(deliveries.first_load))
-
-    def apply(day: str) -> None:
-        changes = deliveries.changes_on(day)
-        add_to_counters(store, count_user_products(changes, weight=F.col("change")))
-
-    apply_in_order(store, deliveries, load, apply)
-    return read_counters(store)
+        merge(count_user_products(deliveries.first_load))
+
+    def find_changes(days: Sequence[str]) -> DataFrame:
+        events = signed_changes(deliveries.changed_versions(days), len(days))
+        return (
+            expand_touches(identified(events))
+            .groupBy("update", "user_id", "product_id")
+            .agg(*counters(F.col("sign")))
+            .where(any_nonzero(COUNTERS))
+            .withColumn("partition", store.partition_name(USER_PRODUCT_COUNTS))
+        )
+
+    apply_in_order(store, deliveries, load, find_changes, merge)
+    return store.read(USER_PRODUCT_COUNTS)

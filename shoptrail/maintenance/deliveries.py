@@ -3,21 +3,27 @@
 An event is identified by ``seq``, and the version delivered last replaces all earlier ones whole.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.changes import ADDED, REMOVED, marked
-from shoptrail.sources.scratch import scratch_scope
+from shoptrail.operators.changes import present_since
+from shoptrail.sources.scratch import materialize, scratch_scope
 from shoptrail.sources.store import Store
 
+# A job that has fallen behind searches the history once for up to this many deliveries.
+DELIVERIES_PER_PASS = 7
+
 
 class Deliveries:
     """The first load of events and every delivery since. A delivery is named by its ISO date.
 
     These inputs are the record of what an event looked like before, so jobs that keep only totals
     need no copy of the events to take a correction back.
+
+    Methods take ``days``, some consecutive deliveries, and number them from 1 as the updates of
+    :mod:`shoptrail.operators.changes`.
     """
 
     def __init__(self, events: DataFrame, delivered: DataFrame):
@@ -27,47 +33,60 @@ class Deliveries:
         self._spans = {day: (first, last) for day, first, last in spans.collect()}
         self.days = sorted(self._spans)
 
-    def on(self, day: str) -> DataFrame:
-        """The events of one delivery, each once."""
-        return self._delivered.where(F.col("batch_day") == day).distinct()
-
-    def redelivered(self, versions: DataFrame, day: str) -> DataFrame:
-        """Keep the rows whose ``seq`` comes again on ``day``. Files outside its span are skipped."""
-        again = self._delivered.where(F.col("batch_day") == day).select("seq").distinct()
-        return versions.where(F.col("seq").between(*self._spans[day])).join(again, "seq", "left_semi")
-
-    def all_versions(self) -> DataFrame:
-        """Every row that was ever loaded or delivered."""
-        return self.first_load.unionByName(self._delivered)
-
-    def versions_before(self, day: str) -> DataFrame:
-        """Every version of every event from before ``day``, replaced or not."""
-        earlier = self._delivered.where(F.col("batch_day") < day).distinct()
+    def versions_before(self, days: Sequence[str]) -> DataFrame:
+        """Every version of every event from before the given deliveries, replaced or not."""
+        earlier = self._delivered.where(F.col("batch_day") < days[0]).distinct()
         return self.first_load.unionByName(earlier)
 
-    def changes_on(self, day: str) -> DataFrame:
-        """A delivery's events with ``change`` +1, and the versions that they replace with -1."""
-        versions = self.redelivered(self.versions_before(day), day)
-        replaced = self._not_replaced(versions, F.col("batch_day") < day)
-        return marked(self.on(day), ADDED).unionByName(marked(replaced, REMOVED))
-
-    def surviving(self, versions: DataFrame, day: str) -> DataFrame:
-        """Keep those of some earlier versions that still hold after the delivery of ``day``."""
-        return self._not_replaced(versions, F.col("batch_day") <= day)
+    def changed_versions(self, days: Sequence[str]) -> DataFrame:
+        """The versions that the deliveries bring or replace, each with ``since`` and ``until``.
+
+        Files of the history that lie outside the deliveries' span of ``seq`` are skipped.
+        """
+        brought = self._delivered.where(F.col("batch_day").between(days[0], days[-1]))
+        ends = [end for day in days for end in self._spans[day]]
+        outdated = (
+            self.versions_before(days)
+            .where(F.col("seq").between(min(ends), max(ends)))
+            .join(brought.select("seq").distinct(), "seq", "left_semi")
+        )
+        update = F.array_position(F.lit(list(days)).cast("array<date>"), F.col("batch_day"))
+        in_order = Window.partitionBy("seq").orderBy("batch_day")
+        return (
+            outdated.unionByName(brought.distinct())
+            .withColumn("since", F.coalesce(update.cast("int"), F.lit(0)))
+            .withColumn("until", F.lead("since").over(in_order))
+            .where(~F.col("until").eqNullSafe(0))
+        )
 
-    def _not_replaced(self, versions: DataFrame, considered: Column) -> DataFrame:
-        latest = self._delivered.where(considered).groupBy("seq").agg(F.max("batch_day").alias("latest"))
+    def unchanged(self, versions: DataFrame, days: Sequence[str]) -> DataFrame:
+        """Keep those of some earlier versions that still hold after the given deliveries."""
+        delivered = self._delivered.where(F.col("batch_day") <= days[-1])
+        latest = delivered.groupBy("seq").agg(F.max("batch_day").alias("latest"))
         compared = versions.join(latest, "seq", "left")
-        return compared.where(F.col("batch_day").eqNullSafe(F.col("latest"))).drop("latest")
+        holding = compared.where(F.col("batch_day").eqNullSafe(F.col("latest")))
+        return present_since(holding.drop("latest"), 0)
 
 
 def apply_in_order(
-    store: Store, deliveries: Deliveries, load: Callable[[], None], apply: Callable[[str], None]
+    store: Store,
+    deliveries: Deliveries,
+    load: Callable[[], None],
+    find_changes: Callable[[Sequence[str]], DataFrame],
+    merge: Callable[[DataFrame, Collection[str]], None],
 ) -> None:
-    """Run ``load`` on a new store, then ``apply`` for each delivery that it has not seen.
+    """Bring a store up to date, one delivery at a time.
 
     Each step commits its writes together with the note that it is done. So a replayed delivery is
     skipped, and a stopped run resumes at the first unfinished one.
+
+    Args:
+        store: The store to update.
+        deliveries: All deliveries so far, applied or not.
+        load: Fills a new store from the first load.
+        find_changes: Gives the changes that some deliveries make, each with its ``update`` and the
+            stored ``partition`` that has to be rewritten for it, if any.
+        merge: Writes the changes of one delivery, given the partitions to rewrite.
     """
     if store.note("deliveries") is None:
         with scratch_scope(store.spark):
@@ -80,7 +99,13 @@ def apply_in_order(
         raise ValueError(
             f"Deliveries {pending} must come after all applied ones, {applied}, and along with them"
         )
-    for day in pending:
+    for start in range(0, len(pending), DELIVERIES_PER_PASS):
+        days = pending[start : start + DELIVERIES_PER_PASS]
         with scratch_scope(store.spark):
-            apply(day)
-        store.commit(deliveries=[*store.note("deliveries"), day])
+            changes = materialize(find_changes(days))
+            touched = dict(changes.groupBy("update").agg(F.collect_set("partition")).collect())
+            for update, day in enumerate(days, 1):
+                if update in touched:
+                    own = changes.where(F.col("update") == update).drop("update", "partition")
+                    merge(own, touched[update])
+                store.commit(deliveries=[*store.note("deliveries"), day])

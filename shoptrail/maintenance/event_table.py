@@ -1,10 +1,14 @@
 """An event table, partitioned by day, that follows the deliveries."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_day
 from shoptrail.maintenance.deliveries import Deliveries, apply_in_order
-from shoptrail.sources.store import Store, Table, partitions_of
+from shoptrail.operators.changes import REMOVED, signed_changes
+from shoptrail.sources.store import Store, Table
 from shoptrail.sources.tables import EVENTS_SCHEMA
 
 EVENTS = Table("events", f"{EVENTS_SCHEMA}, batch_day date, event_day date", "event_day")
@@ -16,6 +20,7 @@ def upsert_events(deliveries: Deliveries, store: Store) -> DataFrame:
     A delivery rewrites only the days that hold a row it replaces, which a correction may move to
     another day. Days that merely gain rows are appended to, and all others stay as they are.
     """
+    is_replaced = F.col("sign") == REMOVED
 
     def dated(events: DataFrame) -> DataFrame:
         return events.withColumn("event_day", utc_day("received_at"))
@@ -23,11 +28,15 @@ def upsert_events(deliveries: Deliveries, store: Store) -> DataFrame:
     def load() -> None:
         store.write(EVENTS, dated(deliveries.first_load))
 
-    def apply(day: str) -> None:
-        delivered = dated(deliveries.on(day))
-        outdated = partitions_of(deliveries.redelivered(store.read(EVENTS), day), "event_day")
-        kept = store.read(EVENTS, outdated).join(delivered.select("seq"), "seq", "left_anti")
+    def find_changes(days: Sequence[str]) -> DataFrame:
+        changes = dated(signed_changes(deliveries.changed_versions(days), len(days)))
+        return changes.withColumn("partition", F.when(is_replaced, store.partition_name(EVENTS)))
+
+    def merge(changes: DataFrame, outdated: Collection[str]) -> None:
+        replaced = changes.where(is_replaced).select("seq")
+        kept = store.read(EVENTS, outdated).join(replaced, "seq", "left_anti")
+        delivered = changes.where(~is_replaced).drop("sign")
         store.write(EVENTS, kept.unionByName(delivered), replacing=outdated)
 
-    apply_in_order(store, deliveries, load, apply)
+    apply_in_order(store, deliveries, load, find_changes, merge)
     return store.read(EVENTS)

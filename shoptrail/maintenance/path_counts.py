@@ -1,55 +1,59 @@
 """Stored path frequencies that follow the deliveries."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.maintenance.deliveries import Deliveries, apply_in_order
-from shoptrail.operators.changes import ADDED, UNCHANGED, affected_events, changed_paths, marked
+from shoptrail.operators.changes import affected_events, changed_paths, stretch_timeline
 from shoptrail.operators.filters import browsing
 from shoptrail.operators.merge import merge_counts
-from shoptrail.operators.paths import PATH_INPUT, STEPS_TYPE, VISITOR, find_paths
+from shoptrail.operators.paths import PATH_INPUT, STEPS_TYPE, VISITOR, count_paths, find_paths
 from shoptrail.operators.skew import salted_join
-from shoptrail.operators.timeline import Timeline
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import Store, Table
 
-PATH_COUNTS = Table("path_frequency", f"steps {STEPS_TYPE}, frequency bigint, bucket int", "bucket")
-
+PATH_COUNTS = Table("path_frequency", f"steps {STEPS_TYPE}, frequency bigint", bucket_by=("steps",))
 
-def add_to_path_counts(store: Store, paths: DataFrame) -> None:
-    """Add each path's ``sign`` to its stored frequency."""
-    changes = paths.groupBy("steps").agg(F.sum("sign").alias("frequency"))
-    bucketed = changes.withColumn("bucket", store.bucket("steps"))
-    merge_counts(store, PATH_COUNTS, bucketed, ["frequency"])
 
-
-def read_path_counts(store: Store) -> DataFrame:
-    """The stored ``steps`` with their ``frequency``."""
-    return store.read(PATH_COUNTS).drop("bucket")
+def frequency_changes(affected: DataFrame, updates: int = 1) -> DataFrame:
+    """Per ``update`` and ``steps``, the gain or loss in ``frequency`` among affected events."""
+    return (
+        changed_paths(affected, updates)
+        .groupBy("update", "steps")
+        .agg(F.sum("sign").alias("frequency"))
+        .where(F.col("frequency") != 0)
+    )
 
 
 def refresh_path_counts(deliveries: Deliveries, store: Store) -> DataFrame:
     """Bring the stored path frequencies up to date, and return them.
 
-    A delivery looks only at the visitors it touches, and on their timelines only at the stretches
-    around its events: it takes back the paths that were there and adds those that are there now.
-    The result equals a full recount.
+    Deliveries look only at the visitors they touch, and on their timelines only at the stretches
+    around their events. Each takes back the paths that were there and adds those that are there
+    now. The result equals a full recount.
     """
-    timeline = Timeline(browsing(deliveries.all_versions()), VISITOR)
+    merge = partial(merge_counts, store, PATH_COUNTS)
+    columns = [*PATH_INPUT, "since", "until"]
 
     def load() -> None:
-        paths = find_paths(browsing(deliveries.first_load))
-        add_to_path_counts(store, paths.withColumn("sign", F.lit(ADDED)))
-
-    def apply(day: str) -> None:
-        changes = materialize(browsing(deliveries.changes_on(day)).select(*PATH_INPUT, "change"))
-        visitors = changes.select(*VISITOR).distinct()
-        history = salted_join(
-            browsing(deliveries.versions_before(day)), visitors, timeline.hot_keys, "left_semi"
-        )
-        unchanged = marked(deliveries.surviving(history, day).select(*PATH_INPUT), UNCHANGED)
-        affected = affected_events(unchanged.unionByName(changes), timeline)
-        add_to_path_counts(store, changed_paths(materialize(affected)))
-
-    apply_in_order(store, deliveries, load, apply)
-    return read_path_counts(store)
+        merge(count_paths(find_paths(browsing(deliveries.first_load))))
+
+    def find_changes(days: Sequence[str]) -> DataFrame:
+        changed = materialize(browsing(deliveries.changed_versions(days)).select(*columns))
+
+        def among(history: DataFrame) -> DataFrame:
+            return deliveries.unchanged(history, days).select(*columns).unionByName(changed)
+
+        history = browsing(deliveries.versions_before(days))
+        timeline = stretch_timeline(among(history))
+        visitors = changed.select(*VISITOR).distinct()
+        touched = salted_join(history, visitors, timeline.hot_keys, "left_semi")
+        affected = materialize(affected_events(among(touched), timeline))
+        changes = frequency_changes(affected, len(days))
+        return changes.withColumn("partition", store.partition_name(PATH_COUNTS))
+
+    apply_in_order(store, deliveries, load, find_changes, merge)
+    return store.read(PATH_COUNTS)

@@ -1,13 +1,16 @@
 """What a few added and removed events do to the paths around them.
 
-Each event carries ``change``: ``ADDED``, ``REMOVED`` or ``UNCHANGED``. An unchanged event that is
-no view ends a path both before and after the change, so such events cut a timeline into stretches
-that cannot affect each other. Only the stretches with a change are looked at again.
+Events change in *updates*, numbered from 1. Each event carries ``since``, the update that added it
+or 0 if it was there before, and ``until``, the update that removed it or null if none did.
+
+An unchanged event that is no view ends a path before and after every update, so such events cut a
+timeline into stretches that cannot affect each other. Only the stretches with a change are looked
+at again.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_kind
@@ -15,26 +18,45 @@ from shoptrail.operators.measures import Measure, first_after, last_before
 from shoptrail.operators.paths import VISITOR, find_paths
 from shoptrail.operators.timeline import Timeline
 
-ADDED, UNCHANGED, REMOVED = 1, 0, -1
+ADDED, REMOVED = 1, -1
+
+
+def present_since(events: DataFrame, update: int) -> DataFrame:
+    """Mark events as added by an update, or with 0 as there all along, and as never removed."""
+    return events.withColumns({"since": F.lit(update), "until": F.lit(None).cast("int")})
+
 
+def signed_changes(rows: DataFrame, updates: int) -> DataFrame:
+    """Each row with ``sign`` +1 for the ``update`` that adds it, and -1 for that removing it."""
+    both = F.stack(F.lit(2), "since", F.lit(ADDED), "until", F.lit(REMOVED))
+    changes = rows.select("*", both.alias("update", "sign")).drop("since", "until")
+    return changes.where(F.col("update").between(1, updates))
 
-def marked(events: DataFrame, change: int) -> DataFrame:
-    """Set ``change`` on all events."""
-    return events.withColumn("change", F.lit(change))
+
+def stretch_timeline(events: DataFrame) -> Timeline:
+    """A timeline that cuts hot visitors between stretches, as far as that is possible."""
+    return Timeline(events, VISITOR, cut_after=~_is_changed() & ~is_kind(VIEW))
 
 
 def affected_events(events: DataFrame, timeline: Timeline, **measures: Measure) -> DataFrame:
-    """Keep the events of the stretches that hold a change. Measures see all events."""
-    landmark = F.when(F.col("change") != UNCHANGED, True).when(~is_kind(VIEW), False)
-    scanned = timeline.scan(
+    """Keep the events of the stretches that hold a change, with measures over those stretches."""
+    landmark = F.when(_is_changed(), True).when(~is_kind(VIEW), False)
+    scanned = timeline.scan_stretches(
         events, change_before=last_before(landmark), change_after=first_after(landmark), **measures
     )
     affected = scanned.where(F.col("change_before") | F.coalesce(landmark, "change_after"))
     return timeline.unsliced(affected).drop("change_before", "change_after")
 
 
-def changed_paths(affected: DataFrame, timeout: timedelta | None = None) -> DataFrame:
-    """The paths of affected events: with ``sign`` -1 as they were, and +1 as they are now."""
-    change = F.col("change")
-    signs = F.when(change == UNCHANGED, F.lit([REMOVED, ADDED])).otherwise(F.array(change))
-    return find_paths(affected.withColumn("sign", F.explode(signs)), [*VISITOR, "sign"], timeout)
+def changed_paths(
+    affected: DataFrame, updates: int = 1, timeout: timedelta | None = None
+) -> DataFrame:
+    """The paths of affected events: with ``sign`` -1 before each ``update``, and +1 after it."""
+    states = F.sequence("since", F.coalesce(F.col("until") - 1, F.lit(updates)))
+    in_each_state = affected.withColumn("since", F.explode(states))
+    paths = find_paths(in_each_state, [*VISITOR, "since"], timeout)
+    return signed_changes(paths.withColumn("until", F.col("since") + 1), updates)
+
+
+def _is_changed() -> Column:
+    return (F.col("since") > 0) | F.isnotnull("until")

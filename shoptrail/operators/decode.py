@@ -1,12 +1,13 @@
 """Decoding of raw log lines into events."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import event_kind
 from shoptrail.functions.times import parse_instant
+from shoptrail.operators.once import computed_once
 
 STRICT = "strict"
 LENIENT = "lenient"
@@ -16,6 +17,10 @@ ERROR_MODES = (STRICT, LENIENT)
 _ENVELOPE_FIELDS = "anonymousId: string, userId: string, receivedAt: string, event: string"
 _PROPERTIES_TYPE = "struct<product_id: string, product_type: string, section: string>"
 
+# The keys without which a line plays no part in the path count, and in the counters.
+PATH_KEYS = ("section",)
+COUNTER_KEYS = ("userId", "product_id")
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,8 +54,7 @@ def parse_lines(lines: DataFrame, on_error: str = LENIENT) -> DataFrame:
     if on_error == STRICT:
         problem = F.format_string("Not a JSON object in %s: %s", "file_name", "line")
         attempts.append(F.when(~is_blank(), F.raise_error(problem)))
-    # Filters are not pushed through a generator, so they cannot repeat the parse or skip it.
-    return lines.withColumn("record", F.explode(F.array(F.coalesce(*attempts))))
+    return computed_once(lines, "record", F.coalesce(*attempts))
 
 
 def raw_field(path: str) -> Column:
@@ -99,12 +103,22 @@ def event_columns() -> list[Column]:
     ]
 
 
-def decode_events(lines: DataFrame, on_error: str = STRICT) -> DataFrame:
+def decode_events(
+    lines: DataFrame, on_error: str = STRICT, needed: Sequence[str] = ()
+) -> DataFrame:
     """One event for each line that is exactly one JSON object; ``seq`` is its ``line_id``.
 
     Unknown keys and blank lines are ignored. Other lines stop the job in strict mode and are
     dropped in lenient mode. A missing or invalid time reads as null in both.
+
+    A caller that has no use for events without certain JSON keys can name those as ``needed``.
+    Lenient mode then saves parsing the lines that neither spell such a key nor could hide it
+    behind escapes.
     """
+    if on_error == LENIENT:
+        line = F.col("line")
+        for key in needed:
+            lines = lines.where(line.contains(key) | line.contains("\\u"))
     return parse_lines(lines, on_error).where(F.isnotnull("record")).select(*event_columns())
 
 
@@ -114,7 +128,8 @@ def typed_object() -> Column:
     Spark rejects an object that repeats a key, unless ``spark.sql.variant.allowDuplicateKeys`` is
     set.
     """
-    items = F.try_variant_get(F.try_parse_json(_marked_line()), "$.items", "array<map<string, variant>>")
+    parsed = F.try_parse_json(_marked_line())
+    items = F.try_variant_get(parsed, "$.items", "array<map<string, variant>>")
     return _let(items, lambda both: F.when(F.map_contains_key(F.get(both, 1), _END_MARK), both[0]))
 
 

@@ -36,16 +36,18 @@ class Measure:
         summary: The aggregate that sums up a slice, given the rows' places in the order and
             their results within the slice.
         combine: Joins a row's result within its slice with the result over the other slices.
+        finish: Turns that into the final value.
     """
 
     value: Column
     over: Callable[[Column, Frames], Column]
     summary: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
+    finish: Callable[[Column], Column] = as_column
 
     def then(self, finish: Callable[[Column], Column]) -> "Measure":
         """The same measure, with an expression applied to its result."""
-        return replace(self, combine=lambda local, carried: finish(self.combine(local, carried)))
+        return replace(self, finish=lambda result: finish(self.finish(result)))
 
 
 def count_before(condition: Column | None = None) -> Measure:
@@ -53,9 +55,9 @@ def count_before(condition: Column | None = None) -> Measure:
     value = F.lit(1) if condition is None else F.when(condition, 1)
     return Measure(
         value,
-        lambda counts, frames: F.sum(counts).over(frames.before),
+        lambda counts, frames: F.coalesce(F.sum(counts).over(frames.before), F.lit(0)),
         lambda place, local: F.sum(value),
-        lambda local, carried: F.coalesce(local, F.lit(0)) + F.coalesce(carried, F.lit(0)),
+        lambda local, carried: local + F.coalesce(carried, F.lit(0)),
     )
 
 

@@ -2,37 +2,45 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import join_null_safe
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.store import Store, Table, partitions_of
+from shoptrail.sources.store import Store, Table
 
 
-def merge_counts(store: Store, table: Table, changes: DataFrame, counts: Collection[str]) -> None:
-    """Add ``changes``, one row per key and possibly negative, to the table's ``counts`` columns.
+def any_nonzero(counts: Collection[str]) -> Column:
+    """Whether any of the columns differs from 0."""
+    return F.greatest(F.lit(False), *(F.col(count) != 0 for count in counts))
 
-    All other columns form the key. A new key is inserted, and one left with only zeros is deleted.
+
+def merge_counts(
+    store: Store, table: Table, changes: DataFrame, touched: Collection[str] | None = None
+) -> None:
+    """Add ``changes``, one row per key and possibly negative, to a table of counts.
+
+    The key is what the table is bucketed by, and all other columns are counts. A new key is
+    inserted, a known one is updated, and one left with only zeros is deleted. A caller that knows
+    the ``touched`` buckets saves a pass over the changes.
     """
-    any_count = F.greatest(F.lit(False), *(F.col(count) != 0 for count in counts))
-    changes = changes.where(any_count)
-    if not store.partitions(table):
-        store.write(table, changes)
-        return
-    changes = materialize(changes)
-    touched = partitions_of(changes, table.partition_by)
-    merged = (
-        store.read(table, touched)
-        .unionByName(changes)
-        .groupBy(*(name for name in changes.columns if name not in counts))
-        .agg(*(F.sum(count).alias(count) for count in counts))
-    )
-    store.write(table, merged.where(any_count), replacing=touched)
+    counts = [name for name in changes.columns if name not in table.bucket_by]
+    if touched is None and store.partitions(table):
+        changes = materialize(changes.where(any_nonzero(counts)))
+        touched = store.touched(table, changes)
+    if touched:
+        merged = (
+            store.in_buckets(table, store.read(table, touched).unionByName(changes))
+            .groupBy(*table.bucket_by)
+            .agg(*(F.sum(count).alias(count) for count in counts))
+        )
+    else:
+        merged = store.in_buckets(table, changes)
+    store.write(table, merged.where(any_nonzero(counts)), touched or (), rebalance=False)
 
 
 def upsert_rows(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Insert ``rows``, replacing stored ones with the same keys. A key never changes partition."""
-    touched = partitions_of(rows, table.partition_by)
+    touched = store.touched(table, rows)
     kept = join_null_safe(store.read(table, touched), rows.select(*keys), keys, "left_anti")
     store.write(table, kept.unionByName(rows), replacing=touched)

@@ -11,27 +11,26 @@ These operators are for results that contain whole paths. Jobs that only look in
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, VIEW, is_kind
 from shoptrail.functions.render import path_text
 from shoptrail.functions.times import micros, micros_between
-from shoptrail.operators.measures import count_before, overall_min
-from shoptrail.operators.ranking import number_rows
+from shoptrail.operators.measures import count_before
+from shoptrail.operators.skew import HotKeys, join_null_safe
 from shoptrail.operators.timeline import Timeline
 from shoptrail.sources.scratch import materialize
 
 VISITOR = ("anonymous_id",)
 PATH_INPUT = ("seq", "anonymous_id", "received_at", "kind", "product_id", "product_type")
+PATH_COLUMNS = ("steps", "views", "carted", "interrupted", "first_seq", "started_at", "ended_at")
 STEPS_TYPE = "array<struct<product_id: string, product_type: string, in_cart: boolean>>"
 
 
-def path_step(product_id: Column, product_type: Column, in_cart: Column) -> Column:
-    """One element of ``steps``."""
-    return F.struct(
-        product_id.alias("product_id"), product_type.alias("product_type"), in_cart.alias("in_cart")
-    )
+def path_step() -> Column:
+    """A view or cart add as an element of ``steps``."""
+    return F.struct("product_id", "product_type", is_kind(CART).alias("in_cart"))
 
 
 def without_cart_flags(steps: Column | str = "steps") -> Column:
@@ -41,32 +40,41 @@ def without_cart_flags(steps: Column | str = "steps") -> Column:
 
 def has_view() -> Column:
     """Whether the path is more than a lone cart add."""
-    return ~F.col("steps")[0].in_cart
+    return F.col("views") > 0
+
+
+def path_timeline(events: DataFrame, keys: Sequence[str] = VISITOR) -> Timeline:
+    """A timeline that cuts hot visitors where a path ends anyway, as far as that is possible."""
+    return Timeline(events, keys, cut_after=~is_kind(VIEW))
 
 
 def find_paths(
-    events: DataFrame, keys: Sequence[str] = VISITOR, timeout: timedelta | None = None
+    events: DataFrame,
+    keys: Sequence[str] = VISITOR,
+    timeout: timedelta | None = None,
+    merge_repeats: bool = False,
 ) -> DataFrame:
     """One row per path in ``events``, which must all have a time.
 
-    With a ``timeout``, a pause of that length or more also ends a path.
+    With a ``timeout``, a pause of that length or more also ends a path. With ``merge_repeats``,
+    equal neighbouring views become one step, though ``views`` still counts each.
 
     Returns:
-        The ``keys``, ``steps``, ``carted``, ``first_seq``, ``started_at``, ``ended_at`` and
-        ``interrupted``, which says that an event other than a cart add ended the path.
+        The ``keys`` and ``PATH_COLUMNS``, where ``interrupted`` says that an event other than a
+        cart add ended the path.
     """
-    timeline = _path_timeline(events, keys)
-    return timeline.unsliced(_assemble(events, timeline, timeout=timeout))
+    paths = _assemble(events, path_timeline(events, keys), timeout, merge_repeats)
+    return paths.select(*keys, *PATH_COLUMNS)
 
 
 def find_numbered_paths(events: DataFrame) -> DataFrame:
     """As :func:`find_paths`, with ``path_no`` numbering each visitor's paths from 1."""
-    timeline = _path_timeline(events, VISITOR)
+    timeline = path_timeline(events)
     placed = _assemble(events, timeline).withColumns(
         {"received_at": F.col("started_at"), "seq": F.col("first_seq")}
     )
-    counted = timeline.unsliced(timeline.scan(placed, path_no=count_before()))
-    return counted.withColumn("path_no", F.col("path_no") + 1).drop("received_at", "seq")
+    numbered = timeline.scan(placed, path_no=count_before().then(lambda earlier: earlier + 1))
+    return numbered.select(*VISITOR, "path_no", *PATH_COLUMNS)
 
 
 def find_view_led_paths(events: DataFrame) -> DataFrame:
@@ -84,27 +92,26 @@ def count_view_led_paths(events: DataFrame) -> DataFrame:
 
     Paths that differ only in whether the last step is a cart add count as one, and ``steps`` shows
     the first of them. So a cart step here describes that occurrence, not the whole ``frequency``.
-    ``position`` ranks first occurrences: visitors by their first event to arrive, then by time.
+    Rows are sorted by first occurrence: visitors by their first event to arrive, then by time.
     """
-    timeline = _path_timeline(events, VISITOR)
-    arrivals = timeline.scan(events, visitor_arrival=overall_min("seq"))
-    paths = _assemble(arrivals, timeline, keep=["visitor_arrival"]).where(has_view())
+    timeline = path_timeline(events)
+    paths = _assemble(events, timeline).where(has_view())
 
-    first_seen = ["visitor_arrival", "started_at", "first_seq"]
+    first_seen = F.struct("arrival", "started_at", "first_seq", "carted")
     groups = (
-        paths.withColumn("steps", without_cart_flags())
+        _with_visitor_arrival(paths, events, timeline.hot_keys)
+        .withColumn("steps", without_cart_flags())
         # This aggregate sorts; with a hash in front it seldom has to compare arrays.
         .groupBy(F.xxhash64("steps"), "steps")
-        .agg(F.count("*").alias("frequency"), F.min(F.struct(*first_seen, "carted")).alias("first"))
+        .agg(F.count("*").alias("frequency"), F.min(first_seen).alias("first"))
         .select("steps", "frequency", "first.*")
+        .orderBy("arrival", "started_at", "first_seq")
     )
     cart_index = F.when(F.col("carted"), F.size("steps") - 1).otherwise(-1)
     as_first_seen = F.transform(
         "steps", lambda step, index: step.withField("in_cart", index == cart_index)
     )
-    return number_rows(materialize(groups), first_seen, "position").select(
-        "position", as_first_seen.alias("steps"), "frequency"
-    )
+    return groups.select(as_first_seen.alias("steps"), "frequency")
 
 
 def printed(paths: DataFrame, name: str = "path") -> DataFrame:
@@ -112,54 +119,122 @@ def printed(paths: DataFrame, name: str = "path") -> DataFrame:
     return paths.withColumn("steps", path_text()).withColumnRenamed("steps", name)
 
 
-def _path_timeline(events: DataFrame, keys: Sequence[str]) -> Timeline:
-    """Hot visitors are cut only where a path ends anyway, so no path spans two slices."""
-    return Timeline(events, keys, cut_after=~is_kind(VIEW))
-
-
 def _assemble(
     events: DataFrame,
     timeline: Timeline,
-    *,
     timeout: timedelta | None = None,
-    keep: Sequence[str] = (),
+    merge_repeats: bool = False,
+) -> DataFrame:
+    """The paths, still sliced, each with ``arrival``: the smallest ``seq`` in its slices."""
+    paths = _segments(events, timeline, timeout, merge_repeats)
+    if not timeline.cuts_cleanly:
+        paths = _rejoin(materialize(paths), timeline, timeout, merge_repeats)
+    return paths.where(F.size("steps") > 0)
+
+
+def _segments(
+    events: DataFrame, timeline: Timeline, timeout: timedelta | None, merge_repeats: bool
 ) -> DataFrame:
-    """Number the segments of each slice and gather their steps, all behind one shuffle."""
+    """Cut each slice after every event that is no view, and gather the steps of each part.
+
+    It all happens behind one shuffle. ``at_edge`` marks the first and last part of a slice.
+    """
     frames = timeline.frames
     # Null for events that are no step, so only their place is shuffled.
-    step = F.when(
-        is_kind(VIEW, CART), path_step(F.col("product_id"), F.col("product_type"), is_kind(CART))
-    )
-    rows = timeline.sliced(events.withColumn("step", step))
+    rows = timeline.sliced(events.withColumn("step", F.when(is_kind(VIEW, CART), path_step())))
+    step = F.col("step")
+    is_view, is_step = step.in_cart.eqNullSafe(False), step.isNotNull()
 
-    ends_segment = F.coalesce(F.col("step.in_cart"), F.lit(True))
-    segment = F.count_if(ends_segment).over(frames.before)
+    segment = F.count_if(~is_view).over(frames.before)
+    repeats = step.eqNullSafe(F.lag(step).over(frames.ordered)) & is_view & F.lit(merge_repeats)
     if timeout is not None:
         gap = micros_between(F.lag("received_at").over(frames.ordered), "received_at")
         rows = rows.withColumn("paused", (gap >= micros(timeout)).eqNullSafe(True))
         segment += F.count_if("paused").over(frames.before) + F.col("paused").cast("int")
-
-    is_step = F.col("step").isNotNull()
-    follows_view = F.lag(~ends_segment).over(frames.ordered)
-    placed_step = F.when(is_step, F.struct("received_at", "seq", "step"))
-    segments = (
-        rows.withColumns({"segment": segment, "follows_view": follows_view})
-        .where(is_step | F.col("follows_view"))
-        .groupBy(*timeline.partition, *keep, "segment")
+        repeats &= ~F.col("paused")
+    neighbours = (F.lag("seq").over(frames.ordered), F.lead("seq").over(frames.ordered))
+    rows = rows.withColumns(
+        {
+            "segment": segment,
+            "repeats": repeats,
+            "follows_view": F.lag(is_view, 1, not timeline.cuts_cleanly).over(frames.ordered),
+            "at_edge": neighbours[0].isNull() | neighbours[1].isNull(),
+            "arrival": F.min("seq").over(frames.whole),
+        }
+    )
+    placed_step = F.when(is_step & ~F.col("repeats"), F.struct("received_at", "seq", "step"))
+    return (
+        rows.where(is_step | F.col("follows_view"))
+        .groupBy(*timeline.partition, "segment")
         .agg(
             F.sort_array(F.collect_list(placed_step)).alias("placed"),
+            F.count_if(is_view).alias("views"),
+            F.bool_or(is_step & ~is_view).alias("carted"),
             F.bool_or(~is_step).alias("interrupted"),
+            F.min("received_at").alias("started_at"),
+            F.max(F.when(is_step, F.col("received_at"))).alias("ended_at"),
+            F.bool_or("at_edge").alias("at_edge"),
+            F.min("arrival").alias("arrival"),
         )
-        .where(F.size("placed") > 0)
+        .withColumns({"steps": F.col("placed.step"), "first_seq": F.get("placed", 0).seq})
+        .drop("placed")
+    )
+
+
+def _rejoin(
+    segments: DataFrame, timeline: Timeline, timeout: timedelta | None, merge_repeats: bool
+) -> DataFrame:
+    """Put together the runs of views that were so long that they had to be cut.
+
+    Only the two edge parts of each slice take part, so their numbering can be broadcast.
+    """
+    place = [timeline.slice_column, "segment"]
+    is_piece = F.col("at_edge") & F.isnotnull(timeline.slice_column)
+    pieces = segments.where(is_piece)
+
+    in_order = Window.partitionBy(*timeline.keys).orderBy(*place)
+    is_open = ~F.col("carted") & ~F.col("interrupted")
+    continues = F.lag(is_open, 1, False).over(in_order) & (F.col("segment") == 0)
+    if timeout is not None:
+        pause = micros_between(F.lag("ended_at").over(in_order), "started_at")
+        continues &= pause < micros(timeout)
+    numbers = pieces.withColumn("opens", ~continues).select(
+        *place, F.count_if("opens").over(in_order).alias("path")
     )
-    first, last = F.get("placed", 0), F.try_element_at("placed", F.lit(-1))
-    return segments.select(
-        *timeline.partition,
-        *keep,
-        F.col("placed.step").alias("steps"),
-        last.step.in_cart.alias("carted"),
-        first.seq.alias("first_seq"),
-        first.received_at.alias("started_at"),
-        last.received_at.alias("ended_at"),
-        "interrupted",
+
+    parts = F.sort_array(F.collect_list(F.struct(timeline.slice_column, "steps")))
+    whole = (
+        pieces.join(F.broadcast(numbers), place)
+        .groupBy(*timeline.keys, "path")
+        .agg(
+            F.flatten(parts["steps"]).alias("steps"),
+            F.sum("views").alias("views"),
+            F.min_by("first_seq", timeline.slice_column).alias("first_seq"),
+            *(F.min(name).alias(name) for name in (timeline.slice_column, "started_at", "arrival")),
+            *(F.max(name).alias(name) for name in ("carted", "interrupted", "ended_at")),
+        )
+    )
+    if merge_repeats:
+        changes = F.filter("steps", lambda step, index: ~step.eqNullSafe(F.get("steps", index - 1)))
+        whole = whole.withColumn("steps", changes)
+    columns = [*timeline.partition, *PATH_COLUMNS, "arrival"]
+    return segments.where(~is_piece).select(*columns).unionByName(whole.select(*columns))
+
+
+def _with_visitor_arrival(paths: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
+    """Make ``arrival`` the visitor's smallest ``seq``, even for a visitor with many slices.
+
+    That is no greater than the smallest in the sample, so usually only the head of the log has to
+    be decoded again.
+    """
+    if not hot:
+        return paths
+    head = events.where(F.col("seq") <= max(hot.values("first_id")))
+    arrivals = (
+        hot.attach(head, is_hot=F.lit(True))
+        .where("is_hot")
+        .groupBy(*VISITOR)
+        .agg(F.min("seq").alias("first_arrival"))
     )
+    joined = join_null_safe(paths, F.broadcast(arrivals), VISITOR, "left")
+    return joined.withColumn("arrival", F.least("arrival", "first_arrival")).drop("first_arrival")

@@ -11,13 +11,14 @@ from operator import and_
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.session import shuffle_partitions
+
 # One row in this many is sampled, and a key with this many sampled rows is hot.
-STRIDE_SETTING = "spark.shoptrail.skew.sampleStride"
-THRESHOLD_SETTING = "spark.shoptrail.skew.hotKeySamples"
-_DEFAULTS = {STRIDE_SETTING: "4096", THRESHOLD_SETTING: "10"}
+STRIDE_SETTING, MIN_STRIDE = "spark.shoptrail.skew.sampleStride", 4096
+THRESHOLD_SETTING, DEFAULT_THRESHOLD = "spark.shoptrail.skew.hotKeySamples", 10
 
 SAMPLES_PER_PARTITION = 64
 MAX_SAMPLES = 1 << 18
@@ -30,57 +31,66 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def sample_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str, mark: Column) -> DataFrame:
+    """Sample ``rows`` by a hash of ``row_id``, and keep the keys that come up often.
+
+    The sampling filter reads only ``row_id``, so Spark applies it ahead of costly steps such as
+    JSON parsing. By default it lets no more rows through than one shuffle partition would get.
+
+    Returns:
+        Each hot key with ``marks``, the sorted values of ``mark`` in its sampled rows, whose number
+        is proportional to the key's size, and ``first_id``, the smallest ``row_id`` among them.
+    """
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    stride = int(spark.conf.get(STRIDE_SETTING, str(max(MIN_STRIDE, partitions))))
+    threshold = int(spark.conf.get(THRESHOLD_SETTING, str(DEFAULT_THRESHOLD)))
+    draw = F.xxhash64(row_id)
+    return (
+        rows.where(F.pmod(draw, F.lit(stride)) == 0)
+        .select(*keys, mark.alias("_mark"), F.col(row_id).alias("_id"), draw.alias("_draw"))
+        .orderBy("_draw")
+        .limit(min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_mark")).alias("marks"), F.min("_id").alias("first_id"))
+        .where(F.size("marks") >= threshold)
+    )
+
+
 class HotKeys:
-    """The hot keys of a table, each with a sorted array of ``marks`` taken from its rows.
+    """The result of :func:`sample_hot_keys`, computed once.
 
-    All arrays together hold at most ``MAX_SAMPLES`` marks, however large the table is, which is
-    what makes it safe to collect and broadcast them.
+    It holds at most ``MAX_SAMPLES`` marks in all, however large the table is, which is what makes
+    it safe to collect and broadcast.
     """
 
-    def __init__(self, marked: DataFrame, keys: Sequence[str]):
-        table = marked.select(*keys, "marks").toArrow()
+    def __init__(self, sampled: DataFrame, keys: Sequence[str]):
+        table = sampled.toArrow()
         self.keys = list(keys)
         self.count = table.num_rows
         self.most_marks = pc.max(pc.list_value_length(table["marks"])).as_py() or 0
-        self._spark = marked.sparkSession
-        self._table = table.append_column("hot_key", pa.array(range(self.count), pa.int32()))
+        self._spark = sampled.sparkSession
+        self._table = table.append_column("hot_key", pa.array(range(self.count), pa.int64()))
 
     @classmethod
-    def sample(
-        cls, rows: DataFrame, keys: Sequence[str], row_id: str = "seq", mark: Column | None = None
-    ) -> "HotKeys":
-        """Sample ``rows`` by a hash of ``row_id``, and keep the keys that come up often.
-
-        The marks are the values of ``mark`` in a key's sampled rows, so their number is
-        proportional to the key's size. The sampling filter reads only ``row_id``; Spark applies
-        it ahead of costly steps such as JSON parsing.
-        """
-        spark = rows.sparkSession
-        draw = F.xxhash64(row_id)
-        mark = F.col(row_id) if mark is None else mark
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        marked = (
-            rows.where(F.pmod(draw, F.lit(_setting(spark, STRIDE_SETTING))) == 0)
-            .select(*keys, mark.alias("_mark"), draw.alias("_draw"))
-            .orderBy("_draw")
-            .limit(min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES))
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("_mark")).alias("marks"))
-            .where(F.size("marks") >= _setting(spark, THRESHOLD_SETTING))
-        )
-        return cls(marked, keys)
+    def sample(cls, rows: DataFrame, keys: Sequence[str], row_id: str = "seq") -> "HotKeys":
+        """Find the hot keys of ``rows``, whose ``row_id`` tells the rows of a key apart."""
+        return cls(sample_hot_keys(rows, keys, row_id, F.lit(True)), keys)
 
     def __bool__(self) -> bool:
         return self.count > 0
 
-    def frame(self) -> DataFrame:
-        """The keys with their ``marks`` and a running number, ``hot_key``."""
-        return self._spark.createDataFrame(self._table)
+    def values(self, column: str) -> list:
+        """The value of a column for each hot key."""
+        return self._table[column].to_pylist()
 
     def attach(self, rows: DataFrame, **columns: Column) -> DataFrame:
-        """Add columns computed from :meth:`frame` to ``rows``; they are null for other keys."""
-        side = self.frame().withColumns(columns).select(*self.keys, *columns)
-        return join_null_safe(rows, F.broadcast(side), self.keys, "left")
+        """Add columns computed from a key's ``marks`` and its running number, ``hot_key``.
+
+        They are null for the keys that are not hot.
+        """
+        side = self._spark.createDataFrame(self._table).withColumns(columns)
+        return join_null_safe(rows, F.broadcast(side[[*self.keys, *columns]]), self.keys, "left")
 
 
 def salted_join(
@@ -102,7 +112,3 @@ def salted_join(
     )
     joined = join_null_safe(spread, repeated.drop("_salts"), [*hot.keys, "_salt"], how)
     return joined.drop("_salts", "_salt")
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, _DEFAULTS[name]))

@@ -17,11 +17,12 @@ from shoptrail.operators.measures import (
     next_rows,
     previous_row,
 )
-from shoptrail.operators.paths import VISITOR
-from shoptrail.operators.timeline import Timeline, scan
+from shoptrail.operators.paths import path_timeline
+from shoptrail.operators.timeline import Timeline
 
-# The columns that tell which path a step belongs to.
-PATH_KEY = ("anonymous_id", "segment")
+# The columns that tell which path a step belongs to. A hot visitor's timeline may come in several
+# parts, in each of which segments are counted anew.
+PATH_KEY = ("anonymous_id", "part", "segment")
 
 
 def segment_number() -> Measure:
@@ -67,28 +68,40 @@ def closing_cart() -> Measure:
 
 
 def path_steps(events: DataFrame, **measures: Measure) -> DataFrame:
-    """The views and cart adds, each with its ``segment`` and a column for each measure."""
-    return scan(events, VISITOR, segment=segment_number(), **measures).where(is_kind(VIEW, CART))
+    """The views and cart adds, each with its ``PATH_KEY`` and a column for each measure.
+
+    A measure may look no further than the step's path and the event that ends it.
+    """
+    timeline = path_timeline(events)
+    scanned = timeline.scan_stretches(events, segment=segment_number(), **measures)
+    return _with_part(timeline, scanned).where(is_kind(VIEW, CART))
 
 
 def numbered_steps(
-    events: DataFrame, counted: Column | None = None, **measures: Measure
+    events: DataFrame,
+    counted: Column | None = None,
+    timeline: Timeline | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """As :func:`path_steps`, but only the ``counted`` steps, numbered within their paths.
 
     ``depth`` is a step's place among them, from 1. ``final_depth`` is their number in the path;
-    it is null for a run of views that no event has ended.
+    it is null for a run of views that no event has ended. Given a plain ``timeline`` of the
+    visitors, each visitor has one part, so that ``segment`` counts from its very first event.
     """
     counted = is_kind(VIEW, CART) if counted is None else counted
-    timeline = Timeline(events, VISITOR)
-    tallied = timeline.scan(
-        events, segment=segment_number(), tally=count_before(counted), **measures
-    ).withColumn("tally", F.col("tally") + counted.cast("int"))
+    timeline = timeline or path_timeline(events)
+    tally = count_before(counted).then(lambda earlier: earlier + counted.cast("int"))
+    tallied = timeline.scan_stretches(events, segment=segment_number(), tally=tally, **measures)
     at_ending = F.when(~is_kind(VIEW), F.col("tally"))
-    bounded = timeline.scan(tallied, opening=last_before(at_ending), closing=first_after(at_ending))
-    opening = F.coalesce("opening", F.lit(0))
+    bounded = timeline.scan_stretches(
+        tallied,
+        opening=last_before(at_ending).then(lambda earlier: F.coalesce(earlier, F.lit(0))),
+        closing=first_after(at_ending).then(lambda later: F.coalesce(at_ending, later)),
+    )
+    opening = F.col("opening")
     return (
-        timeline.unsliced(bounded)
+        _with_part(timeline, bounded)
         .where(counted)
         .withColumns({"depth": F.col("tally") - opening, "final_depth": F.col("closing") - opening})
         .drop("tally", "opening", "closing")
@@ -109,3 +122,9 @@ def summarize_paths(events: DataFrame) -> DataFrame:
             F.max(F.when(is_kind(CART), F.col("product_type"))).alias("cart_type"),
         )
     )
+
+
+def _with_part(timeline: Timeline, rows: DataFrame) -> DataFrame:
+    if timeline.hot_keys and timeline.cuts_cleanly:
+        return rows.withColumnRenamed(timeline.slice_column, "part")
+    return timeline.unsliced(rows).withColumn("part", F.lit(None).cast("long"))

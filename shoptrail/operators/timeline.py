@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.measures import Frames, Measure
-from shoptrail.operators.skew import SAMPLES_PER_PARTITION, HotKeys
+from shoptrail.operators.once import computed_once
+from shoptrail.operators.skew import MAX_SAMPLES, SAMPLES_PER_PARTITION, HotKeys, sample_hot_keys
 
 TIME_ORDER = ("received_at", "seq")
 
@@ -27,8 +28,8 @@ _timeline_numbers = itertools.count()
 class Timeline:
     """An ordering of rows per key, together with the places at which hot keys are cut.
 
-    Creating one runs a small sampling job. Any cuts give the same results, so a timeline can be
-    created from a cheap table and used on rows derived from it.
+    Creating one runs a small sampling job. Any cuts give the same results in :meth:`scan`, so a
+    timeline can be created from a cheap table and used on rows derived from it.
 
     Args:
         rows: The rows to sample.
@@ -36,7 +37,12 @@ class Timeline:
             Without keys, all rows form one timeline.
         order: The columns to order by, ascending.
         row_id: A column that tells the rows of a key apart, to sample by.
-        cut_after: If given, a slice ends only at one of ``rows`` that meets this condition.
+        cut_after: If given, slices end at rows that meet this condition, unless those are so rare
+            that a slice would outgrow half a partition.
+
+    Attributes:
+        slice_column: The column that numbers the slices. It is null for keys that are not hot.
+        cuts_cleanly: Whether no key is cut other than at a row that meets ``cut_after``.
     """
 
     def __init__(
@@ -49,23 +55,25 @@ class Timeline:
         cut_after: Column | None = None,
     ):
         number = next(_timeline_numbers)
-        self._everything, self._hot_key, self._slice = (
-            f"_{name}_{number}" for name in ("everything", "hot_key", "slice")
-        )
-        self._keys = list(keys) or [self._everything]
+        self._everything, self.slice_column = f"_everything_{number}", f"_slice_{number}"
+        self.keys = list(keys) or [self._everything]
         self._order = list(order)
         self._row_id = row_id
 
         rows = self._keyed(rows)
         if cut_after is None:
-            self.hot_keys = HotKeys.sample(rows, self._keys, row_id, self._place)
+            sampled = sample_hot_keys(rows, self.keys, row_id, self._place)
+            sampled = sampled.withColumn("clean", F.lit(False))
         else:
-            self.hot_keys = self._cuts_after(rows, cut_after)
+            mark = F.struct(self._place.alias("place"), cut_after.alias("preferred"))
+            sampled = _preferred_places(sample_hot_keys(rows, self.keys, row_id, mark))
+        self.hot_keys = HotKeys(sampled, self.keys)
+        self.cuts_cleanly = all(self.hot_keys.values("clean"))
 
     @property
     def partition(self) -> list[str]:
         """The columns that identify a slice. Grouping by them and more needs no new shuffle."""
-        return [*self._keys, self._hot_key, self._slice] if self.hot_keys else self._keys
+        return [*self.keys, self.slice_column] if self.hot_keys else self.keys
 
     @property
     def frames(self) -> Frames:
@@ -74,103 +82,109 @@ class Timeline:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the :attr:`partition` columns, unless the rows have them."""
-        if not self.hot_keys or self._slice in rows.columns:
+        if not self.hot_keys or self.slice_column in rows.columns:
             return self._keyed(rows)
         # Asked for explicitly: rows already partitioned by key alone would satisfy a window too.
-        return self._with_slice(rows, self.hot_keys).repartition(*self.partition)
+        return self._with_slice(rows).repartition(*self.partition)
 
     def unsliced(self, rows: DataFrame) -> DataFrame:
         """Drop the columns that :meth:`sliced` added."""
-        return rows.drop(self._everything, self._hot_key, self._slice)
+        return rows.drop(self._everything, self.slice_column)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure, computed over whole timelines.
 
-        The result stays sliced, so further scans of it share one shuffle.
+        The result stays sliced, so further scans of it share one shuffle. With a hot key, the rows
+        are read a second time to sum up its slices.
         """
-        local = {name: each.over(each.value, self.frames) for name, each in measures.items()}
-        scanned = self.sliced(rows).withColumns(local)
+        if not self.hot_keys:
+            return self._scan_slices(rows, measures)
+        local = self._within_slices(measures)
         carried = {name: f"_carried_{name}" for name in measures}
-        if self.hot_keys:
-            hot_rows = self._with_slice(rows, self.hot_keys).where(F.col(self._hot_key).isNotNull())
-            carries = self._carries(hot_rows.withColumns(local), measures)
-            scanned = scanned.join(
-                F.broadcast(carries.withColumnsRenamed(carried)),
-                [self._hot_key, self._slice],
-                "left",
-            )
-        else:
-            scanned = scanned.withColumns(dict.fromkeys(carried.values(), F.lit(None)))
+        hot_rows = self._with_slice(rows, only_hot=True).withColumns(local)
+        carries = self._carries(hot_rows, measures).select(
+            self.slice_column, *(F.col(name).alias(carried[name]) for name in measures)
+        )
         combined = {
             name: each.combine(F.col(name), F.col(carried[name])) for name, each in measures.items()
         }
-        return scanned.withColumns(combined).drop(*carried.values())
+        scanned = (
+            self.sliced(rows)
+            .withColumns(local)
+            .join(F.broadcast(carries), self.slice_column, "left")
+            .withColumns(combined)
+        )
+        return _finished(scanned.drop(*carried.values()), measures)
+
+    def scan_stretches(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """As :meth:`scan`, for measures that need not look past a row that meets ``cut_after``.
+
+        If the cuts are clean, slices then need nothing from each other, and the rows are read once.
+        """
+        if self.cuts_cleanly:
+            return self._scan_slices(rows, measures)
+        return self.scan(rows, **measures)
+
+    def _scan_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        return _finished(self.sliced(rows).withColumns(self._within_slices(measures)), measures)
 
     @property
     def _place(self) -> Column:
         return F.struct(*self._order)
 
+    def _within_slices(self, measures: dict[str, Measure]) -> dict[str, Column]:
+        frames = self.frames
+        return {name: each.over(each.value, frames) for name, each in measures.items()}
+
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        if self._everything not in self._keys or self._everything in rows.columns:
+        if self._everything not in self.keys or self._everything in rows.columns:
             return rows
         # Always 0, but no literal: the optimizer would fold that away and lose the join key.
         return rows.withColumn(self._everything, F.pmod(F.hash(self._row_id), F.lit(1)))
 
-    def _with_slice(self, rows: DataFrame, cuts: HotKeys) -> DataFrame:
+    def _with_slice(self, rows: DataFrame, only_hot: bool = False) -> DataFrame:
         """Number each row's slice: count its key's cuts before it, by unrolled binary search."""
-        if self._slice in rows.columns:
-            return rows
-        rows = cuts.attach(
-            self._keyed(rows), _cuts=F.col("marks"), **{self._hot_key: F.col("hot_key")}
-        ).withColumn(self._slice, F.lit(0))
-        passed = F.col(self._slice)
-        for bit in reversed(range(cuts.most_marks.bit_length())):
+        if self.slice_column in rows.columns:
+            return rows.where(F.isnotnull(self.slice_column)) if only_hot else rows
+        rows = self.hot_keys.attach(
+            self._keyed(rows), _cuts=F.col("marks"), _first=F.col("hot_key") * (MAX_SAMPLES + 1)
+        )
+        if only_hot:
+            rows = rows.where(F.isnotnull("_first"))
+        rows = rows.withColumns({"_place": self._place, "_passed": F.lit(0)})
+        passed = F.col("_passed")
+        for bit in reversed(range(self.hot_keys.most_marks.bit_length())):
             further = passed + (1 << bit)
-            rows = rows.withColumn(
-                self._slice,
-                F.when(F.get("_cuts", further - 1) < self._place, further).otherwise(passed),
-            )
-        return rows.drop("_cuts")
+            is_past = F.get("_cuts", further - 1) < F.col("_place")
+            rows = rows.withColumn("_passed", F.when(is_past, further).otherwise(passed))
+        # A filter pushed through the search would triple in size with each of its steps.
+        numbered = computed_once(rows, self.slice_column, F.col("_first") + passed)
+        return numbered.drop("_cuts", "_first", "_place", "_passed")
 
     def _carries(self, hot_rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice, with each measure taken over the other slices of its key."""
-        summaries = hot_rows.groupBy(self._hot_key, self._slice).agg(
+        summaries = hot_rows.groupBy(*self.partition).agg(
             *(each.summary(self._place, F.col(name)).alias(name) for name, each in measures.items())
         )
-        slices = Frames([self._hot_key], [self._slice])
+        slices = Frames(self.keys, [self.slice_column])
         return summaries.withColumns(
             {name: each.over(F.col(name), slices) for name, each in measures.items()}
         )
 
-    def _cuts_after(self, rows: DataFrame, allowed: Column) -> HotKeys:
-        """Choose cuts among the rows that meet a condition.
-
-        The sampled rows that meet it will usually do. If they leave a gap of half a partition,
-        one more pass moves each sampled place back to the nearest row that does meet it.
-        """
-        mark = F.struct(self._place.alias("place"), allowed.alias("allowed"))
-        sampled = HotKeys.sample(rows, self._keys, self._row_id, mark)
-        if not sampled:
-            return sampled
-        marks = sampled.frame()
-        pattern = F.array_join(F.col("marks.allowed").cast("array<int>").cast("array<string>"), "")
-        if marks.where(pattern.contains("0" * (SAMPLES_PER_PARTITION // 2))).isEmpty():
-            usable = F.filter("marks", lambda each: each.allowed)
-            return HotKeys(marks.withColumn("marks", usable["place"]), self._keys)
-
-        anywhere = HotKeys(marks.withColumn("marks", F.col("marks.place")), self._keys)
-        moved = (
-            self._with_slice(rows.where(allowed), anywhere)
-            .where(F.col(self._hot_key).isNotNull())
-            .groupBy(*self._keys, self._slice)
-            .agg(F.max(self._place).alias("place"))
-            .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_list("place")).alias("marks"))
-        )
-        return HotKeys(moved, self._keys)
-
 
 def scan(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
     """Add measures over each key's events in time order. Short for one use of a timeline."""
     timeline = Timeline(rows, keys)
     return timeline.unsliced(timeline.scan(rows, **measures))
+
+
+def _finished(rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: each.finish(F.col(name)) for name, each in measures.items()})
+
+
+def _preferred_places(sampled: DataFrame) -> DataFrame:
+    """Keep only a key's preferred marks if they leave no long gap; the key is then ``clean``."""
+    flags = F.array_join(F.col("marks.preferred").cast("array<int>").cast("array<string>"), "")
+    clean = flags.contains("1") & ~flags.contains("0" * (SAMPLES_PER_PARTITION // 2))
+    kept = F.filter("marks", lambda mark: mark.preferred | ~F.col("clean"))
+    return sampled.withColumn("clean", clean).withColumn("marks", kept["place"])

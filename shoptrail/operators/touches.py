@@ -62,10 +62,10 @@ def counter_total() -> Column:
     return sum(F.col(counter) for counter in COUNTERS)
 
 
-def count_user_products(events: DataFrame, weight: Column | int = 1) -> DataFrame:
+def count_user_products(events: DataFrame) -> DataFrame:
     """The four counters of each signed-in user and each product that they touched.
 
     Counting starts before the one shuffle, so a busy user or product overloads no task.
     """
     touches = expand_touches(identified(events))
-    return touches.groupBy("user_id", "product_id").agg(*counters(weight))
+    return touches.groupBy("user_id", "product_id").agg(*counters())

@@ -1,5 +1,7 @@
 """Queries over the raw log. They drop bad lines, unless ``on_error`` is ``strict``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,26 +9,35 @@ from shoptrail import log_jobs
 from shoptrail.analytics.log_quality import profile_schema
 from shoptrail.analytics.visits import group_events
 from shoptrail.functions import render
-from shoptrail.functions.events import CART, is_kind
 from shoptrail.maintenance.ingest import ingest_log, validate_log
-from shoptrail.operators.decode import LENIENT, decode_events
+from shoptrail.operators.decode import COUNTER_KEYS, LENIENT, PATH_KEYS, decode_events
 from shoptrail.operators.filters import browsing, identified, with_products, with_time
-from shoptrail.operators.paths import count_paths, find_view_led_paths, path_step, printed
+from shoptrail.operators.paths import (
+    PATH_INPUT,
+    VISITOR,
+    count_paths,
+    find_view_led_paths,
+    path_step,
+    printed,
+)
 from shoptrail.operators.steps import numbered_steps
-from shoptrail.sources.scratch import scratch_path
-from shoptrail.sources.sinks import write_report
+from shoptrail.operators.timeline import Timeline
+from shoptrail.sources.scratch import materialize, scratch_path
+from shoptrail.sources.sinks import read_numbered_report, write_report
 from shoptrail.sources.tables import read_lines, table_path
 
 
-def product_path_frequency(spark: SparkSession, data_dir: str, on_error: str = LENIENT) -> DataFrame:
+def product_path_frequency(
+    spark: SparkSession, data_dir: str, on_error: str = LENIENT
+) -> DataFrame:
     """Count each path of views and a cart add among the events that have a page section."""
-    events = _events(spark, data_dir, on_error)
+    events = _events(spark, data_dir, on_error, PATH_KEYS)
     return log_jobs.product_path_frequency(events, on_error).drop("steps")
 
 
 def user_product_counts(spark: SparkSession, data_dir: str, on_error: str = LENIENT) -> DataFrame:
     """Count each user's impressions, views, cart adds and orders of each product."""
-    return log_jobs.user_product_counts(_events(spark, data_dir, on_error))
+    return log_jobs.user_product_counts(_events(spark, data_dir, on_error, COUNTER_KEYS))
 
 
 def view_led_path_report(
@@ -34,8 +45,10 @@ def view_led_path_report(
 ) -> DataFrame:
     """Write the text report of the paths that start with a view, in first-seen order."""
     report = log_jobs.view_led_path_report(_events(spark, data_dir, on_error), on_error)
-    write_report(report, target or scratch_path(spark, "report"), order_by="position")
-    return report
+    target = target or scratch_path(spark, "report")
+    write_report(report, target)
+    written = read_numbered_report(spark, target)
+    return written.withColumn("frequency", render.reported_frequency("line"))
 
 
 def run_log_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -80,15 +93,15 @@ def log_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the log as the path count sees it: classified events with a section and a time."""
-    return browsing(_events(spark, data_dir)).select(
+    return _browsing_events(spark, data_dir).select(
         "seq", "anonymous_id", "received_at", "kind", "product_id", "product_type", "section"
     )
 
 
 def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the log as the counters see it: users' events and the products that they count for."""
-    events = with_products(identified(_events(spark, data_dir)))
-    return events.select("seq", "user_id", "kind", F.array_join("product_ids", ",").alias("product_ids"))
+    events = _counted_events(spark, data_dir)
+    return events.withColumn("product_ids", F.array_join("product_ids", ","))
 
 
 def visitor_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,16 +114,15 @@ def visitor_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user's counted events in log order, like ``impression:p1,p2 view:p1``, in pages."""
     item = F.concat_ws(":", "kind", F.array_join("product_ids", ","))
-    events = with_products(identified(_events(spark, data_dir)))
-    pages = group_events(events, "user_id", item, order=("seq",))
+    pages = group_events(_counted_events(spark, data_dir), "user_id", item, order=("seq",))
     return pages.withColumn("events", F.array_join("events", " "))
 
 
 def path_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each view and cart add in the log to its path and its depth in it."""
-    step = path_step(F.col("product_id"), F.col("product_type"), is_kind(CART))
-    return numbered_steps(browsing(_events(spark, data_dir))).select(
-        "seq", "anonymous_id", "segment", "depth", render.step_text(step).alias("step")
+    events = materialize(_browsing_events(spark, data_dir).select(*PATH_INPUT))
+    return numbered_steps(events, timeline=Timeline(events, VISITOR)).select(
+        "seq", "anonymous_id", "segment", "depth", render.step_text(path_step()).alias("step")
     )
 
 
@@ -125,5 +137,16 @@ def user_product_report(spark: SparkSession, data_dir: str, target: str | None =
     return write_report(records, target or scratch_path(spark, "report"))
 
 
-def _events(spark: SparkSession, data_dir: str, on_error: str = LENIENT) -> DataFrame:
-    return decode_events(read_lines(spark, data_dir), on_error)
+def _events(
+    spark: SparkSession, data_dir: str, on_error: str = LENIENT, needed: Sequence[str] = ()
+) -> DataFrame:
+    return decode_events(read_lines(spark, data_dir), on_error, needed)
+
+
+def _browsing_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return browsing(_events(spark, data_dir, needed=PATH_KEYS))
+
+
+def _counted_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = with_products(identified(_events(spark, data_dir, needed=COUNTER_KEYS)))
+    return events.select("seq", "user_id", "kind", "product_ids")

@@ -14,7 +14,9 @@ _SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. The master, memory and partition counts are left to ``spark-submit``.
 
     A session that is running already is returned as it is.
@@ -23,3 +25,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         return running
     builder = SparkSession.builder.appName("shoptrail").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,8 @@ LOG_FORMATS = ("text", "parquet")
 # A line id is a file number followed by this many bits for the place in that file.
 _PLACE_BITS = 40
 
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 # Longer file listings are joined through a shuffle instead of being broadcast.
 _BROADCAST_FILES = 1_000_000
 
@@ -29,19 +31,32 @@ def read_log(spark: SparkSession, path: str, log_format: str = "text") -> DataFr
     """
     check_log_format(log_format)
     if log_format == "parquet":
-        return spark.read.schema(LINES_SCHEMA).parquet(path)
+        return spread_for_decoding(spark.read.schema(LINES_SCHEMA).parquet(path))
 
+    # Line ids depend on the splits, and splits on the number of live cores unless this is set.
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     text = spark.read.text(path)
     lines = text.select(
         _plain_uri("_metadata.file_path").alias("file_uri"),
-        place_in_file("_metadata.file_block_start").alias("place"),
+        place_in_file().alias("place"),
         source_file_name().alias("file_name"),
         F.col("value").alias("line"),
     )
     line_id = F.col("file_number") * (1 << _PLACE_BITS) + F.col("place")
-    return lines.join(_numbered_files(text), "file_uri").select(
-        line_id.alias("line_id"), "file_name", "line"
-    )
+    numbered = lines.join(_numbered_files(text), "file_uri").withColumn("line_id", line_id)
+    return spread_for_decoding(numbered.select("line_id", "file_name", "line"), text)
+
+
+def spread_for_decoding(lines: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal the lines out to all cores if their ``scan`` would leave most of them idle.
+
+    Parsing a line costs several times more than moving it, so this pays for a few compressed
+    files that cannot be split. A log with enough splits is never shuffled.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    splits = (lines if scan is None else scan).rdd.getNumPartitions()
+    return lines.repartition(cores) if splits * 3 < cores else lines
 
 
 def source_file_name() -> Column:
@@ -49,14 +64,14 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def place_in_file(split_start: str) -> Column:
+def place_in_file() -> Column:
     """A number that rises with the lines of one file, found without a second pass over it.
 
     It adds the row's number in its task to the byte offset of its split. A split holds far fewer
     lines than bytes, so its numbers stay below those of the next split.
     """
     row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return F.col(split_start) + row_in_task
+    return F.col("_metadata.file_block_start") + row_in_task
 
 
 def _numbered_files(scan: DataFrame) -> DataFrame:

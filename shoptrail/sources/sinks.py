@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shoptrail.functions.render import single_line
 from shoptrail.sources.files import SharedPath
+from shoptrail.sources.log import place_in_file
 
 
 def check_target(spark: SparkSession, target: str, source: str) -> None:
@@ -27,13 +29,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_report(rows: DataFrame, path: str, order_by: str | None = None) -> DataFrame:
+def write_report(rows: DataFrame, path: str) -> DataFrame:
     """Write the ``line`` column as UTF-8 text, one line per row.
 
-    With ``order_by``, the files hold consecutive ranges, so reading them by name gives that order.
+    The files of sorted rows hold consecutive ranges, so reading them by name gives that order.
     """
-    ordered = rows.orderBy(order_by) if order_by else rows
-    ordered.select(single_line("line")).write.mode("overwrite").text(path)
+    rows.select(single_line("line")).write.mode("overwrite").text(path)
     return read_report(rows.sparkSession, path)
 
 
@@ -42,6 +43,25 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
+def read_numbered_report(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text report, each with its ``position`` in it, from 1.
+
+    Lines are numbered within their files, each of which one task wrote. Only the files' line
+    counts are added up in one place.
+    """
+    lines = spark.read.text(path).select(
+        F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int").alias("task"),
+        F.col("_metadata.file_name").alias("file_name"),
+        place_in_file().alias("place"),
+        F.col("value").alias("line"),
+    )
+    earlier = F.sum("count").over(Window.orderBy("task")) - F.col("count")
+    offsets = lines.groupBy("task").count().select("task", earlier.alias("earlier"))
+    in_task = F.row_number().over(Window.partitionBy("task").orderBy("file_name", "place"))
+    position = F.col("earlier") + in_task
+    return lines.join(offsets, "task").select(position.alias("position"), "line")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write of a result finished. Spark adds the marker only after the last file."""
     return (SharedPath(spark, path) / "_SUCCESS").exists()

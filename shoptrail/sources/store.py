@@ -8,7 +8,7 @@ each partition, along with the job's notes on its progress::
     <root>/commits/<number>.json
 
 Until that file appears, readers and a restarted job see the state before. Nothing is ever deleted;
-:meth:`Store.unused_folders` lists what a retention job may remove. One job writes a store at a time.
+:meth:`Store.unused_folders` lists what a retention job may remove. A store has a single writer.
 """
 
 import copy
@@ -16,12 +16,14 @@ import json
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.session import shuffle_partitions
 from shoptrail.sources.files import SharedPath
 
 BUCKETS_SETTING = "spark.shoptrail.store.buckets"
@@ -36,18 +38,21 @@ MAX_FOLDERS_PER_PARTITION = 32
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its columns in DDL, and a date or bucket column to partition by."""
+    """A stored table: its name, its columns in DDL, and how it is partitioned, if at all.
+
+    That is either by the date in the column ``day``, or into hash buckets of some columns.
+    """
 
     name: str
     schema: str
-    partition_by: str | None = None
+    day: str | None = None
+    bucket_by: tuple[str, ...] = ()
 
 
 def partitions_of(rows: DataFrame, column: Column | str) -> set[str]:
     """The partitions that rows fall into. There are no more than calendar days or buckets."""
     values = rows.select(column).toDF("value").distinct()
-    names = values.select(F.coalesce(F.col("value").cast("string"), F.lit(NULL_PARTITION)))
-    return {row[0] for row in names.collect()}
+    return {row[0] for row in values.select(_as_name(F.col("value"))).collect()}
 
 
 class Store:
@@ -69,14 +74,28 @@ class Store:
         """A value that was saved with a commit."""
         return self._state["notes"].get(name, default)
 
-    def bucket(self, *keys: str) -> Column:
-        """The hash bucket of a row. The number of buckets is fixed by the first commit."""
-        return F.pmod(F.xxhash64(*keys), F.lit(self._state["buckets"])).cast("int")
-
     def partitions(self, table: Table) -> set[str]:
         """The partitions that the table has."""
         return set(self._state["tables"].get(table.name, {}))
 
+    def partition_name(self, table: Table) -> Column:
+        """The partition of the table that a row belongs to."""
+        return _as_name(F.col(table.day) if table.day else self._bucket(table))
+
+    def touched(self, table: Table, rows: DataFrame) -> set[str]:
+        """Those of the table's partitions that some of ``rows`` belong to."""
+        stored = self.partitions(table)
+        return stored and stored & partitions_of(rows, self.partition_name(table))
+
+    def in_buckets(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each task has those of one bucket, and all those of a key.
+
+        They can then be grouped by key and written without being moved again.
+        """
+        buckets = self._state["buckets"]
+        tasks = buckets * ceil(shuffle_partitions(self.spark) / buckets)
+        return rows.repartition(tasks, *table.bucket_by)
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows in the given partitions, by default in all."""
         schema = StructType.fromDDL(table.schema)
@@ -93,10 +112,13 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*folders).select(*schema.names)
 
-    def write(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+    def write(
+        self, table: Table, rows: DataFrame, replacing: Collection[str] = (), rebalance: bool = True
+    ) -> None:
         """Add ``rows`` to the table, after emptying the partitions in ``replacing``.
 
-        Write a table at most once per commit. Other partitions keep their files.
+        Write a table at most once per commit. Other partitions keep their files. Rows are first
+        rebalanced into files of even size, which those from :meth:`in_buckets` can do without.
         """
         partitions = self._pending["tables"].setdefault(table.name, {})
         crowded = {
@@ -107,7 +129,7 @@ class Store:
         rows = rows.to(StructType.fromDDL(table.schema))
         if crowded:
             rows = rows.unionByName(self.read(table, crowded))
-        written = self._write_version(table, rows)
+        written = self._write_version(table, rows, rebalance)
         for partition in (*replacing, *crowded):
             partitions.pop(partition, None)
         for partition, folder in written.items():
@@ -132,15 +154,26 @@ class Store:
             base = self._root / name
             for version in base.names():
                 below = [f"{version}/{part}" for part in (base / version).names() if "=" in part]
-                unused += [f"{base}/{folder}" for folder in below or [version] if folder not in used]
+                unused += [f"{base}/{each}" for each in below or [version] if each not in used]
         return unused
 
-    def _write_version(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _bucket(self, table: Table) -> Column:
+        """Uses the hash by which Spark shuffles, so that tasks can be aligned with buckets."""
+        return F.pmod(F.hash(*table.bucket_by), F.lit(self._state["buckets"]))
+
+    def _write_version(self, table: Table, rows: DataFrame, rebalance: bool) -> dict[str, str]:
         version = f"version=v{self._state['number'] + 1}-{uuid.uuid4().hex[:12]}"
         target = self._root / table.name / version
-        if table.partition_by is None:
-            rows.hint("rebalance").write.parquet(str(target))
+        columns = [table.day] if table.day else []
+        if table.bucket_by:
+            rows, columns = rows.withColumn("bucket", self._bucket(table)), ["bucket"]
+        if rebalance:
+            rows = rows.hint("rebalance", *columns)
+        rows.write.parquet(str(target), partitionBy=columns or None)
+        if not columns:
             return {NULL_PARTITION: version}
-        balanced = rows.hint("rebalance", table.partition_by)
-        balanced.write.partitionBy(table.partition_by).parquet(str(target))
         return {name.partition("=")[2]: f"{version}/{name}" for name in target.names()}
+
+
+def _as_name(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))

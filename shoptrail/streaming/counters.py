@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_day
-from shoptrail.maintenance.counters import add_to_counters, read_counters
-from shoptrail.operators.decode import LENIENT, decode_events
-from shoptrail.operators.filters import identified, with_time
-from shoptrail.operators.merge import upsert_rows
+from shoptrail.maintenance.counters import USER_PRODUCT_COUNTS
+from shoptrail.operators.decode import COUNTER_KEYS, LENIENT, decode_events
+from shoptrail.operators.filters import with_time
+from shoptrail.operators.merge import merge_counts, upsert_rows
 from shoptrail.operators.touches import (
     COUNTERS,
     COUNTERS_SCHEMA,
@@ -15,6 +15,7 @@ from shoptrail.operators.touches import (
     counters,
     weigh_touches,
 )
+from shoptrail.sources.log import spread_for_decoding
 from shoptrail.sources.store import Store, Table
 from shoptrail.streaming.job import StreamJob
 
@@ -28,14 +29,15 @@ WINDOW_COUNTS = Table(
 def user_product_counter() -> StreamJob:
     """A job over log lines that keeps each user's counters per product. Bad lines are dropped."""
 
-    def prepare(lines: DataFrame) -> DataFrame:
-        events = identified(decode_events(lines, LENIENT))
-        return events.select("user_id", "kind", "product_id", "product_ids")
+    def condense(lines: DataFrame) -> DataFrame:
+        return count_user_products(decode_events(spread_for_decoding(lines), LENIENT, COUNTER_KEYS))
 
-    def apply(events: DataFrame, store: Store) -> None:
-        add_to_counters(store, count_user_products(events))
+    def apply(counts: DataFrame, store: Store) -> None:
+        merge_counts(store, USER_PRODUCT_COUNTS, counts, store.touched(USER_PRODUCT_COUNTS, counts))
 
-    return StreamJob(prepare, apply, read_counters)
+    return StreamJob(
+        condense=condense, apply=apply, result=lambda store: store.read(USER_PRODUCT_COUNTS)
+    )
 
 
 def section_monitor(length: str = "1 hour", slide: str = "15 minutes") -> StreamJob:
@@ -57,4 +59,7 @@ def section_monitor(length: str = "1 hour", slide: str = "15 minutes") -> Stream
     def apply(windows: DataFrame, store: Store) -> None:
         upsert_rows(store, WINDOW_COUNTS, windows, ["window_start", "section"])
 
-    return StreamJob(prepare, apply, lambda store: store.read(WINDOW_COUNTS).drop("window_day"))
+    def result(store: Store) -> DataFrame:
+        return store.read(WINDOW_COUNTS).drop("window_day")
+
+    return StreamJob(prepare=prepare, apply=apply, result=result)

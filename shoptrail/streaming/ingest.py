@@ -7,8 +7,8 @@ from shoptrail.functions.events import is_kind
 from shoptrail.functions.times import utc_day
 from shoptrail.maintenance.ingest import BLANK, INGESTED_SCHEMA, REJECTED, classify_lines
 from shoptrail.operators.copies import drop_copies, drop_known
-from shoptrail.sources.log import LINES_SCHEMA
-from shoptrail.sources.store import NULL_PARTITION, Store, Table, partitions_of
+from shoptrail.sources.log import LINES_SCHEMA, spread_for_decoding
+from shoptrail.sources.store import NULL_PARTITION, Store, Table
 from shoptrail.sources.tables import EVENTS_SCHEMA
 from shoptrail.streaming.job import StreamJob
 
@@ -20,12 +20,20 @@ UNIQUE_EVENTS = Table("unique_events", f"{EVENTS_SCHEMA}, event_day date", "even
 
 def log_ingester() -> StreamJob:
     """A job over log lines: each becomes an event, goes to quarantine or is counted as blank."""
-    return StreamJob(classify_lines, _append_lines, _account_for_lines)
+    return StreamJob(
+        condense=lambda lines: classify_lines(spread_for_decoding(lines)),
+        apply=_append_lines,
+        result=_account_for_lines,
+    )
 
 
 def resend_filter() -> StreamJob:
     """A job over events that passes each on once, however much later it is sent again."""
-    return StreamJob(lambda events: events, _append_unseen, lambda store: store.read(UNIQUE_EVENTS))
+    return StreamJob(
+        condense=lambda events: drop_copies(events).withColumn("event_day", utc_day("received_at")),
+        apply=_append_unseen,
+        result=lambda store: store.read(UNIQUE_EVENTS),
+    )
 
 
 def _append_lines(lines: DataFrame, store: Store) -> None:
@@ -54,6 +62,5 @@ def _account_for_lines(store: Store) -> DataFrame:
 
 def _append_unseen(events: DataFrame, store: Store) -> None:
     """A copy has its original's time, so only the days in the batch need to be searched."""
-    day = utc_day("received_at")
-    known = store.read(UNIQUE_EVENTS, partitions_of(events, day) - {NULL_PARTITION})
-    store.write(UNIQUE_EVENTS, drop_known(drop_copies(events), known).withColumn("event_day", day))
+    known = store.read(UNIQUE_EVENTS, store.touched(UNIQUE_EVENTS, events) - {NULL_PARTITION})
+    store.write(UNIQUE_EVENTS, drop_known(events, known))

@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.functions.times import utc_day
 from shoptrail.sources.files import SharedPath
 from shoptrail.sources.log import LINES_SCHEMA, check_log_format, source_file_name
 from shoptrail.sources.scratch import materialize, scratch_scope
-from shoptrail.sources.store import Store
+from shoptrail.sources.store import Store, Table
 from shoptrail.sources.tables import FEED_SCHEMA, flatten_feed
 
 Notes = dict[str, Any]
@@ -37,17 +38,24 @@ def stream_lines(
     )
 
 
-@dataclass(frozen=True)
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+@dataclass(frozen=True, kw_only=True)
 class StreamJob:
     """A streaming job that maintains the tables of one store.
 
     Attributes:
-        prepare: Transforms the stream before it is cut into micro-batches.
-        apply: Writes one micro-batch's changes, and may return notes to commit with them.
+        prepare: Transforms the stream before it is cut into micro-batches, so that its filters
+            and its choice of columns reach the scan.
+        condense: Transforms a micro-batch on its own. What it gives is computed only once.
+        apply: Writes the changes that this makes, and may return notes to commit with them.
         result: Reads the job's result from the store.
     """
 
-    prepare: Callable[[DataFrame], DataFrame]
+    prepare: Callable[[DataFrame], DataFrame] = _unchanged
+    condense: Callable[[DataFrame], DataFrame] = _unchanged
     apply: Callable[[DataFrame, Store], Notes | None]
     result: Callable[[Store], DataFrame]
 
@@ -63,7 +71,7 @@ class StreamJob:
             store = Store(spark, state_dir)
             with scratch_scope(spark):
                 # Consumed even when it is a repeat, since a stateful step must save its state.
-                rows = materialize(batch, spark)
+                rows = materialize(self.condense(batch), spark)
                 if batch_id > store.note("batch_id", -1):
                     store.commit(batch_id=batch_id, **(self.apply(rows, store) or {}))
 
@@ -94,10 +102,11 @@ def days_around(days: Collection[str], *offsets: int) -> set[str]:
     return {*days, *(str(np.datetime64(day) + offset) for day in days for offset in offsets)}
 
 
-def days_since(days: Collection[str], starts: Collection[str]) -> set[str]:
-    """Those ISO dates that are not before the earliest of ``starts``."""
-    earliest = min(starts, default=None)
-    return set() if earliest is None else {day for day in days if day >= earliest}
+def days_since(store: Store, table: Table, rows: DataFrame, time: Column | str) -> set[str]:
+    """The table's stored days from that of the earliest ``time`` in ``rows`` on."""
+    stored = store.partitions(table)
+    earliest = stored and rows.select(utc_day(F.min(time)).cast("string")).first()[0]
+    return {day for day in stored if earliest and day >= earliest}
 
 
 def _stream_files(

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import VISIT_TIMEOUT, micros, utc_day
-from shoptrail.maintenance.path_counts import add_to_path_counts, read_path_counts
+from shoptrail.maintenance.path_counts import PATH_COUNTS, frequency_changes
 from shoptrail.operators.changes import ADDED, REMOVED, changed_paths
 from shoptrail.operators.filters import browsing, with_time
+from shoptrail.operators.merge import merge_counts
 from shoptrail.operators.paths import PATH_INPUT, STEPS_TYPE
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.store import Store, Table, partitions_of
+from shoptrail.sources.store import Store, Table
 from shoptrail.streaming.job import Notes, StreamJob, advanced_clock
 from shoptrail.streaming.timelines import absorb_events
 
@@ -27,9 +28,14 @@ def path_counter() -> StreamJob:
     """A job over events that keeps path frequencies. A run that is still open counts as a path."""
 
     def apply(events: DataFrame, store: Store) -> None:
-        add_to_path_counts(store, changed_paths(absorb_events(events, store)))
+        changes = frequency_changes(absorb_events(events, store))
+        merge_counts(store, PATH_COUNTS, changes.drop("update"))
 
-    return StreamJob(lambda events: browsing(events).select(*PATH_INPUT), apply, read_path_counts)
+    return StreamJob(
+        prepare=lambda events: browsing(events).select(*PATH_INPUT),
+        apply=apply,
+        result=lambda store: store.read(PATH_COUNTS),
+    )
 
 
 def path_publisher(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
@@ -42,7 +48,7 @@ def path_publisher(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
 
     def apply(events: DataFrame, store: Store) -> Notes:
         clock = advanced_clock(events, store)
-        paths = changed_paths(absorb_events(browsing(events), store), timeout)
+        paths = changed_paths(absorb_events(browsing(events), store), timeout=timeout)
         ending = F.when(F.col("carted"), "cart").when(F.col("interrupted"), "event")
         waiting = store.read(WAITING_PATHS)
         changes = materialize(
@@ -61,7 +67,7 @@ def path_publisher(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
             .unionByName(changes.where(F.col("sign") == ADDED).drop("sign"))
             .withColumn("ending", F.coalesce("ending", F.when(timed_out, "timeout")))
         )
-        revised_days = partitions_of(withdrawn, "end_day")
+        revised_days = store.touched(FINISHED_PATHS, withdrawn)
         finished = upheld(store.read(FINISHED_PATHS, revised_days)).unionByName(
             candidates.where(F.col("ending").isNotNull())
         )
@@ -74,7 +80,7 @@ def path_publisher(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
         return {"clock": clock}
 
     return StreamJob(
-        lambda events: with_time(events).select(*PATH_INPUT, "section"),
-        apply,
-        lambda store: store.read(FINISHED_PATHS).drop("end_day"),
+        prepare=lambda events: with_time(events).select(*PATH_INPUT, "section"),
+        apply=apply,
+        result=lambda store: store.read(FINISHED_PATHS).drop("end_day"),
     )

@@ -26,7 +26,9 @@ RANKINGS = Table(
     "day",
 )
 
-_PURCHASE_COLUMNS = "seq bigint, user_id string, product_id string, received_at timestamp, kind string"
+_PURCHASE_COLUMNS = (
+    "seq bigint, user_id string, product_id string, received_at timestamp, kind string"
+)
 ORDERS = Table("orders", f"{_PURCHASE_COLUMNS}, day date", "day")
 CART_ADDS = Table(
     "cart_adds", f"{_PURCHASE_COLUMNS}, status string, ordered_at timestamp, day date", "day"
@@ -67,7 +69,9 @@ def trend_tracker(count: int = 10) -> StreamJob:
         store.write(HOURLY_VIEWS, on_days(viewed_days), replacing=viewed_days)
         store.write(RANKINGS, _with_earlier_views(leaders, hourly), replacing=ranked_days)
 
-    return StreamJob(prepare, apply, lambda store: store.read(RANKINGS).drop("day"))
+    return StreamJob(
+        prepare=prepare, apply=apply, result=lambda store: store.read(RANKINGS).drop("day")
+    )
 
 
 def cart_tracker(within: timedelta = DAY) -> StreamJob:
@@ -104,7 +108,7 @@ def cart_tracker(within: timedelta = DAY) -> StreamJob:
     def result(store: Store) -> DataFrame:
         return store.read(CART_ADDS).select("seq", "user_id", "product_id", "status", "ordered_at")
 
-    return StreamJob(prepare, apply, result)
+    return StreamJob(prepare=prepare, apply=apply, result=result)
 
 
 def _with_earlier_views(leaders: DataFrame, hourly: DataFrame) -> DataFrame:

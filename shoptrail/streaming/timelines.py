@@ -12,31 +12,29 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_kind
 from shoptrail.functions.times import utc_day
-from shoptrail.operators.changes import ADDED, UNCHANGED, affected_events, marked
+from shoptrail.operators.changes import affected_events, present_since, stretch_timeline
 from shoptrail.operators.measures import first_after
 from shoptrail.operators.paths import PATH_INPUT, VISITOR
 from shoptrail.operators.skew import salted_join
-from shoptrail.operators.timeline import Timeline
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.store import Store, Table, partitions_of
+from shoptrail.sources.store import Store, Table
 from shoptrail.sources.tables import EVENT_COLUMNS
 from shoptrail.streaming.job import days_since
 
 _COLUMNS = ", ".join(f"{name} {EVENT_COLUMNS[name]}" for name in PATH_INPUT)
 FILED_EVENTS = Table("filed_events", f"{_COLUMNS}, filed_day date", "filed_day")
-OPEN_RUNS = Table("open_runs", f"{_COLUMNS}, bucket int", "bucket")
+OPEN_RUNS = Table("open_runs", _COLUMNS, bucket_by=VISITOR)
 
 
 def absorb_events(arrivals: DataFrame, store: Store) -> DataFrame:
     """Add events to the stored timelines, and return the stretches that they affect."""
-    arrivals = marked(arrivals.select(*PATH_INPUT), ADDED)
-    bucket = store.bucket(*VISITOR)
-    days = days_since(store.partitions(FILED_EVENTS), partitions_of(arrivals, utc_day("received_at")))
-    buckets = partitions_of(arrivals, bucket)
-    open_runs = store.read(OPEN_RUNS, buckets).drop("bucket")
-    stored = marked(_stack(store.read(FILED_EVENTS, days), open_runs), UNCHANGED)
+    arrivals = present_since(arrivals.select(*PATH_INPUT), 1)
+    recent = store.read(FILED_EVENTS, days_since(store, FILED_EVENTS, arrivals, "received_at"))
+    buckets = store.touched(OPEN_RUNS, arrivals)
+    open_runs = store.read(OPEN_RUNS, buckets)
+    stored = present_since(_stack(recent, open_runs), 0)
 
-    timeline = Timeline(_stack(stored, arrivals), VISITOR)
+    timeline = stretch_timeline(_stack(stored, arrivals))
     visitors = arrivals.select(*VISITOR).distinct()
     history = salted_join(stored, visitors, timeline.hot_keys, "left_semi")
     ending_day = F.when(~is_kind(VIEW), utc_day("received_at"))
@@ -60,7 +58,7 @@ def absorb_events(arrivals: DataFrame, store: Store) -> DataFrame:
         open_runs.join(unfiled.select("seq"), "seq", "left_anti"),
         unfiled.where(F.isnull("filed_day")),
     )
-    store.write(OPEN_RUNS, still_open.withColumn("bucket", bucket), replacing=buckets)
+    store.write(OPEN_RUNS, still_open, replacing=buckets)
     return affected.select(*arrivals.columns)
 
 

@@ -17,7 +17,7 @@ from shoptrail.functions.times import (
 )
 from shoptrail.operators.filters import with_ids, with_time
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.sources.store import Store, Table, partitions_of
+from shoptrail.sources.store import Store, Table
 from shoptrail.streaming.job import StreamJob, days_since
 
 SESSIONS = Table(
@@ -28,9 +28,8 @@ SESSIONS = Table(
 )
 RECENT_VIEWS = Table(
     "recent_views",
-    "anonymous_id string, rank bigint, product_id string, received_at timestamp, "
-    "seq bigint, bucket int",
-    "bucket",
+    "anonymous_id string, rank bigint, product_id string, received_at timestamp, seq bigint",
+    bucket_by=("anonymous_id",),
 )
 
 
@@ -42,18 +41,21 @@ def session_tracker(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
     the stored visits that end late enough to reach them.
     """
 
-    def apply(events: DataFrame, store: Store) -> None:
-        within_reach = partitions_of(events, utc_day(shifted("received_at", -timeout)))
-        days = days_since(store.partitions(SESSIONS), within_reach)
+    def condense(events: DataFrame) -> DataFrame:
         period = period_number("received_at", timeout).alias("period")
-        pieces = events.groupBy("anonymous_id", period).agg(*visit_totals()).drop("period")
-        merged = _merge_visits(store.read(SESSIONS, days).drop("end_day").unionByName(pieces), timeout)
+        return events.groupBy("anonymous_id", period).agg(*visit_totals()).drop("period")
+
+    def apply(pieces: DataFrame, store: Store) -> None:
+        days = days_since(store, SESSIONS, pieces, shifted("started_at", -timeout))
+        stored = store.read(SESSIONS, days).drop("end_day")
+        merged = _merge_visits(stored.unionByName(pieces), timeout)
         store.write(SESSIONS, merged.withColumn("end_day", utc_day("ended_at")), replacing=days)
 
     return StreamJob(
-        lambda events: with_time(events).select("anonymous_id", "received_at", "kind"),
-        apply,
-        lambda store: store.read(SESSIONS).drop("end_day"),
+        prepare=lambda events: with_time(events).select("anonymous_id", "received_at", "kind"),
+        condense=condense,
+        apply=apply,
+        result=lambda store: store.read(SESSIONS).drop("end_day"),
     )
 
 
@@ -70,8 +72,7 @@ def recent_view_tracker(count: int = 10) -> StreamJob:
         return views.select(*columns)
 
     def apply(views: DataFrame, store: Store) -> None:
-        bucket = store.bucket("anonymous_id")
-        buckets = partitions_of(views, bucket)
+        buckets = store.touched(RECENT_VIEWS, views)
         last_views = (
             store.read(RECENT_VIEWS, buckets)
             .select(*columns)
@@ -82,14 +83,14 @@ def recent_view_tracker(count: int = 10) -> StreamJob:
         )
         newest_first = [F.desc("received_at"), F.desc("seq")]
         lists = top_per_group(last_views, ["anonymous_id"], newest_first, count)
-        store.write(RECENT_VIEWS, lists.withColumn("bucket", bucket), replacing=buckets)
+        store.write(RECENT_VIEWS, lists, replacing=buckets)
 
     def result(store: Store) -> DataFrame:
         return store.read(RECENT_VIEWS).select(
             "anonymous_id", "rank", "product_id", F.col("received_at").alias("viewed_at")
         )
 
-    return StreamJob(prepare, apply, result)
+    return StreamJob(prepare=prepare, apply=apply, result=result)
 
 
 def _merge_visits(pieces: DataFrame, timeout: timedelta) -> DataFrame:
