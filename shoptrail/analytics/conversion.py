@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import IMPRESSION, ORDER, VIEW, distinct_visitors, is_kind
@@ -149,11 +149,13 @@ def attribute_orders(events: DataFrame, lookback: timedelta = timedelta(hours=16
     rows = with_ids(with_time(events), "user_id", "product_id").where(
         in_section_view | is_kind(ORDER)
     )
-    last_view = last_before(F.when(is_kind(VIEW), F.struct("seq", "section", "received_at"))).then(
-        lambda view: F.when(micros_between(view.received_at, "received_at") <= micros(lookback), view)
-    )
+
+    def if_recent(view: Column) -> Column:
+        return F.when(micros_between(view.received_at, "received_at") <= micros(lookback), view)
+
+    last_view = last_before(F.when(is_kind(VIEW), F.struct("seq", "section", "received_at")))
     return (
-        scan(rows, ["user_id", "product_id"], view=last_view)
+        scan(rows, ["user_id", "product_id"], view=last_view.then(if_recent))
         .where(is_kind(ORDER))
         .select(
             "seq",

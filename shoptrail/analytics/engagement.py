@@ -59,13 +59,14 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
         first_impression=overall_min(_moment_of(is_kind(IMPRESSION))),
         last_order=overall_max(_moment_of(is_kind(ORDER))),
     )
+    is_bought = is_kind(CART) & (moment() < F.col("last_order"))
     journeys = (
         bounded.where(moment() >= F.col("first_impression"))
         .groupBy(*_USER_PRODUCT)
         .agg(
             F.min(_moment_of(is_kind(VIEW))).alias("first_view"),
             F.max(_moment_of(is_kind(CART))).alias("last_cart"),
-            F.max(_moment_of(is_kind(CART) & (moment() < F.col("last_order")))).alias("bought_cart"),
+            F.max(_moment_of(is_bought)).alias("bought_cart"),
         )
     )
     return journeys.groupBy("product_id").agg(

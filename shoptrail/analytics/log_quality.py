@@ -23,15 +23,8 @@ from shoptrail.operators.timeline import Timeline
 QUARANTINED_FAULTS = ("not_object", "missing_time", "bad_time")
 FAULTS = (*QUARANTINED_FAULTS, "missing_visitor", "wrong_shape", "missing_product")
 
-# A JSON value's type by its first character; anything else is a number.
-_JSON_TYPES = {
-    '"': "string",
-    "[": "array",
-    "{": "object",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
+# The JSON types by the start of Spark's names for them. Anything else is a number.
+_JSON_TYPES = {"STR": "string", "ARR": "array", "OBJ": "object", "BOO": "boolean", "VOI": "null"}
 
 
 def diagnose_lines(lines: DataFrame) -> DataFrame:
@@ -128,5 +121,5 @@ def measure_lateness(events: DataFrame) -> DataFrame:
 
 def _json_type(value: Column) -> Column:
     types = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
-    first_character = F.coalesce(F.substring(F.to_json(value), 1, 1), F.lit("n"))
-    return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))
+    spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.coalesce(F.try_element_at(types, F.substring(spark_type, 1, 3)), F.lit("number"))

@@ -1,7 +1,8 @@
 """Frequent patterns in paths and in orders.
 
 Both are mined with PrefixSpan, which grows only patterns that are frequent already and splits the
-work by their first items. It never lists the combinations inside a path or a basket.
+work by their first items. It never lists the combinations inside a path or a basket. It does need
+each sequence in one row, so both jobs bound the length of those rows without losing any result.
 """
 
 from fractions import Fraction
@@ -12,14 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.navigation import PATTERN_COLUMNS, pattern_columns
-from shoptrail.functions.events import ORDER, is_kind, non_empty
-from shoptrail.operators.filters import browsing, with_ids
-from shoptrail.operators.paths import find_paths
+from shoptrail.functions.events import ORDER, is_kind
+from shoptrail.operators.filters import product_browsing, with_ids
+from shoptrail.operators.measures import first_after
+from shoptrail.operators.skew import lookup
+from shoptrail.operators.steps import PATH_KEY, numbered_steps
+from shoptrail.operators.timeline import Timeline
+from shoptrail.session import shuffle_partitions
 from shoptrail.sources.scratch import materialize
 
 # A prefix whose sequences hold more items than this is grown by the whole cluster, not one task.
 _ITEMS_PER_TASK = 4_000_000
 
+# Paths are long from the length at which they can supply at most this share of a pattern's count.
+_LONG_PATH_SHARE = 0.25
+
 
 def sequential_patterns(
     events: DataFrame, min_paths: int = 5, min_support: float = 0.0002
@@ -27,21 +35,44 @@ def sequential_patterns(
     """The sequences of two to four products that many paths follow in order, with any gaps.
 
     A pattern needs ``min_paths`` path occurrences, and the share ``min_support`` of all of them.
+
+    The few paths that are very long, like a crawler's, are never gathered. The others are mined
+    with the threshold lowered by that many, and each candidate is then looked up in the long ones.
     """
-    named = F.filter("steps.product_id", non_empty)
-    paths = materialize(find_paths(browsing(events)).select(named.alias("items")))
-    total = paths.count()
-    patterns = frequent_subsequences(
-        paths.where(F.size("items") > 1), _needed(min_paths, min_support, total), len(PATTERN_COLUMNS)
+    steps = materialize(
+        numbered_steps(product_browsing(events)).select(
+            F.struct(*PATH_KEY).alias("path"), "depth", "product_id"
+        )
     )
-    return patterns.where(F.size("items") > 1).select(
+    total, step_count = steps.agg(F.count_if(F.col("depth") == 1), F.count("*")).first()
+    needed = _needed(min_paths, min_support, total)
+    long_paths = steps.where(F.col("depth") == ceil(step_count / needed / _LONG_PATH_SHARE))
+    long_count = long_paths.count()
+
+    short_steps = named = steps.dropna(subset=["product_id"])
+    if long_count:
+        long_paths = materialize(long_paths.select("path"))
+        short_steps = named.join(long_paths, "path", "left_anti")
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "product_id")))
+    sequences = short_steps.groupBy("path").agg(in_order["product_id"].alias("items"))
+    several = F.size("items") > 1
+    patterns = frequent_subsequences(
+        sequences.where(several), needed - long_count, len(PATTERN_COLUMNS)
+    ).where(several)
+    if long_count:
+        long_steps = materialize(named.join(long_paths, "path", "left_semi"))
+        patterns = _also_counted_in(materialize(patterns), long_steps)
+
+    return patterns.where(F.col("count") >= needed).select(
         *pattern_columns("items"),
         F.col("count").alias("paths"),
         (F.col("count") / total).alias("support"),
     )
 
 
-def association_rules(events: DataFrame, min_users: int = 2, min_support: float = 0.0001) -> DataFrame:
+def association_rules(
+    events: DataFrame, min_users: int = 2, min_support: float = 0.0001
+) -> DataFrame:
     """Rules from one or two products to another, among the sets that many users have ordered.
 
     A user's basket is every product they ever ordered. A set needs ``min_users`` baskets, and the
@@ -56,7 +87,7 @@ def association_rules(events: DataFrame, min_users: int = 2, min_support: float
     # Without its rare products, no basket is larger than the mean basket over `min_support`.
     common = bought.groupBy("product_id").count().where(F.col("count") >= needed)
     baskets = (
-        bought.join(common, "product_id", "left_semi")
+        lookup(bought, common, "product_id", how="left_semi")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("product_id")).alias("items"))
     )
@@ -67,10 +98,9 @@ def association_rules(events: DataFrame, min_users: int = 2, min_support: float
         .select("items", F.explode("items").alias("then_product"), F.col("count").alias("users"))
         .withColumn("premise", F.array_except("items", F.array("then_product")))
         .join(sets.toDF("premise", "premise_users"), "premise")
-        .join(common.toDF("then_product", "then_users"), "then_product")
     )
     confidence = F.col("users") / F.col("premise_users")
-    return rules.select(
+    return lookup(rules, common.toDF("then_product", "then_users"), "then_product").select(
         F.get("premise", 0).alias("if_product"),
         F.get("premise", 1).alias("and_product"),
         "then_product",
@@ -82,7 +112,6 @@ def association_rules(events: DataFrame, min_users: int = 2, min_support: float
 
 def frequent_subsequences(sequences: DataFrame, min_count: int, max_length: int) -> DataFrame:
     """The ``items`` that ``min_count`` or more of the arrays in ``items`` contain in order."""
-    spark = sequences.sparkSession
     rows = sequences.select(F.transform("items", lambda item: F.array(item)).alias("sequence"))
     rows = materialize(rows)
     total = rows.count()
@@ -94,11 +123,41 @@ def frequent_subsequences(sequences: DataFrame, min_count: int, max_length: int)
         maxPatternLength=max_length,
         maxLocalProjDBSize=_ITEMS_PER_TASK,
     )
-    spread = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession))
     return miner.findFrequentSequentialPatterns(spread).select(
         F.flatten("sequence").alias("items"), F.col("freq").alias("count")
     )
 
 
+def _also_counted_in(patterns: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add to each pattern's ``count`` the paths in ``steps`` that contain it.
+
+    A probe starts at a path's first step with the pattern's first product, and moves on to the
+    nearest later step with each further product, by an as-of lookup.
+    """
+    keys = ["path", "product_id"]
+    steps = steps.withColumn("is_probe", F.lit(False))
+    timeline = Timeline(steps, keys, ["depth", "is_probe"], row_id="depth")
+    next_depth = first_after(F.when(~F.col("is_probe"), F.col("depth")))
+
+    firsts = steps.groupBy(*keys).agg(F.min("depth").alias("depth"))
+    probes = patterns.join(firsts, F.col("items")[0] == F.col("product_id"))
+    for matched in range(1, len(PATTERN_COLUMNS)):
+        wanted = F.get("items", matched).alias("product_id")
+        seeking = probes.where(F.size("items") > matched).select(
+            "items", "path", "depth", wanted, F.lit(True).alias("is_probe")
+        )
+        merged = steps.unionByName(seeking, allowMissingColumns=True)
+        scanned = timeline.scan(merged, found=next_depth)
+        probes = materialize(
+            scanned.where(F.col("is_probe") & F.isnotnull("found")).select(
+                "items", "path", F.col("found").alias("depth")
+            )
+        )
+        complete = probes.where(F.size("items") == matched + 1)
+        patterns = patterns.unionByName(complete.select("items", F.lit(1).alias("count")))
+    return patterns.groupBy("items").agg(F.sum("count").alias("count"))
+
+
 def _needed(min_count: int, min_share: float, total: int) -> int:
     return max(min_count, ceil(Fraction(str(min_share)) * total), 1)

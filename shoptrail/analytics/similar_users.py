@@ -17,7 +17,7 @@ from shoptrail.functions.events import VIEW, is_kind
 from shoptrail.operators.filters import with_ids
 from shoptrail.operators.measures import count_before, next_rows
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.operators.skew import HotKeys, salted_join
+from shoptrail.operators.skew import HotKeys, lookup, salted_join
 from shoptrail.operators.timeline import Timeline
 from shoptrail.sources.scratch import materialize
 
@@ -42,11 +42,12 @@ def similar_users(
 
     nearby = materialize(_verified(_neighbours(prefixes, min_jaccard, count), viewed, min_jaccard))
     satisfied = nearby.groupBy("user_id").count().where(F.col("count") >= count)
-    seeking = materialize(prefixes.join(satisfied, "user_id", "left_anti"))
+    seeking = materialize(lookup(prefixes, satisfied, "user_id", how="left_anti"))
     exhaustive = _verified(_all_candidates(seeking, prefixes, min_jaccard), viewed, min_jaccard)
 
-    matches = nearby.join(satisfied, "user_id", "left_semi").unionByName(exhaustive)
-    return top_per_group(matches, ["user_id"], [F.desc("jaccard"), "other_user"], count).drop("rank")
+    matches = lookup(nearby, satisfied, "user_id", how="left_semi").unionByName(exhaustive)
+    closest_first = [F.desc("jaccard"), "other_user"]
+    return top_per_group(matches, ["user_id"], closest_first, count).drop("rank")
 
 
 def _prefixes(viewed: DataFrame, min_products: int, min_jaccard: float) -> DataFrame:
@@ -64,13 +65,13 @@ def _prefixes(viewed: DataFrame, min_products: int, min_jaccard: float) -> DataF
         ),
     )
     audiences = viewed.groupBy("product_id").agg(F.count("*").alias("audience"))
-    rated = materialize(viewed.join(audiences, "product_id"))
+    rated = materialize(lookup(viewed, audiences, "product_id"))
     by_rarity = Timeline(rated, ["user_id"], ["audience", "product_id"], row_id="product_id")
+    placed = by_rarity.scan(rated, rarer=count_before()).where(F.col("audience") > 1)
     return (
-        by_rarity.scan(rated, rarer=count_before())
-        .join(users.where(F.col("size") >= min_products), "user_id")
+        lookup(placed, users.where(F.col("size") >= min_products), "user_id")
         .withColumn("remaining", F.col("size") - F.col("rarer"))
-        .where((F.col("audience") > 1) & (F.col("remaining") >= min_jaccard * F.col("size") - _SLACK))
+        .where(F.col("remaining") >= min_jaccard * F.col("size") - _SLACK)
         .select("product_id", *_USER)
     )
 
@@ -105,7 +106,9 @@ def _could_match(min_jaccard: float) -> Column:
     """
     sizes = F.col("size") + F.col("other.size")
     needed = sizes * (min_jaccard / (1 + min_jaccard)) - _SLACK
-    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other.{word}"))) for word in _BITMAP_WORDS)
+    differing = sum(
+        F.bit_count(F.col(word).bitwiseXOR(F.col(f"other.{word}"))) for word in _BITMAP_WORDS
+    )
     return (
         (F.least("remaining", "other.remaining") >= needed)
         & ((sizes - differing) / 2 >= needed)
@@ -115,16 +118,18 @@ def _could_match(min_jaccard: float) -> Column:
 
 def _verified(candidates: DataFrame, viewed: DataFrame, min_jaccard: float) -> DataFrame:
     """Count each pair's shared products by joins, so that no set has to fit in one row."""
-    sizes = viewed.groupBy(F.col("user_id").alias("other_user")).agg(F.count("*").alias("other_size"))
-    theirs = viewed.select(F.col("user_id").alias("other_user"), "product_id", F.lit(1).alias("both"))
-    union = F.col("size") + F.col("other_size") - F.col("shared")
-    return (
+    theirs = viewed.withColumnRenamed("user_id", "other_user").withColumn("both", F.lit(1))
+    sizes = theirs.groupBy("other_user").agg(F.count("*").alias("other_size"))
+    overlaps = (
         candidates.distinct()
         .join(viewed, "user_id")
         .join(theirs, ["other_user", "product_id"], "left")
         .groupBy("user_id", "other_user")
         .agg(F.count("*").alias("size"), F.count("both").alias("shared"))
-        .join(sizes, "other_user")
+    )
+    union = F.col("size") + F.col("other_size") - F.col("shared")
+    return (
+        lookup(overlaps, sizes, "other_user")
         .select("user_id", "other_user", (F.col("shared") / union).alias("jaccard"))
         .where(F.col("jaccard") >= min_jaccard)
     )

@@ -41,7 +41,8 @@ def heavy_paths(events: DataFrame, min_share: float = 0.0002) -> DataFrame:
         .groupBy("path")
         .count()
         .where(is_heavy)
-        .select("path", F.col("count").alias("estimate"), F.lit(total).cast("long").alias("total_paths"))
+        .withColumnRenamed("count", "estimate")
+        .withColumn("total_paths", F.lit(total).cast("long"))
     )
 
 

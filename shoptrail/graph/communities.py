@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.graph.contraction import contract, find_roots, relabel
 from shoptrail.graph.edges import NavigationGraph, undirected
+from shoptrail.operators.skew import lookup
 from shoptrail.sources.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def find_communities(graph: NavigationGraph, min_gain: float = 0.01) -> DataFram
     """
     edges = materialize(undirected(graph.edges()))
     total = edges.agg(F.sum("weight")).first()[0] or 1
-    labels = edges.select(F.col("source").alias("product_id"), F.col("source").alias("group")).distinct()
+    labels = edges.selectExpr("source AS product_id", "source AS group").distinct()
     quality, gain = _modularity(edges, total), min_gain
     while gain >= min_gain:
         picks = materialize(_best_neighbours(edges, total))
@@ -37,7 +38,7 @@ def find_communities(graph: NavigationGraph, min_gain: float = 0.01) -> DataFram
     groups = labels.groupBy("group").agg(
         F.min("product_id").alias("community"), F.count("*").alias("members")
     )
-    return labels.join(groups, "group").select("product_id", "community", "members")
+    return lookup(labels, groups, "group").select("product_id", "community", "members")
 
 
 def _modularity(edges: DataFrame, total: int) -> float:
@@ -51,16 +52,13 @@ def _modularity(edges: DataFrame, total: int) -> float:
 
 def _best_neighbours(edges: DataFrame, total: int) -> DataFrame:
     """Both ends of an edge rank it alike, ties included, so the picks form no longer cycles."""
-
-    def volumes(end: str) -> DataFrame:
-        return edges.groupBy("source").agg(F.sum("weight").cast("double")).toDF(end, f"{end}_volume")
-
+    volumes = edges.groupBy("source").agg(F.sum("weight").cast("double"))
+    for end in ("source", "target"):
+        edges = lookup(edges, volumes.toDF(end, f"{end}_volume"), end)
     gain = F.col("weight") - F.col("source_volume") * F.col("target_volume") / total
     ends = [F.least("source", "target"), F.greatest("source", "target")]
     return (
-        edges.join(volumes("source"), "source")
-        .join(volumes("target"), "target")
-        .where((F.col("source") != F.col("target")) & (gain > 0))
+        edges.where((F.col("source") != F.col("target")) & (gain > 0))
         .groupBy(F.col("source").alias("node"))
         .agg(F.max_by("target", F.struct(gain, F.xxhash64(*ends), *ends)).alias("parent"))
     )

@@ -8,6 +8,8 @@ long the chains are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.graph.edges import merge_parallel
+from shoptrail.operators.skew import lookup
 from shoptrail.sources.scratch import materialize
 
 # Each pass multiplies the distance that a node has climbed by one more than this.
@@ -39,7 +41,7 @@ def find_roots(picks: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with their roots. A node in no tree stays."""
     return (
-        rows.join(roots.withColumnRenamed("node", column), column, "left")
+        lookup(rows, roots.withColumnRenamed("node", column), column, how="left")
         .withColumn(column, F.coalesce("root", column))
         .drop("root")
     )
@@ -47,8 +49,7 @@ def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 def contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The graph between the trees. The edges inside a tree add up to a loop."""
-    merged = relabel(relabel(edges, "source", roots), "target", roots)
-    return merged.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return merge_parallel(relabel(relabel(edges, "source", roots), "target", roots))
 
 
 def _with_grandparent(rows: DataFrame, trees: DataFrame) -> DataFrame:

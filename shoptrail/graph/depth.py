@@ -1,40 +1,79 @@
 """How many clicks separate products from the main ways in."""
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.graph.edges import NavigationGraph
 from shoptrail.sources.scratch import materialize
 
-# After this many levels, the edges that are left and the results so far are written anew.
-_LEVELS_PER_COMPACTION = 4
+# A search that is still going after this many passes is following a long chain.
+_PLAIN_PASSES = 12
+
+# No shortest way is longer than 2 to this power, so shortcuts that circle stop growing there.
+_MAX_DOUBLINGS = 40
 
 
 def click_depth(graph: NavigationGraph, sources: int = 10) -> DataFrame:
     """Each product's ``depth`` from the products that start the most paths, without limit.
 
     ``source_product`` is the smallest source at that distance; both are null for a product that
-    none reaches. The search is breadth first, and drops the edges into what it has reached.
+    none reaches.
+
+    In each pass, the products whose depth has just improved make offers to their successors, until
+    none improves. A crawler can leave a chain of thousands of products, so a search that goes on
+    for long gets shortcuts, with which it needs only logarithmically many passes for the chain.
     """
     nodes = graph.nodes()
     entrances = nodes.where(F.col("entries") > 0).orderBy(F.desc("entries"), "node").limit(sources)
-    frontier = materialize(entrances.select("node", F.col("node").alias("source_product")))
-    edges = graph.moves.select("source", "target").dropna()
-    depth = 0
-    reached = frontier.withColumn("depth", F.lit(depth).cast("long"))
-
-    while not frontier.isEmpty():
-        depth += 1
-        edges = edges.join(frontier.select(F.col("node").alias("target")), "target", "left_anti")
-        if depth % _LEVELS_PER_COMPACTION == 0:
-            edges, reached = materialize(edges), materialize(reached)
-        frontier = materialize(
-            edges.join(frontier.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source_product").alias("source_product"))
+    best = materialize(_offers(entrances, "node", F.lit(0).cast("long"), "node"))
+    links = graph.moves.where(F.col("source") != F.col("target")).select(
+        "source", "target", F.lit(1).cast("long").alias("length")
+    )
+    shortcuts = iter(())
+    for passes in itertools.count():
+        improved = best.where("improved")
+        if improved.isEmpty():
+            break
+        if passes == _PLAIN_PASSES:
+            shortcuts = _shortcuts(links.join(best, F.col("target") == F.col("node"), "left_anti"))
+        if (longer := next(shortcuts, None)) is not None:
+            links = links.unionByName(longer)
+
+        onward = links.join(improved, F.col("source") == F.col("node"))
+        offers = _offers(onward, "target", F.col("depth") + F.col("length"), "source_product")
+        best = materialize(
+            best.withColumn("improved", F.lit(False))
+            .unionByName(offers)
+            .groupBy("node")
+            .agg(F.min(F.struct("depth", "source_product", "improved")).alias("best"))
+            .select("node", "best.*")
         )
-        reached = reached.unionByName(frontier.withColumn("depth", F.lit(depth)))
 
-    return nodes.join(reached, "node", "left").select(
+    return nodes.join(best, "node", "left").select(
         F.col("node").alias("product_id"), "depth", "source_product"
     )
+
+
+def _offers(rows: DataFrame, node: str, depth: Column, source_product: str) -> DataFrame:
+    return rows.select(
+        F.col(node).alias("node"),
+        depth.alias("depth"),
+        F.col(source_product).alias("source_product"),
+        F.lit(True).alias("improved"),
+    )
+
+
+def _shortcuts(links: DataFrame) -> Iterator[DataFrame]:
+    """Tables of real ways of 2, 4, 8 and more links, each with at most one way into a product."""
+    ways = links.groupBy("target").agg(F.min("source").alias("source"))
+    for doublings in range(1, _MAX_DOUBLINGS + 1):
+        first = ways.withColumnRenamed("target", "middle")
+        second = ways.withColumnRenamed("source", "middle")
+        joined = first.join(second, "middle").where(F.col("source") != F.col("target"))
+        ways = materialize(joined.drop("middle"))
+        if ways.isEmpty():
+            return
+        yield ways.withColumn("length", F.lit(1 << doublings))

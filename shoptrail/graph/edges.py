@@ -37,15 +37,17 @@ class NavigationGraph:
         )
 
     def edges(self) -> DataFrame:
-        """From ``source`` to a different ``target``, with the number of such moves as ``weight``."""
-        return (
-            self.moves.where(F.col("source") != F.col("target"))
-            .groupBy("source", "target")
-            .agg(F.sum("steps").alias("weight"))
-        )
+        """From ``source`` to a different ``target``, with the number of moves as ``weight``."""
+        between_products = self.moves.where(F.col("source") != F.col("target"))
+        return merge_parallel(between_products.withColumnRenamed("steps", "weight"))
 
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Each edge in both directions, with the weights of the two directions added up."""
     ends = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
-    return edges.select(ends, "weight").groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return merge_parallel(edges.select(ends, "weight"))
+
+
+def merge_parallel(edges: DataFrame) -> DataFrame:
+    """One edge for each ``source`` and ``target``, with the sum of their weights."""
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

@@ -7,6 +7,7 @@ from shoptrail.functions.events import empty_as_null
 from shoptrail.graph.contraction import contract, find_roots, relabel
 from shoptrail.graph.edges import undirected
 from shoptrail.operators.filters import with_ids
+from shoptrail.operators.skew import lookup
 from shoptrail.sources.scratch import materialize
 
 
@@ -24,21 +25,17 @@ def identity_groups(events: DataFrame) -> DataFrame:
     )
     visitors = links.groupBy("anonymous_id").agg(F.min("user_id").alias("group_id"))
     users = links.select(F.col("user_id").alias("group_id")).dropna().distinct()
-    shared_devices = links.join(visitors, "anonymous_id").select(
-        F.col("user_id").alias("source"), F.col("group_id").alias("target"), F.lit(1).alias("weight")
+    shared_devices = lookup(links, visitors, "anonymous_id").selectExpr(
+        "user_id AS source", "group_id AS target", "1 AS weight"
     )
 
     roots = connected_components(shared_devices)
     visitors = materialize(relabel(visitors, "group_id", roots))
-    sizes = (
-        visitors.groupBy("group_id")
-        .agg(F.count("*").alias("visitors"))
-        .join(relabel(users, "group_id", roots).groupBy("group_id").agg(F.count("*").alias("users")), "group_id")
-    )
-    alone = visitors.where(F.isnull("group_id")).withColumns({"visitors": F.lit(1), "users": F.lit(0)})
-    return alone.unionByName(visitors.join(sizes, "group_id")).select(
-        "anonymous_id", "group_id", "visitors", "users"
-    )
+    users = relabel(users, "group_id", roots)
+    sizes = _members(visitors, "visitors").join(_members(users, "users"), "group_id")
+    linked = lookup(visitors.dropna(), sizes, "group_id")
+    alone = visitors.where(F.isnull("group_id")).selectExpr("*", "1 AS visitors", "0 AS users")
+    return linked.unionByName(alone)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,3 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = relabel(labels, "label", roots)
         edges = materialize(contract(edges, roots).where(between_nodes))
     return materialize(labels.select("node", F.col("label").alias("root")))
+
+
+def _members(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("group_id").agg(F.count("*").alias(name))

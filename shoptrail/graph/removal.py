@@ -62,24 +62,23 @@ def _solve_in_memory(sections: DataFrame, chain: DataFrame) -> DataFrame:
     table, links = sections.toArrow().to_pandas(), chain.toArrow().to_pandas()
     index = pd.Index(table["section"])
     system = np.eye(len(index))
-    system[index.get_indexer(links["section"]), index.get_indexer(links["target"])] -= links["chance"]
+    rows, columns = index.get_indexer(links["section"]), index.get_indexer(links["target"])
+    system[rows, columns] -= links["chance"]
     visits = np.linalg.inv(system)
     solved = table[["section", "steps"]].assign(
         own_visits=visits.diagonal(), success=visits @ table["direct"].to_numpy()
     )
-    return sections.sparkSession.createDataFrame(
-        pa.Table.from_pandas(solved), "section string, steps long, own_visits double, success double"
-    )
+    schema = "section string, steps long, own_visits double, success double"
+    return sections.sparkSession.createDataFrame(pa.Table.from_pandas(solved), schema)
 
 
 def _solve_by_walking(sections: DataFrame, chain: DataFrame) -> DataFrame:
     """The same for any number of sections, by following the walks from all of them together."""
     stays = sections.select("section", F.col("section").alias("target"))
     links = materialize(chain.unionByName(stays, allowMissingColumns=True))
-    walks = sections.select(
-        F.col("section").alias("origin"), "section", F.lit(1.0).alias("walking"), F.lit(0.0).alias("visits")
-    )
-    while not walks.groupBy("origin").sum("walking").where(F.col("sum(walking)") > _NEGLIGIBLE).isEmpty():
+    walks = sections.selectExpr("section AS origin", "section", "1D AS walking", "0D AS visits")
+    going_on = (F.sum("walking") > _NEGLIGIBLE).alias("going_on")
+    while not walks.groupBy("origin").agg(going_on).where("going_on").isEmpty():
         for _ in range(STEPS_PER_PASS):
             visited = F.when(F.isnull("chance"), F.col("visits") + F.col("walking")).otherwise(0.0)
             walks = (

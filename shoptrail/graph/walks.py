@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, VIEW, is_kind
 from shoptrail.graph.edges import NavigationGraph
+from shoptrail.operators.skew import lookup
 from shoptrail.sources.scratch import materialize
 
 # Steps are chained into one query, which shuffles the links only once, up to this many at a time.
@@ -24,7 +25,7 @@ def page_rank(graph: NavigationGraph, damping: float = 0.85, tolerance: float =
     """
     edges = graph.edges()
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "source").select(
+    shares = lookup(edges, outgoing, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("weight")
     )
     passes_on = F.bool_or((F.col("source") != F.col("target")).eqNullSafe(True))
@@ -61,16 +62,10 @@ def cart_reach(graph: NavigationGraph, steps: int = 10) -> DataFrame:
     nodes = views.groupBy(F.col("source").alias("node")).agg(
         F.sum("steps").alias("views"), (F.sum(to_cart) / F.sum("steps")).alias("direct")
     )
+    onward = views.where((F.col("next_kind") == VIEW) & F.col("target").isNotNull())
     # A product's value flows back to those that lead to it.
-    backward = (
-        views.where((F.col("next_kind") == VIEW) & F.col("target").isNotNull())
-        .withColumnsRenamed({"source": "node"})
-        .join(nodes, "node")
-        .select(
-            F.col("target").alias("source"),
-            F.col("node").alias("target"),
-            (F.col("steps") / F.col("views")).alias("weight"),
-        )
+    backward = lookup(onward.withColumnRenamed("source", "node"), nodes, "node").selectExpr(
+        "target AS source", "node AS target", "steps / views AS weight"
     )
     links = _with_loops(backward, nodes)
     chances = nodes.withColumn("value", F.col("direct") if steps else F.lit(0.0))
@@ -95,7 +90,7 @@ def _advance(state: DataFrame, links: DataFrame, base: Column, steps: int) -> Da
     own_columns = [name for name in links.columns if name not in ("source", "target", "weight")]
     for _ in range(steps):
         state = (
-            links.join(state.select(F.col("node").alias("source"), "value"), "source")
+            lookup(links, state.select(F.col("node").alias("source"), "value"), "source")
             .groupBy(F.col("target").alias("node"))
             .agg(
                 F.sum(F.col("value") * F.coalesce("weight", F.lit(0.0))).alias("value"),

@@ -25,7 +25,7 @@ def backfill_daily_paths(
     last_day: date | None = None,
     days_per_commit: int = 14,
 ) -> DataFrame:
-    """Fill or redo the days from ``first_day`` to ``last_day``, by default all, and return the table.
+    """Fill or redo the days from ``first_day`` to ``last_day``, or all, and return the table.
 
     A path belongs to the UTC date of its first step, and midnight never cuts it, so the result
     does not depend on how the days are divided into runs. Days outside the range stay as they are.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.graph.edges import NavigationGraph, undirected
+from shoptrail.operators.skew import lookup
 from shoptrail.sources.scratch import materialize
 
 
@@ -21,32 +22,29 @@ def embed_products(
     Vectors are rows of a table throughout, so the catalog need not fit on any one machine.
     """
     nodes = materialize(graph.nodes())
-    loops = nodes.select(
-        F.col("node").alias("source"), F.col("node").alias("target"), F.sqrt("steps").alias("weight")
-    )
+    loops = nodes.selectExpr("node AS source", "node AS target", "sqrt(steps) AS weight")
     links = materialize(undirected(graph.edges()).unionByName(loops))
     axes = [f"x{index}" for index in range(dimensions)]
-    start = (F.xxhash64("node", F.lit(axis)) / 2.0**63 for axis in axes)
-    vectors = nodes.select("node", "steps", *(value.alias(axis) for value, axis in zip(start, axes)))
+    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
+
+    def per_axis(template: str) -> list[Column]:
+        return [F.expr(f"{template.format(axis=axis)} AS {axis}") for axis in axes]
 
+    vectors = nodes.select("node", "steps", *per_axis("xxhash64(node, '{axis}') / pow(2, 63)"))
     own_steps = F.max(F.when(F.col("source") == F.col("target"), F.col("steps"))).alias("steps")
     for _ in range(iterations):
         senders = vectors.withColumnRenamed("node", "source").withColumn(
-            "scale", 1 / (_length(axes) * F.sqrt("steps"))
+            "scale", 1 / (length * F.sqrt("steps"))
         )
-        pull = F.col("weight") * F.col("scale")
         vectors = (
-            links.join(senders, "source")
+            lookup(links, senders, "source")
             .groupBy(F.col("target").alias("node"))
-            .agg(own_steps, *(F.sum(pull * F.col(axis)).alias(axis) for axis in axes))
+            .agg(own_steps, *per_axis("sum(weight * scale * {axis})"))
         )
 
-    listed = vectors.where(F.col("steps") >= min_steps).withColumn("length", _length(axes))
-    unit = F.array(*((F.col(axis) / F.col("length")).cast("float") for axis in axes))
+    listed = vectors.where(F.col("steps") >= min_steps).withColumn("length", length)
     return listed.select(
-        F.col("node").alias("product_id"), F.col("steps").alias("step_count"), unit.alias("embedding")
+        F.col("node").alias("product_id"),
+        F.col("steps").alias("step_count"),
+        F.array(*per_axis("float({axis} / length)")).alias("embedding"),
     )
-
-
-def _length(axes: list[str]) -> Column:
-    return F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))

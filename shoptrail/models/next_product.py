@@ -67,7 +67,8 @@ def predict_next_products(events: DataFrame, cutoff: datetime) -> DataFrame:
         _option(moves_on * F.col("successor_share"), "successor"),
     )
     most_common = products.select(_most_counted("product_id", F.col("steps"))).scalar()
-    return options.select("seq", "actual", F.coalesce(likeliest.product, most_common).alias("predicted"))
+    predicted = F.coalesce(likeliest.product, most_common)
+    return options.select("seq", "actual", predicted.alias("predicted"))
 
 
 def _best_successors(training: DataFrame, moves_on: Column) -> DataFrame:
@@ -92,4 +93,5 @@ def _most_counted(product: str, count: Column) -> Column:
 
 
 def _option(chance: Column, product: str) -> Column:
-    return F.when(chance.isNotNull(), F.struct(chance.alias("chance"), F.col(product).alias("product")))
+    option = F.struct(chance.alias("chance"), F.col(product).alias("product"))
+    return F.when(chance.isNotNull(), option)

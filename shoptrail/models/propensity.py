@@ -23,13 +23,14 @@ _EXAMPLE = ("seq", "received_at", *HISTORY_NUMBERS, *_CATEGORIES)
 
 def cart_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
     """For each view from the cutoff on: whether a cart add came next, and its ``probability``."""
-    views = with_history(browsing(events), following=next_row("kind", "received_at")).where(is_kind(VIEW))
+    rows = with_history(browsing(events), following=next_row("kind", "received_at"))
     carted_at = F.when(F.col("following.kind") == CART, F.col("following.received_at"))
-    views = materialize(views.select(*_EXAMPLE, carted_at.alias("carted_at")))
+    views = materialize(rows.where(is_kind(VIEW)).select(*_EXAMPLE, carted_at.alias("carted_at")))
 
+    is_early = F.col("received_at") < cutoff
     known_in_time = (F.col("carted_at") < cutoff).eqNullSafe(True)
-    training = views.where(F.col("received_at") < cutoff).withColumn("carted", known_in_time)
-    later = views.where(F.col("received_at") >= cutoff).withColumn("carted", F.isnotnull("carted_at"))
+    training = views.where(is_early).withColumn("carted", known_in_time)
+    later = views.where(~is_early).withColumn("carted", F.isnotnull("carted_at"))
     scored = predict_chance(training, later, "carted", HISTORY_NUMBERS, _CATEGORIES)
     return scored.select("seq", "carted", "probability")
 

@@ -81,7 +81,8 @@ def _engagement(events: DataFrame, cutoff: datetime) -> DataFrame:
 def _from_neighbours(known: DataFrame) -> DataFrame:
     pairs = known.select("product_id", F.explode("ahead.product_id").alias("other"))
     both_ways = F.stack(F.lit(2), "product_id", "other", "other", "product_id")
-    together = pairs.select(both_ways.alias("seed", "product_id")).groupBy("seed", "product_id").count()
+    meetings = pairs.select(both_ways.alias("seed", "product_id"))
+    together = meetings.groupBy("seed", "product_id").count()
     # One user is taken off each count, since a single meeting is mostly chance.
     chance = F.col("share") * (F.col("count") - 1) / F.col("count")
     neighbours = top_per_group(
@@ -94,7 +95,8 @@ def _from_neighbours(known: DataFrame) -> DataFrame:
     strongest = top_per_group(
         known, ["user_id"], [F.desc("interest"), F.desc("place")], SEEDS_PER_USER
     ).select("user_id", F.col("product_id").alias("seed"), "interest")
-    return _mix(with_share(strongest, ["user_id"], "interest", "taste"), neighbours, "seed", NEIGHBOUR_WEIGHT)
+    tastes = with_share(strongest, ["user_id"], "interest", "taste")
+    return _mix(tastes, neighbours, "seed", NEIGHBOUR_WEIGHT)
 
 
 def _from_types(known: DataFrame, products: DataFrame) -> DataFrame:
@@ -130,7 +132,8 @@ def _from_popularity(known: DataFrame, products: DataFrame, count: int) -> DataF
     ranks = F.explode(F.sequence(F.when(F.col("place") == 0, 1).otherwise(last), last))
     wanted = known.select("user_id", ranks.alias("rank"), F.lit(1.0).alias("taste"))
     chance = F.col("users") / products.select(F.sum("users")).scalar()
-    return _mix(wanted, ranked.select("rank", "product_id", chance.alias("chance")), "rank", POPULARITY_WEIGHT)
+    chances = ranked.select("rank", "product_id", chance.alias("chance"))
+    return _mix(wanted, chances, "rank", POPULARITY_WEIGHT)
 
 
 def _mix(tastes: DataFrame, chances: DataFrame, key: str, weight: float) -> DataFrame:

@@ -39,7 +39,8 @@ def section_uplift(events: DataFrame, section: str = RECOMMENDATION_SECTION) ->
     views = _with_product_history(_views(events, section))
     inside = F.col("inside")
     scored = predict_chance(views, views, "inside", _NUMBERS, _CATEGORIES, "exposure")
-    scored = predict_chance(views.where(~inside), scored, "carted", _NUMBERS, _CATEGORIES, "elsewhere")
+    outside = views.where(~inside)
+    scored = predict_chance(outside, scored, "carted", _NUMBERS, _CATEGORIES, "elsewhere")
 
     odds = F.least(F.try_divide("exposure", 1 - F.col("exposure")), F.lit(_MAX_WEIGHT))
     surprise = flag(F.col("carted")) - F.col("elsewhere")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.measures import count_before
-from shoptrail.operators.skew import join_null_safe
+from shoptrail.operators.skew import lookup
 from shoptrail.operators.timeline import Timeline
 from shoptrail.sources.scratch import materialize
 
@@ -47,5 +47,5 @@ def with_share(counts: DataFrame, keys: Sequence[str], count: str, name: str) ->
     """
     counts = materialize(counts)
     totals = counts.groupBy(*keys).agg(F.sum(count).alias("_total"))
-    shares = join_null_safe(counts, totals, keys, "inner")
+    shares = lookup(counts, totals, *keys)
     return shares.withColumn(name, F.col(count) / F.col("_total")).drop("_total")

@@ -31,6 +31,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def lookup(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table about their keys, such that adaptive execution can split a hot key.
+
+    It can do so only if both sides come straight from a shuffle. A plain join would reuse the
+    partitioning of an aggregate on either side, which the keys of a null-safe join never do.
+    """
+    return join_null_safe(rows, per_key, keys, how)
+
+
 def sample_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str, mark: Column) -> DataFrame:
     """Sample ``rows`` by a hash of ``row_id``, and keep the keys that come up often.
 

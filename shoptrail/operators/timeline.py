@@ -22,6 +22,9 @@ from shoptrail.operators.skew import MAX_SAMPLES, SAMPLES_PER_PARTITION, HotKeys
 
 TIME_ORDER = ("received_at", "seq")
 
+# This many marks in a row stand for half a partition.
+_LONG_GAP = SAMPLES_PER_PARTITION // 2
+
 _timeline_numbers = itertools.count()
 
 
@@ -185,6 +188,6 @@ def _finished(rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
 def _preferred_places(sampled: DataFrame) -> DataFrame:
     """Keep only a key's preferred marks if they leave no long gap; the key is then ``clean``."""
     flags = F.array_join(F.col("marks.preferred").cast("array<int>").cast("array<string>"), "")
-    clean = flags.contains("1") & ~flags.contains("0" * (SAMPLES_PER_PARTITION // 2))
+    clean = flags.contains("1") & ~flags.contains("0" * _LONG_GAP)
     kept = F.filter("marks", lambda mark: mark.preferred | ~F.col("clean"))
     return sampled.withColumn("clean", clean).withColumn("marks", kept["place"])

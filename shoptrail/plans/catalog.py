@@ -18,7 +18,18 @@ from shoptrail.plans import (
     timelines,
 )
 
-_MODULES = (raw_log, timelines, paths, navigation, engagement, stored, streams, graphs, mining, learning)
+_MODULES = (
+    raw_log,
+    timelines,
+    paths,
+    navigation,
+    engagement,
+    stored,
+    streams,
+    graphs,
+    mining,
+    learning,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -56,4 +56,5 @@ def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the catalog gets any attention, and which products it lacks."""
-    return engagement.catalog_coverage(read_events(spark, data_dir), read_revisions(spark, data_dir))
+    events, revisions = read_events(spark, data_dir), read_revisions(spark, data_dir)
+    return engagement.catalog_coverage(events, revisions)

@@ -29,7 +29,8 @@ turns AS (
     SELECT *, dense_rank() OVER (ORDER BY received_at, seq) AS turn
     FROM touches WHERE user_id <> '' AND received_at IS NOT NULL),
 impressions AS (
-    SELECT user_id, product_id, min(turn) AS turn FROM turns WHERE kind = 'impression' GROUP BY ALL),
+    SELECT user_id, product_id, min(turn) AS turn
+    FROM turns WHERE kind = 'impression' GROUP BY ALL),
 {_stage("views", "view", "impressions")},
 {_stage("carts", "cart", "views")},
 {_stage("purchases", "order", "carts")}

@@ -4,7 +4,8 @@ from shoptrail.plans.common_sql import FEED_PATHS
 
 IDENTITY_COMPONENTS = """WITH RECURSIVE
 links AS (
-    SELECT DISTINCT anonymous_id, user_id FROM shop_events WHERE anonymous_id <> '' AND user_id <> ''),
+    SELECT DISTINCT anonymous_id, user_id
+    FROM shop_events WHERE anonymous_id <> '' AND user_id <> ''),
 reach(user_id, reached) AS (
     SELECT user_id, user_id FROM links
     UNION

@@ -28,7 +28,9 @@ def approx_heavy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_paths(read_events(spark, data_dir))
 
 
-def approx_rolling_reach(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def approx_rolling_reach(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store a sketch of each type's viewers per day, and estimate daily and weekly reach."""
     daily = sketches.daily_viewer_sketches(read_events(spark, data_dir))
     return sketches.rolling_reach(write_table(daily, target or scratch_path(spark, "sketches")))

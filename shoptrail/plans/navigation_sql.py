@@ -77,7 +77,8 @@ FROM lengths"""
 
 SECTION_PATH_CONVERSION = f"""WITH {FEED_PATHS}
 SELECT entry_section AS section, count(*) AS paths, {VISITORS} AS visitors,
-    count(*) FILTER (views = 0) AS direct_carts, count(*) FILTER (views > 0 AND carted) AS led_carts,
+    count(*) FILTER (views = 0) AS direct_carts,
+    count(*) FILTER (views > 0 AND carted) AS led_carts,
     (direct_carts + led_carts) / count(*) AS cart_rate, avg(views) AS mean_views
 FROM paths GROUP BY entry_section"""
 
@@ -107,7 +108,8 @@ FROM pairs WHERE carted_product <> viewed_product QUALIFY rank <= 5"""
 
 LIST_POSITION_CLICK_THROUGH = f"""WITH {FEED_EVENTS}, {TOUCHES},
 usable AS (
-    SELECT * FROM touches WHERE anonymous_id <> '' AND product_id <> '' AND received_at IS NOT NULL),
+    SELECT * FROM touches
+    WHERE anonymous_id <> '' AND product_id <> '' AND received_at IS NOT NULL),
 credited AS (
     SELECT DISTINCT shown.seq, shown.slot, true AS hit
     FROM usable AS viewed JOIN usable AS shown USING (anonymous_id, product_id)

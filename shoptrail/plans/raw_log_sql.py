@@ -100,7 +100,8 @@ fields AS (
     WHERE json_type(doc, '$.properties') = 'OBJECT')
 SELECT event, field,
     CASE WHEN type = 'VARCHAR' THEN 'string'
-        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type) END AS json_type,
+        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(type) END AS json_type,
     count(*) AS line_count, min(file_name) AS first_file, max(file_name) AS last_file
 FROM fields GROUP BY ALL"""
 

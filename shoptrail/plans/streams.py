@@ -24,12 +24,16 @@ def stream_user_product_counts(
     return _over_lines(counters.user_product_counter(), spark, data_dir, target)
 
 
-def stream_path_frequency(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_path_frequency(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep path frequencies current as events extend or split paths."""
     return printed(_over_events(paths.path_counter(), spark, data_dir, target))
 
 
-def stream_finished_paths(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_finished_paths(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Publish each path once a cart add, another event or half an idle hour has ended it."""
     return printed(_over_events(paths.path_publisher(), spark, data_dir, target))
 
@@ -64,7 +68,9 @@ def stream_drop_resent_events(
     )
 
 
-def stream_cart_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_cart_outcomes(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Match cart adds with orders, and flag those that none follows within a day."""
     return _over_events(products.cart_tracker(), spark, data_dir, target)
 
@@ -76,11 +82,15 @@ def stream_recently_viewed(
     return _over_events(visits.recent_view_tracker(), spark, data_dir, target)
 
 
-def _over_events(job: StreamJob, spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
+def _over_events(
+    job: StreamJob, spark: SparkSession, data_dir: str, target: str | None
+) -> DataFrame:
     events = stream_events(spark, table_path(data_dir, "shop_events"))
     return job.catch_up(events, target or scratch_path(spark, "stream"))
 
 
-def _over_lines(job: StreamJob, spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
+def _over_lines(
+    job: StreamJob, spark: SparkSession, data_dir: str, target: str | None
+) -> DataFrame:
     lines = stream_lines(spark, table_path(data_dir, "event_lines"), log_format="parquet")
     return job.catch_up(lines, target or scratch_path(spark, "stream"))

@@ -77,9 +77,10 @@ def trend_tracker(count: int = 10) -> StreamJob:
 def cart_tracker(within: timedelta = DAY) -> StreamJob:
     """A job over events that keeps the ``status`` of each signed-in user's cart adds.
 
-    A cart add is ``ordered`` if its user orders the product ``within`` the given time, ``abandoned``
-    once the greatest event time of the whole stream is further on, and ``pending`` till then. A
-    late order revives an abandoned one. Only the days that a batch can change are matched again.
+    A cart add is ``ordered`` if its user orders the product ``within`` the given time. It is
+    ``abandoned`` once the greatest event time of the whole stream is further on, and ``pending``
+    till then. A late order revives an abandoned one. Only the days that a batch can change are
+    matched again.
     """
     columns = ["seq", "user_id", "product_id", "received_at", "kind", "day"]
     later = range(1, ceil(within / DAY) + 1)

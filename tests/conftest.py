@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from shoptrail.operators import timeline
 from shoptrail.operators.skew import STRIDE_SETTING, THRESHOLD_SETTING
 from shoptrail.session import build_session
 from shoptrail.sources.store import BUCKETS_SETTING
@@ -38,6 +39,12 @@ def sliced(spark):
         yield
 
 
+@pytest.fixture
+def cut_inside_runs(sliced, monkeypatch):
+    """Also treat any run of views as too long for one task."""
+    monkeypatch.setattr(timeline, "_LONG_GAP", 1)
+
+
 @pytest.fixture(scope="session")
 def small_shop():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

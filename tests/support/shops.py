@@ -53,11 +53,13 @@ _TICK = timedelta(microseconds=1)
 _PAUSES = [timedelta(0)] * 6 + [timedelta(seconds=1)] * 12 + [_TICK]
 _PAUSES += [timedelta(minutes=30), timedelta(minutes=30) - _TICK, timedelta(hours=24)]
 
-_BROKEN_LINES = ["", "   ", "null", "204", "[{}]", "timed out", '{"event":', "{}{}", "{} x", "{'a':1}"]
+_BROKEN_LINES = ["", "   ", "null", "204", "[{}]", "timed out"]
+_BROKEN_LINES += ['{"event":', "{}{}", "{} x", "{'a':1}"]
+_BROKEN_TIMES = [None, 17, "2025-02-30T10:00:00.000Z", "2025-03-09T10:00:00Z"]
 
 
 def event(seq, name=VIEWED, product="p1", *, visitor="a", user=None, minute=None, **properties):
-    """A row of the typed feed. Unless told otherwise, it happens ``seq`` minutes after the start."""
+    """A row of the typed feed. By default it happens ``seq`` minutes after the start."""
     key = "product_ids" if isinstance(product, list) else "product_id"
     return {
         "seq": seq,
@@ -184,12 +186,11 @@ def _odd_line(chance, row):
         properties["product_id"] = listed + chance.choice([[], [], [7, True]])
     time = row["received_at"]
     zone = timezone(timedelta(minutes=chance.choice([0, 0, 330, -480])))
+    stamp = time and time.astimezone(zone).isoformat(timespec="microseconds").replace("+00:00", "Z")
     record = {
         "anonymousId": row["anonymous_id"],
         "userId": row["user_id"],
-        "receivedAt": time.astimezone(zone).isoformat(timespec="microseconds").replace("+00:00", "Z")
-        if time
-        else chance.choice([None, 17, "2025-02-30T10:00:00.000Z", "2025-03-09T10:00:00Z"]),
+        "receivedAt": stamp or chance.choice(_BROKEN_TIMES),
         "event": row["event"],
         "properties": properties or chance.choice([None, "none", [], 3]),
         "context": {"section": "unrelated"},

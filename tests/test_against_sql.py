@@ -10,6 +10,18 @@ STATED = [name for name in QUERIES if statement_for(name)]
 # Stored tables and streams meet the odd shop in their own tests, with stops and restarts.
 ONE_SHOT = [name for name in STATED if not QUERIES[name].__module__.endswith(("stored", "streams"))]
 
+# Between them, these use every way in which a path's parts are brought together.
+ACROSS_CUTS = [
+    "view_led_path_report",
+    "visitor_paths",
+    "type_path_frequency",
+    "frequent_subpaths",
+    "product_entry_exit",
+    "cart_assist_attribution",
+    "path_frequency_refresh",
+    "stream_finished_paths",
+]
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_usual_tables(spark, small_shop, name):
@@ -19,3 +31,8 @@ def test_usual_tables(spark, small_shop, name):
 @pytest.mark.parametrize("name", ONE_SHOT)
 def test_odd_tables_with_hot_keys(spark, odd_shop, sliced, name):
     assert_matches_sql(QUERIES[name](spark, odd_shop), odd_shop, statement_for(name))
+
+
+@pytest.mark.parametrize("name", ACROSS_CUTS)
+def test_odd_tables_with_cuts_inside_runs(spark, odd_shop, cut_inside_runs, name):
+    assert_matches_sql(QUERIES[name](spark, odd_shop), odd_shop, statement_for(name))

@@ -18,8 +18,10 @@ def test_list_names_every_query_and_its_parameters(capsys):
 def test_a_query_takes_parameters_and_writes_its_result(spark, tmp_path):
     shop = write_shop(tmp_path / "shop", shop_events=[event(0), event(4), event(9)])
     output = str(tmp_path / "out")
-    main(["query", "timeout_path_frequency", "--data", shop, "--output", output, "--set", "timeout=5"])
-    assert dict(tuples(spark.read.parquet(output))) == {"[p1, shoe] -> [p1, shoe]": 1, "[p1, shoe]": 1}
+    options = ["--data", shop, "--output", output, "--set", "timeout=5"]
+    main(["query", "timeout_path_frequency", *options])
+    written = dict(tuples(spark.read.parquet(output)))
+    assert written == {"[p1, shoe] -> [p1, shoe]": 1, "[p1, shoe]": 1}
 
 
 def test_a_query_refuses_unknown_parameters_and_to_overwrite_its_data(spark, tmp_path):
@@ -32,7 +34,11 @@ def test_a_query_refuses_unknown_parameters_and_to_overwrite_its_data(spark, tmp
 
 @pytest.mark.parametrize(
     ("command", "shown"),
-    [(["ingest"], "view"), (["validate"], "missing_time"), (["stream", "user_product_counts"], "u1")],
+    [
+        (["ingest"], "view"),
+        (["validate"], "missing_time"),
+        (["stream", "user_product_counts"], "u1"),
+    ],
 )
 def test_commands_over_a_text_log(spark, tmp_path, capsys, command, shown):
     log = tmp_path / "events.jsonl"

@@ -39,10 +39,8 @@ TIME = "2025-03-03T10:00:00.000Z"
 
 
 def lines_frame(spark, lines):
-    rows = [
-        {"line_id": index, "file_name": "log", "line": line if isinstance(line, str) else json.dumps(line)}
-        for index, line in enumerate(lines)
-    ]
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    rows = [{"line_id": at, "file_name": "log", "line": text} for at, text in enumerate(texts)]
     return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS["event_lines"]))
 
 
@@ -62,6 +60,13 @@ def test_strict_mode_skips_blank_lines_and_names_a_bad_one(spark):
         decode_events(lines_frame(spark, ["{}", "{} trailing"]), STRICT).count()
 
 
+def test_a_needed_key_is_found_behind_escapes_and_hides_no_bad_line_in_strict_mode(spark):
+    lines = lines_frame(spark, ['{"userId":"a"}', r'{"user\u0049d":"b"}', "{}", "{bad"])
+    assert set(tuples(decode_events(lines, LENIENT, ["userId"])[["user_id"]])) == {("a",), ("b",)}
+    with pytest.raises(PySparkException, match="Not a JSON object"):
+        decode_events(lines, STRICT, ["userId"]).count()
+
+
 def test_values_read_as_text_and_arrays_as_null(spark):
     values = [7, -1.5, True, {"a": 1}, "", None, '["p1"]', ["p1", None, 7, ""], []]
     lines = [{"properties": {"product_id": value}} for value in values]
@@ -180,6 +185,7 @@ def test_validation_writes_a_quarantine_and_counts_per_file(spark, tmp_path):
     lines = ["oops", {"receivedAt": TIME}, {"receivedAt": TIME, "anonymousId": "a"}, ""]
     validate_log(lines_frame(spark, lines), str(tmp_path))
 
-    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine")) == [(0, "log", "not_object", "oops")]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert tuples(quarantine) == [(0, "log", "not_object", "oops")]
     counts = spark.read.parquet(f"{tmp_path}/file_counts").first()
     assert (counts.lines, counts.faults, counts.quarantined, counts.missing_visitor) == (4, 2, 1, 1)

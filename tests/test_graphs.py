@@ -1,12 +1,14 @@
 """Graph jobs against direct solutions."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from shoptrail.graph.depth import click_depth
+from shoptrail.graph import depth
 from shoptrail.graph.edges import NavigationGraph
 from shoptrail.graph.identities import identity_groups
 from shoptrail.graph.removal import removal_effects
@@ -19,7 +21,8 @@ from tests.support.spark import settings
 
 
 def solved_page_rank(data_dir):
-    products = sorted({step.product_id or "" for path in load_paths(data_dir) for step in path} - {""})
+    shown = {step.product_id for path in load_paths(data_dir) for step in path}
+    products = sorted(filter(None, shown))
     number = {product: index for index, product in enumerate(products)}
     size = len(products)
     moves = np.zeros((size, size))
@@ -96,12 +99,29 @@ def test_a_long_chain_of_shared_devices_is_one_group(spark):
     assert groups == {("u000", 300, 301): 300, (None, 1, 0): 1}
 
 
-def test_click_depth_follows_a_long_crawl_to_its_end(spark):
-    rows = [event(step, product=f"p{step:03}") for step in range(12)]
-    rows.append(event(5000, product="unreached", visitor="b"))
-    depths = click_depth(NavigationGraph(events_frame(spark, rows)), sources=1)
-    expected = [(f"p{step:03}", step, "p000") for step in range(12)]
-    assert_same_rows(tuples(depths), [*expected, ("unreached", None, None)])
+def test_click_depth_follows_a_long_crawl_to_its_end_in_few_passes(spark, monkeypatch):
+    chance = random.Random(6)
+    moves = [(step, step + 1) for step in range(1500)] + [(1500, 1400), (2000, 40), (3000, 7)]
+    moves += [(step, step + chance.randint(-9, 9)) for step in chance.sample(range(9, 1400), 5)]
+    moves += [(0, 0), (2000, 2000)] * 3
+    rows = [
+        event(2 * index + side, product=f"p{move[side]:04}", visitor=f"v{index}")
+        for index, move in enumerate(moves)
+        for side in (0, 1)
+    ]
+    reached, queue = {0: (0, "p0000"), 2000: (0, "p2000"), 3000: (None, None)}, [0, 2000]
+    for product in queue:
+        for source, target in moves:
+            if source == product and target not in reached:
+                reached[target] = (reached[source][0] + 1, reached[source][1])
+                queue.append(target)
+    written = Mock(wraps=depth.materialize)
+    monkeypatch.setattr(depth, "materialize", written)
+
+    depths = depth.click_depth(NavigationGraph(events_frame(spark, rows)), sources=2)
+
+    assert_same_rows(tuples(depths), [(f"p{key:04}", *value) for key, value in reached.items()])
+    assert written.call_count < 60
 
 
 def test_communities_are_connected_modular_and_repeatable(spark, small_shop):

@@ -137,13 +137,16 @@ def test_paths_that_print_alike_stay_apart_and_null_visitors_are_one(spark, run,
     lines = [visit(None, 1, VIEWED), visit(None, 1, CARTED, BAG)]
     run(lines + [visit("a", 1, VIEWED, ("None", "None")), visit("a", 2, CARTED, BAG)], PATHS)
     rows = log_jobs.read_result(spark, str(tmp_path), PATHS).collect()
-    assert [row.record for row in rows] == ["ProductSeqFrequency(List([None, None], [p2, bag, Cart]),1)"] * 2
+    record = "ProductSeqFrequency(List([None, None], [p2, bag, Cart]),1)"
+    assert [row.record for row in rows] == [record, record]
     assert {row.steps[0].product_id for row in rows} == {None, "None"}
 
 
 def test_report_values_are_quoted_as_python_does(run, tmp_path):
-    values = ["kids' wear", 'the "best"', "5'10\"", "back\\slash", "two\r\nlines\t", "茶器", "", None]
-    run([visit(f"a{index}", 1, VIEWED, ("p1", value)) for index, value in enumerate(values)], REPORT)
+    values = ["kids' wear", 'the "best"', "5'10\"", "back\\slash", "two\r\nlines\t"]
+    values += ["茶器", "", None]
+    lines = [visit(f"a{index}", 1, VIEWED, ("p1", value)) for index, value in enumerate(values)]
+    run(lines, REPORT)
     assert text_in(tmp_path / REPORT) == [f"{['p1', value]} : 1" for value in values]
 
 
@@ -185,7 +188,8 @@ def test_the_jobs_give_the_same_from_an_ingested_table(spark, odd_shop, tmp_path
     events = ingest_log(read_lines(spark, odd_shop), str(tmp_path))
     paths = log_jobs.product_path_frequency(events, LENIENT).drop("steps")
     assert_matches_sql(paths, odd_shop, raw_log_sql.PRODUCT_PATH_FREQUENCY)
-    assert_matches_sql(log_jobs.user_product_counts(events), odd_shop, raw_log_sql.USER_PRODUCT_COUNTS)
+    counts = log_jobs.user_product_counts(events)
+    assert_matches_sql(counts, odd_shop, raw_log_sql.USER_PRODUCT_COUNTS)
 
 
 def test_the_command_line_counts_paths_by_default(spark, tmp_path, capsys):

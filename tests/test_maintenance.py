@@ -30,7 +30,9 @@ def files_by_day(spark, root, table):
 @pytest.mark.parametrize(
     "name", ["event_table_upsert", "user_product_counts_merge", "path_frequency_refresh"]
 )
-def test_a_stopped_run_resumes_and_a_replay_changes_nothing(spark, odd_shop, tmp_path, sliced, name):
+def test_a_stopped_run_resumes_and_a_replay_changes_nothing(
+    spark, odd_shop, tmp_path, sliced, name
+):
     query, target = QUERIES[name], str(tmp_path)
     with stopped_at_commit(3), pytest.raises(Stopped):
         query(spark, odd_shop, target)

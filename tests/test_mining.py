@@ -1,5 +1,6 @@
 """Patterns and estimates against exhaustive counts."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
@@ -11,7 +12,7 @@ from shoptrail.plans import mining
 from shoptrail.plans.paths_sql import PATH_FREQUENCY
 from tests.support.brute_force import load_events, load_paths, sets_by
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.shops import CARTED, ORDERED, VIEWED, event, events_frame
+from tests.support.shops import CARTED, ORDERED, VIEWED, event, events_frame, write_shop
 
 
 def grow_patterns(prefix, suffixes, needed):
@@ -39,21 +40,39 @@ def sketched_shop(request):
     return request.getfixturevalue(request.param)
 
 
-def test_sequential_patterns(spark, shop):
+@pytest.fixture
+def crawled_shop(tmp_path, sliced):
+    """Short paths over a few products, and two crawlers that hold nearly all steps."""
+    chance = random.Random(7)
+    visits = [chance.choices("abcdef", k=chance.randint(1, 6)) for _ in range(150)]
+    visits += [sorted(chance.choices("abcd", k=3000)), ["f", "a", *"ed" * 1500, "a", "b"]]
+    steps = [(f"v{index}", product) for index, visit in enumerate(visits) for product in visit]
+    rows = [event(seq, VIEWED, product, visitor=who) for seq, (who, product) in enumerate(steps)]
+    return write_shop(tmp_path, shop_events=rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "needed"), [("medium_shop", 5), ("odd_shop", 5), ("crawled_shop", 9)]
+)
+def test_sequential_patterns(spark, request, name, needed):
+    shop = request.getfixturevalue(name)
     paths = [[step.product_id for step in path if step.product_id] for path in load_paths(shop)]
     expected = [
         (*pattern, *[None] * (4 - len(pattern)), count, count / len(paths))
-        for pattern, count in grow_patterns((), paths, 5)
+        for pattern, count in grow_patterns((), paths, needed)
         if len(pattern) > 1
     ]
     assert expected
-    assert_same_rows(tuples(mining.sequential_patterns(spark, shop)), expected)
+    assert_same_rows(tuples(mining.sequential_patterns(spark, shop, needed)), expected)
 
 
 def test_association_rules(spark, shop):
     baskets = sets_by(shop, ORDERED, "user_id", "product_id").values()
     counts = Counter(
-        subset for basket in baskets for size in (1, 2, 3) for subset in combinations(sorted(basket), size)
+        subset
+        for basket in baskets
+        for size in (1, 2, 3)
+        for subset in combinations(sorted(basket), size)
     )
     expected = []
     for subset, users in counts.items():
@@ -143,5 +162,5 @@ def test_time_to_cart(spark, sketched_shop):
         ranked = list(enumerate(sorted(durations[product_type]), 1))
         assert estimates == sorted(estimates)
         for estimate, quantile in zip(estimates, (0.5, 0.9, 0.99)):
-            allowed = 0.01 * count + 1
-            assert estimate in [value for k, value in ranked if abs(k - quantile * count) <= allowed]
+            wanted, allowed = quantile * count, 0.01 * count + 1
+            assert estimate in [value for rank, value in ranked if abs(rank - wanted) <= allowed]

@@ -24,6 +24,14 @@ def shop(request):
     return request.getfixturevalue(request.param)
 
 
+def timed_product_events(shop):
+    return [row for row in load_events(shop) if row.product_id and row.received_at]
+
+
+def named_steps(shop):
+    return [step for path in load_paths(shop) for step in path if step.product_id]
+
+
 def assert_predicts(rows, outcomes, judged, max_bias):
     assert_same_rows([row[:2] for row in rows], outcomes)
     _, labels, chances = zip(*rows)
@@ -40,11 +48,12 @@ def test_cart_propensity(spark, shop, large_shop):
         for step, following in pairwise([*path, None])
         if step.event == VIEWED and step.received_at >= CUTOFF
     ]
-    assert_predicts(tuples(learning.cart_propensity(spark, shop)), outcomes, shop == large_shop, 0.03)
+    predictions = tuples(learning.cart_propensity(spark, shop))
+    assert_predicts(predictions, outcomes, shop == large_shop, 0.03)
 
 
 def test_order_propensity(spark, shop, large_shop):
-    rows = [row for row in load_events(shop) if row.anonymous_id and row.product_id and row.received_at]
+    rows = [row for row in timed_product_events(shop) if row.anonymous_id]
     orders = defaultdict(list)
     for row in rows:
         if row.event == ORDERED:
@@ -56,12 +65,12 @@ def test_order_propensity(spark, shop, large_shop):
 
     carts = [row for row in rows if row.event == CARTED and row.received_at >= CUTOFF]
     outcomes = [(cart.seq, is_ordered(cart)) for cart in carts]
-    assert_predicts(tuples(learning.order_propensity(spark, shop)), outcomes, shop == large_shop, 0.07)
+    predictions = tuples(learning.order_propensity(spark, shop))
+    assert_predicts(predictions, outcomes, shop == large_shop, 0.07)
 
 
 def test_next_product_prediction(spark, shop, large_shop):
-    steps = [step for path in load_paths(shop) for step in path]
-    trained_on = {step.product_id for step in steps if step.product_id and step.received_at < CUTOFF}
+    trained_on = {step.product_id for step in named_steps(shop) if step.received_at < CUTOFF}
     successors, later = defaultdict(Counter), []
     for path in load_paths(shop):
         for step, following in pairwise(path):
@@ -97,8 +106,8 @@ def test_predictions_do_not_depend_on_later_events(spark, small_shop, tmp_path,
 
 def test_recommendations(spark, shop, large_shop):
     known, later = defaultdict(set), defaultdict(set)
-    for row in load_events(shop):
-        if row.event in (VIEWED, CARTED, ORDERED) and row.user_id and row.product_id and row.received_at:
+    for row in timed_product_events(shop):
+        if row.event in (VIEWED, CARTED, ORDERED) and row.user_id:
             (known if row.received_at < CUTOFF else later)[row.user_id].add(row.product_id)
     audience = Counter(product for products in known.values() for product in products)
 
@@ -119,10 +128,12 @@ def test_recommendations(spark, shop, large_shop):
         users, popular = sorted(known), sorted(sorted(audience), key=audience.get, reverse=True)
 
         def hits(lists_by_user):
-            return sum(bool((each - known[user]) & later[user]) for user, each in zip(users, lists_by_user))
+            pairs = zip(users, lists_by_user)
+            return sum(bool((each - known[user]) & later[user]) for user, each in pairs)
 
         def bestsellers(user):
-            return set([each for each in popular[: len(known[user]) + 10] if each not in known[user]][:10])
+            new = [each for each in popular[: len(known[user]) + 10] if each not in known[user]]
+            return set(new[:10])
 
         own = [offered[user] for user in users]
         assert hits(own) >= hits(map(bestsellers, users))
@@ -130,7 +141,7 @@ def test_recommendations(spark, shop, large_shop):
 
 
 def test_embeddings(spark, shop, large_shop):
-    steps = Counter(step.product_id for path in load_paths(shop) for step in path if step.product_id)
+    steps = Counter(step.product_id for step in named_steps(shop))
     products, counts, vectors = zip(*tuples(learning.product_embeddings(spark, shop)))
     vectors = np.array(vectors)
 

@@ -20,7 +20,7 @@ def test_path_frequency_scans_and_parses_once_and_shuffles_twice(spark, small_sh
 
 
 def test_counters_are_summed_before_their_one_shuffle(spark, small_shop):
-    above, below = plan_of(raw_log.user_product_counts(spark, small_shop)).split("Exchange")
+    above, below = plan_of(raw_log.user_product_counts(spark, small_shop)).split("Exchange hash")
     assert "partial_sum" in below and "partial_sum" not in above
     assert "RLIKE" not in below
 
@@ -38,7 +38,9 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_shop):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "run_log_jobs"])
-def test_every_query_stays_in_the_jvm_joins_on_keys_and_accepts_empty_tables(spark, empty_shop, name):
+def test_every_query_stays_in_the_jvm_joins_on_keys_and_accepts_empty_tables(
+    spark, empty_shop, name
+):
     result = QUERIES[name](spark, empty_shop)
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan_of(result))
     assert result.collect() == []

@@ -7,24 +7,24 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import VIEW, is_kind
+from shoptrail.functions.events import VIEW
 from shoptrail.operators import measures
-from shoptrail.operators.paths import find_paths, find_view_led_paths
+from shoptrail.operators.paths import find_paths, find_view_led_paths, path_timeline
 from shoptrail.operators.ranking import number_rows
-from shoptrail.operators.skew import STRIDE_SETTING, HotKeys, salted_join
+from shoptrail.operators.skew import STRIDE_SETTING, HotKeys, lookup, salted_join
 from shoptrail.operators.steps import numbered_steps
-from shoptrail.operators.timeline import Timeline, scan
+from shoptrail.operators.timeline import scan
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.shops import CARTED, VIEWED, event, events_frame
-from tests.support.spark import settings
+from tests.support.spark import plan_of, settings
 
 ROWS = 90_000
 
 
-@pytest.fixture(params=["whole", "sliced"])
-def either_route(request):
-    if request.param == "sliced":
-        request.getfixturevalue("sliced")
+@pytest.fixture(params=["whole", "sliced", "cut_inside_runs"])
+def any_route(request):
+    if request.param != "whole":
+        request.getfixturevalue(request.param)
 
 
 @pytest.fixture
@@ -46,10 +46,10 @@ def skewed(spark):
 
 
 def busiest_task_share(rows):
-    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()) / ROWS
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] / ROWS
 
 
-def test_every_measure_equals_its_definition(spark, either_route):
+def test_every_measure_equals_its_definition(spark, any_route):
     chance = random.Random(4)
     rows = [
         event(
@@ -67,7 +67,8 @@ def test_every_measure_equals_its_definition(spark, either_route):
         values = [row["properties"]["product_id"] for row in own]
         boxed = [{"product_id": value} for value in values]
         for index, row in enumerate(own):
-            before, after = (list(filter(None, side)) for side in (values[:index], values[index + 1 :]))
+            before = list(filter(None, values[:index]))
+            after = list(filter(None, values[index + 1 :]))
             expected.append(
                 (
                     row["seq"],
@@ -98,9 +99,12 @@ def test_every_measure_equals_its_definition(spark, either_route):
     assert_same_rows(tuples(scanned.select("seq", *measured)), expected)
 
 
-@pytest.mark.parametrize(("find", "pattern"), [(find_paths, "V*C|V+"), (find_view_led_paths, "V+C?")])
-def test_paths_of_every_short_timeline(spark, either_route, find, pattern):
-    timelines = {"".join(word): word for size in range(1, 7) for word in product("VCO", repeat=size)}
+@pytest.mark.parametrize(
+    ("find", "pattern"), [(find_paths, "V*C|V+"), (find_view_led_paths, "V+C?")]
+)
+def test_paths_of_every_short_timeline(spark, any_route, find, pattern):
+    words = (word for size in range(1, 7) for word in product("VCO", repeat=size))
+    timelines = {"".join(word): word for word in words}
     timelines["all in a row"] = "".join(timelines)
     names = {"V": VIEWED, "C": CARTED, "O": None}
     steps = [(visitor, *step) for visitor, word in timelines.items() for step in enumerate(word)]
@@ -126,14 +130,33 @@ def test_an_unbroken_run_at_one_instant_is_numbered_by_many_tasks(skewed):
     assert steps.where("anonymous_id IS NULL AND depth = seq / 3 + 1").count() == ROWS // 3
 
 
-def test_a_crawler_with_long_runs_is_cut_at_its_few_breaks(skewed):
-    events = skewed.withColumn("kind", F.expr("IF(seq % 600 = 0, 'other', 'view')"))
-    timeline = Timeline(events, ["anonymous_id"], cut_after=~is_kind(VIEW))
+def test_a_busy_visitor_is_cut_only_where_paths_end(skewed):
+    events = skewed.withColumn("kind", F.expr("IF(seq % 6 = 0, 'other', 'view')"))
+    timeline = path_timeline(events)
     rows = timeline.sliced(events)
 
+    assert timeline.cuts_cleanly
     assert busiest_task_share(rows) < 0.08
-    ends = rows.where("anonymous_id IS NULL").groupBy(*timeline.partition).agg(F.max("seq").alias("seq"))
-    assert tuples(ends.where("seq % 600 > 0").select("seq")) == [(ROWS - 3,)]
+    slices = rows.where("anonymous_id IS NULL").groupBy(*timeline.partition)
+    ends = slices.agg(F.max("seq").alias("seq"))
+    assert tuples(ends.where("seq % 6 > 0").select("seq")) == [(ROWS - 3,)]
+
+
+@pytest.mark.parametrize("every", [600, ROWS])
+def test_long_runs_are_gathered_by_many_tasks_and_come_out_whole(skewed, every):
+    events = skewed.withColumns(
+        {
+            "kind": F.expr(f"IF(seq % {every} = 0, 'other', 'view')"),
+            "product_id": F.col("seq").cast("string"),
+            "product_type": F.lit("shoe"),
+        }
+    )
+    assert busiest_task_share(path_timeline(events).sliced(events)) < 0.08
+
+    runs = find_paths(events).where("anonymous_id IS NULL").select("steps.product_id")
+    starts = range(0, ROWS, every)
+    expected = [([str(seq) for seq in range(start + 3, start + every, 3)],) for start in starts]
+    assert_same_rows(tuples(runs), expected)
 
 
 def test_rows_already_partitioned_by_key_are_spread_all_the_same(skewed):
@@ -156,3 +179,15 @@ def test_a_salted_join_spreads_the_hot_key_and_matches_each_row_once(skewed):
     assert joined.count() == ROWS
     assert busiest_task_share(joined) < 0.08
     assert salted_join(skewed, visitors.dropna(), hot, "left_anti").count() == ROWS // 3
+
+
+def test_a_lookup_in_an_aggregate_is_split_at_run_time(spark, skewed):
+    small_tasks = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 10_000,
+    }
+    with settings(spark, small_tasks):
+        joined = lookup(skewed, skewed.groupBy("anonymous_id").count(), "anonymous_id")
+        assert len(joined.collect()) == ROWS
+        assert "skew=true" in plan_of(joined)
