@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs.add_argument("--job", action="append", choices=[*log_jobs.JOBS, "all"], help="repeatable")
     jobs.add_argument("--on-error", choices=ERROR_MODES, default=STRICT)
-    jobs.add_argument("--as-text", action="store_true", help="write report lines, not Parquet")
+    jobs.add_argument("--result-format", choices=log_jobs.RESULT_FORMATS, default="parquet")
 
     stream.add_argument("name", choices=[*LOG_STREAMS, *EVENT_STREAMS])
     stream.add_argument("--every", help="keep running and poll this often, like '5 minutes'")
@@ -66,13 +66,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="the folder with the tables")
     query.add_argument("--output", help="write the result here as Parquet instead of showing it")
-    query.add_argument(
-        "--set",
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="a parameter of the query; durations in minutes, dates and times in ISO form",
-    )
+    for adjustable in (query, stream):
+        adjustable.add_argument(
+            "--set",
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="a parameter; durations in minutes, dates and times in ISO form",
+        )
 
     command("list", _list)
     command("unused", _unused).add_argument("store", help="the folder of a stream or stored table")
@@ -89,7 +90,7 @@ def _jobs(options: argparse.Namespace) -> None:
         list(log_jobs.JOBS) if "all" in names else names,
         options.on_error,
         options.log_format,
-        options.as_text,
+        options.result_format,
     )
     summary.show(truncate=False)
 
@@ -104,18 +105,20 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _validate(options: argparse.Namespace) -> None:
     """Find the faulty lines of a raw log."""
-    lines = read_log(build_session(), options.input, options.log_format)
+    spark = build_session()
+    check_target(spark, options.output, options.input)
+    lines = read_log(spark, options.input, options.log_format)
     validate_log(lines, options.output).groupBy("fault", "quarantined").count().show()
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a stored table current from arriving files."""
+    make_job = (LOG_STREAMS | EVENT_STREAMS)[options.name]
+    job = make_job(**dict(_parameter(make_job, setting) for setting in options.set))
     spark = build_session()
     if options.name in LOG_STREAMS:
-        job = LOG_STREAMS[options.name]()
         source = stream_lines(spark, options.input, options.files_per_batch, options.log_format)
     else:
-        job = EVENT_STREAMS[options.name]()
         source = stream_events(spark, options.input, options.files_per_batch)
     job.start(source, options.output, options.every).awaitTermination()
     job.result(Store(spark, options.output)).show()
@@ -148,7 +151,8 @@ def _unused(options: argparse.Namespace) -> None:
 
 
 def _parameters(query: Callable) -> dict[str, inspect.Parameter]:
-    return dict(list(inspect.signature(query).parameters.items())[2:])
+    declared = inspect.signature(query).parameters.values()
+    return {each.name: each for each in declared if each.default is not each.empty}
 
 
 def _parameter(query: Callable, setting: str) -> tuple[str, Any]:

@@ -1,5 +1,7 @@
 """Expressions over the columns of an event."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,11 +28,16 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def event_kind(event: Column | str) -> Column:
-    """Classify an event name by exact match. Unknown and null names are ``other``."""
-    kind = F
-    for name, label in EVENT_KINDS.items():
-        kind = kind.when(as_column(event) == name, label)
+def event_kind(event: Column | str, kinds: Mapping[str, str] = EVENT_KINDS) -> Column:
+    """Classify an event name by exact match. Unknown and null names are ``other``.
+
+    Jobs look only at the ``kind``, so a shop whose tracker uses other names can pass its own.
+    """
+    event = as_column(event)
+    (name, label), *others = kinds.items()
+    kind = F.when(event == name, label)
+    for name, label in others:
+        kind = kind.when(event == name, label)
     return kind.otherwise(OTHER)
 
 

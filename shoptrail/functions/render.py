@@ -68,6 +68,11 @@ def path_record(steps: Column | str = "steps", frequency: Column | str = "freque
     return _fill(PATH_RECORD, F.array_join(F.transform(steps, step_text), ", "), frequency)
 
 
+def recorded_frequency(record: Column | str) -> Column:
+    """Read the count back from a :func:`path_record`."""
+    return F.btrim(F.substring_index(record, ",", -1), F.lit(")")).cast("long")
+
+
 def counts_record() -> Column:
     """A user, a product and their four counters as one line of text."""
     counters = ["impression_count", "view_count", "cart_count", "order_count"]

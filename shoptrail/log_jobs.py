@@ -1,6 +1,6 @@
 """The three jobs that answer questions straight from the raw log, and their runner."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -59,38 +59,47 @@ def view_led_path_report(events: DataFrame, on_error: str = STRICT) -> DataFrame
 
 
 @dataclass(frozen=True)
+class _Text:
+    """How a result's row prints, and how its amount is read back from that line."""
+
+    line: Callable[[], Column]
+    amount: Callable[[str], Column]
+
+
+@dataclass(frozen=True, kw_only=True)
 class _Job:
-    """How to compute a result, what each of its rows adds to the total, and how it prints."""
+    """How to compute a result and write it. ``amount`` is what a Parquet row adds to the total."""
 
     compute: Callable[[DataFrame, str], DataFrame]
-    amount: Callable[[], Column]
-    line: Callable[[], Column]
-    amount_in_line: Callable[[str], Column]
     needed_keys: tuple[str, ...] = ()
-    always_text: bool = False
+    amount: Callable[[], Column] = lambda: F.col("frequency")
+    texts: Mapping[str, _Text]
 
 
+RESULT_FORMATS = ("parquet", "lines", "records")
+
 JOBS = {
     "product_path_frequency": _Job(
         compute=product_path_frequency,
-        amount=lambda: F.col("frequency"),
-        line=lambda: render.report_line("path"),
-        amount_in_line=render.reported_frequency,
         needed_keys=PATH_KEYS,
+        texts={
+            "lines": _Text(lambda: render.report_line("path"), render.reported_frequency),
+            "records": _Text(lambda: F.col("record"), render.recorded_frequency),
+        },
     ),
     "user_product_counts": _Job(
         compute=lambda events, on_error: user_product_counts(events),
-        amount=counter_total,
-        line=lambda: F.col("record"),
-        amount_in_line=render.recorded_total,
         needed_keys=COUNTER_KEYS,
+        amount=counter_total,
+        texts=dict.fromkeys(
+            ("lines", "records"), _Text(lambda: F.col("record"), render.recorded_total)
+        ),
     ),
     "view_led_path_report": _Job(
         compute=view_led_path_report,
-        amount=lambda: F.col("frequency"),
-        line=lambda: F.col("line"),
-        amount_in_line=render.reported_frequency,
-        always_text=True,
+        texts=dict.fromkeys(
+            RESULT_FORMATS, _Text(lambda: F.col("line"), render.reported_frequency)
+        ),
     ),
 }
 DEFAULT_JOBS = ("product_path_frequency",)
@@ -103,13 +112,13 @@ def run_jobs(
     jobs: Sequence[str] = DEFAULT_JOBS,
     on_error: str = STRICT,
     log_format: str = "text",
-    as_text: bool = False,
+    result_format: str = "parquet",
 ) -> DataFrame:
     """Run jobs over a log and write each result to ``output_dir/<job>``, replacing the old one.
 
-    Several jobs share one decoding of the log. The view-led report is written as text, and the
-    other results as Parquet unless ``as_text`` is set. A folder gets its ``_SUCCESS`` marker only
-    once it is whole.
+    Several jobs share one decoding of the log. Results are written as ``parquet``, or as text in
+    the layout of report ``lines`` or of ``records``; the view-led report is always its own lines.
+    A folder gets its ``_SUCCESS`` marker only once it is whole.
 
     Returns:
         For each ``job``, the ``result_rows`` read back from its folder and the ``total`` of their
@@ -118,6 +127,8 @@ def run_jobs(
     unknown = [name for name in jobs if name not in JOBS]
     if unknown or not jobs:
         raise ValueError(f"Unknown jobs {unknown}; choose one or more of {', '.join(JOBS)}")
+    if result_format not in RESULT_FORMATS:
+        raise ValueError(f"Unknown result format {result_format!r}; use one of {RESULT_FORMATS}")
     check_error_mode(on_error)
     targets = {name: f"{output_dir}/{name}" for name in jobs}
     for target in targets.values():
@@ -132,17 +143,19 @@ def run_jobs(
             events = decode_events(lines, on_error, JOBS[jobs[0]].needed_keys)
         for name, target in targets.items():
             job = JOBS[name]
-            rows, total = _write(job, job.compute(events, on_error), target, as_text)
+            rows, total = _write(job, job.compute(events, on_error), target, result_format)
             summary.append({"job": name, "result_rows": rows, "total": total or 0})
     return spark.createDataFrame(pa.Table.from_pylist(summary))
 
 
-def read_result(spark: SparkSession, output_dir: str, job: str, as_text: bool = False) -> DataFrame:
+def read_result(
+    spark: SparkSession, output_dir: str, job: str, result_format: str = "parquet"
+) -> DataFrame:
     """Read what :func:`run_jobs` wrote for a job, refusing the remains of a stopped run."""
     target = f"{output_dir}/{job}"
     if not is_complete(spark, target):
         raise FileNotFoundError(f"No complete result in {target}")
-    is_text = as_text or JOBS[job].always_text
+    is_text = result_format in JOBS[job].texts
     return read_report(spark, target) if is_text else spark.read.parquet(target)
 
 
@@ -150,10 +163,10 @@ def _timed(events: DataFrame, on_error: str) -> DataFrame:
     return with_time(computed_once(events, "received_at", F.col("received_at")), on_error)
 
 
-def _write(job: _Job, result: DataFrame, target: str, as_text: bool) -> tuple[int, int | None]:
-    if as_text or job.always_text:
-        written = write_report(result.withColumn("line", job.line()), target)
-        amount = job.amount_in_line("line")
+def _write(job: _Job, result: DataFrame, target: str, result_format: str) -> tuple[int, int | None]:
+    if text := job.texts.get(result_format):
+        written = write_report(result.withColumn("line", text.line()), target)
+        amount = text.amount("line")
     else:
         written, amount = write_table(result, target), job.amount()
     return written.agg(F.count("*"), F.sum(amount)).first()

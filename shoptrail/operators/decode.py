@@ -47,9 +47,10 @@ def parse_lines(lines: DataFrame, on_error: str = LENIENT) -> DataFrame:
     """
     check_error_mode(on_error)
     # The second parse runs only if the first fails, as it does when `properties` is no object.
+    nothing = F.lit(None).cast(_PROPERTIES_TYPE)
     attempts = [
         _sole_object(f"{_ENVELOPE_FIELDS}, properties: {_PROPERTIES_TYPE}"),
-        _sole_object(_ENVELOPE_FIELDS).withField("properties", F.lit(None).cast(_PROPERTIES_TYPE)),
+        _let(_sole_object(_ENVELOPE_FIELDS), lambda rest: rest.withField("properties", nothing)),
     ]
     if on_error == STRICT:
         problem = F.format_string("Not a JSON object in %s: %s", "file_name", "line")

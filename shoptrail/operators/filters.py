@@ -22,12 +22,12 @@ def in_section(events: DataFrame, section: str | None = None) -> DataFrame:
     return events.where(column.isNotNull() if section is None else column == section)
 
 
-def browsing(events: DataFrame, section: str | None = None, on_error: str = LENIENT) -> DataFrame:
+def browsing(events: DataFrame, section: str | None = None) -> DataFrame:
     """Keep the events that paths are made of: those with a page section and a time.
 
     The others are removed before paths are formed, so they neither join nor break one.
     """
-    return with_time(in_section(events, section), on_error)
+    return with_time(in_section(events, section))
 
 
 def product_browsing(events: DataFrame) -> DataFrame:

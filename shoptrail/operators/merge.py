@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import join_null_safe
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.store import Store, Table
+from shoptrail.sources.store import MAX_FOLDERS_PER_PARTITION, Store, Table
 
 
 def any_nonzero(counts: Collection[str]) -> Column:
@@ -16,27 +16,38 @@ def any_nonzero(counts: Collection[str]) -> Column:
 
 
 def merge_counts(
-    store: Store, table: Table, changes: DataFrame, touched: Collection[str] | None = None
+    store: Store,
+    table: Table,
+    changes: DataFrame,
+    touched: Collection[str] | None = None,
+    merge_every: int = 1,
 ) -> None:
     """Add ``changes``, one row per key and possibly negative, to a table of counts.
 
     The key is what the table is bucketed by, and all other columns are counts. A new key is
     inserted, a known one is updated, and one left with only zeros is deleted. A caller that knows
     the ``touched`` buckets saves a pass over the changes.
+
+    Rewriting a large table for each small batch is wasteful. With ``merge_every`` above 1, a bucket
+    is rewritten only every so often, and changes are kept beside it until then. Either way,
+    :func:`read_counts` gives the current counts.
     """
     counts = [name for name in changes.columns if name not in table.bucket_by]
     if touched is None and store.partitions(table):
         changes = materialize(changes.where(any_nonzero(counts)))
         touched = store.touched(table, changes)
-    if touched:
-        merged = (
-            store.in_buckets(table, store.read(table, touched).unionByName(changes))
-            .groupBy(*table.bucket_by)
-            .agg(*(F.sum(count).alias(count) for count in counts))
-        )
-    else:
-        merged = store.in_buckets(table, changes)
-    store.write(table, merged.where(any_nonzero(counts)), touched or (), rebalance=False)
+    due = store.partitions(table, min_folders=merge_every).intersection(touched or ())
+    # The store would compact these by itself, but without adding their rows up.
+    due |= store.partitions(table, min_folders=MAX_FOLDERS_PER_PARTITION)
+    rows = store.in_buckets(table, store.read(table, due).unionByName(changes))
+    merged = _summed(table, rows) if due else rows.where(any_nonzero(counts))
+    store.write(table, merged, replacing=due, rebalance=False)
+
+
+def read_counts(store: Store, table: Table) -> DataFrame:
+    """A table of counts, including any changes that have not been merged into it yet."""
+    rows = store.read(table)
+    return _summed(table, rows) if store.partitions(table, min_folders=2) else rows
 
 
 def upsert_rows(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -44,3 +55,9 @@ def upsert_rows(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]
     touched = store.touched(table, rows)
     kept = join_null_safe(store.read(table, touched), rows.select(*keys), keys, "left_anti")
     store.write(table, kept.unionByName(rows), replacing=touched)
+
+
+def _summed(table: Table, rows: DataFrame) -> DataFrame:
+    counts = [name for name in rows.columns if name not in table.bucket_by]
+    totals = rows.groupBy(*table.bucket_by).agg(*(F.sum(name).alias(name) for name in counts))
+    return totals.where(any_nonzero(counts))

@@ -106,7 +106,7 @@ paths AS (
     SELECT path_id, any_value(anonymous_id) AS anonymous_id,
         list({{'id': product_id, 'type': product_type, 'cart': kind = 'cart'}} ORDER BY depth)
             AS route,
-        min(received_at) AS started_at, max(received_at) AS ended_at,
+        min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS size,
         count(*) FILTER (kind = 'view') AS views, bool_or(kind = 'cart') AS carted,
         max(product) FILTER (kind = 'cart') AS cart_product,
         first(section ORDER BY depth) AS entry_section,

@@ -35,7 +35,7 @@ SELECT *, runs / sum(runs) OVER (PARTITION BY product_type) AS share FROM counte
 
 PRODUCT_ENTRY_EXIT = f"""WITH {FEED_PATHS}
 SELECT product AS product_id, count(*) AS views, count(*) FILTER (depth = 1) AS entries,
-    count(*) FILTER (depth = len(route)) AS exits, count(*) FILTER (len(route) = 1) AS bounces,
+    count(*) FILTER (depth = size) AS exits, count(*) FILTER (size = 1) AS bounces,
     count(*) FILTER (depth = 1 AND carted) AS carted_entries, exits / count(*) AS exit_rate
 FROM steps JOIN paths USING (path_id) WHERE kind = 'view' AND product IS NOT NULL
 GROUP BY product"""

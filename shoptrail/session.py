@@ -1,4 +1,4 @@
-"""A Spark session for the command line. Library users bring their own."""
+"""The Spark session. The command line starts one here; library users bring their own."""
 
 from pyspark.sql import SparkSession
 
@@ -7,8 +7,12 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line behind every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs cycle through more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Split a skewed join even where that costs a later stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing where one side's partitions are small, which saves sorting the other side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default, this type has statistics, so filters on time can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

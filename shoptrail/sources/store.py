@@ -74,9 +74,10 @@ class Store:
         """A value that was saved with a commit."""
         return self._state["notes"].get(name, default)
 
-    def partitions(self, table: Table) -> set[str]:
-        """The partitions that the table has."""
-        return set(self._state["tables"].get(table.name, {}))
+    def partitions(self, table: Table, min_folders: int = 1) -> set[str]:
+        """The partitions that the table has, or those made up of so many writes or more."""
+        listed = self._state["tables"].get(table.name, {})
+        return {partition for partition, folders in listed.items() if len(folders) >= min_folders}
 
     def partition_name(self, table: Table) -> Column:
         """The partition of the table that a row belongs to."""
@@ -121,11 +122,7 @@ class Store:
         rebalanced into files of even size, which those from :meth:`in_buckets` can do without.
         """
         partitions = self._pending["tables"].setdefault(table.name, {})
-        crowded = {
-            partition
-            for partition, folders in partitions.items()
-            if len(folders) >= MAX_FOLDERS_PER_PARTITION and partition not in replacing
-        }
+        crowded = self.partitions(table, MAX_FOLDERS_PER_PARTITION).difference(replacing)
         rows = rows.to(StructType.fromDDL(table.schema))
         if crowded:
             rows = rows.unionByName(self.read(table, crowded))

@@ -7,7 +7,7 @@ from shoptrail.functions.times import utc_day
 from shoptrail.maintenance.counters import USER_PRODUCT_COUNTS
 from shoptrail.operators.decode import COUNTER_KEYS, LENIENT, decode_events
 from shoptrail.operators.filters import with_time
-from shoptrail.operators.merge import merge_counts, upsert_rows
+from shoptrail.operators.merge import merge_counts, read_counts, upsert_rows
 from shoptrail.operators.touches import (
     COUNTERS,
     COUNTERS_SCHEMA,
@@ -26,17 +26,21 @@ WINDOW_COUNTS = Table(
 )
 
 
-def user_product_counter() -> StreamJob:
-    """A job over log lines that keeps each user's counters per product. Bad lines are dropped."""
+def user_product_counter(merge_every: int = 1) -> StreamJob:
+    """A job over log lines that keeps each user's counters per product. Bad lines are dropped.
+
+    For ``merge_every``, see :func:`shoptrail.operators.merge.merge_counts`.
+    """
 
     def condense(lines: DataFrame) -> DataFrame:
         return count_user_products(decode_events(spread_for_decoding(lines), LENIENT, COUNTER_KEYS))
 
     def apply(counts: DataFrame, store: Store) -> None:
-        merge_counts(store, USER_PRODUCT_COUNTS, counts, store.touched(USER_PRODUCT_COUNTS, counts))
+        touched = store.touched(USER_PRODUCT_COUNTS, counts)
+        merge_counts(store, USER_PRODUCT_COUNTS, counts, touched, merge_every)
 
     return StreamJob(
-        condense=condense, apply=apply, result=lambda store: store.read(USER_PRODUCT_COUNTS)
+        condense=condense, apply=apply, result=lambda store: read_counts(store, USER_PRODUCT_COUNTS)
     )
 
 

@@ -9,7 +9,7 @@ from shoptrail.functions.times import VISIT_TIMEOUT, micros, utc_day
 from shoptrail.maintenance.path_counts import PATH_COUNTS, frequency_changes
 from shoptrail.operators.changes import ADDED, REMOVED, changed_paths
 from shoptrail.operators.filters import browsing, with_time
-from shoptrail.operators.merge import merge_counts
+from shoptrail.operators.merge import merge_counts, read_counts
 from shoptrail.operators.paths import PATH_INPUT, STEPS_TYPE
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import Store, Table
@@ -24,17 +24,20 @@ FINISHED_PATHS = Table("finished_paths", _PATH_COLUMNS, "end_day")
 WAITING_PATHS = Table("waiting_paths", _PATH_COLUMNS)
 
 
-def path_counter() -> StreamJob:
-    """A job over events that keeps path frequencies. A run that is still open counts as a path."""
+def path_counter(merge_every: int = 1) -> StreamJob:
+    """A job over events that keeps path frequencies. A run that is still open counts as a path.
+
+    For ``merge_every``, see :func:`shoptrail.operators.merge.merge_counts`.
+    """
 
     def apply(events: DataFrame, store: Store) -> None:
         changes = frequency_changes(absorb_events(events, store))
-        merge_counts(store, PATH_COUNTS, changes.drop("update"))
+        merge_counts(store, PATH_COUNTS, changes.drop("update"), merge_every=merge_every)
 
     return StreamJob(
         prepare=lambda events: browsing(events).select(*PATH_INPUT),
         apply=apply,
-        result=lambda store: store.read(PATH_COUNTS),
+        result=lambda store: read_counts(store, PATH_COUNTS),
     )
 
 

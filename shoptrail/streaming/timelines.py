@@ -3,8 +3,9 @@
 A run of views may go back any length of time, yet a micro-batch should not read all history. So
 an event is not filed under its own day, but under a day on which its run had ended; until then it
 waits among the open runs. ``filed_day`` never falls along a timeline and changes only where a path
-ends. The days since a batch's earliest event, plus the open runs, therefore hold every path that
-the batch can touch, whole. How much is read depends on how late events are, not on the history.
+ends. The days since a visitor's earliest new event, plus its open run, therefore hold every path
+that the batch can touch, whole. How much is read depends on how late events are, not on the length
+of the history, and only the visitors with late events have their older days sorted again.
 """
 
 from pyspark.sql import DataFrame
@@ -35,8 +36,12 @@ def absorb_events(arrivals: DataFrame, store: Store) -> DataFrame:
     stored = present_since(_stack(recent, open_runs), 0)
 
     timeline = stretch_timeline(_stack(stored, arrivals))
-    visitors = arrivals.select(*VISITOR).distinct()
-    history = salted_join(stored, visitors, timeline.hot_keys, "left_semi")
+    visitors = arrivals.groupBy(*VISITOR).agg(utc_day(F.min("received_at")).alias("first_day"))
+    history = (
+        salted_join(stored, visitors, timeline.hot_keys)
+        .where(F.isnull("filed_day") | (F.col("filed_day") >= F.col("first_day")))
+        .drop("first_day")
+    )
     ending_day = F.when(~is_kind(VIEW), utc_day("received_at"))
     scanned = affected_events(
         _stack(history, arrivals),

@@ -11,6 +11,7 @@ from shoptrail.cli import main
 from shoptrail.maintenance.ingest import ingest_log
 from shoptrail.operators.decode import LENIENT
 from shoptrail.plans import raw_log_sql
+from shoptrail.sources.sinks import read_numbered_report
 from shoptrail.sources.tables import read_lines
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.shops import CARTED, LISTED, ORDERED, VIEWED
@@ -95,7 +96,7 @@ def text_in(folder):
 
 
 def test_paths_among_events_with_a_section(run, tmp_path):
-    assert run(BROWSING, PATHS, as_text=True) == [(PATHS, 6, 9)]
+    assert run(BROWSING, PATHS, result_format="lines") == [(PATHS, 6, 9)]
     assert sorted(text_in(tmp_path / PATHS)) == [
         "[p1, boot] : 1",
         "[p1, shoe] -> [p2, bag, Cart] : 1",
@@ -106,6 +107,11 @@ def test_paths_among_events_with_a_section(run, tmp_path):
     ]
 
 
+def test_paths_as_records(run, tmp_path):
+    assert run(BROWSING, PATHS, result_format="records") == [(PATHS, 6, 9)]
+    assert "ProductSeqFrequency(List([p1, shoe], [p2, bag, Cart]),1)" in text_in(tmp_path / PATHS)
+
+
 def test_view_led_paths_in_first_seen_order_over_several_files(spark, run, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert run(BROWSING, REPORT) == [(REPORT, 6, 10)]
@@ -118,10 +124,12 @@ def test_view_led_paths_in_first_seen_order_over_several_files(spark, run, tmp_p
         "['p1', 'boot'] : 1",
         "['p3', 'hat'] : 1",
     ]
+    numbered = read_numbered_report(spark, str(tmp_path / REPORT))
+    assert sorted(tuples(numbered)) == list(enumerate(text_in(tmp_path / REPORT), 1))
 
 
 def test_counters_need_no_time_even_in_strict_mode(run, tmp_path):
-    assert run(ENGAGEMENT, COUNTS, as_text=True) == [(COUNTS, 5, 10)]
+    assert run(ENGAGEMENT, COUNTS, result_format="records") == [(COUNTS, 5, 10)]
     record = "UserProductCount({},ImpressionCount: {} ProductViewCount: {} ATCCount: {} "
     record += "ProductOrderCount: {})"
     assert sorted(text_in(tmp_path / COUNTS)) == [

@@ -1,15 +1,19 @@
 """Stored tables and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 
+from shoptrail.operators.merge import merge_counts, read_counts
 from shoptrail.sources import store as store_module
 from shoptrail.sources.scratch import materialize, scratch_scope, shared_folder
 from shoptrail.sources.store import NULL_PARTITION, Store, Table
 from tests.support.compare import tuples
+from tests.support.spark import settings
 
 NUMBERS = Table("numbers", "id bigint, part int", "part")
 NOTES = Table("notes", "id bigint")
@@ -64,6 +68,23 @@ def test_a_partition_is_compacted_after_many_appends(spark, tmp_path, monkeypatc
     assert len(store.read(NUMBERS).inputFiles()) <= 2
 
 
+@pytest.mark.parametrize(("merge_every", "stored_rows"), [(1, [2, 1, 2, 1]), (3, [2, 3, 4, 1])])
+def test_counts_read_the_same_however_often_they_are_merged(
+    spark, tmp_path, merge_every, stored_rows
+):
+    table = Table("counts", "key string, count bigint", bucket_by=("key",))
+    with settings(spark, {store_module.BUCKETS_SETTING: 1}):
+        store, expected = Store(spark, str(tmp_path)), Counter()
+    batches = [{"a": 1, "b": 2}, {"a": -1}, {"c": 5}, {"b": 1, "c": -5}]
+    for batch, size in zip(batches, stored_rows):
+        changes = spark.createDataFrame(pa.table({"key": [*batch], "count": [*batch.values()]}))
+        merge_counts(store, table, changes, merge_every=merge_every)
+        store.commit()
+        expected.update(batch)
+        assert sorted(tuples(read_counts(store, table))) == sorted((+expected).items())
+        assert store.read(table).count() == size
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(by="first")
