@@ -12,9 +12,9 @@ from shoptrail.operators.steps import (
     closing_cart,
     is_entry,
     next_step,
-    next_steps,
     numbered_steps,
     path_steps,
+    steps_looking_ahead,
 )
 
 PATTERN_COLUMNS = ("product_1", "product_2", "product_3", "product_4")
@@ -52,9 +52,7 @@ def frequent_subpaths(events: DataFrame, min_paths: int = 5) -> DataFrame:
     paths that end in a cart add.
     """
     longest = len(PATTERN_COLUMNS)
-    steps = path_steps(
-        product_browsing(events), ahead=next_steps(longest - 1, "product_id"), cart=closing_cart()
-    )
+    steps = steps_looking_ahead(product_browsing(events), longest - 1, cart=closing_cart())
     onward = steps.select(
         *PATH_KEY,
         F.col("cart").isNotNull().alias("carted"),
@@ -130,7 +128,7 @@ def co_viewed(events: DataFrame, max_distance: int = 5, count: int = 10) -> Data
 
     A view is paired only with the few that follow it, so the work is linear in a run's length.
     """
-    steps = path_steps(product_browsing(events), ahead=next_steps(max_distance, "product_id"))
+    steps = steps_looking_ahead(product_browsing(events), max_distance)
     nearby = steps.select(*PATH_KEY, "product_id", F.explode("ahead").alias("other"))
     pairs = (
         nearby.where(
@@ -149,9 +147,7 @@ def co_viewed(events: DataFrame, max_distance: int = 5, count: int = 10) -> Data
 
 def compared_pairs(events: DataFrame) -> DataFrame:
     """The pairs that paths view as one, the other and the first again, and which gets carted."""
-    steps = path_steps(
-        product_browsing(events), ahead=next_steps(2, "product_id"), cart=closing_cart()
-    )
+    steps = steps_looking_ahead(product_browsing(events), 2, cart=closing_cart())
     product, second, third = F.col("product_id"), F.get("ahead", 0), F.get("ahead", 1)
     comparisons = steps.where(
         (third.kind == VIEW) & (third.product_id == product) & (second.product_id != product)

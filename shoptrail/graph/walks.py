@@ -1,6 +1,6 @@
 """Random walks over the navigation graph: centrality, and the chance of reaching the cart."""
 
-from math import ceil, log
+from math import inf, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,36 +19,36 @@ def page_rank(graph: NavigationGraph, damping: float = 0.85, tolerance: float =
 
     What products without successors spread evenly is the same for all, like the restart. So the
     scores are proportional to the solution of ``x = base + damping * links * x`` for any positive
-    base, and no step needs a global sum. If a step changes no value by more than ``e * base``, no
-    value is off by more than the share ``e``. The base is reset between passes so that the total
-    stays put, which speeds convergence up.
+    base, and no step needs a global sum. The base is reset between passes so that the total stays
+    put, which speeds convergence up. Products are numbered first, as numbers join faster than ids.
     """
-    edges = graph.edges()
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(edges, outgoing, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("weight")
+    onward = F.when(F.col("source") != F.col("target"), F.col("steps"))
+    products = materialize(
+        graph.moves.groupBy(F.col("source").alias("product_id"))
+        .agg(F.sum(onward).alias("outgoing"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    passes_on = F.bool_or((F.col("source") != F.col("target")).eqNullSafe(True))
-    nodes = graph.moves.groupBy(F.col("source").alias("node")).agg(passes_on.alias("passes_on"))
+    shares = (
+        graph.moves.where(onward.isNotNull())
+        .join(products.toDF("source", "outgoing", "source_node"), "source")
+        .join(products.selectExpr("product_id AS target", "node"), "target")
+        .groupBy(F.col("source_node").alias("source"), F.col("node").alias("target"))
+        .agg(F.sum(damping * F.col("steps") / F.col("outgoing")).alias("weight"))
+    )
+    nodes = products.select("node", F.isnotnull("outgoing").alias("passes_on"))
     links = _with_loops(shares, nodes)
 
-    def measure(state: DataFrame) -> tuple[int, float, float, float]:
-        spread = F.col("value") * F.when(F.col("passes_on"), 1 - damping).otherwise(1)
-        change = F.abs(F.col("value") - F.col("before"))
-        return state.agg(F.count("*"), F.sum("value"), F.avg(spread), F.max(change)).first()
-
-    scores = nodes.withColumns({"value": F.lit(1.0), "before": F.lit(0.0)})
-    count, total, base, _ = measure(scores)
-    # Halved, since dividing by the total at the end can double an error.
-    allowed = tolerance / (2 + tolerance)
-    enough_steps = log(allowed * (1 - damping) / (2 * max(count, 1))) / log(damping)
-    for _ in range(ceil(enough_steps / STEPS_PER_PASS) if count else 0):
+    value = F.col("value")
+    spread = F.avg(value * F.when(F.col("passes_on"), 1 - damping).otherwise(1))
+    scores = nodes.withColumn("value", F.lit(1.0))
+    total, base = scores.agg(F.sum(value), spread).first()
+    count, error = total, inf
+    # About halved, since dividing by the total at the end can double an error.
+    while count and error > tolerance / (2 + 2 * tolerance):
         scores = _advance(scores, links, F.lit(base), STEPS_PER_PASS)
-        _, total, next_base, change = measure(scores)
-        if change <= allowed * base:
-            break
-        base = next_base
-    return scores.select(F.col("node").alias("product_id"), (F.col("value") / total).alias("score"))
+        bound = _error_bound(base, count, damping)
+        total, base, error = scores.agg(F.sum(value), spread, bound).first()
+    return scores.join(products, "node").select("product_id", (value / total).alias("score"))
 
 
 def cart_reach(graph: NavigationGraph, steps: int = 10) -> DataFrame:
@@ -76,6 +76,19 @@ def cart_reach(graph: NavigationGraph, steps: int = 10) -> DataFrame:
     )
 
 
+def _error_bound(base: float, count: float, damping: float) -> Column:
+    """Aggregate: a share by which no PageRank ``value`` is off, given the one a step ``before``.
+
+    The error is what the last changes would still add by flowing on. Changes of ``base`` everywhere
+    would add each node's value once more. Changes as large as the values would add them at most
+    ``horizon`` times, since the damping has worn everything down by then. The second view spares a
+    hub from having to settle to within the base.
+    """
+    horizon = 2 + log((1 - damping) ** 2 / count) / log(damping)
+    change = F.abs(F.col("value") - F.col("before"))
+    return F.least(F.max(change / base), F.max(2 * change / (base + F.col("value") / horizon)))
+
+
 def _with_loops(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add a link without weight from each node to itself, which bears the node's own columns.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, ORDER, VIEW, is_kind
 from shoptrail.functions.times import DAY, shifted
 from shoptrail.models.features import HISTORY_CATEGORIES, HISTORY_NUMBERS, with_history
-from shoptrail.models.learners import predict_chance
+from shoptrail.models.learners import learn_chance
 from shoptrail.operators.enrich import carts_with_order_time
 from shoptrail.operators.filters import browsing, with_ids, with_time
 from shoptrail.operators.measures import next_row
@@ -31,8 +31,8 @@ def cart_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
     known_in_time = (F.col("carted_at") < cutoff).eqNullSafe(True)
     training = views.where(is_early).withColumn("carted", known_in_time)
     later = views.where(~is_early).withColumn("carted", F.isnotnull("carted_at"))
-    scored = predict_chance(training, later, "carted", HISTORY_NUMBERS, _CATEGORIES)
-    return scored.select("seq", "carted", "probability")
+    chance = learn_chance(training, "carted", HISTORY_NUMBERS, _CATEGORIES)
+    return later.select("seq", "carted", chance.alias("probability"))
 
 
 def order_propensity(events: DataFrame, cutoff: datetime, within: timedelta = DAY) -> DataFrame:
@@ -50,5 +50,5 @@ def order_propensity(events: DataFrame, cutoff: datetime, within: timedelta = DA
 
     training = carts.where(shifted("received_at", within) < cutoff)
     later = carts.where(F.col("received_at") >= cutoff)
-    scored = predict_chance(training, later, "ordered", HISTORY_NUMBERS, _CATEGORIES)
-    return scored.select("seq", "ordered", "probability")
+    chance = learn_chance(training, "ordered", HISTORY_NUMBERS, _CATEGORIES)
+    return later.select("seq", "ordered", chance.alias("probability"))

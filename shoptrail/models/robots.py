@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, IMPRESSION, ORDER, VIEW, is_kind, non_empty
 from shoptrail.functions.times import VISIT_TIMEOUT, seconds_between
 from shoptrail.models.features import MACHINE_SPEED_SECONDS, flag
-from shoptrail.models.learners import predict_chance
+from shoptrail.models.learners import learn_chance
 from shoptrail.operators.filters import with_ids
 from shoptrail.operators.measures import previous_row
 from shoptrail.operators.paths import VISITOR
@@ -37,8 +37,8 @@ def score_robots(events: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumn("held_out", F.substring("anonymous_id", 1, 1).isin(*HELD_OUT_INITIALS))
     )
     training = visitors.where(F.col("is_robot").isNotNull() & ~F.col("held_out"))
-    scored = predict_chance(training, visitors, "is_robot", list(traits), output="score")
-    return scored.select("anonymous_id", "is_robot", "held_out", "score")
+    score = learn_chance(training, "is_robot", list(traits))
+    return visitors.select("anonymous_id", "is_robot", "held_out", score.alias("score"))
 
 
 def _traits() -> dict[str, Column]:

@@ -11,7 +11,7 @@ from shoptrail.models.features import (
     log_rate,
     with_history,
 )
-from shoptrail.models.learners import predict_chance
+from shoptrail.models.learners import learn_chance
 from shoptrail.operators.filters import browsing
 from shoptrail.operators.measures import next_row
 from shoptrail.operators.skew import HotKeys, salted_join
@@ -38,9 +38,12 @@ def section_uplift(events: DataFrame, section: str = RECOMMENDATION_SECTION) ->
     """
     views = _with_product_history(_views(events, section))
     inside = F.col("inside")
-    scored = predict_chance(views, views, "inside", _NUMBERS, _CATEGORIES, "exposure")
-    outside = views.where(~inside)
-    scored = predict_chance(outside, scored, "carted", _NUMBERS, _CATEGORIES, "elsewhere")
+    scored = views.withColumns(
+        {
+            "exposure": learn_chance(views, "inside", _NUMBERS, _CATEGORIES),
+            "elsewhere": learn_chance(views.where(~inside), "carted", _NUMBERS, _CATEGORIES),
+        }
+    )
 
     odds = F.least(F.try_divide("exposure", 1 - F.col("exposure")), F.lit(_MAX_WEIGHT))
     surprise = flag(F.col("carted")) - F.col("elsewhere")

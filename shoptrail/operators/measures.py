@@ -139,14 +139,11 @@ def next_rows(count: int, *columns: Column | str) -> Measure:
     """The columns of up to ``count`` following rows, as an array of structs, nearest first."""
     row = F.array(F.struct(*columns))
 
-    def first_rows(*arrays: Column) -> Column:
-        return F.slice(F.concat(*(F.coalesce(rows, F.array()) for rows in arrays)), 1, count)
+    def following(rows: Column, frames: Frames) -> Column:
+        arrays = F.collect_list(rows).over(frames.ordered.rowsBetween(1, count))
+        return F.slice(F.flatten(arrays), 1, count)
 
-    return Measure(
-        row,
-        lambda rows, frames: first_rows(
-            *(F.lead(rows, distance).over(frames.ordered) for distance in range(1, count + 1))
-        ),
-        lambda place, local: F.min_by(first_rows(row, local), place),
-        first_rows,
-    )
+    def joined(nearer: Column, further: Column) -> Column:
+        return F.slice(F.concat(nearer, F.coalesce(further, F.array())), 1, count)
+
+    return Measure(row, following, lambda place, local: F.min_by(joined(row, local), place), joined)

@@ -17,6 +17,7 @@ from shoptrail.operators.measures import (
     next_rows,
     previous_row,
 )
+from shoptrail.operators.once import computed_once
 from shoptrail.operators.paths import path_timeline
 from shoptrail.operators.timeline import Timeline
 
@@ -42,20 +43,6 @@ def next_step(*columns: str) -> Measure:
     )
 
 
-def next_steps(count: int, *columns: str) -> Measure:
-    """As :func:`next_step`, but an array of up to ``count`` further steps of the path."""
-
-    def within_path(following: Column) -> Column:
-        still_open, length = is_kind(VIEW), F.lit(0)
-        for index in range(count):
-            kind = F.get(following, index).kind
-            length += F.when(still_open & kind.isin(VIEW, CART), 1).otherwise(0)
-            still_open &= kind == VIEW
-        return F.slice(following, 1, length)
-
-    return next_rows(count, "kind", *columns).then(within_path)
-
-
 def closing_cart() -> Measure:
     """A struct with the ``product_id`` of the cart add that ends the path; null without one."""
     ending = F.when(~is_kind(VIEW), F.struct("kind", "product_id"))
@@ -77,6 +64,19 @@ def path_steps(events: DataFrame, **measures: Measure) -> DataFrame:
     return _with_part(timeline, scanned).where(is_kind(VIEW, CART))
 
 
+def steps_looking_ahead(events: DataFrame, count: int, **measures: Measure) -> DataFrame:
+    """As :func:`path_steps`, with the path's next ``count`` steps or fewer in the array ``ahead``.
+
+    Each of those has its ``kind`` and ``product_id``.
+    """
+    steps = path_steps(events, ahead=next_rows(count, "kind", "product_id"), **measures)
+    within_path = F.when(~is_kind(VIEW), 0)
+    for index in range(count):
+        kind = F.get("ahead", index).kind
+        within_path = within_path.when(kind != VIEW, index + (kind == CART).cast("int"))
+    return computed_once(steps, "ahead", F.slice("ahead", 1, within_path.otherwise(count)))
+
+
 def numbered_steps(
     events: DataFrame,
     counted: Column | None = None,

@@ -1,24 +1,50 @@
 """The plans keep the properties that make them cheap on large tables."""
 
+import json
 import re
+from unittest.mock import patch
 
 import pytest
 
-from shoptrail.plans import engagement, paths, raw_log
+from shoptrail.plans import engagement, navigation, paths, raw_log
 from shoptrail.plans.catalog import QUERIES
-from tests.support.spark import plan_of
+from shoptrail.sources.scratch import materialize
+from tests.support.shops import CARTED, VIEWED, event, write_shop
+from tests.support.spark import plan_of, settings
 
 
-@pytest.mark.parametrize("route", ["whole", "sliced"])
-def test_path_frequency_scans_and_parses_once_and_shuffles_twice(spark, small_shop, request, route):
-    if route == "sliced":
-        request.getfixturevalue("sliced")
-    plan = plan_of(raw_log.product_path_frequency(spark, small_shop))
+@pytest.fixture
+def busy_shop(tmp_path, sliced):
+    """One hot visitor whose paths are all short. The log lines are made up for the tests."""
+    names = [VIEWED, CARTED] * 100
+    line = {"receivedAt": "2025-03-03T10:00:00.0Z", "properties": {"section": "Home"}}
+    return write_shop(
+        tmp_path,
+        shop_events=[event(seq, name) for seq, name in enumerate(names)],
+        event_lines=[
+            {"line_id": seq, "file_name": "log", "line": json.dumps({**line, "event": name})}
+            for seq, name in enumerate(names)
+        ],
+    )
+
+
+@pytest.mark.parametrize("shop", ["small_shop", "busy_shop"])
+def test_path_frequency_scans_and_parses_once_and_shuffles_twice(spark, request, shop):
+    plan = plan_of(raw_log.product_path_frequency(spark, request.getfixturevalue(shop)))
+    assert ("_slice" in plan) == (shop == "busy_shop")
     assert plan.count("FileScan") == 1
     assert sum("from_json" in line for line in plan.splitlines()) == 1
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_a_log_with_runs_that_must_be_cut_is_still_parsed_once(spark, small_shop, sliced):
+    with patch("shoptrail.operators.paths.materialize", wraps=materialize) as written:
+        afterwards = plan_of(raw_log.product_path_frequency(spark, small_shop))
+    (pieces,) = (plan_of(call.args[0]) for call in written.call_args_list)
+    assert pieces.count("FileScan") == pieces.count("Exchange hashpartitioning") == 1
+    assert sum("from_json" in line for line in (pieces + afterwards).splitlines()) == 1
+
+
 def test_counters_are_summed_before_their_one_shuffle(spark, small_shop):
     above, below = plan_of(raw_log.user_product_counts(spark, small_shop)).split("Exchange hash")
     assert "partial_sum" in below and "partial_sum" not in above
@@ -32,6 +58,20 @@ def test_filters_and_nested_columns_reach_the_scan(spark, small_shop):
     assert "product_ids" not in read_columns and "user_id" not in read_columns
 
 
+def test_steps_of_hot_visitors_are_read_once(spark, busy_shop):
+    assert plan_of(navigation.product_entry_exit(spark, busy_shop)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["product_path_frequency", "visitor_sessions", "co_viewed_products", "compared_products"],
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, odd_shop, sliced, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(QUERIES[name](spark, odd_shop), "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, small_shop):
     plan = plan_of(engagement.user_top_products(spark, small_shop))
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)
