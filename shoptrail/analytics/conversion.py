@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import IMPRESSION, ORDER, VIEW, distinct_visitors, is_kind
-from shoptrail.functions.times import VISIT_TIMEOUT, micros, micros_between, seconds_between
+from shoptrail.functions.times import HOUR, VISIT_TIMEOUT, micros, micros_between, seconds_between
+from shoptrail.operators.enrich import carts_with_order_time
 from shoptrail.operators.filters import browsing, product_browsing, with_ids, with_time
 from shoptrail.operators.measures import last_before, next_row
 from shoptrail.operators.ranking import top_per_group, with_share
@@ -166,3 +167,30 @@ def attribute_orders(events: DataFrame, lookback: timedelta = timedelta(hours=16
             micros_between("view.received_at", "received_at").alias("lag_micros"),
         )
     )
+
+
+def order_delays(events: DataFrame, horizon: timedelta = timedelta(days=7)) -> DataFrame:
+    """The ``ordered_share`` of users' cart adds by the end of each hour, up to the ``horizon``.
+
+    ``hours`` counts the full hours since the cart add; only those in which some ``orders`` come
+    have a row. A plain share would count recent cart adds as lost. This is the Kaplan-Meier
+    estimate, in which each is ``waiting`` only for as long as the log goes on after it.
+    """
+    carts = carts_with_order_time(
+        with_ids(with_time(events), "user_id", "product_id"), "user_id", horizon
+    )
+    end_of_log = events.select(F.max("received_at")).scalar()
+    waited = micros_between("received_at", F.coalesce("ordered_at", end_of_log))
+    hours = F.floor(F.least(waited, F.lit(micros(horizon))) / micros(HOUR))
+    endings = (
+        carts.withColumn("hours", hours)
+        .groupBy("hours")
+        .agg(F.count("*").alias("ended"), F.count("ordered_at").alias("orders"))
+    )
+    # One row per hour of the horizon is left, so one task can run through them.
+    not_yet = F.product(1 - F.col("orders") / F.col("waiting")).over(Window.orderBy("hours"))
+    return (
+        endings.withColumn("waiting", F.sum("ended").over(Window.orderBy(F.desc("hours"))))
+        .where(F.col("orders") > 0)
+        .select("hours", "waiting", "orders", (1 - not_yet).alias("ordered_share"))
+    )

@@ -1,9 +1,9 @@
-"""What is wrong with the log: faulty lines, schema drift and late arrivals."""
+"""What is wrong with the log: faulty lines, drift, late arrivals, outages and wrong types."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import CART, IMPRESSION, ORDER, VIEW, event_kind
+from shoptrail.functions.events import CART, IMPRESSION, ORDER, VIEW, event_kind, is_kind
 from shoptrail.functions.times import (
     DAY,
     HOUR,
@@ -11,18 +11,24 @@ from shoptrail.functions.times import (
     micros,
     micros_between,
     parse_instant,
+    period_number,
     utc_day,
 )
 from shoptrail.operators.decode import is_array, is_blank, parse_lines, raw_field, typed_object
-from shoptrail.operators.filters import with_time
+from shoptrail.operators.enrich import with_catalog_types
+from shoptrail.operators.filters import with_ids, with_time
 from shoptrail.operators.measures import max_before
 from shoptrail.operators.paths import VISITOR
 from shoptrail.operators.timeline import Timeline
+from shoptrail.sources.scratch import materialize
 
 # The faults that make a line unusable for paths. The others are read with a default.
 QUARANTINED_FAULTS = ("not_object", "missing_time", "bad_time")
 FAULTS = (*QUARANTINED_FAULTS, "missing_visitor", "wrong_shape", "missing_product")
 
+# Scales a median absolute deviation to the standard deviation of normal data.
+_MAD_TO_DEVIATION = 1.4826
+
 # The JSON types by the start of Spark's names for them. Anything else is a number.
 _JSON_TYPES = {"STR": "string", "ARR": "array", "OBJ": "object", "BOO": "boolean", "VOI": "null"}
 
@@ -119,6 +125,63 @@ def measure_lateness(events: DataFrame) -> DataFrame:
     return late.join(behind, "event_day")
 
 
+def unusual_hours(events: DataFrame, min_score: float = 4.0) -> DataFrame:
+    """The hours with far more or fewer events of a kind than is ``usual`` at that time of day.
+
+    These are outages of the tracker, or floods that will distort the counts. ``usual`` is the
+    median over all days in the log, where a silent hour counts as 0. ``score`` is the distance from
+    it in standard deviations. These are estimated from the median distance, so that the unusual
+    hours do not hide each other, but are no less than what chance alone would cause.
+    """
+    hourly = materialize(
+        with_time(events).groupBy("kind", period_number("received_at", HOUR).alias("hour")).count()
+    )
+    kinds = hourly.select(F.collect_set("kind")).scalar()
+    hour_of_day = F.pmod("hour", F.lit(24))
+    calendar = (
+        hourly.select((F.col("hour") - hour_of_day).alias("midnight"))
+        .distinct()
+        .select(F.explode(F.sequence("midnight", F.col("midnight") + 23)).alias("hour"))
+        .withColumn("kinds", kinds)
+        .select("hour", F.explode("kinds").alias("kind"))
+    )
+    # One row per day in each partition.
+    alike = Window.partitionBy("kind", hour_of_day)
+    excess = F.col("events") - F.col("usual")
+    deviation = F.greatest(
+        F.median(F.abs(excess)).over(alike) * _MAD_TO_DEVIATION, F.sqrt("usual"), F.lit(1.0)
+    )
+    return (
+        calendar.join(hourly, ["hour", "kind"], "left")
+        .withColumn("events", F.zeroifnull("count"))
+        .withColumn("usual", F.median("events").over(alike))
+        .withColumn("score", excess / deviation)
+        .where(F.abs("score") >= min_score)
+        .withColumn("hour_start", F.timestamp_micros(F.col("hour") * micros(HOUR)))
+        .select("hour_start", "kind", "events", "usual", "score")
+    )
+
+
+def type_mismatches(events: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The types that pages logged for views and cart adds where the catalog then said another.
+
+    Each such pair splits paths that belong together. ``events`` and ``products`` tell its extent,
+    and ``last_seen`` whether it is still going on.
+    """
+    steps = with_ids(with_time(events), "product_id").where(is_kind(VIEW, CART))
+    logged = steps.withColumn("logged_type", F.col("product_type"))
+    return (
+        with_catalog_types(logged, revisions)
+        .where(~F.col("logged_type").eqNullSafe(F.col("product_type")))
+        .groupBy("logged_type", F.col("product_type").alias("catalog_type"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("product_id").alias("products"),
+            F.max("received_at").alias("last_seen"),
+        )
+    )
+
+
 def _json_type(value: Column) -> Column:
     types = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
     spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))

@@ -15,83 +15,122 @@ from shoptrail.sources.scratch import materialize
 # Taken off a successor's count, since one that was seen only once is seldom seen again.
 DISCOUNT = 0.75
 
+# The shop's rates count as this many transitions in a product's own, and no product for more in
+# the shop's. So a bestseller cannot set the rates of all others.
+PRIOR_TRANSITIONS = 50
+
 
 def predict_next_products(events: DataFrame, cutoff: datetime) -> DataFrame:
     """For each transition from the cutoff on, the ``actual`` next product and the ``predicted``.
 
-    A visitor stays with the product, goes back to the one before, or moves on. How often each
-    happens, and where each product's visitors move on to, is learned from the steps before the
-    cutoff. The likeliest of the three that names a product from those steps is predicted, and
-    failing that the most common product.
+    A visitor stays with the product, goes back to the one before, moves on to its usual successor,
+    or moves on to the shop's favourite. The chance of each is learned from the steps before the
+    cutoff, and the product from those steps with the greatest total chance is predicted.
     """
+    steps = materialize(_steps(events, cutoff))
+    training = steps.where("starts_before").withColumn(
+        "actual", F.when(F.col("ends_before"), F.col("actual"))
+    )
+    products = materialize(_product_habits(training))
+    shop = products.agg(
+        _pooled_rate("stays", "transitions").alias("stay_rate"),
+        _pooled_rate("returns", "could_return").alias("return_rate"),
+        _most_counted("product_id", F.col("arrivals")).alias("favourite"),
+        F.try_divide(F.max("arrivals"), F.sum("arrivals")).alias("favourite_share"),
+    ).first()
+
+    stays = F.col("stays") + PRIOR_TRANSITIONS * shop.stay_rate
+    stay_chance = stays / (F.col("transitions") + PRIOR_TRANSITIONS)
+    tables = {
+        "product_id": products.withColumn("stay_chance", stay_chance),
+        "came_from": products.select(
+            F.col("product_id").alias("came_from"), F.lit(shop.return_rate).alias("return_chance")
+        ),
+    }
+    described = later = steps.where(~F.col("starts_before") & F.isnotnull("actual"))
+    for key, table in tables.items():
+        described = salted_join(described, table, HotKeys.sample(later, [key]), "left")
+
+    moves_on = 1 - F.zeroifnull("stay_chance") - F.zeroifnull("return_chance")
+    to_favourite = F.coalesce("unseen_share", F.lit(1.0)) * F.lit(shop.favourite_share)
+    predicted = _likeliest(
+        (F.col("product_id"), F.col("stay_chance")),
+        (F.col("came_from"), F.col("return_chance")),
+        (F.col("successor"), moves_on * F.col("successor_share")),
+        (F.lit(shop.favourite).cast("string"), F.zeroifnull(moves_on * to_favourite)),
+    )
+    return described.select("seq", "actual", predicted.alias("predicted"))
+
+
+def _steps(events: DataFrame, cutoff: datetime) -> DataFrame:
     came_from = previous_row("kind", "product_id").then(
         lambda previous: F.when(previous.kind == VIEW, previous.product_id)
     )
     steps = path_steps(
         product_browsing(events), came_from=came_from, next=next_step("product_id", "received_at")
     )
-    steps = materialize(
-        steps.where(F.isnotnull("product_id")).select(
-            "seq",
-            "product_id",
-            "came_from",
-            F.col("next.product_id").alias("actual"),
-            (F.col("received_at") < cutoff).alias("starts_before"),
-            (F.col("next.received_at") < cutoff).alias("ends_before"),
-        )
+    return steps.where(F.isnotnull("product_id")).select(
+        "seq",
+        "product_id",
+        "came_from",
+        F.col("next.product_id").alias("actual"),
+        (F.col("received_at") < cutoff).alias("starts_before"),
+        (F.col("next.received_at") < cutoff).alias("ends_before"),
     )
-    training = steps.where("starts_before").withColumn(
-        "actual", F.when(F.col("ends_before"), F.col("actual"))
-    )
-    stays = F.col("actual") == F.col("product_id")
-    returns = ~stays & F.col("actual").eqNullSafe(F.col("came_from"))
-    shares = training.where(F.isnotnull("actual")).agg(
-        F.avg(stays.cast("int")), F.avg(F.when(F.isnotnull("came_from"), returns.cast("int")))
-    )
-    stay_share, return_share = (share or 0.0 for share in shares.first())
-    products = materialize(_best_successors(training, ~stays & ~returns))
 
-    later = steps.where(~F.col("starts_before") & F.isnotnull("actual"))
-    staying = products.withColumn("stay_chance", F.lit(stay_share))
-    returning = products.select(
-        F.col("product_id").alias("came_from"), F.lit(return_share).alias("return_chance")
+
+def _product_habits(training: DataFrame) -> DataFrame:
+    """Every product in training: how its visitors go on, and how many ``arrivals`` it has.
+
+    Of those who move on, ``successor_share`` are expected to go to its usual ``successor``, and
+    ``unseen_share`` to where none has gone before.
+    """
+    actual = F.col("actual")
+    stays = actual == F.col("product_id")
+    returns = ~stays & actual.eqNullSafe(F.col("came_from"))
+    tallies = {
+        "transitions": actual.isNotNull(),
+        "stays": stays,
+        "could_return": actual.isNotNull() & F.isnotnull("came_from"),
+        "returns": returns,
+        "moves": ~stays & ~returns,
+    }
+    pairs = training.groupBy("product_id", F.when(tallies["moves"], actual).alias("successor")).agg(
+        *(F.count_if(condition).alias(name) for name, condition in tallies.items())
     )
-    options = later
-    for key, known in {"product_id": staying, "came_from": returning}.items():
-        options = salted_join(options, known, HotKeys.sample(later, [key]), "left")
-
-    moves_on = 1 - stay_share - F.coalesce("return_chance", F.lit(0.0))
-    likeliest = F.greatest(
-        _option(F.col("stay_chance"), "product_id"),
-        _option(F.col("return_chance"), "came_from"),
-        _option(moves_on * F.col("successor_share"), "successor"),
+    chances = F.sum("moves") + 1
+    habits = pairs.groupBy("product_id").agg(
+        *(F.sum(name).alias(name) for name in tallies),
+        _most_counted("successor", F.col("moves")).alias("successor"),
+        ((F.nullifzero(F.max("moves")) - DISCOUNT) / chances).alias("successor_share"),
+        ((F.count("successor") * DISCOUNT + 1) / chances).alias("unseen_share"),
     )
-    most_common = products.select(_most_counted("product_id", F.col("steps"))).scalar()
-    predicted = F.coalesce(likeliest.product, most_common)
-    return options.select("seq", "actual", predicted.alias("predicted"))
-
-
-def _best_successors(training: DataFrame, moves_on: Column) -> DataFrame:
-    """Every product in training, with the one it is most often left for, if any."""
-    moves = F.when(F.isnotnull("successor"), F.col("count")).otherwise(0)
-    share = (F.nullifzero(F.max(moves)) - DISCOUNT) / (F.sum(moves) + 1)
-    return (
-        training.groupBy("product_id", F.when(moves_on, F.col("actual")).alias("successor"))
-        .count()
-        .groupBy("product_id")
-        .agg(
-            _most_counted("successor", moves).alias("successor"),
-            share.alias("successor_share"),
-            F.sum("count").alias("steps"),
-        )
+    arrivals = training.where(tallies["moves"]).groupBy("actual").count()
+    return habits.join(arrivals.toDF("product_id", "arrivals"), "product_id", "left").fillna(
+        {"arrivals": 0}
     )
 
 
+def _pooled_rate(successes: str, trials: str) -> Column:
+    """Aggregate: a rate over all products, none of which counts for more than the prior does."""
+    damping = F.col(trials) + PRIOR_TRANSITIONS
+    rate = F.try_divide(F.sum(F.col(successes) / damping), F.sum(F.col(trials) / damping))
+    return F.zeroifnull(rate)
+
+
 def _most_counted(product: str, count: Column) -> Column:
     """Aggregate: the product with the greatest count, and of several the smallest."""
     return F.min(F.struct(-count, product))[product]
 
 
-def _option(chance: Column, product: str) -> Column:
-    option = F.struct(chance.alias("chance"), F.col(product).alias("product"))
-    return F.when(chance.isNotNull(), option)
+def _likeliest(*options: tuple[Column, Column]) -> Column:
+    """The product whose options have the greatest chance together. A null chance is no option."""
+
+    def total(product: Column) -> Column:
+        return sum(F.zeroifnull(F.when(other == product, chance)) for other, chance in options)
+
+    scored = (
+        F.when(chance.isNotNull(), F.struct(total(product).alias("chance"), product.alias("id")))
+        for product, chance in options
+    )
+    return F.greatest(*scored).id

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, ORDER, VIEW, is_kind
 from shoptrail.functions.times import DAY, shifted
-from shoptrail.models.features import HISTORY_CATEGORIES, HISTORY_NUMBERS, with_history
+from shoptrail.models.features import (
+    HISTORY_CATEGORIES,
+    HISTORY_NUMBERS,
+    fading_weight,
+    with_history,
+)
 from shoptrail.models.learners import learn_chance
 from shoptrail.operators.enrich import carts_with_order_time
 from shoptrail.operators.filters import browsing, with_ids, with_time
@@ -31,7 +36,7 @@ def cart_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
     known_in_time = (F.col("carted_at") < cutoff).eqNullSafe(True)
     training = views.where(is_early).withColumn("carted", known_in_time)
     later = views.where(~is_early).withColumn("carted", F.isnotnull("carted_at"))
-    chance = learn_chance(training, "carted", HISTORY_NUMBERS, _CATEGORIES)
+    chance = learn_chance(training, "carted", HISTORY_NUMBERS, _CATEGORIES, fading_weight())
     return later.select("seq", "carted", chance.alias("probability"))
 
 
@@ -50,5 +55,5 @@ def order_propensity(events: DataFrame, cutoff: datetime, within: timedelta = DA
 
     training = carts.where(shifted("received_at", within) < cutoff)
     later = carts.where(F.col("received_at") >= cutoff)
-    chance = learn_chance(training, "ordered", HISTORY_NUMBERS, _CATEGORIES)
+    chance = learn_chance(training, "ordered", HISTORY_NUMBERS, _CATEGORIES, fading_weight())
     return later.select("seq", "ordered", chance.alias("probability"))

@@ -17,23 +17,24 @@ from shoptrail.sources.scratch import materialize
 HELD_OUT_INITIALS = ("0", "1", "2", "3")
 
 
+def last_verdicts(labels: DataFrame) -> DataFrame:
+    """Each labelled visitor with ``is_robot`` from its last label that is not undecided."""
+    decided = labels.dropna(subset=["is_robot"])
+    return decided.groupBy("anonymous_id").agg(F.max_by("is_robot", "label_id").alias("is_robot"))
+
+
 def score_robots(events: DataFrame, labels: DataFrame) -> DataFrame:
     """Each visitor with its last verdict, ``is_robot``, and a ``score`` from 0 (person) to 1.
 
     The score rests only on the visitor's events and on verdicts that are not ``held_out``.
     """
-    verdicts = (
-        labels.dropna(subset=["is_robot"])
-        .groupBy("anonymous_id")
-        .agg(F.max_by("is_robot", "label_id").alias("is_robot"))
-    )
     traits = _traits()
     previous = previous_row("received_at", "product_type")
     visitors = materialize(
         scan(with_ids(events, "anonymous_id"), VISITOR, previous=previous)
         .groupBy("anonymous_id")
         .agg(*(F.coalesce(trait, F.lit(0.0)).alias(name) for name, trait in traits.items()))
-        .join(verdicts, "anonymous_id", "left")
+        .join(last_verdicts(labels), "anonymous_id", "left")
         .withColumn("held_out", F.substring("anonymous_id", 1, 1).isin(*HELD_OUT_INITIALS))
     )
     training = visitors.where(F.col("is_robot").isNotNull() & ~F.col("held_out"))

@@ -25,8 +25,8 @@ def merge_counts(
     """Add ``changes``, one row per key and possibly negative, to a table of counts.
 
     The key is what the table is bucketed by, and all other columns are counts. A new key is
-    inserted, a known one is updated, and one left with only zeros is deleted. A caller that knows
-    the ``touched`` buckets saves a pass over the changes.
+    inserted, a known one is updated, and one left with only zeros is deleted. A caller whose changes
+    are a written table already saves a pass by naming the ``touched`` buckets.
 
     Rewriting a large table for each small batch is wasteful. With ``merge_every`` above 1, a bucket
     is rewritten only every so often, and changes are kept beside it until then. Either way,
@@ -39,9 +39,11 @@ def merge_counts(
     due = store.partitions(table, min_folders=merge_every).intersection(touched or ())
     # The store would compact these by itself, but without adding their rows up.
     due |= store.partitions(table, min_folders=MAX_FOLDERS_PER_PARTITION)
-    rows = store.in_buckets(table, store.read(table, due).unionByName(changes))
-    merged = _summed(table, rows) if due else rows.where(any_nonzero(counts))
-    store.write(table, merged, replacing=due, rebalance=False)
+    if due:
+        rows = store.in_buckets(table, store.read(table, due).unionByName(changes))
+        store.write(table, _summed(table, rows), replacing=due, rebalance=False)
+    else:
+        store.write(table, changes.where(any_nonzero(counts)))
 
 
 def read_counts(store: Store, table: Table) -> DataFrame:

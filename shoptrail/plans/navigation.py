@@ -73,3 +73,10 @@ def order_section_attribution(
 ) -> DataFrame:
     """Credit each order to the section where the buyer last viewed the product, on any device."""
     return conversion.attribute_orders(read_events(spark, data_dir), lookback)
+
+
+def cart_order_delay(
+    spark: SparkSession, data_dir: str, horizon: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """Show how soon orders follow cart adds, which tells when a cart counts as abandoned."""
+    return conversion.order_delays(read_events(spark, data_dir), horizon)

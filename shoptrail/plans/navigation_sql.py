@@ -134,3 +134,24 @@ WHERE bought.kind = 'order' AND bought.user_id <> '' AND bought.product_id <> ''
     AND bought.received_at IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY bought.seq ORDER BY viewed.received_at DESC, viewed.seq DESC) = 1"""
+
+CART_ORDER_DELAY = f"""WITH {FEED_EVENTS},
+matched AS (
+    SELECT received_at, (
+        SELECT min(bought.received_at) FROM events AS bought
+        WHERE bought.kind = 'order' AND bought.user_id = cart.user_id
+            AND bought.product_id = cart.product_id
+            AND bought.received_at BETWEEN cart.received_at AND cart.received_at + INTERVAL 7 DAYS
+        ) AS ordered_at
+    FROM events AS cart
+    WHERE kind = 'cart' AND user_id <> '' AND product_id <> '' AND received_at IS NOT NULL),
+waits AS (
+    SELECT ordered_at, (epoch_us(coalesce(ordered_at, (SELECT max(received_at) FROM events)))
+        - epoch_us(received_at)) // 3600000000 AS hours
+    FROM matched),
+hourly AS (
+    SELECT hours, (SELECT count(*) FROM waits AS other WHERE other.hours >= waits.hours) AS waiting,
+        count(*) AS orders
+    FROM waits WHERE ordered_at IS NOT NULL GROUP BY hours)
+SELECT *, 1 - product(1 - hourly.orders / waiting) OVER (ORDER BY hours) AS ordered_share
+FROM hourly"""

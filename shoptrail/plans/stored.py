@@ -9,11 +9,13 @@ from shoptrail.maintenance.backfill import backfill_daily_paths
 from shoptrail.maintenance.counters import merge_counters
 from shoptrail.maintenance.deliveries import Deliveries
 from shoptrail.maintenance.event_table import upsert_events
+from shoptrail.maintenance.exclusions import exclude_visitors
 from shoptrail.maintenance.path_counts import refresh_path_counts
+from shoptrail.models.robots import last_verdicts
 from shoptrail.operators.paths import printed
 from shoptrail.sources.scratch import scratch_path
 from shoptrail.sources.store import Store
-from shoptrail.sources.tables import read_deliveries, read_events
+from shoptrail.sources.tables import read_deliveries, read_events, read_labels
 
 
 def event_table_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -47,6 +49,14 @@ def path_frequency_refresh(
     return printed(refresh_path_counts(_deliveries(spark, data_dir), _store(spark, target)))
 
 
+def path_frequency_exclusions(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Take labelled robots out of the stored path frequencies, and put cleared ones back in."""
+    robots = last_verdicts(read_labels(spark, data_dir)).where("is_robot")
+    return printed(exclude_visitors(read_events(spark, data_dir), robots, _store(spark, target)))
+
+
 def daily_path_backfill(
     spark: SparkSession,
     data_dir: str,

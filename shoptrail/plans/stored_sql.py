@@ -4,6 +4,7 @@ from shoptrail.plans.common_sql import (
     COUNT_PATHS,
     COUNT_USER_PRODUCTS,
     DELIVERED_EVENTS,
+    FEED_EVENTS,
     FEED_PATHS,
     TOUCHES,
     path_text,
@@ -19,6 +20,13 @@ USER_PRODUCT_COUNTS_MERGE = f"WITH {DELIVERED_EVENTS}, {TOUCHES} {COUNT_USER_PRO
 
 PATH_FREQUENCY_REFRESH = f"WITH {DELIVERED_EVENTS}, {paths_of()} {COUNT_PATHS}"
 
+PATH_FREQUENCY_EXCLUSIONS = f"""WITH {FEED_EVENTS},
+robots AS (
+    SELECT anonymous_id FROM visitor_labels WHERE is_robot IS NOT NULL
+    GROUP BY anonymous_id HAVING last(is_robot ORDER BY label_id)),
+people AS (SELECT * FROM events ANTI JOIN robots USING (anonymous_id)),
+{paths_of("people")} {COUNT_PATHS}"""
+
 DAILY_PATH_BACKFILL = f"""WITH {FEED_PATHS}
 SELECT started_at::DATE AS path_day, {path_text()} AS path, count(*) AS frequency
 FROM paths GROUP BY path_day, route"""

@@ -1,4 +1,4 @@
-"""Queries about the order of events: timelines, visits, copies and lateness."""
+"""Queries about the order and the health of events: timelines, visits, copies and faults."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from shoptrail.analytics import log_quality, visits
 from shoptrail.operators.copies import drop_copies
 from shoptrail.sources.scratch import scratch_path
 from shoptrail.sources.sinks import write_table
-from shoptrail.sources.tables import read_events
+from shoptrail.sources.tables import read_events, read_revisions
 
 
 def visitor_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +30,14 @@ def drop_resent_events(spark: SparkSession, data_dir: str, target: str | None =
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each day's events arrive, which tells when its paths are final."""
     return log_quality.measure_lateness(read_events(spark, data_dir))
+
+
+def traffic_anomalies(spark: SparkSession, data_dir: str, min_score: float = 4.0) -> DataFrame:
+    """Find the hours in which the tracker fell silent or flooded the log."""
+    return log_quality.unusual_hours(read_events(spark, data_dir), min_score)
+
+
+def catalog_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the wrong or missing product types that pages send, so that they can be fixed."""
+    events, revisions = read_events(spark, data_dir), read_revisions(spark, data_dir)
+    return log_quality.type_mismatches(events, revisions)

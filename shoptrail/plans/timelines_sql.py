@@ -49,3 +49,33 @@ SELECT received_at::DATE AS event_day, count(*) AS events,
     count(*) FILTER (lateness > 86400e6) AS over_day,
     max(lateness) AS max_late_micros, count(*) FILTER (behind) AS behind_visitor
 FROM compared GROUP BY ALL"""
+
+TRAFFIC_ANOMALIES = f"""WITH {FEED_EVENTS},
+timed AS (
+    SELECT kind, date_trunc('hour', received_at) AS hour_start, seq
+    FROM events WHERE received_at IS NOT NULL),
+calendar AS (
+    SELECT midnight + to_hours(hour) AS hour_start, kind
+    FROM (SELECT DISTINCT hour_start::DATE::TIMESTAMP AS midnight FROM timed),
+        (SELECT DISTINCT kind FROM timed), range(24) AS hours(hour)),
+compared AS (
+    SELECT hour_start, kind, count(seq) AS events,
+        median(count(seq)) OVER (PARTITION BY kind, hour(hour_start)) AS usual
+    FROM calendar LEFT JOIN timed USING (hour_start, kind) GROUP BY hour_start, kind)
+SELECT *, (compared.events - usual) / greatest(1, sqrt(usual),
+    1.4826 * median(abs(compared.events - usual)) OVER (PARTITION BY kind, hour(hour_start)))
+    AS score
+FROM compared QUALIFY abs(score) >= 4"""
+
+CATALOG_TYPE_MISMATCHES = f"""WITH {FEED_EVENTS},
+compared AS (
+    SELECT product_id, received_at, product_type AS logged_type, (
+        SELECT revised.product_type FROM product_revisions AS revised
+        WHERE revised.product_id = events.product_id AND revised.product_type IS NOT NULL
+            AND epoch_us(valid_from) <= epoch_us(received_at)
+        ORDER BY valid_from DESC, revision_id DESC LIMIT 1) AS catalog_type
+    FROM events WHERE kind IN ('view', 'cart') AND product_id <> '')
+SELECT logged_type, catalog_type, count(*) AS events, count(DISTINCT product_id) AS products,
+    max(received_at) AS last_seen
+FROM compared WHERE catalog_type IS NOT NULL AND logged_type IS DISTINCT FROM catalog_type
+GROUP BY ALL"""

@@ -12,6 +12,9 @@ _PLACE_BITS = 40
 
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
+# One task can read and decompress about as many lines as this many can parse.
+_PARSERS_PER_READER = 16
+
 # Longer file listings are joined through a shuffle instead of being broadcast.
 _BROADCAST_FILES = 1_000_000
 
@@ -56,7 +59,9 @@ def spread_for_decoding(lines: DataFrame, scan: DataFrame | None = None) -> Data
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     splits = (lines if scan is None else scan).rdd.getNumPartitions()
-    return lines.repartition(cores) if splits * 3 < cores else lines
+    if not 0 < splits < cores / 3:
+        return lines
+    return lines.repartition(min(cores, splits * _PARSERS_PER_READER))
 
 
 def source_file_name() -> Column:

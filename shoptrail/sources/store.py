@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.session import shuffle_partitions
 from shoptrail.sources.files import SharedPath
 
 BUCKETS_SETTING = "spark.shoptrail.store.buckets"
@@ -91,10 +90,11 @@ class Store:
     def in_buckets(self, table: Table, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each task has those of one bucket, and all those of a key.
 
-        They can then be grouped by key and written without being moved again.
+        They can then be grouped by key and written without being moved again. They must come
+        straight from files, whose splits tell how many tasks they need.
         """
         buckets = self._state["buckets"]
-        tasks = buckets * ceil(shuffle_partitions(self.spark) / buckets)
+        tasks = buckets * max(ceil(rows.rdd.getNumPartitions() / buckets), 1)
         return rows.repartition(tasks, *table.bucket_by)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:

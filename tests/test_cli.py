@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from shoptrail.cli import main
@@ -15,6 +17,11 @@ def test_list_names_every_query_and_its_parameters(capsys):
     assert "timeout_path_frequency(timeout)" in printed
 
 
+def test_the_documentation_describes_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"\n| `{name}` |" not in text] == []
+
+
 def test_a_query_takes_parameters_and_writes_its_result(spark, tmp_path):
     shop = write_shop(tmp_path / "shop", shop_events=[event(0), event(4), event(9)])
     output = str(tmp_path / "out")

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from shoptrail.maintenance import deliveries
 from shoptrail.maintenance.backfill import DAILY_PATHS, backfill_daily_paths
 from shoptrail.maintenance.event_table import EVENTS
 from shoptrail.operators.paths import printed
@@ -12,7 +13,7 @@ from shoptrail.plans.catalog import QUERIES
 from shoptrail.sources.store import Store
 from shoptrail.sources.tables import read_events
 from tests.support.compare import assert_matches_sql, statement_for, tuples
-from tests.support.shops import CARTED, event, events_frame, write_shop
+from tests.support.shops import CARTED, event, events_frame, odd_tables, write_shop
 from tests.support.stops import Stopped, stopped_at_commit
 
 DAY = 24 * 60
@@ -45,6 +46,12 @@ def test_a_stopped_run_resumes_and_a_replay_changes_nothing(
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_deliveries_give_the_same_one_by_one_as_together(spark, odd_shop, monkeypatch):
+    monkeypatch.setattr(deliveries, "DELIVERIES_PER_PASS", 1)
+    result = stored.path_frequency_refresh(spark, odd_shop)
+    assert_matches_sql(result, odd_shop, stored_sql.PATH_FREQUENCY_REFRESH)
+
+
 def test_a_correction_empties_its_old_day_and_spares_other_days(spark, tmp_path):
     loaded = [event(1, minute=0), event(2, minute=DAY)]
     target = str(tmp_path / "store")
@@ -79,6 +86,17 @@ def test_a_delivery_from_before_the_last_applied_one_is_refused(spark, tmp_path)
         stored.event_table_upsert(spark, both, target)
 
 
+def test_changed_verdicts_take_paths_out_and_put_them_back(spark, tmp_path, sliced):
+    events, labels, target = odd_tables(seed=4)["shop_events"], [], str(tmp_path / "store")
+    for verdicts in [{"busy": True, "a": True}, {"busy": False, "a": None, "b": True}, {}]:
+        for visitor, verdict in verdicts.items():
+            labels.append({"label_id": len(labels), "anonymous_id": visitor, "is_robot": verdict})
+        folder = tmp_path / f"shop{len(verdicts)}"
+        shop = write_shop(folder, shop_events=events, visitor_labels=labels)
+        result = stored.path_frequency_exclusions(spark, shop, target)
+        assert_matches_sql(result, shop, stored_sql.PATH_FREQUENCY_EXCLUSIONS)
+
+
 def test_backfilling_in_ranges_equals_one_run(spark, odd_shop, tmp_path, sliced):
     target = str(tmp_path)
     stored.daily_path_backfill(spark, odd_shop, target, first_day=date(2025, 3, 15))

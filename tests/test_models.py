@@ -24,6 +24,23 @@ def shop(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def flooded_shop(large_shop, tmp_path_factory):
+    """The large shop with one product in a quarter of its rows, and copies of a view in another."""
+    rows = pq.read_table(f"{large_shop}/shop_events.parquet").to_pylist()
+    copied = event(0, VIEWED, "hit", visitor="stuck", section="UserRecoPDP")
+    rows[::4] = [{**copied, "seq": row["seq"]} for row in rows[::4]]
+    for row in rows[1::4]:
+        if row["properties"] and row["properties"]["product_id"]:
+            row["properties"]["product_id"] = "hit"
+    return write_shop(tmp_path_factory.mktemp("flooded_shop"), shop_events=rows)
+
+
+@pytest.fixture(params=["large_shop", "flooded_shop", "odd_shop"])
+def any_shop(request):
+    return request.getfixturevalue(request.param)
+
+
 def timed_product_events(shop):
     return [row for row in load_events(shop) if row.product_id and row.received_at]
 
@@ -41,15 +58,15 @@ def assert_predicts(rows, outcomes, judged, max_bias):
         assert abs(fmean(chances) - fmean(labels)) <= max_bias
 
 
-def test_cart_propensity(spark, shop, large_shop):
+def test_cart_propensity(spark, any_shop, odd_shop):
     outcomes = [
         (step.seq, following is not None and following.event == CARTED)
-        for path in load_paths(shop)
+        for path in load_paths(any_shop)
         for step, following in pairwise([*path, None])
         if step.event == VIEWED and step.received_at >= CUTOFF
     ]
-    predictions = tuples(learning.cart_propensity(spark, shop))
-    assert_predicts(predictions, outcomes, shop == large_shop, 0.03)
+    predictions = tuples(learning.cart_propensity(spark, any_shop))
+    assert_predicts(predictions, outcomes, any_shop != odd_shop, 0.03)
 
 
 def test_order_propensity(spark, shop, large_shop):
@@ -69,21 +86,21 @@ def test_order_propensity(spark, shop, large_shop):
     assert_predicts(predictions, outcomes, shop == large_shop, 0.07)
 
 
-def test_next_product_prediction(spark, shop, large_shop):
-    trained_on = {step.product_id for step in named_steps(shop) if step.received_at < CUTOFF}
+def test_next_product_prediction(spark, any_shop, odd_shop):
+    trained_on = {step.product_id for step in named_steps(any_shop) if step.received_at < CUTOFF}
     successors, later = defaultdict(Counter), []
-    for path in load_paths(shop):
+    for path in load_paths(any_shop):
         for step, following in pairwise(path):
             if step.product_id and following.product_id and following.received_at < CUTOFF:
                 successors[step.product_id][following.product_id] += 1
             elif step.product_id and following.product_id and step.received_at >= CUTOFF:
                 later.append((step, following.product_id))
 
-    rows = tuples(learning.next_product_prediction(spark, shop))
+    rows = tuples(learning.next_product_prediction(spark, any_shop))
 
     assert_same_rows([row[:2] for row in rows], [(step.seq, actual) for step, actual in later])
     assert {predicted for _, _, predicted in rows} <= trained_on
-    if shop == large_shop:
+    if any_shop != odd_shop:
         usual = {key: max(sorted(counts), key=counts.get) for key, counts in successors.items()}
         plain_hits = sum(usual.get(step.product_id) == actual for step, actual in later)
         assert sum(actual == predicted for _, actual, predicted in rows) >= plain_hits
