@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 from typing import Any, get_args
 
+from pyspark.errors import PySparkException
+
 from shoptrail import log_jobs
 from shoptrail.maintenance.ingest import ingest_log, validate_log
 from shoptrail.operators.decode import ERROR_MODES, STRICT
@@ -14,6 +16,7 @@ from shoptrail.session import build_session
 from shoptrail.sources.log import LOG_FORMATS, read_log
 from shoptrail.sources.sinks import check_target, write_table
 from shoptrail.sources.store import Store
+from shoptrail.sources.tables import TABLES, table_path
 from shoptrail.streaming import counters, ingest, paths, products, visits
 from shoptrail.streaming.job import stream_events, stream_lines
 
@@ -36,7 +39,10 @@ EVENT_STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except (PySparkException, ValueError) as error:
+        raise SystemExit(f"shoptrail: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,6 +122,7 @@ def _stream(options: argparse.Namespace) -> None:
     make_job = (LOG_STREAMS | EVENT_STREAMS)[options.name]
     job = make_job(**dict(_parameter(make_job, setting) for setting in options.set))
     spark = build_session()
+    check_target(spark, options.output, options.input)
     if options.name in LOG_STREAMS:
         source = stream_lines(spark, options.input, options.files_per_batch, options.log_format)
     else:
@@ -130,7 +137,8 @@ def _query(options: argparse.Namespace) -> None:
     parameters = dict(_parameter(query, setting) for setting in options.set)
     spark = build_session()
     for target in filter(None, (options.output, parameters.get("target"))):
-        check_target(spark, target, options.data)
+        for table in TABLES:
+            check_target(spark, target, table_path(options.data, table))
     result = query(spark, options.data, **parameters)
     if options.output:
         write_table(result, options.output)

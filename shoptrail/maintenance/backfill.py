@@ -31,6 +31,7 @@ def backfill_daily_paths(
     does not depend on how the days are divided into runs. Days outside the range stay as they are.
     Each commit notes the days still to do; a stopped run, started again, fills only those.
     """
+    store.claim("daily path counts")
     rows = browsing(events).select(*PATH_INPUT)
     logged = partitions_of(rows, utc_day("received_at"))
     first, last = str(first_day or date.min), str(last_day or date.max)

@@ -47,5 +47,6 @@ def merge_counters(deliveries: Deliveries, store: Store) -> DataFrame:
             .withColumn("partition", store.partition_name(USER_PRODUCT_COUNTS))
         )
 
+    store.claim("counters of the deliveries")
     apply_in_order(store, deliveries, load, find_changes, merge)
     return store.read(USER_PRODUCT_COUNTS)

@@ -38,5 +38,6 @@ def upsert_events(deliveries: Deliveries, store: Store) -> DataFrame:
         delivered = changes.where(~is_replaced).drop("sign")
         store.write(EVENTS, kept.unionByName(delivered), replacing=outdated)
 
+    store.claim("events of the deliveries")
     apply_in_order(store, deliveries, load, find_changes, merge)
     return store.read(EVENTS)

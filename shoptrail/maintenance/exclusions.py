@@ -22,6 +22,7 @@ def exclude_visitors(events: DataFrame, visitors: DataFrame, store: Store) -> Da
     the list and restores those of visitors who have left it, so a changed verdict costs no recount.
     The events must be the same in every run.
     """
+    store.claim("path counts with exclusions")
     events, visitors = browsing(events), visitors.select(*VISITOR).distinct()
     with scratch_scope(store.spark):
         if not store.note("counted"):

@@ -55,5 +55,6 @@ def refresh_path_counts(deliveries: Deliveries, store: Store) -> DataFrame:
         changes = frequency_changes(affected, len(days))
         return changes.withColumn("partition", store.partition_name(PATH_COUNTS))
 
+    store.claim("path counts of the deliveries")
     apply_in_order(store, deliveries, load, find_changes, merge)
     return store.read(PATH_COUNTS)

@@ -11,9 +11,12 @@ from shoptrail.sources.log import place_in_file
 
 
 def check_target(spark: SparkSession, target: str, source: str) -> None:
-    """Refuse a target whose replacement would take the input with it."""
-    if SharedPath(spark, target).holds(SharedPath(spark, source)):
+    """Refuse a target that would take the input with it, or be read as input by the next run."""
+    written, read = SharedPath(spark, target), SharedPath(spark, source)
+    if written.holds(read):
         raise ValueError(f"Writing {target} would replace the input {source}")
+    if read.holds(written):
+        raise ValueError(f"{target} lies inside the input {source}")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

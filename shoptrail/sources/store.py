@@ -73,6 +73,15 @@ class Store:
         """A value that was saved with a commit."""
         return self._state["notes"].get(name, default)
 
+    def claim(self, job: str) -> None:
+        """Reserve a new store for a job, and refuse one that another job has filled.
+
+        That job's notes would be taken for this one's progress, and work would be skipped.
+        """
+        if self.note("job", job) != job:
+            raise ValueError(f"{self._root} holds the {self.note('job')}, not the {job}")
+        self._pending["notes"]["job"] = job
+
     def partitions(self, table: Table, min_folders: int = 1) -> set[str]:
         """The partitions that the table has, or those made up of so many writes or more."""
         listed = self._state["tables"].get(table.name, {})

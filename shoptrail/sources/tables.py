@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.functions.events import event_kind
 from shoptrail.sources.log import read_log
 
+TABLES = ("event_lines", "shop_events", "shop_event_batches", "product_revisions", "visitor_labels")
+
 FEED_SCHEMA = (
     "seq bigint, anonymous_id string, user_id string, received_at timestamp, event string, "
     "properties struct<product_id: string, product_ids: array<string>, "

@@ -40,7 +40,10 @@ def user_product_counter(merge_every: int = 1) -> StreamJob:
         merge_counts(store, USER_PRODUCT_COUNTS, counts, touched, merge_every)
 
     return StreamJob(
-        condense=condense, apply=apply, result=lambda store: read_counts(store, USER_PRODUCT_COUNTS)
+        name="counters",
+        condense=condense,
+        apply=apply,
+        result=lambda store: read_counts(store, USER_PRODUCT_COUNTS),
     )
 
 
@@ -66,4 +69,5 @@ def section_monitor(length: str = "1 hour", slide: str = "15 minutes") -> Stream
     def result(store: Store) -> DataFrame:
         return store.read(WINDOW_COUNTS).drop("window_day")
 
-    return StreamJob(prepare=prepare, apply=apply, result=result)
+    name = f"section windows of {length}, every {slide}"
+    return StreamJob(name=name, prepare=prepare, apply=apply, result=result)

@@ -21,6 +21,7 @@ UNIQUE_EVENTS = Table("unique_events", f"{EVENTS_SCHEMA}, event_day date", "even
 def log_ingester() -> StreamJob:
     """A job over log lines: each becomes an event, goes to quarantine or is counted as blank."""
     return StreamJob(
+        name="log lines",
         condense=lambda lines: classify_lines(spread_for_decoding(lines)),
         apply=_append_lines,
         result=_account_for_lines,
@@ -30,6 +31,7 @@ def log_ingester() -> StreamJob:
 def resend_filter() -> StreamJob:
     """A job over events that passes each on once, however much later it is sent again."""
     return StreamJob(
+        name="events without copies",
         condense=lambda events: drop_copies(events).withColumn("event_day", utc_day("received_at")),
         apply=_append_unseen,
         result=lambda store: store.read(UNIQUE_EVENTS),

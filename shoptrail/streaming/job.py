@@ -47,6 +47,7 @@ class StreamJob:
     """A streaming job that maintains the tables of one store.
 
     Attributes:
+        name: Tells the job, and the parameters that shape its state, from all others.
         prepare: Transforms the stream before it is cut into micro-batches, so that its filters
             and its choice of columns reach the scan.
         condense: Transforms a micro-batch on its own. What it gives is computed only once.
@@ -54,6 +55,7 @@ class StreamJob:
         result: Reads the job's result from the store.
     """
 
+    name: str
     prepare: Callable[[DataFrame], DataFrame] = _unchanged
     condense: Callable[[DataFrame], DataFrame] = _unchanged
     apply: Callable[[DataFrame, Store], Notes | None]
@@ -66,9 +68,12 @@ class StreamJob:
         committed with the tables, so the batch takes effect exactly once.
         """
         spark = stream.sparkSession
+        store, checkpoint = Store(spark, state_dir), f"{state_dir}/checkpoint"
+        store.claim(f"stream of {self.name}")
+        if store.note("batch_id") is not None and not SharedPath(spark, checkpoint).exists():
+            raise ValueError(f"{checkpoint} is gone, so nothing tells which files have been read")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            store = Store(spark, state_dir)
             with scratch_scope(spark):
                 # Consumed even when it is a repeat, since a stateful step must save its state.
                 rows = materialize(self.condense(batch), spark)
@@ -79,7 +84,7 @@ class StreamJob:
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(handle)
             .start()

@@ -35,6 +35,7 @@ def path_counter(merge_every: int = 1) -> StreamJob:
         merge_counts(store, PATH_COUNTS, changes.drop("update"), merge_every=merge_every)
 
     return StreamJob(
+        name="path counts",
         prepare=lambda events: browsing(events).select(*PATH_INPUT),
         apply=apply,
         result=lambda store: read_counts(store, PATH_COUNTS),
@@ -83,6 +84,7 @@ def path_publisher(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
         return {"clock": clock}
 
     return StreamJob(
+        name=f"paths with the timeout {timeout}",
         prepare=lambda events: with_time(events).select(*PATH_INPUT, "section"),
         apply=apply,
         result=lambda store: store.read(FINISHED_PATHS).drop("end_day"),

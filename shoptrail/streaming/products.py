@@ -70,7 +70,10 @@ def trend_tracker(count: int = 10) -> StreamJob:
         store.write(RANKINGS, _with_earlier_views(leaders, hourly), replacing=ranked_days)
 
     return StreamJob(
-        prepare=prepare, apply=apply, result=lambda store: store.read(RANKINGS).drop("day")
+        name=f"each hour's top {count} products",
+        prepare=prepare,
+        apply=apply,
+        result=lambda store: store.read(RANKINGS).drop("day"),
     )
 
 
@@ -109,7 +112,8 @@ def cart_tracker(within: timedelta = DAY) -> StreamJob:
     def result(store: Store) -> DataFrame:
         return store.read(CART_ADDS).select("seq", "user_id", "product_id", "status", "ordered_at")
 
-    return StreamJob(prepare=prepare, apply=apply, result=result)
+    name = f"cart outcomes within {within}"
+    return StreamJob(name=name, prepare=prepare, apply=apply, result=result)
 
 
 def _with_earlier_views(leaders: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ def session_tracker(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
         store.write(SESSIONS, merged.withColumn("end_day", utc_day("ended_at")), replacing=days)
 
     return StreamJob(
+        name=f"visits with the timeout {timeout}",
         prepare=lambda events: with_time(events).select("anonymous_id", "received_at", "kind"),
         condense=condense,
         apply=apply,
@@ -90,7 +91,8 @@ def recent_view_tracker(count: int = 10) -> StreamJob:
             "anonymous_id", "rank", "product_id", F.col("received_at").alias("viewed_at")
         )
 
-    return StreamJob(prepare=prepare, apply=apply, result=result)
+    name = f"each visitor's last {count} products"
+    return StreamJob(name=name, prepare=prepare, apply=apply, result=result)
 
 
 def _merge_visits(pieces: DataFrame, timeout: timedelta) -> DataFrame:

@@ -35,8 +35,14 @@ def test_a_query_refuses_unknown_parameters_and_to_overwrite_its_data(spark, tmp
     query = ["query", "product_funnel", "--data", f"{tmp_path}/shop"]
     with pytest.raises(SystemExit, match="no parameter 'colour'"):
         main([*query, "--set", "colour=red"])
-    with pytest.raises(ValueError, match="would replace the input"):
-        main([*query, "--output", str(tmp_path)])
+    for output in (tmp_path, tmp_path / "shop" / "shop_events.parquet"):
+        with pytest.raises(SystemExit, match="would replace the input"):
+            main([*query, "--output", str(output)])
+
+
+def test_results_may_not_be_written_into_the_log(spark, tmp_path):
+    with pytest.raises(SystemExit, match="lies inside the input"):
+        main(["ingest", "--input", str(tmp_path), "--output", f"{tmp_path}/events"])
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,7 @@
 """Streams end with the batch result, however their input is cut and wherever they are stopped."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -112,6 +114,19 @@ def test_a_late_event_joins_two_visits_across_midnight(arrive, catch_up):
     assert tuples(catch_up(streams.stream_visitor_sessions).select("events")) == [(3,)]
 
 
+def test_state_is_refused_to_another_job_and_without_its_checkpoint(
+    spark, tmp_path, arrive, catch_up
+):
+    arrive([event(1)])
+    catch_up(streams.stream_visitor_sessions)
+    with pytest.raises(ValueError, match="holds the stream of visits"):
+        catch_up(streams.stream_recently_viewed)
+
+    copy = shutil.copytree(tmp_path / "state" / "commits", tmp_path / "copy" / "commits").parent
+    with pytest.raises(ValueError, match="checkpoint is gone"):
+        streams.stream_visitor_sessions(spark, str(tmp_path), str(copy))
+
+
 def test_text_files_are_ingested_one_batch_each(spark, tmp_path):
     log, state = tmp_path / "log", str(tmp_path / "state")
     log.mkdir()
