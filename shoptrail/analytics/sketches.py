@@ -1,5 +1,7 @@
 """Estimates from summaries of bounded size."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,32 +20,35 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# An average hash bucket holds this many times fewer occurrences than a heavy path has.
-_BUCKET_HEADROOM = 16
+# The tasks' sketches of paths are first merged in this many groups, so no task has to read all.
+_MERGE_GROUPS = 128
 
 
 def heavy_paths(events: DataFrame, min_share: float = 0.0002) -> DataFrame:
-    """The printed paths that make up ``min_share`` or more of all path occurrences.
+    """All printed paths with ``min_share`` or more of the occurrences, and none below half that.
 
-    A first pass counts into a fixed number of hash buckets. A heavy path makes its bucket heavy,
-    and at most ``1 / min_share`` buckets can be. The second pass counts only the paths in those,
-    so the long tail is never grouped or shuffled, and each ``estimate`` is in fact exact.
+    Each task keeps a frequent-items sketch of fixed size, so the long tail is never grouped or
+    shuffled. An ``estimate`` is never too low, and too high by less than half that share of
+    ``total_paths``: a sketch that tracks n items errs by less than 3 / n of all occurrences.
     """
-    bucket = F.pmod(F.xxhash64("path"), F.lit(int(_BUCKET_HEADROOM / min_share)))
-    occurrences = materialize(
-        printed(find_paths(browsing(events))).select("path", bucket.alias("bucket"))
-    )
-    total = occurrences.count()
-    is_heavy = F.col("count") / F.lit(max(total, 1)) >= min_share
-    heavy_buckets = occurrences.groupBy("bucket").count().where(is_heavy).select("bucket")
-    return (
-        occurrences.join(F.broadcast(heavy_buckets), "bucket")
-        .groupBy("path")
-        .count()
-        .where(is_heavy)
-        .withColumnRenamed("count", "estimate")
-        .withColumn("total_paths", F.lit(total).cast("long"))
+    tracked = ceil(3 / (min_share / 2))
+    merged = (
+        printed(find_paths(browsing(events)))
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(path, {tracked}) AS sketch"),
+            F.count("*").alias("paths"),
+        )
+        # Without a key, a task that has no rows would make an empty sketch, which cannot be merged.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("paths").alias("total_paths"),
+        )
     )
+    items = F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})"))
+    estimates = merged.select(items.alias("path", "estimate"), "total_paths")
+    return estimates.where(F.col("estimate") / F.col("total_paths") >= min_share)
 
 
 def daily_viewer_sketches(events: DataFrame) -> DataFrame:

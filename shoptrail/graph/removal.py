@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, is_kind
 from shoptrail.graph.walks import STEPS_PER_PASS
 from shoptrail.operators.filters import browsing
-from shoptrail.operators.steps import is_entry, next_step, path_steps
+from shoptrail.operators.skew import lookup
+from shoptrail.operators.steps import next_step, path_steps
 from shoptrail.sources.scratch import materialize
 
 # Up to this many sections, the chain's matrix takes 8 MB at most and is inverted in memory.
@@ -27,24 +28,19 @@ def removal_effects(events: DataFrame, dense_sections: int = DENSE_SECTIONS) ->
     at once, from the expected visits that a walk from each section pays to each. The effects, and
     their ``share`` of the sum, are null if there is no cart add.
     """
-    steps = path_steps(browsing(events), entry=is_entry(), next=next_step("section"))
+    steps = path_steps(browsing(events), next=next_step("section"))
+    # Staying in a section changes nothing about where a walk ends, only how long it takes.
+    leaving = steps.where(~F.col("next.section").eqNullSafe(F.col("section")))
     moves = materialize(
-        steps.groupBy("section", F.col("next.section").alias("target")).agg(
-            F.count("*").alias("moves"),
-            F.count_if("entry").alias("entries"),
-            F.count_if(is_kind(CART)).alias("carts"),
+        leaving.groupBy("section", F.col("next.section").alias("target")).agg(
+            F.count("*").alias("moves"), F.count_if(is_kind(CART)).alias("carts")
         )
     )
     sections = moves.groupBy("section").agg(
-        F.sum("moves").alias("steps"),
-        F.sum("entries").alias("entries"),
-        (F.sum("carts") / F.sum("moves")).alias("direct"),
+        F.sum("moves").alias("steps"), (F.sum("carts") / F.sum("moves")).alias("direct")
     )
-    chain = (
-        moves.select("section", "target", "moves")
-        .dropna()
-        .join(sections, "section")
-        .select("section", "target", (F.col("moves") / F.col("steps")).alias("chance"))
+    chain = lookup(moves.dropna(), sections, "section").select(
+        "section", "target", (F.col("moves") / F.col("steps")).alias("chance")
     )
     section_count, carts = moves.agg(F.count_distinct("section"), F.sum("carts")).first()
     solve = _solve_in_memory if section_count <= dense_sections else _solve_by_walking

@@ -25,8 +25,8 @@ def merge_counts(
     """Add ``changes``, one row per key and possibly negative, to a table of counts.
 
     The key is what the table is bucketed by, and all other columns are counts. A new key is
-    inserted, a known one is updated, and one left with only zeros is deleted. A caller whose changes
-    are a written table already saves a pass by naming the ``touched`` buckets.
+    inserted, a known one is updated, and one left with only zeros is deleted. A caller whose
+    changes are a written table already saves a pass by naming the ``touched`` buckets.
 
     Rewriting a large table for each small batch is wasteful. With ``merge_every`` above 1, a bucket
     is rewritten only every so often, and changes are kept beside it until then. Either way,

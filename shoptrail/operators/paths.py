@@ -43,6 +43,11 @@ def has_view() -> Column:
     return F.col("views") > 0
 
 
+def step_count() -> Column:
+    """The number of a path's views and cart adds. Cheaper to filter on than ``steps``."""
+    return F.col("views") + F.col("carted").cast("int")
+
+
 def path_timeline(events: DataFrame, keys: Sequence[str] = VISITOR) -> Timeline:
     """A timeline that cuts hot visitors where a path ends anyway, as far as that is possible."""
     return Timeline(events, keys, cut_after=~is_kind(VIEW))
@@ -129,7 +134,7 @@ def _assemble(
     paths = _segments(events, timeline, timeout, merge_repeats)
     if not timeline.cuts_cleanly:
         paths = _rejoin(materialize(paths), timeline, timeout, merge_repeats)
-    return paths.where(F.size("steps") > 0)
+    return paths.where(step_count() > 0)
 
 
 def _segments(
@@ -153,6 +158,7 @@ def _segments(
         segment += F.count_if("paused").over(frames.before) + F.col("paused").cast("int")
         repeats &= ~F.col("paused")
     neighbours = (F.lag("seq").over(frames.ordered), F.lead("seq").over(frames.ordered))
+    # An event that is no step matters only if it ends a run, which may be of the slice before.
     rows = rows.withColumns(
         {
             "segment": segment,

@@ -23,9 +23,9 @@ def ordered_together_rules(
     return patterns.association_rules(read_events(spark, data_dir), min_users, min_support)
 
 
-def approx_heavy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_paths(spark: SparkSession, data_dir: str, min_share: float = 0.0002) -> DataFrame:
     """Find the most common paths without counting every distinct one."""
-    return sketches.heavy_paths(read_events(spark, data_dir))
+    return sketches.heavy_paths(read_events(spark, data_dir), min_share)
 
 
 def approx_rolling_reach(

@@ -3,14 +3,13 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.analytics import path_reports
 from shoptrail.functions import render
 from shoptrail.functions.events import RECOMMENDATION_SECTION
 from shoptrail.functions.times import VISIT_TIMEOUT
 from shoptrail.operators.filters import browsing
-from shoptrail.operators.paths import find_numbered_paths, printed
+from shoptrail.operators.paths import find_numbered_paths, printed, step_count
 from shoptrail.sources.scratch import scratch_path
 from shoptrail.sources.sinks import write_report, write_table
 from shoptrail.sources.tables import read_events, read_revisions
@@ -31,7 +30,7 @@ def visitor_paths(spark: SparkSession, data_dir: str, target: str | None = None)
         "path_no",
         "started_at",
         "ended_at",
-        F.size("steps").cast("long").alias("step_count"),
+        step_count().alias("step_count"),
         "carted",
         "steps",
     )

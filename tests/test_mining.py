@@ -112,15 +112,32 @@ def test_a_crowd_of_equal_users_and_one_at_the_threshold(spark):
     assert {jaccard for user, _, jaccard in found if user == "near"} <= {0.4, 0.5}
 
 
-def test_heavy_paths(spark, sketched_shop):
+def printed_path_counts(data_dir):
     counts = Counter()
-    for path, frequency in tuples(run_sql(sketched_shop, PATH_FREQUENCY)):
+    for path, frequency in tuples(run_sql(data_dir, PATH_FREQUENCY)):
         counts[path] += frequency
+    return counts
+
+
+def test_heavy_paths(spark, sketched_shop):
+    counts = printed_path_counts(sketched_shop)
     total = counts.total()
     expected = [(path, count, total) for path, count in counts.items() if count * 5000 >= total]
     assert_same_rows(tuples(mining.approx_heavy_paths(spark, sketched_shop)), expected)
 
 
+def test_heavy_paths_stay_within_their_error_when_the_sketch_overflows(spark, large_shop):
+    counts, share = printed_path_counts(large_shop), 0.001
+    heavy, allowed = share * counts.total(), share / 2 * counts.total()
+    assert len(counts) > 30 / share
+
+    rows = tuples(mining.approx_heavy_paths(spark, large_shop, share))
+
+    errors = {path: estimate - counts[path] for path, estimate, _ in rows}
+    assert errors.keys() >= {path for path, count in counts.items() if count >= heavy}
+    assert all(0 <= error <= allowed for error in errors.values())
+
+
 def test_rolling_reach(spark, sketched_shop):
     viewers = defaultdict(set)
     for row in load_events(sketched_shop):

@@ -173,7 +173,8 @@ def test_all_rows_are_numbered_by_many_tasks(skewed):
 
 
 def test_a_salted_join_spreads_the_hot_key_and_matches_each_row_once(skewed):
-    hot, visitors = HotKeys.sample(skewed, ["anonymous_id"]), skewed.select("anonymous_id").distinct()
+    hot = HotKeys.sample(skewed, ["anonymous_id"])
+    visitors = skewed.select("anonymous_id").distinct()
     joined = salted_join(skewed, visitors, hot)
     assert hot.count == 1
     assert joined.count() == ROWS
