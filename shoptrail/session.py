@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterative jobs cycle through more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Events compress well, so even a small partition is worth a core of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a skewed join even where that costs a later stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing where one side's partitions are small, which saves sorting the other side.

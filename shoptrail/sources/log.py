@@ -34,7 +34,7 @@ def read_log(spark: SparkSession, path: str, log_format: str = "text") -> DataFr
     """
     check_log_format(log_format)
     if log_format == "parquet":
-        return spread_for_decoding(spark.read.schema(LINES_SCHEMA).parquet(path))
+        return spread_for_decoding(spark.read.schema(LINES_SCHEMA).parquet(path), "line_id")
 
     # Line ids depend on the splits, and splits on the number of live cores unless this is set.
     if spark.conf.get(_SPLITS_SETTING, None) is None:
@@ -47,21 +47,24 @@ def read_log(spark: SparkSession, path: str, log_format: str = "text") -> DataFr
         F.col("value").alias("line"),
     )
     line_id = F.col("file_number") * (1 << _PLACE_BITS) + F.col("place")
-    numbered = lines.join(_numbered_files(text), "file_uri").withColumn("line_id", line_id)
-    return spread_for_decoding(numbered.select("line_id", "file_name", "line"), text)
+    numbered = lines.join(_numbered_files(text), "file_uri").select(
+        line_id.alias("line_id"), "file_name", "line"
+    )
+    return spread_for_decoding(numbered, "line_id", scan=text)
 
 
-def spread_for_decoding(lines: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def spread_for_decoding(lines: DataFrame, *by: str, scan: DataFrame | None = None) -> DataFrame:
     """Deal the lines out to all cores if their ``scan`` would leave most of them idle.
 
     Parsing a line costs several times more than moving it, so this pays for a few compressed
-    files that cannot be split. A log with enough splits is never shuffled.
+    files that cannot be split. A log with enough splits is never shuffled. Dealing ``by`` a unique
+    column saves the sort that Spark otherwise needs to make the shuffle repeatable.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     splits = (lines if scan is None else scan).rdd.getNumPartitions()
     if not 0 < splits < cores / 3:
         return lines
-    return lines.repartition(min(cores, splits * _PARSERS_PER_READER))
+    return lines.repartition(min(cores, splits * _PARSERS_PER_READER), *by)
 
 
 def source_file_name() -> Column:

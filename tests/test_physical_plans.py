@@ -8,6 +8,7 @@ import pytest
 
 from shoptrail.plans import engagement, navigation, paths, raw_log
 from shoptrail.plans.catalog import QUERIES
+from shoptrail.sources.log import read_log
 from shoptrail.sources.scratch import materialize
 from tests.support.shops import CARTED, VIEWED, event, write_shop
 from tests.support.spark import plan_of, settings
@@ -28,27 +29,40 @@ def busy_shop(tmp_path, sliced):
     )
 
 
+def after_decoding(plan):
+    """The part of a plan above the parser, without the dealing out of a small log's lines."""
+    return plan.partition("unreadable")[0]
+
+
 @pytest.mark.parametrize("shop", ["small_shop", "busy_shop"])
 def test_path_frequency_scans_and_parses_once_and_shuffles_twice(spark, request, shop):
     plan = plan_of(raw_log.product_path_frequency(spark, request.getfixturevalue(shop)))
     assert ("_slice" in plan) == (shop == "busy_shop")
     assert plan.count("FileScan") == 1
     assert sum("from_json" in line for line in plan.splitlines()) == 1
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert after_decoding(plan).count("Exchange hashpartitioning") == 2
 
 
 def test_a_log_with_runs_that_must_be_cut_is_still_parsed_once(spark, small_shop, sliced):
     with patch("shoptrail.operators.paths.materialize", wraps=materialize) as written:
         afterwards = plan_of(raw_log.product_path_frequency(spark, small_shop))
     (pieces,) = (plan_of(call.args[0]) for call in written.call_args_list)
-    assert pieces.count("FileScan") == pieces.count("Exchange hashpartitioning") == 1
+    assert pieces.count("FileScan") == after_decoding(pieces).count("Exchange hashpart") == 1
     assert sum("from_json" in line for line in (pieces + afterwards).splitlines()) == 1
 
 
 def test_counters_are_summed_before_their_one_shuffle(spark, small_shop):
-    above, below = plan_of(raw_log.user_product_counts(spark, small_shop)).split("Exchange hash")
+    plan = plan_of(raw_log.user_product_counts(spark, small_shop))
+    above, below = after_decoding(plan).split("Exchange")
     assert "partial_sum" in below and "partial_sum" not in above
-    assert "RLIKE" not in below
+    assert "RLIKE" not in plan
+
+
+@pytest.mark.parametrize(("files", "shuffled"), [(1, True), (4, False)])
+def test_raw_lines_are_shuffled_only_if_most_cores_would_be_idle(spark, tmp_path, files, shuffled):
+    for number in range(files):
+        (tmp_path / f"{number}.jsonl").write_text("{}")
+    assert ("Exchange hash" in plan_of(read_log(spark, str(tmp_path)))) == shuffled
 
 
 def test_filters_and_nested_columns_reach_the_scan(spark, small_shop):
