@@ -2,7 +2,8 @@
 
 A text has one score, a weighted sum of its term counts. Grade k or worse has the probability
 ``sigmoid(score - threshold[k])``. All grades share the weights and differ only in their ordered
-thresholds (McCullagh, 1980), so rare severe examples learn from the mild ones.
+thresholds (McCullagh, 1980), so rare severe examples learn from the mild ones. Terms are words and
+their stems, so that an unseen inflection of an insult counts too.
 """
 
 from dataclasses import dataclass, replace
@@ -22,8 +23,10 @@ from shoptrail.sources.scratch import materialize
 # The likelihood-ratio statistic that an unrelated term exceeds once in a thousand.
 _SIGNIFICANT = 10.83
 
-# Penalties on the weights, against the summed loss of all examples.
-_LASSO, _RIDGE = 0.2, 0.02
+# The penalty on a weight's distance from its prior, against the summed loss of all examples.
+_RIDGE = 0.1
+
+_STEM_LETTERS = 5
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ def train_severity_model(
     sample = labelled_sample(id_and_text(documents), labels, max_examples)
     sample = materialize(sample.withColumn("text", _plain_words()))
     terms = _telling_terms(sample, max_terms)
-    counts, grades = collect_examples(sample, partial(_term_counts, terms))
+    counts, grades = collect_examples(sample, partial(_term_counts, list(terms)))
     grades = np.maximum(grades, 0)
     model = fit_ordinal(terms, counts, grades)
     if split_into and grades.any():
@@ -99,10 +102,14 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def fit_ordinal(
-    terms: list[str], counts: SparseRows, grades: np.ndarray, steps: int = 400
+    terms: dict[str, float], counts: SparseRows, grades: np.ndarray, steps: int = 400
 ) -> SeverityModel:
-    """Maximise the penalised likelihood. Thresholds stay ordered, as their gaps are fitted logs."""
-    model = SeverityModel(terms, np.zeros(len(terms) + 1), np.zeros(0))
+    """Maximise the likelihood, with each weight drawn towards its value in ``terms``.
+
+    The thresholds stay ordered because it is the logarithms of their gaps that are fitted.
+    """
+    priors = np.array([0.0, *terms.values()])
+    model = SeverityModel(list(terms), priors.copy(), np.zeros(0))
     if not grades.any():
         return model
     first, log_gaps = np.zeros(1), np.zeros(grades.max() - 1)
@@ -120,7 +127,7 @@ def fit_ordinal(
         from_here_up = np.cumsum(by_threshold[::-1])[::-1]
         gaps = np.exp(log_gaps)
         return [
-            by_weight + _RIDGE * model.weights + _LASSO * np.sign(model.weights),
+            by_weight + _RIDGE * (model.weights - priors),
             from_here_up[:1],
             gaps * (from_here_up[1:] - np.bincount(grades)[1:-1] / np.expm1(gaps)),
         ]
@@ -133,8 +140,12 @@ def _plain_words() -> Column:
     return F.regexp_replace(F.lower("text"), r"[^ \p{L}\p{M}\p{N}]", " ")
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms that toxic examples have significantly more often than harmless ones."""
+def _telling_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms that toxic examples have significantly more often, with the log of that ratio.
+
+    It is the term's prior weight. Without one, an insult that the examples only show along with
+    others would be given next to none.
+    """
     counted = F.count_if(F.col("label") > 0).alias("toxic"), F.count("*").alias("texts")
     all_toxic, all_texts = sample.agg(*counted).first()
     toxic, texts = F.col("toxic"), F.col("texts")
@@ -147,22 +158,36 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
         + log_likelihood(all_toxic - toxic, all_texts - texts)
         - log_likelihood(F.lit(all_toxic), F.lit(all_texts))
     )
-    best = (
-        sample.select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("term"))
+    # Smoothed by four more examples, toxic at the overall rate.
+    rate = (all_toxic + 1) / (all_texts + 2)
+    ratio = (toxic / rate + 4) / ((texts - toxic) / (1 - rate) + 4)
+    stems = F.transform(
+        F.filter("words", lambda word: F.length(word) > _STEM_LETTERS),
+        lambda word: F.concat(F.left(word, F.lit(_STEM_LETTERS)), F.lit("*")),
+    )
+    return dict(
+        sample.withColumn("words", F.array_distinct(F.split("text", " ")))
+        .select("label", F.explode(F.array_union("words", stems)).alias("term"))
         .where("term != ''")
         .groupBy("term")
         .agg(*counted)
         .where((toxic * all_texts > texts * all_toxic) & (statistic >= _SIGNIFICANT))
         .orderBy(statistic.desc(), "term")
         .limit(max_terms)
+        .select("term", F.log(ratio))
+        .collect()
     )
-    return [row.term for row in best.collect()]
 
 
 def _term_counts(terms: list[str], block: pa.RecordBatch) -> SparseRows:
     """Column 0 counts all words of a text, and each further one a term."""
     words = Words.of(block["text"])
-    known = pc.index_in(words.vocabulary, pa.array(terms, words.vocabulary.type))
-    columns = known.fill_null(-1).to_numpy()[words.ids] + 1
-    counts = SparseRows.counting(words.rows[columns > 0], columns[columns > 0], len(block))
+    is_long = pc.greater(pc.utf8_length(words.vocabulary), _STEM_LETTERS)
+    stems = pc.utf8_replace_slice(words.vocabulary, _STEM_LETTERS, 1 << 31, "*")
+    rows, columns = [], []
+    for forms in (words.vocabulary, pc.if_else(is_long, stems, "")):
+        known = pc.index_in(forms, pa.array(terms, forms.type)).fill_null(-1).to_numpy()[words.ids]
+        rows.append(words.rows[known >= 0])
+        columns.append(known[known >= 0] + 1)
+    counts = SparseRows.counting(np.concatenate(rows), np.concatenate(columns), len(block))
     return counts.prepend(np.zeros(1, np.int64), words.lengths[:, None])

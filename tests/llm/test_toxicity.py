@@ -28,7 +28,7 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     counts = rng.poisson(2, (20_000, 3))
     latent = np.log1p(counts) @ weights + rng.logistic(size=len(counts))
     rows = SparseRows(np.tile([0, 1, 2], len(counts)), counts.ravel(), np.full(len(counts), 3))
-    fitted = fit_ordinal(["a", "b"], rows, np.searchsorted(thresholds, latent))
+    fitted = fit_ordinal({"a": 0, "b": 0}, rows, np.searchsorted(thresholds, latent))
     assert fitted.weights == pytest.approx(weights, abs=0.1)
     assert fitted.thresholds == pytest.approx(thresholds, abs=0.15)
 
