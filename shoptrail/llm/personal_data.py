@@ -33,13 +33,14 @@ class Policy:
 
     Attributes:
         max_disclosure: A term that carries this share of an entity's information must go.
-        min_texts: The different texts in which the two must meet for that to be more than chance.
+        min_texts: The different texts in which the two must meet. With 1, a name that occurs only
+            once goes too; a higher number spares rare words that are there by chance.
         window: They meet if the term is among this many before or after the entity.
         stem: A term is generalised to this many characters and a star, as postcodes often are.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     window: int = 20
     stem: int = 3
 
@@ -112,9 +113,8 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
         counts = Counter()
         for text in block["text"].to_pylist():
             counts.update(policy.with_generalisations(_TERM.findall(text)))
-        return pa.record_batch(
-            {"term": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())}
-        )
+        terms, numbers = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
+        return pa.record_batch({"term": terms, "n": numbers})
 
     meetings = materialize(
         mentions.select("key.digest", "entity", F.explode("terms").alias("term"))

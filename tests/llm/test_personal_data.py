@@ -10,7 +10,7 @@ import pytest
 
 from shoptrail.llm import queries
 from shoptrail.llm.entities import KINDS, find_entities
-from shoptrail.llm.personal_data import sanitise, term_disclosures
+from shoptrail.llm.personal_data import Policy, sanitise, term_disclosures
 from tests.llm.corpora import ODD_ROWS, documents_of, stored_rows
 
 PLAIN_PATTERNS = {
@@ -65,14 +65,14 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     assert [row.text for row in rows] == [
         "ask tho* at [REMOVED] by mail: [EMAIL] today",
         "[EMAIL] is how to ask tho* of [REMOVED]" + " today" * 50 + ", tho*",
-        "ask once at [IP] or [PHONE], card [CARD]",
+        "ask [REMOVED] at [IP] [REMOVED] [PHONE], [REMOVED] [CARD]",
         *(text for _, text in CORPUS[3:]),
     ]
     assert rows[0].spans == [("generalised", 4, 11), ("removed", 15, 18), ("email", 28, 41)]
 
 
 def test_disclosure_is_the_share_of_the_information_content(spark):
-    rows = term_disclosures(documents_of(spark, [*CORPUS, CORPUS[2]])).collect()
+    rows = term_disclosures(documents_of(spark, [*CORPUS, CORPUS[2]]), Policy(min_texts=2)).collect()
     assert {row.entity for row in rows} == {"email:t@example.org"}
     disclosure = {row.term: row.disclosure for row in rows}
     assert disclosure["thornby"] == pytest.approx(1)
@@ -80,7 +80,8 @@ def test_disclosure_is_the_share_of_the_information_content(spark):
 
 
 def test_overlapping_entities_are_masked_once(spark):
-    row = sanitise(documents_of(spark, [(1, "é +1 10.20.30.40 5 end")])).first()
+    documents = documents_of(spark, [(1, "é +1 10.20.30.40 5 end")])
+    row = sanitise(documents, Policy(min_texts=2)).first()
     assert (row.text, row.spans) == ("é [PHONE] end", [("phone", 2, 18), ("ip", 5, 16)])
 
 
