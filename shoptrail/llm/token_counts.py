@@ -31,12 +31,12 @@ class StateMap(NamedTuple):
     """A state map in a form that does not list the states.
 
     Only ``head`` is read differently from state to state. After it they all agree, emit ``tokens``
-    more and end in ``exit``. That is None if they never come to agree.
+    more and end in the state whose fields are ``exit``. That is None if they never come to agree.
     """
 
     head: str
     tokens: int
-    exit: State | None
+    exit: list[str] | None
 
 
 _MAP_TYPE = (
@@ -45,7 +45,7 @@ _MAP_TYPE = (
     .add("tokens", LongType())
     .add("exit", ArrayType(StringType()))
 )
-_TEXT_START = StateMap("", 0, State())
+_TEXT_START = StateMap("", 0, list(State()))
 
 
 def count_tokens(
@@ -106,7 +106,7 @@ def state_map(machine: Transducer, text: str) -> StateMap:
         return StateMap(text, 0, None)
     state, _ = machine.run(State(), found[0])
     state, tokens = machine.run(state, text[found.end() :])
-    return StateMap(text[: found.end()], tokens, state)
+    return StateMap(text[: found.end()], tokens, list(state))
 
 
 def compose(machine: Transducer, first: StateMap, second: StateMap) -> StateMap:
@@ -114,7 +114,7 @@ def compose(machine: Transducer, first: StateMap, second: StateMap) -> StateMap:
     if first.exit is None:
         return StateMap(first.head + second.head, second.tokens, second.exit)
     state, tokens = machine.run(State(*first.exit), second.head)
-    return StateMap(first.head, first.tokens + tokens + second.tokens, second.exit or state)
+    return StateMap(first.head, first.tokens + tokens + second.tokens, second.exit or list(state))
 
 
 def _total(machine: Transducer, prefix: StateMap) -> int:
