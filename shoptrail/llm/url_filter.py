@@ -25,8 +25,8 @@ def site_rules(sites: DataFrame) -> DataFrame:
     regex = F.concat(
         F.lit(r"\A(?:[^/?#]*\.)?"), _escaped(host), F.lit("(?![^/?#])"), _escaped(path)
     )
-    rule = F.concat(host, path)
-    return _rules(sites, "site", rule, regex, F.concat(rule, F.lit("*")))
+    glob = F.concat(host, F.lit("^"), path, F.lit("*"))
+    return _rules(sites, "site", F.concat(host, path), regex, glob)
 
 
 def pattern_rules(patterns: DataFrame) -> DataFrame:
