@@ -39,13 +39,12 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, numbered from 1 in ``copy``."""
+    """Each row as often as its positive column ``times`` says, without that column."""
     step = F.lit(1 << 16)  # Counting in two steps keeps the arrays small.
-    last = F.least(F.col(times), F.col("copy") + step - 1)
     return (
-        rows.where(F.col(times) > 0)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(times), step)))
-        .withColumn("copy", F.explode(F.sequence("copy", last)))
+        rows.withColumn(times, F.explode(F.sequence(times, F.lit(1), -step)))
+        .withColumn(times, F.explode(F.sequence(F.lit(1), F.least(times, step))))
+        .drop(times)
     )
 
 

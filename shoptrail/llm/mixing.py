@@ -30,7 +30,7 @@ class Mixture:
         weights: Each domain's share of the tokens, on any scale.
         size: The tokens of the mixture, as a multiple of the corpus's.
         max_rate: The highest rate that a document may get.
-        tolerance: The fit ends when a step moves no total by this share of the corpus.
+        tolerance: The fit ends when a step moves the totals by less than this share of the corpus.
         max_steps: It also ends after this many steps, each a pass over the posteriors.
         seed: Decides how rates are rounded to whole copies.
     """
@@ -62,8 +62,8 @@ def mixing_rates(documents: DataFrame, examples: DataFrame, mixture: Mixture) ->
         For each row: ``doc_id``, ``n_tokens``, the likeliest ``domain`` (on a tie the first by
         name), ``posteriors`` for the recognised domains by name, ``rate`` and ``copies``.
     """
-    decided = repeat_rows(_decide(documents, examples, mixture), "rows")
-    return decided.select("key.doc_id", *_DECISIONS)
+    decided = _decide(documents, examples, mixture).select("key.doc_id", *_DECISIONS, "rows")
+    return repeat_rows(decided, "rows")
 
 
 def mix_documents(documents: DataFrame, examples: DataFrame, mixture: Mixture) -> DataFrame:
@@ -74,7 +74,8 @@ def mix_documents(documents: DataFrame, examples: DataFrame, mixture: Mixture) -
     decided = _decide(documents, examples, mixture).select("key", "domain", "rate", "copies")
     drawn = broadcast_if_small(materialize(decided.where("copies > 0")))
     rows = keyed_rows(documents.drop("domain", "rate", "copy")).join(drawn, "key")
-    return repeat_rows(rows, "copies").select("row.*", "domain", "rate", "copy")
+    rows = rows.select("row.*", "domain", "rate", F.sequence(F.lit(1), "copies").alias("copy"))
+    return rows.withColumn("copy", F.explode("copy"))
 
 
 def _decide(documents: DataFrame, examples: DataFrame, mixture: Mixture) -> DataFrame:
@@ -192,7 +193,7 @@ def _fit_rates(scored: DataFrame, weights: Sequence[float], mixture: Mixture) ->
         if step % _STEPS_PER_WRITE == 0:
             rated = materialize(rated)
         before, totals = totals, _expected_tokens(rated, F.col("rate"), len(weights))
-        if max(abs(new - old) for new, old in zip(totals, before)) < mixture.tolerance * sum(supply):
+        if math.dist(totals, before) < mixture.tolerance * sum(supply):
             break
         last_loss = loss
         loss = sum((x - y) ** 2 / max(tokens, 1.0) for x, y, tokens in zip(totals, targets, supply))
