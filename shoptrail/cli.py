@@ -58,7 +58,8 @@ def _parser() -> argparse.ArgumentParser:
     for reader in (jobs, stream, command("ingest", _ingest), command("validate", _validate)):
         reader.add_argument("--input", required=True, help="a file, folder or pattern")
         reader.add_argument("--output", required=True, help="the folder to write to")
-        reader.add_argument("--log-format", choices=LOG_FORMATS, default="text")
+        formats = log_jobs.INPUT_FORMATS if reader is jobs else LOG_FORMATS
+        reader.add_argument("--log-format", choices=formats, default="text")
 
     jobs.add_argument("--job", action="append", choices=[*log_jobs.JOBS, "all"], help="repeatable")
     jobs.add_argument("--on-error", choices=ERROR_MODES, default=STRICT)
@@ -70,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    query.add_argument("--data", required=True, help="the folder with the tables")
+    query.add_argument("--data", required=True, help="the folder with the tables, or a text log")
     query.add_argument("--output", help="write the result here as Parquet instead of showing it")
     for adjustable in (query, stream):
         adjustable.add_argument(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import render
+from shoptrail.maintenance.ingest import read_ingested
 from shoptrail.operators.decode import (
     COUNTER_KEYS,
     PATH_KEYS,
@@ -19,7 +20,7 @@ from shoptrail.operators.filters import in_section, with_time
 from shoptrail.operators.once import computed_once
 from shoptrail.operators.paths import count_paths, count_view_led_paths, find_paths
 from shoptrail.operators.touches import count_user_products, counter_total
-from shoptrail.sources.log import read_log
+from shoptrail.sources.log import LOG_FORMATS, read_log
 from shoptrail.sources.scratch import materialize, scratch_scope
 from shoptrail.sources.sinks import (
     check_target,
@@ -76,6 +77,8 @@ class _Job:
     texts: Mapping[str, _Text]
 
 
+INGESTED = "ingested"
+INPUT_FORMATS = (*LOG_FORMATS, INGESTED)
 RESULT_FORMATS = ("parquet", "lines", "records")
 
 JOBS = {
@@ -116,9 +119,12 @@ def run_jobs(
 ) -> DataFrame:
     """Run jobs over a log and write each result to ``output_dir/<job>``, replacing the old one.
 
-    Several jobs share one decoding of the log. Results are written as ``parquet``, or as text in
-    the layout of report ``lines`` or of ``records``; the view-led report is always its own lines.
-    A folder gets its ``_SUCCESS`` marker only once it is whole.
+    Several jobs share one decoding of the log. With the ``log_format`` ``ingested``, the input is
+    an event table that was decoded earlier, and no log is needed.
+
+    Results are written as ``parquet``, or as text in the layout of report ``lines`` or of
+    ``records``; the view-led report is always its own lines. A folder gets its ``_SUCCESS`` marker
+    only once it is whole.
 
     Returns:
         For each ``job``, the ``result_rows`` read back from its folder and the ``total`` of their
@@ -135,12 +141,15 @@ def run_jobs(
         check_target(spark, target, input_path)
 
     summary = []
-    with scratch_scope(spark):
-        lines = read_log(spark, input_path, log_format)
-        if len(targets) > 1:
-            events = materialize(decode_events(lines, on_error).drop("event"))
+    with scratch_scope():
+        if log_format == INGESTED:
+            events = read_ingested(spark, input_path)
         else:
-            events = decode_events(lines, on_error, JOBS[jobs[0]].needed_keys)
+            lines = read_log(spark, input_path, log_format)
+            if len(targets) > 1:
+                events = materialize(decode_events(lines, on_error).drop("event"))
+            else:
+                events = decode_events(lines, on_error, JOBS[jobs[0]].needed_keys)
         for name, target in targets.items():
             job = JOBS[name]
             rows, total = _write(job, job.compute(events, on_error), target, result_format)

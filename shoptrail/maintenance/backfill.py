@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import CART, VIEW, is_kind
-from shoptrail.functions.times import utc_day
+from shoptrail.functions.events import CART, VIEW, moment
+from shoptrail.functions.times import DAY, EPOCH, micros, utc_day
 from shoptrail.operators.filters import browsing
 from shoptrail.operators.paths import PATH_INPUT, STEPS_TYPE, VISITOR, count_paths, find_paths
-from shoptrail.operators.skew import HotKeys, salted_join
+from shoptrail.operators.skew import lookup
 from shoptrail.sources.scratch import materialize, scratch_scope
 from shoptrail.sources.store import Store, Table, partitions_of
 
@@ -32,21 +32,22 @@ def backfill_daily_paths(
     Each commit notes the days still to do; a stopped run, started again, fills only those.
     """
     store.claim("daily path counts")
-    rows = browsing(events).select(*PATH_INPUT)
-    logged = partitions_of(rows, utc_day("received_at"))
-    first, last = str(first_day or date.min), str(last_day or date.max)
-    run = f"{first}..{last}"
+    first_day, last_day = first_day or date.min, last_day or date.max
+    run = f"{first_day}..{last_day}"
     unfinished = store.note("unfinished", {})
-    days = unfinished.get(run) or sorted(
-        day for day in logged | store.partitions(DAILY_PATHS) if first <= day <= last
-    )
     other_runs = {name: left for name, left in unfinished.items() if name != run}
+    if run in unfinished:
+        first_day = date.fromisoformat(unfinished[run][0])
 
-    with scratch_scope(store.spark):
-        if not logged.issubset(days):
-            rows = materialize(_of_visitors_active_on(rows, days))
+    with scratch_scope():
+        rows = browsing(events).select(*PATH_INPUT)
+        if (first_day, last_day) != (date.min, date.max):
+            rows = materialize(_with_adjoining_events(rows, first_day, last_day))
         paths = find_paths(rows).withColumn("path_day", utc_day("started_at"))
-        counts = materialize(count_paths(paths.where(F.col("path_day").isin(days)), "path_day"))
+        in_range = F.col("started_at").between(*_span(first_day, last_day))
+        counts = materialize(count_paths(paths.where(in_range), "path_day"))
+        known = partitions_of(counts, "path_day") | store.partitions(DAILY_PATHS)
+        days = sorted(day for day in known if str(first_day) <= day <= str(last_day))
         while days:
             filled, days = days[:days_per_commit], days[days_per_commit:]
             store.write(DAILY_PATHS, counts.where(F.col("path_day").isin(filled)), replacing=filled)
@@ -54,7 +55,30 @@ def backfill_daily_paths(
     return store.read(DAILY_PATHS)
 
 
-def _of_visitors_active_on(events: DataFrame, days: list[str]) -> DataFrame:
-    steps = events.where(is_kind(VIEW, CART) & utc_day("received_at").isin(days))
-    visitors = steps.select(*VISITOR).distinct()
-    return salted_join(events, visitors, HotKeys.sample(events, VISITOR), "left_semi")
+def _with_adjoining_events(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The events of some days, and those outside that decide where their paths begin and end.
+
+    Pauses end no path, so these may be any time away. They are a visitor's last earlier event, of
+    which only the kind is read, and the later events of visitors whose last run is still open. Each
+    of the three spans of time is read once, through a filter that reaches the files.
+    """
+    time, (start, end) = F.col("received_at"), _span(first_day, last_day)
+    inside = materialize(events.where(time.between(start, end)))
+    edges = inside.groupBy(*VISITOR).agg(
+        F.min_by("kind", moment()).isin(VIEW, CART).alias("may_continue"),
+        (F.max_by("kind", moment()) == VIEW).alias("is_open"),
+    )
+    earlier = (
+        lookup(events.where(time < start), edges.where("may_continue"), *VISITOR, how="left_semi")
+        .groupBy(*VISITOR)
+        .agg(F.max(F.struct("received_at", "seq", "kind")).alias("last"))
+        .select(*VISITOR, "last.*")
+    )
+    later = lookup(events.where(time > end), edges.where("is_open"), *VISITOR, how="left_semi")
+    return inside.unionByName(later).unionByName(earlier, allowMissingColumns=True)
+
+
+def _span(first_day: date, last_day: date) -> tuple[Column, Column]:
+    """The first and the last microsecond of some UTC days."""
+    start, end = micros(first_day - EPOCH.date()), micros(last_day - EPOCH.date() + DAY) - 1
+    return F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end))

@@ -1,12 +1,12 @@
-"""Stored user and product counters that follow the deliveries."""
+"""Stored user and product counters that follow changing events.
 
-from collections.abc import Sequence
-from functools import partial
+An update adds what its events count and takes back what the versions that it replaces counted.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.maintenance.deliveries import Deliveries, apply_in_order
+from shoptrail.maintenance.deliveries import Follower, History
 from shoptrail.operators.changes import signed_changes
 from shoptrail.operators.filters import identified
 from shoptrail.operators.merge import any_nonzero, merge_counts
@@ -23,30 +23,25 @@ USER_PRODUCT_COUNTS = Table(
     "user_product_counts",
     f"user_id string, product_id string, {COUNTERS_SCHEMA}",
     bucket_by=("user_id", "product_id"),
+    counts=tuple(COUNTERS),
 )
 
 
-def merge_counters(deliveries: Deliveries, store: Store) -> DataFrame:
-    """Bring the stored counters up to date, and return them.
+def _load(store: Store, events: DataFrame) -> None:
+    store.write(USER_PRODUCT_COUNTS, count_user_products(events))
 
-    A delivery adds what its events count and takes back what the versions it replaces counted. The
-    result equals a full recount.
-    """
-    merge = partial(merge_counts, store, USER_PRODUCT_COUNTS)
 
-    def load() -> None:
-        merge(count_user_products(deliveries.first_load))
+def _find_changes(store: Store, history: History, changed: DataFrame, updates: int) -> DataFrame:
+    return (
+        expand_touches(identified(signed_changes(changed, updates)))
+        .groupBy("update", "user_id", "product_id")
+        .agg(*counters(F.col("sign")))
+        .where(any_nonzero(COUNTERS))
+    )
 
-    def find_changes(days: Sequence[str]) -> DataFrame:
-        events = signed_changes(deliveries.changed_versions(days), len(days))
-        return (
-            expand_touches(identified(events))
-            .groupBy("update", "user_id", "product_id")
-            .agg(*counters(F.col("sign")))
-            .where(any_nonzero(COUNTERS))
-            .withColumn("partition", store.partition_name(USER_PRODUCT_COUNTS))
-        )
 
-    store.claim("counters of the deliveries")
-    apply_in_order(store, deliveries, load, find_changes, merge)
-    return store.read(USER_PRODUCT_COUNTS)
+def _merge(store: Store, changes: DataFrame, rewrite: bool) -> None:
+    merge_counts(store, USER_PRODUCT_COUNTS, changes, rewrite)
+
+
+FOLLOWER = Follower(table=USER_PRODUCT_COUNTS, load=_load, find_changes=_find_changes, merge=_merge)

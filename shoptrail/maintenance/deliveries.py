@@ -1,31 +1,57 @@
-"""Daily deliveries of new, late, repeated and corrected events.
+"""Daily deliveries of new, late, repeated and corrected events, and the changes that they make.
 
 An event is identified by ``seq``, and the version delivered last replaces all earlier ones whole.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.changes import present_since
-from shoptrail.sources.scratch import materialize, scratch_scope
-from shoptrail.sources.store import Store
+from shoptrail.sources.store import Store, Table
 
-# A job that has fallen behind searches the history once for up to this many deliveries.
-DELIVERIES_PER_PASS = 7
 
+@dataclass(frozen=True)
+class History:
+    """The events that have been counted so far.
 
-class Deliveries:
-    """The first load of events and every delivery since. A delivery is named by its ISO date.
+    Attributes:
+        versions: Their versions, each with its ``batch_day``. Some may have been replaced.
+        latest: If so, each delivered ``seq`` with the ``latest`` day on which it came.
+    """
+
+    versions: DataFrame
+    latest: DataFrame | None = None
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """Those of some versions that still hold. Narrowing them first saves most of the join."""
+        if self.latest is None:
+            return versions
+        compared = versions.join(self.latest, "seq", "left")
+        return compared.where(F.col("batch_day").eqNullSafe(F.col("latest"))).drop("latest")
 
-    These inputs are the record of what an event looked like before, so jobs that keep only totals
-    need no copy of the events to take a correction back.
 
-    Methods take ``days``, some consecutive deliveries, and number them from 1 as the updates of
-    :mod:`shoptrail.operators.changes`.
+@dataclass(frozen=True, kw_only=True)
+class Follower:
+    """How a stored table follows changing events.
+
+    Attributes:
+        load: Fills the table from all current events.
+        find_changes: Gives the table's changes, each with its ``update``. It takes the history, the
+            changed events in the form of :mod:`shoptrail.operators.changes`, and their updates.
+        merge: Writes the changes of one update, and on request leaves no replaced row in the files.
     """
 
+    table: Table
+    load: Callable[[Store, DataFrame], None]
+    find_changes: Callable[[Store, History, DataFrame, int], DataFrame]
+    merge: Callable[[Store, DataFrame, bool], None]
+
+
+class Deliveries:
+    """The first load of events and every delivery since. A delivery is named by its ISO date."""
+
     def __init__(self, events: DataFrame, delivered: DataFrame):
         self.first_load = events.withColumn("batch_day", F.lit(None).cast("date"))
         self._delivered = delivered
@@ -33,79 +59,36 @@ class Deliveries:
         self._spans = {day: (first, last) for day, first, last in spans.collect()}
         self.days = sorted(self._spans)
 
-    def versions_before(self, days: Sequence[str]) -> DataFrame:
-        """Every version of every event from before the given deliveries, replaced or not."""
-        earlier = self._delivered.where(F.col("batch_day") < days[0]).distinct()
-        return self.first_load.unionByName(earlier)
+    def brought(self, days: Sequence[str]) -> DataFrame:
+        """The rows of some consecutive deliveries, without copies."""
+        return self._delivered.where(F.col("batch_day").between(days[0], days[-1])).distinct()
+
+    def history(self, applied: Sequence[str]) -> History:
+        """The events after the first so many deliveries, as the inputs record them."""
+        if not applied:
+            return History(self.first_load)
+        if list(applied) != self.days[: len(applied)]:
+            raise ValueError(f"The deliveries must begin with those applied so far, {applied}")
+        delivered = self.brought(applied)
+        latest = delivered.groupBy("seq").agg(F.max("batch_day").alias("latest"))
+        return History(self.first_load.unionByName(delivered), latest)
 
-    def changed_versions(self, days: Sequence[str]) -> DataFrame:
-        """The versions that the deliveries bring or replace, each with ``since`` and ``until``.
+    def changed_events(
+        self, history: History, brought: DataFrame, days: Sequence[str]
+    ) -> DataFrame:
+        """The versions that ``days`` bring or replace, with each day as an update of its own.
 
         Files of the history that lie outside the deliveries' span of ``seq`` are skipped.
         """
-        brought = self._delivered.where(F.col("batch_day").between(days[0], days[-1]))
         ends = [end for day in days for end in self._spans[day]]
-        outdated = (
-            self.versions_before(days)
-            .where(F.col("seq").between(min(ends), max(ends)))
-            .join(brought.select("seq").distinct(), "seq", "left_semi")
+        outdated = history.versions.where(F.col("seq").between(min(ends), max(ends))).join(
+            brought.select("seq").distinct(), "seq", "left_semi"
         )
         update = F.array_position(F.lit(list(days)).cast("array<date>"), F.col("batch_day"))
         in_order = Window.partitionBy("seq").orderBy("batch_day")
         return (
-            outdated.unionByName(brought.distinct())
+            outdated.unionByName(brought)
             .withColumn("since", F.coalesce(update.cast("int"), F.lit(0)))
             .withColumn("until", F.lead("since").over(in_order))
             .where(~F.col("until").eqNullSafe(0))
         )
-
-    def unchanged(self, versions: DataFrame, days: Sequence[str]) -> DataFrame:
-        """Keep those of some earlier versions that still hold after the given deliveries."""
-        delivered = self._delivered.where(F.col("batch_day") <= days[-1])
-        latest = delivered.groupBy("seq").agg(F.max("batch_day").alias("latest"))
-        compared = versions.join(latest, "seq", "left")
-        holding = compared.where(F.col("batch_day").eqNullSafe(F.col("latest")))
-        return present_since(holding.drop("latest"), 0)
-
-
-def apply_in_order(
-    store: Store,
-    deliveries: Deliveries,
-    load: Callable[[], None],
-    find_changes: Callable[[Sequence[str]], DataFrame],
-    merge: Callable[[DataFrame, Collection[str]], None],
-) -> None:
-    """Bring a store up to date, one delivery at a time.
-
-    Each step commits its writes together with the note that it is done. So a replayed delivery is
-    skipped, and a stopped run resumes at the first unfinished one.
-
-    Args:
-        store: The store to update.
-        deliveries: All deliveries so far, applied or not.
-        load: Fills a new store from the first load.
-        find_changes: Gives the changes that some deliveries make, each with its ``update`` and the
-            stored ``partition`` that has to be rewritten for it, if any.
-        merge: Writes the changes of one delivery, given the partitions to rewrite.
-    """
-    if store.note("deliveries") is None:
-        with scratch_scope(store.spark):
-            load()
-        store.commit(deliveries=[])
-
-    applied = store.note("deliveries")
-    pending = [day for day in deliveries.days if day not in applied]
-    if pending and deliveries.days != applied + pending:
-        raise ValueError(
-            f"Deliveries {pending} must come after all applied ones, {applied}, and along with them"
-        )
-    for start in range(0, len(pending), DELIVERIES_PER_PASS):
-        days = pending[start : start + DELIVERIES_PER_PASS]
-        with scratch_scope(store.spark):
-            changes = materialize(find_changes(days))
-            touched = dict(changes.groupBy("update").agg(F.collect_set("partition")).collect())
-            for update, day in enumerate(days, 1):
-                if update in touched:
-                    own = changes.where(F.col("update") == update).drop("update", "partition")
-                    merge(own, touched[update])
-                store.commit(deliveries=[*store.note("deliveries"), day])

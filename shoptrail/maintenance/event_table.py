@@ -1,43 +1,35 @@
-"""An event table, partitioned by day, that follows the deliveries."""
+"""An event table, partitioned by day, that follows changing events.
 
-from collections.abc import Collection, Sequence
+An update rewrites only the days that hold a row it replaces, which a correction may move to another
+day. Days that merely gain rows are appended to, and all others stay as they are.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_day
-from shoptrail.maintenance.deliveries import Deliveries, apply_in_order
-from shoptrail.operators.changes import REMOVED, signed_changes
+from shoptrail.maintenance.deliveries import Follower, History
+from shoptrail.operators.changes import ADDED, REMOVED, signed_changes
 from shoptrail.sources.store import Store, Table
 from shoptrail.sources.tables import EVENTS_SCHEMA
 
 EVENTS = Table("events", f"{EVENTS_SCHEMA}, batch_day date, event_day date", "event_day")
 
 
-def upsert_events(deliveries: Deliveries, store: Store) -> DataFrame:
-    """Bring the stored events up to date, one row per ``seq``, and return them.
+def _load(store: Store, events: DataFrame) -> None:
+    store.write(EVENTS, events.withColumn("event_day", utc_day("received_at")))
 
-    A delivery rewrites only the days that hold a row it replaces, which a correction may move to
-    another day. Days that merely gain rows are appended to, and all others stay as they are.
-    """
-    is_replaced = F.col("sign") == REMOVED
 
-    def dated(events: DataFrame) -> DataFrame:
-        return events.withColumn("event_day", utc_day("received_at"))
+def _find_changes(store: Store, history: History, changed: DataFrame, updates: int) -> DataFrame:
+    return signed_changes(changed, updates).withColumn("event_day", utc_day("received_at"))
 
-    def load() -> None:
-        store.write(EVENTS, dated(deliveries.first_load))
 
-    def find_changes(days: Sequence[str]) -> DataFrame:
-        changes = dated(signed_changes(deliveries.changed_versions(days), len(days)))
-        return changes.withColumn("partition", F.when(is_replaced, store.partition_name(EVENTS)))
+def _merge(store: Store, changes: DataFrame, rewrite: bool) -> None:
+    replaced = changes.where(F.col("sign") == REMOVED)
+    days = store.touched(EVENTS, replaced)
+    kept = store.read(EVENTS, days).join(replaced.select("seq"), "seq", "left_anti")
+    added = changes.where(F.col("sign") == ADDED).drop("sign")
+    store.write(EVENTS, kept.unionByName(added), replacing=days)
 
-    def merge(changes: DataFrame, outdated: Collection[str]) -> None:
-        replaced = changes.where(is_replaced).select("seq")
-        kept = store.read(EVENTS, outdated).join(replaced, "seq", "left_anti")
-        delivered = changes.where(~is_replaced).drop("sign")
-        store.write(EVENTS, kept.unionByName(delivered), replacing=outdated)
 
-    store.claim("events of the deliveries")
-    apply_in_order(store, deliveries, load, find_changes, merge)
-    return store.read(EVENTS)
+FOLLOWER = Follower(table=EVENTS, load=_load, find_changes=_find_changes, merge=_merge)

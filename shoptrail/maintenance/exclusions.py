@@ -1,43 +1,36 @@
-"""Stored path frequencies that leave out the visitors who are known to be robots."""
+"""Leaving visitors, such as known robots, out of a ledger's path frequencies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.maintenance.path_counts import PATH_COUNTS
+from shoptrail.maintenance.ledger import Ledger
+from shoptrail.maintenance.path_counts import EXCLUDED_VISITORS, PATH_COUNTS, timelines_of
 from shoptrail.operators.changes import ADDED, REMOVED
-from shoptrail.operators.filters import browsing
 from shoptrail.operators.merge import merge_counts
-from shoptrail.operators.paths import VISITOR, count_paths, find_paths
-from shoptrail.operators.skew import HotKeys, salted_join
+from shoptrail.operators.paths import VISITOR, find_paths
+from shoptrail.operators.skew import HotKeys
 from shoptrail.sources.scratch import materialize, scratch_scope
-from shoptrail.sources.store import Store, Table
 
-EXCLUDED_VISITORS = Table("excluded_visitors", "anonymous_id string")
 
+def exclude_visitors(ledger: Ledger, visitors: DataFrame) -> None:
+    """Make the stored path frequencies those of everybody but ``visitors``, from now on.
 
-def exclude_visitors(events: DataFrame, visitors: DataFrame, store: Store) -> DataFrame:
-    """Make the stored path frequencies those of ``events`` without ``visitors``, and return them.
-
-    The store remembers whom it leaves out. A run takes back the paths of visitors who are new on
-    the list and restores those of visitors who have left it, so a changed verdict costs no recount.
-    The events must be the same in every run.
+    The store remembers whom it leaves out, and later deliveries skip them. A run takes back the
+    counted paths of visitors who are new on the list and adds those of visitors who have left it,
+    so a changed verdict costs no recount. Paths that have wholly expired stay as they are.
     """
-    store.claim("path counts with exclusions")
-    events, visitors = browsing(events), visitors.select(*VISITOR).distinct()
-    with scratch_scope(store.spark):
-        if not store.note("counted"):
-            merge_counts(store, PATH_COUNTS, count_paths(find_paths(events)))
-            store.commit(counted=True)
-
-        before = store.read(EXCLUDED_VISITORS)
-        listed = visitors.subtract(before).withColumn("sign", F.lit(REMOVED))
-        cleared = before.subtract(visitors).withColumn("sign", F.lit(ADDED))
+    store, visitors = ledger.keep(PATH_COUNTS).store, visitors.select(*VISITOR).distinct()
+    before = store.read(EXCLUDED_VISITORS)
+    listed = visitors.subtract(before).withColumn("sign", F.lit(REMOVED))
+    cleared = before.subtract(visitors).withColumn("sign", F.lit(ADDED))
+    with scratch_scope():
         changed = materialize(listed.unionByName(cleared))
-        if not changed.isEmpty():
-            theirs = salted_join(events, changed, HotKeys.sample(events, VISITOR))
-            paths = find_paths(theirs, [*VISITOR, "sign"])
-            changes = paths.groupBy("steps").agg(F.sum("sign").alias("frequency"))
-            merge_counts(store, PATH_COUNTS, changes)
-            store.write(EXCLUDED_VISITORS, visitors, replacing=store.partitions(EXCLUDED_VISITORS))
-            store.commit()
-    return store.read(PATH_COUNTS)
+        if changed.isEmpty():
+            return
+        history = ledger.history()
+        theirs = timelines_of(store, history, changed, HotKeys.sample(history.versions, VISITOR))
+        paths = find_paths(materialize(theirs), [*VISITOR, "sign"])
+        changes = paths.groupBy("steps").agg(F.sum("sign").alias("frequency"))
+        merge_counts(store, PATH_COUNTS, changes)
+        store.write(EXCLUDED_VISITORS, visitors, replacing=store.partitions(EXCLUDED_VISITORS))
+        store.commit()

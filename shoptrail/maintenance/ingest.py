@@ -7,7 +7,11 @@ from shoptrail.analytics.log_quality import FAULTS, diagnose_lines
 from shoptrail.functions.events import counted_products, is_kind
 from shoptrail.functions.times import utc_day
 from shoptrail.operators.decode import event_columns, is_blank, parse_lines
+from shoptrail.operators.ranking import number_rows
+from shoptrail.sources.log import file_number_of, line_id
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.sinks import write_table
+from shoptrail.sources.store import Store, Table
 from shoptrail.sources.tables import EVENT_COLUMNS, EVENTS_SCHEMA
 
 # The kinds of the lines that are no events.
@@ -16,16 +20,22 @@ REJECTED = "rejected"
 
 INGESTED_SCHEMA = f"{EVENTS_SCHEMA}, file_name string, event_day date"
 
+# Where files are ingested as they arrive: the events, and the text files in order of arrival.
+LOGGED_EVENTS = Table("events", INGESTED_SCHEMA, "event_day")
+LOG_FILES = Table("log_files", "file_uri string, file_number bigint")
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line as an event with its ``file_name`` and UTC ``event_day``.
+_COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
+
+def classify_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """Every line as an event with its ``file_name``, UTC ``event_day`` and ``carried`` columns.
 
     ``product_ids`` lists the products that it counts towards. A line that is no JSON object has
     the kind ``blank`` or ``rejected``, and only a rejected one keeps its text in ``line``.
     """
     unusable = F.when(is_blank(), BLANK).when(F.isnull("record"), REJECTED)
     decoded = parse_lines(lines).select(
-        *event_columns(), "file_name", "line", unusable.alias("unusable")
+        *event_columns(), *carried, "file_name", "line", unusable.alias("unusable")
     )
     return decoded.withColumns(
         {
@@ -53,8 +63,25 @@ def ingest_log(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The events that :func:`ingest_log` wrote. Any job over events can run on them."""
-    return _read(spark, output_dir, "events").select(*EVENT_COLUMNS, "file_name", "event_day")
+    """The events that :func:`ingest_log` or the ingesting stream wrote, for any job over events.
+
+    ``seq`` follows the order of the log, even if the stream's files arrived in another.
+    """
+    store = Store(spark, output_dir)
+    if store.note("job") is None:
+        return _read(spark, output_dir, "events").select(*EVENT_COLUMNS, "file_name", "event_day")
+    events = store.read(LOGGED_EVENTS)
+    files = materialize(number_files(store.read(LOG_FILES), "by_name"))
+    if files.where("file_number != by_name").isEmpty():
+        return events
+    renumbered = events.join(files, file_number_of("seq") == F.col("file_number"))
+    return renumbered.withColumn("seq", line_id("by_name", "seq")).select(*events.columns)
+
+
+def number_files(files: DataFrame, name: str) -> DataFrame:
+    """Number a stored table of ``file_uri`` from 1 in the log's order, whatever is compressed."""
+    named = files.withColumn("plain", F.regexp_replace("file_uri", _COMPRESSION_SUFFIX, ""))
+    return number_rows(named, ["plain", "file_uri"], name).drop("plain")
 
 
 def read_rejected(spark: SparkSession, output_dir: str) -> DataFrame:

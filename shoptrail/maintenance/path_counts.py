@@ -1,21 +1,41 @@
-"""Stored path frequencies that follow the deliveries."""
+"""Stored path frequencies that follow changing events.
 
-from collections.abc import Sequence
-from functools import partial
+An update looks only at the visitors it touches, and on their timelines only at the stretches around
+its events. It takes back the paths that were there and adds those that are there now.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.maintenance.deliveries import Deliveries, apply_in_order
-from shoptrail.operators.changes import affected_events, changed_paths, stretch_timeline
+from shoptrail.maintenance.deliveries import Follower, History
+from shoptrail.operators.changes import (
+    affected_events,
+    changed_paths,
+    present_since,
+    stretch_timeline,
+)
 from shoptrail.operators.filters import browsing
 from shoptrail.operators.merge import merge_counts
 from shoptrail.operators.paths import PATH_INPUT, STEPS_TYPE, VISITOR, count_paths, find_paths
-from shoptrail.operators.skew import salted_join
+from shoptrail.operators.skew import HotKeys, lookup, salted_join
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import Store, Table
+from shoptrail.sources.tables import EVENT_COLUMNS
 
-PATH_COUNTS = Table("path_frequency", f"steps {STEPS_TYPE}, frequency bigint", bucket_by=("steps",))
+PATH_INPUT_SCHEMA = ", ".join(f"{name} {EVENT_COLUMNS[name]}" for name in PATH_INPUT)
+
+PATH_COUNTS = Table(
+    "path_frequency",
+    f"steps {STEPS_TYPE}, frequency bigint",
+    bucket_by=("steps",),
+    counts=("frequency",),
+)
+
+# The visitors whose paths are not counted.
+EXCLUDED_VISITORS = Table("excluded_visitors", "anonymous_id string")
+
+# The expired views that no expired event follows, so that a delivery may still extend their path.
+EXPIRED_RUNS = Table("expired_runs", PATH_INPUT_SCHEMA)
 
 
 def frequency_changes(affected: DataFrame, updates: int = 1) -> DataFrame:
@@ -28,33 +48,35 @@ def frequency_changes(affected: DataFrame, updates: int = 1) -> DataFrame:
     )
 
 
-def refresh_path_counts(deliveries: Deliveries, store: Store) -> DataFrame:
-    """Bring the stored path frequencies up to date, and return them.
+def timelines_of(store: Store, history: History, visitors: DataFrame, hot: HotKeys) -> DataFrame:
+    """The events that the paths of ``visitors`` are made of, with the visitors' own columns."""
+    events = history.current(salted_join(browsing(history.versions), visitors, hot))
+    expired = salted_join(store.read(EXPIRED_RUNS), visitors, hot)
+    return events.select(*expired.columns).unionByName(expired)
+
+
+def _counted(store: Store, events: DataFrame) -> DataFrame:
+    return lookup(browsing(events), store.read(EXCLUDED_VISITORS), *VISITOR, how="left_anti")
+
+
+def _load(store: Store, events: DataFrame) -> None:
+    store.write(PATH_COUNTS, count_paths(find_paths(_counted(store, events))))
+
+
+def _find_changes(store: Store, history: History, changed: DataFrame, updates: int) -> DataFrame:
+    changed = materialize(_counted(store, changed).select(*PATH_INPUT, "since", "until"))
 
-    Deliveries look only at the visitors they touch, and on their timelines only at the stretches
-    around their events. Each takes back the paths that were there and adds those that are there
-    now. The result equals a full recount.
-    """
-    merge = partial(merge_counts, store, PATH_COUNTS)
-    columns = [*PATH_INPUT, "since", "until"]
+    def among(events: DataFrame) -> DataFrame:
+        unchanged = events.select(*PATH_INPUT).join(changed.select("seq"), "seq", "left_anti")
+        return present_since(unchanged, 0).unionByName(changed)
 
-    def load() -> None:
-        merge(count_paths(find_paths(browsing(deliveries.first_load))))
+    timeline = stretch_timeline(among(history.current(browsing(history.versions))))
+    touched = timelines_of(store, history, changed.select(*VISITOR).distinct(), timeline.hot_keys)
+    return frequency_changes(materialize(affected_events(among(touched), timeline)), updates)
 
-    def find_changes(days: Sequence[str]) -> DataFrame:
-        changed = materialize(browsing(deliveries.changed_versions(days)).select(*columns))
 
-        def among(history: DataFrame) -> DataFrame:
-            return deliveries.unchanged(history, days).select(*columns).unionByName(changed)
+def _merge(store: Store, changes: DataFrame, rewrite: bool) -> None:
+    merge_counts(store, PATH_COUNTS, changes, rewrite)
 
-        history = browsing(deliveries.versions_before(days))
-        timeline = stretch_timeline(among(history))
-        visitors = changed.select(*VISITOR).distinct()
-        touched = salted_join(history, visitors, timeline.hot_keys, "left_semi")
-        affected = materialize(affected_events(among(touched), timeline))
-        changes = frequency_changes(affected, len(days))
-        return changes.withColumn("partition", store.partition_name(PATH_COUNTS))
 
-    store.claim("path counts of the deliveries")
-    apply_in_order(store, deliveries, load, find_changes, merge)
-    return store.read(PATH_COUNTS)
+FOLLOWER = Follower(table=PATH_COUNTS, load=_load, find_changes=_find_changes, merge=_merge)

@@ -1,65 +1,74 @@
-"""Merging changes into a stored table. Only the partitions that they touch are rewritten."""
+"""Changing a stored table at a cost that follows the size of the change.
 
-from collections.abc import Collection, Sequence
+Changes are appended to their partitions, and resolved against the older rows on reading. A
+partition is rewritten only once its changes have grown to a good share of it.
+
+In a table with ``counts``, changes are signed amounts, and all other columns are the key. A table
+of plain rows can be kept in the same way, with one count that is +1 or -1.
+"""
+
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import join_null_safe
-from shoptrail.sources.scratch import materialize
-from shoptrail.sources.store import MAX_FOLDERS_PER_PARTITION, Store, Table
+from shoptrail.sources.store import Store, Table
 
+# A partition is rewritten when its changes take this share of the bytes of its oldest rows.
+MAX_CHANGE_SHARE = 0.5
 
-def any_nonzero(counts: Collection[str]) -> Column:
-    """Whether any of the columns differs from 0."""
-    return F.greatest(F.lit(False), *(F.col(count) != 0 for count in counts))
+Resolver = Callable[[DataFrame], DataFrame]
 
 
-def merge_counts(
-    store: Store,
-    table: Table,
-    changes: DataFrame,
-    touched: Collection[str] | None = None,
-    merge_every: int = 1,
+def write_changes(
+    store: Store, table: Table, changes: DataFrame, resolve: Resolver, rewrite: bool = False
 ) -> None:
-    """Add ``changes``, one row per key and possibly negative, to a table of counts.
-
-    The key is what the table is bucketed by, and all other columns are counts. A new key is
-    inserted, a known one is updated, and one left with only zeros is deleted. A caller whose
-    changes are a written table already saves a pass by naming the ``touched`` buckets.
+    """Append ``changes``. With ``rewrite``, no superseded row stays in the table's files.
 
-    Rewriting a large table for each small batch is wasteful. With ``merge_every`` above 1, a bucket
-    is rewritten only every so often, and changes are kept beside it until then. Either way,
-    :func:`read_counts` gives the current counts.
+    ``resolve`` turns any of the table's rows and changes into as few rows as mean the same.
+    ``changes`` must be in that form already.
     """
-    counts = [name for name in changes.columns if name not in table.bucket_by]
-    if touched is None and store.partitions(table):
-        changes = materialize(changes.where(any_nonzero(counts)))
-        touched = store.touched(table, changes)
-    due = store.partitions(table, min_folders=merge_every).intersection(touched or ())
-    # The store would compact these by itself, but without adding their rows up.
-    due |= store.partitions(table, min_folders=MAX_FOLDERS_PER_PARTITION)
+    due = store.partitions(table) if rewrite else _overgrown(store, table)
     if due:
-        rows = store.in_buckets(table, store.read(table, due).unionByName(changes))
-        store.write(table, _summed(table, rows), replacing=due, rebalance=False)
-    else:
-        store.write(table, changes.where(any_nonzero(counts)))
+        changes = resolve(store.read(table, due).unionByName(changes))
+    store.write(table, changes, replacing=due)
+
+
+def read_resolved(store: Store, table: Table, resolve: Resolver) -> DataFrame:
+    """The table's current rows. Partitions without changes are not shuffled."""
+    changed = store.partitions(table, min_folders=2)
+    settled = store.read(table, store.partitions(table) - changed)
+    return settled.unionByName(resolve(store.read(table, changed))) if changed else settled
+
+
+def merge_counts(store: Store, table: Table, changes: DataFrame, rewrite: bool = False) -> None:
+    """Add ``changes``, one row per key and possibly negative, to a table of counts.
+
+    A new key is inserted, a known one is updated, and one left with only zeros is deleted.
+    """
+    changes = changes.where(any_nonzero(table.counts))
+    write_changes(store, table, changes, partial(summed, table), rewrite)
 
 
 def read_counts(store: Store, table: Table) -> DataFrame:
-    """A table of counts, including any changes that have not been merged into it yet."""
-    rows = store.read(table)
-    return _summed(table, rows) if store.partitions(table, min_folders=2) else rows
+    """A table of counts, with one row per key."""
+    return read_resolved(store, table, partial(summed, table))
+
 
+def summed(table: Table, rows: DataFrame) -> DataFrame:
+    """Add up rows of a table of counts, and drop the keys that come to nothing."""
+    keys = [name for name in rows.columns if name not in table.counts]
+    totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in table.counts))
+    return totals.where(any_nonzero(table.counts))
 
-def upsert_rows(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Insert ``rows``, replacing stored ones with the same keys. A key never changes partition."""
-    touched = store.touched(table, rows)
-    kept = join_null_safe(store.read(table, touched), rows.select(*keys), keys, "left_anti")
-    store.write(table, kept.unionByName(rows), replacing=touched)
+
+def any_nonzero(counts: Collection[str]) -> Column:
+    """Whether any of the columns differs from 0."""
+    return F.greatest(F.lit(False), *(F.col(count) != 0 for count in counts))
 
 
-def _summed(table: Table, rows: DataFrame) -> DataFrame:
-    counts = [name for name in rows.columns if name not in table.bucket_by]
-    totals = rows.groupBy(*table.bucket_by).agg(*(F.sum(name).alias(name) for name in counts))
-    return totals.where(any_nonzero(counts))
+def _overgrown(store: Store, table: Table) -> set[str]:
+    changed = store.partitions(table, min_folders=2)
+    sizes = {partition: store.folder_sizes(table, partition) for partition in changed}
+    return {each for each in changed if sum(sizes[each][1:]) > MAX_CHANGE_SHARE * sizes[each][0]}

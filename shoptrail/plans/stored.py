@@ -1,26 +1,42 @@
-"""Queries that keep a stored table current. Given the same ``target`` again, they carry on."""
+"""Queries that keep a stored table current. Given the same ``target`` again, they carry on.
 
-from datetime import date
+All but the backfill may share one ``target``, whose tables then change together.
+"""
+
+from datetime import date, datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.maintenance import retention
 from shoptrail.maintenance.backfill import backfill_daily_paths
-from shoptrail.maintenance.counters import merge_counters
+from shoptrail.maintenance.counters import USER_PRODUCT_COUNTS
 from shoptrail.maintenance.deliveries import Deliveries
-from shoptrail.maintenance.event_table import upsert_events
+from shoptrail.maintenance.event_table import EVENTS
 from shoptrail.maintenance.exclusions import exclude_visitors
-from shoptrail.maintenance.path_counts import refresh_path_counts
+from shoptrail.maintenance.ledger import Ledger
+from shoptrail.maintenance.path_counts import PATH_COUNTS
 from shoptrail.models.robots import last_verdicts
+from shoptrail.operators.merge import read_counts
 from shoptrail.operators.paths import printed
 from shoptrail.sources.scratch import scratch_path
 from shoptrail.sources.store import Store
-from shoptrail.sources.tables import read_deliveries, read_events, read_labels
+from shoptrail.sources.tables import (
+    read_deliveries,
+    read_erasure_requests,
+    read_events,
+    read_labels,
+)
+
+# By default, the events before this time have passed their retention date.
+RETENTION_CUTOFF = datetime(2025, 3, 24, tzinfo=timezone.utc)
 
 
 def event_table_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply each delivery to an event table by day, and list what it holds."""
-    return upsert_events(_deliveries(spark, data_dir), _store(spark, target)).select(
+    ledger = _ledger(spark, data_dir, target).keep(EVENTS).catch_up()
+    return ledger.store.read(EVENTS).select(
         "seq",
         "batch_day",
         "event_day",
@@ -39,22 +55,44 @@ def user_product_counts_merge(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Merge each delivery into the stored user and product counters."""
-    return merge_counters(_deliveries(spark, data_dir), _store(spark, target))
+    ledger = _ledger(spark, data_dir, target).keep(USER_PRODUCT_COUNTS).catch_up()
+    return read_counts(ledger.store, USER_PRODUCT_COUNTS)
 
 
 def path_frequency_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Revise the stored path frequencies for each delivery."""
-    return printed(refresh_path_counts(_deliveries(spark, data_dir), _store(spark, target)))
+    ledger = _ledger(spark, data_dir, target).keep(PATH_COUNTS).catch_up()
+    return printed(read_counts(ledger.store, PATH_COUNTS))
 
 
 def path_frequency_exclusions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Take labelled robots out of the stored path frequencies, and put cleared ones back in."""
-    robots = last_verdicts(read_labels(spark, data_dir)).where("is_robot")
-    return printed(exclude_visitors(read_events(spark, data_dir), robots, _store(spark, target)))
+    ledger = _ledger(spark, data_dir, target)
+    exclude_visitors(ledger, last_verdicts(read_labels(spark, data_dir)).where("is_robot"))
+    return printed(read_counts(ledger.catch_up().store, PATH_COUNTS))
+
+
+def erase_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Remove users who asked to be forgotten from the stored events, counters and paths."""
+    ledger = _ledger(spark, data_dir, target).keep(*retention.ALL_TABLES).catch_up()
+    retention.erase_users(ledger, read_erasure_requests(spark, data_dir))
+    return _all_tables(ledger.store)
+
+
+def expire_old_events(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: datetime = RETENTION_CUTOFF,
+) -> DataFrame:
+    """Delete old stored events, while the all-time counters and paths go on taking deliveries."""
+    ledger = _ledger(spark, data_dir, target)
+    retention.expire_events(ledger, cutoff)
+    return _all_tables(ledger.catch_up().store)
 
 
 def daily_path_backfill(
@@ -69,8 +107,20 @@ def daily_path_backfill(
     return printed(backfill_daily_paths(events, _store(spark, target), first_day, last_day))
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
-    return Deliveries(read_events(spark, data_dir), read_deliveries(spark, data_dir))
+def _all_tables(store: Store) -> DataFrame:
+    """The rows of a ledger's three tables, one below the other; ``store`` says whose they are."""
+    tables = {
+        "events": store.read(EVENTS).select("seq", "user_id", "product_id"),
+        "counters": read_counts(store, USER_PRODUCT_COUNTS),
+        "paths": printed(read_counts(store, PATH_COUNTS)),
+    }
+    named = (rows.select(F.lit(name).alias("store"), "*") for name, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
+def _ledger(spark: SparkSession, data_dir: str, target: str | None) -> Ledger:
+    deliveries = Deliveries(read_events(spark, data_dir), read_deliveries(spark, data_dir))
+    return Ledger(_store(spark, target), deliveries)
 
 
 def _store(spark: SparkSession, target: str | None) -> Store:

@@ -4,9 +4,10 @@ from shoptrail.plans.common_sql import (
     COUNT_PATHS,
     COUNT_USER_PRODUCTS,
     DELIVERED_EVENTS,
-    FEED_EVENTS,
     FEED_PATHS,
+    OWNED,
     TOUCHES,
+    feed_events,
     path_text,
     paths_of,
 )
@@ -20,13 +21,34 @@ USER_PRODUCT_COUNTS_MERGE = f"WITH {DELIVERED_EVENTS}, {TOUCHES} {COUNT_USER_PRO
 
 PATH_FREQUENCY_REFRESH = f"WITH {DELIVERED_EVENTS}, {paths_of()} {COUNT_PATHS}"
 
-PATH_FREQUENCY_EXCLUSIONS = f"""WITH {FEED_EVENTS},
+PATH_FREQUENCY_EXCLUSIONS = f"""WITH {DELIVERED_EVENTS},
 robots AS (
     SELECT anonymous_id FROM visitor_labels WHERE is_robot IS NOT NULL
     GROUP BY anonymous_id HAVING last(is_robot ORDER BY label_id)),
 people AS (SELECT * FROM events ANTI JOIN robots USING (anonymous_id)),
 {paths_of("people")} {COUNT_PATHS}"""
 
+_TOTALS = f"""
+UNION ALL BY NAME SELECT 'counters' AS store, * FROM ({COUNT_USER_PRODUCTS})
+UNION ALL BY NAME SELECT 'paths' AS store, * FROM ({COUNT_PATHS})"""
+
+ERASE_USERS = f"""WITH remaining AS (
+    WITH {DELIVERED_EVENTS}, {OWNED}
+    SELECT * FROM owned ANTI JOIN erasure_requests ON owner = erasure_requests.user_id),
+events AS (SELECT * FROM remaining), {TOUCHES}, {paths_of()}
+SELECT 'events' AS store, seq, user_id, product_id FROM events {_TOTALS}"""
+
+_IS_OLD = "coalesce(epoch_us(received_at) < epoch_us(TIMESTAMP '2025-03-24'), false)"
+
+EXPIRE_OLD_EVENTS = f"""WITH accepted AS (
+    SELECT * FROM shop_event_batches
+    WHERE NOT {_IS_OLD} AND seq NOT IN (SELECT seq FROM shop_events WHERE {_IS_OLD})),
+latest_versions AS (
+    SELECT * FROM (SELECT * FROM shop_events UNION ALL BY NAME SELECT * FROM accepted)
+    QUALIFY row_number() OVER (PARTITION BY seq ORDER BY batch_day DESC NULLS LAST) = 1),
+{feed_events("latest_versions")}, {TOUCHES}, {paths_of()}
+SELECT 'events' AS store, seq, user_id, product_id FROM events WHERE NOT {_IS_OLD} {_TOTALS}"""
+
 DAILY_PATH_BACKFILL = f"""WITH {FEED_PATHS}
 SELECT started_at::DATE AS path_day, {path_text()} AS path, count(*) AS frequency
 FROM paths GROUP BY path_day, route"""

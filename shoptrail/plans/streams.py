@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.paths import printed
 from shoptrail.sources.scratch import scratch_path
-from shoptrail.sources.tables import table_path
+from shoptrail.sources.tables import locate_log, table_path
 from shoptrail.streaming import counters, ingest, paths, products, visits
 from shoptrail.streaming.job import StreamJob, stream_events, stream_lines
 
@@ -92,5 +92,6 @@ def _over_events(
 def _over_lines(
     job: StreamJob, spark: SparkSession, data_dir: str, target: str | None
 ) -> DataFrame:
-    lines = stream_lines(spark, table_path(data_dir, "event_lines"), log_format="parquet")
+    path, log_format = locate_log(spark, data_dir)
+    lines = stream_lines(spark, path, log_format=log_format)
     return job.catch_up(lines, target or scratch_path(spark, "stream"))

@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark is configured to reach."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,14 +11,17 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_class(str(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path_class(f"{self}/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -25,6 +29,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def holds(self, other: "SharedPath") -> bool:
         """Whether ``other`` is this path or lies below it."""
         return f"{other}/".startswith(f"{str(self).rstrip('/')}/")
@@ -54,14 +62,21 @@ class SharedPath:
             raise FileExistsError(f"{self} was written by another run")
 
 
-class TemporaryFolder(SharedPath):
-    """A new folder under a random name, removed on request or else when the application ends."""
+class OwnFolder:
+    """A folder under a new random name. Only such folders, made by this run, are ever removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = parent / self.name
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/shoptrail-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+    def remove_on_exit(self) -> "OwnFolder":
+        """Create the folder now, and have it removed when the application ends."""
+        self.path._files.mkdirs(self.path._path)
+        self.path._files.deleteOnExit(self.path._path)
+        return self
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)
+    def remove(self, part: str | None = None) -> None:
+        """Remove the folder, or one ``part`` that this run wrote into it."""
+        target = self.path / part if part else self.path
+        target._files.delete(target._path, True)
+        target._files.cancelDeleteOnExit(target._path)

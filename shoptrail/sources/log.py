@@ -46,9 +46,8 @@ def read_log(spark: SparkSession, path: str, log_format: str = "text") -> DataFr
         source_file_name().alias("file_name"),
         F.col("value").alias("line"),
     )
-    line_id = F.col("file_number") * (1 << _PLACE_BITS) + F.col("place")
     numbered = lines.join(_numbered_files(text), "file_uri").select(
-        line_id.alias("line_id"), "file_name", "line"
+        line_id("file_number", "place").alias("line_id"), "file_name", "line"
     )
     return spread_for_decoding(numbered, "line_id", scan=text)
 
@@ -67,19 +66,30 @@ def spread_for_decoding(lines: DataFrame, *by: str, scan: DataFrame | None = Non
     return lines.repartition(min(cores, splits * _PARSERS_PER_READER), *by)
 
 
+def line_id(file_number: str, place: str) -> Column:
+    """The id of a line in a numbered file. ``place`` may also be its id under another number."""
+    in_file = F.col(place).bitwiseAND((1 << _PLACE_BITS) - 1)
+    return F.col(file_number) * (1 << _PLACE_BITS) + in_file
+
+
+def file_number_of(line: str) -> Column:
+    """The number of the file in a line's id."""
+    return F.shiftright(line, _PLACE_BITS)
+
+
 def source_file_name() -> Column:
     """The name of the file that a scanned row comes from, without URL escapes."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def place_in_file() -> Column:
+def place_in_file(split_start: str = "_metadata.file_block_start") -> Column:
     """A number that rises with the lines of one file, found without a second pass over it.
 
     It adds the row's number in its task to the byte offset of its split. A split holds far fewer
     lines than bytes, so its numbers stay below those of the next split.
     """
     row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return F.col("_metadata.file_block_start") + row_in_task
+    return F.col(split_start) + row_in_task
 
 
 def _numbered_files(scan: DataFrame) -> DataFrame:

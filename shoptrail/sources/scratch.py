@@ -5,19 +5,21 @@ never loses them. Each application works in a folder of its own, which goes when
 """
 
 import tempfile
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources.files import TemporaryFolder
+from shoptrail.sources.files import OwnFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, TemporaryFolder] = {}
-_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, OwnFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,31 +30,43 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
+    local = OwnFolder(SharedPath(spark, f"file://{tempfile.gettempdir()}"), "shoptrail")
+    context.setCheckpointDir(str(local.remove_on_exit().path))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet. It lasts as long as the scope, or else the application."""
-    folder = _scope_folder.get()
-    if folder is None:
-        application = spark.sparkContext.applicationId
-        if application not in _application_folders:
-            _application_folders[application] = TemporaryFolder(spark, shared_folder(spark))
-        folder = _application_folders[application]
-    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+    return str(_new_folder(spark, purpose).path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[list[OwnFolder]]:
     """Remove the scratch tables of a block when it ends, so that a long run piles up none."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    token = _scope_folder.set(folder)
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
     try:
-        yield
+        yield folders
     finally:
-        _scope_folder.reset(token)
-        folder.remove()
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def leaves_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job of many passes: its result is stored, and its other scratch tables go."""
+
+    @wraps(job)
+    def run(*arguments, **named) -> DataFrame:
+        with scratch_scope() as folders:
+            result = job(*arguments, **named)
+            if _table_folders.get(result) not in folders:
+                result = materialize(result)
+            folders.remove(_table_folders[result])
+        _add_to_scope(_table_folders[result])
+        return result
+
+    return run
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -63,6 +77,32 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     of the rows.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "table")
+    rows.write.parquet(str(folder.path))
+    table = spark.read.schema(rows.schema).parquet(str(folder.path))
+    _table_folders[table] = folder
+    return table
+
+
+def next_pass(rows: DataFrame, *superseded: DataFrame) -> DataFrame:
+    """As :func:`materialize`, and then remove those of ``superseded`` that it had returned."""
+    table = materialize(rows)
+    for earlier in superseded:
+        if folder := _table_folders.pop(earlier, None):
+            folder.remove()
+    return table
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        shared = SharedPath(spark, shared_folder(spark))
+        _application_folders[application] = OwnFolder(shared, "shoptrail").remove_on_exit()
+    folder = OwnFolder(_application_folders[application].path, purpose)
+    _add_to_scope(folder)
+    return folder
+
+
+def _add_to_scope(folder: OwnFolder) -> None:
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)

@@ -7,8 +7,8 @@ each partition, along with the job's notes on its progress::
     <root>/<table>/version=<id>/<column>=<value>/part-*.parquet
     <root>/commits/<number>.json
 
-Until that file appears, readers and a restarted job see the state before. Nothing is ever deleted;
-:meth:`Store.unused_folders` lists what a retention job may remove. A store has a single writer.
+Until that file appears, readers and a restarted job see the state before. A store has a single
+writer. It reclaims the replaced folders that it wrote itself; those of earlier runs it only lists.
 """
 
 import copy
@@ -16,14 +16,13 @@ import json
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.sources.files import SharedPath
+from shoptrail.sources.files import OwnFolder, SharedPath
 
 BUCKETS_SETTING = "spark.shoptrail.store.buckets"
 DEFAULT_BUCKETS = 8
@@ -31,21 +30,26 @@ DEFAULT_BUCKETS = 8
 # Spark's folder name for a null value. An unpartitioned table has only this partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A partition that has been appended to this often is rewritten as one folder.
+# Once a partition has this many folders, its small ones are rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 32
 
+# A replaced folder is kept for this many commits, so that readers who began earlier can finish.
+GRACE_COMMITS = 10
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table: its name, its columns in DDL, and how it is partitioned, if at all.
 
-    That is either by the date in the column ``day``, or into hash buckets of some columns.
+    That is either by the date in the column ``day``, or into hash buckets of some columns. If there
+    are ``counts``, the table is read and changed through :mod:`shoptrail.operators.merge`.
     """
 
     name: str
     schema: str
     day: str | None = None
     bucket_by: tuple[str, ...] = ()
+    counts: tuple[str, ...] = ()
 
 
 def partitions_of(rows: DataFrame, column: Column | str) -> set[str]:
@@ -68,6 +72,8 @@ class Store:
             buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
             self._state = {"number": 0, "buckets": buckets, "notes": {}, "tables": {}}
         self._pending = copy.deepcopy(self._state)
+        # By table and folder: the version that this object wrote, and the last commit to use it.
+        self._written: dict[tuple[str, str], tuple[OwnFolder, int]] = {}
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value that was saved with a commit."""
@@ -96,47 +102,37 @@ class Store:
         stored = self.partitions(table)
         return stored and stored & partitions_of(rows, self.partition_name(table))
 
-    def in_buckets(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each task has those of one bucket, and all those of a key.
-
-        They can then be grouped by key and written without being moved again. They must come
-        straight from files, whose splits tell how many tasks they need.
-        """
-        buckets = self._state["buckets"]
-        tasks = buckets * max(ceil(rows.rdd.getNumPartitions() / buckets), 1)
-        return rows.repartition(tasks, *table.bucket_by)
+    def folder_sizes(self, table: Table, partition: str) -> list[int]:
+        """The bytes in each of a partition's folders, from the oldest to the newest."""
+        base = self._root / table.name
+        return [(base / folder).size() for folder in self._state["tables"][table.name][partition]]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows in the given partitions, by default in all."""
-        schema = StructType.fromDDL(table.schema)
-        base = f"{self._root}/{table.name}"
         folders = [
-            f"{base}/{folder}"
+            folder
             for partition, listed in self._state["tables"].get(table.name, {}).items()
             if partitions is None or partition in partitions
             for folder in listed
         ]
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*folders).select(*schema.names)
+        return self._read_folders(table, folders)
 
-    def write(
-        self, table: Table, rows: DataFrame, replacing: Collection[str] = (), rebalance: bool = True
-    ) -> None:
+    def write(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add ``rows`` to the table, after emptying the partitions in ``replacing``.
 
-        Write a table at most once per commit. Other partitions keep their files. Rows are first
-        rebalanced into files of even size, which those from :meth:`in_buckets` can do without.
+        Write a table at most once per commit. Other partitions keep their rows.
         """
         partitions = self._pending["tables"].setdefault(table.name, {})
-        crowded = self.partitions(table, MAX_FOLDERS_PER_PARTITION).difference(replacing)
+        small = [
+            folder
+            for partition in self.partitions(table, MAX_FOLDERS_PER_PARTITION).difference(replacing)
+            for folder in self._detach_small_folders(table, partition)
+        ]
         rows = rows.to(StructType.fromDDL(table.schema))
-        if crowded:
-            rows = rows.unionByName(self.read(table, crowded))
-        written = self._write_version(table, rows, rebalance)
-        for partition in (*replacing, *crowded):
+        if small:
+            rows = rows.unionByName(self._read_folders(table, small))
+        written = self._write_version(table, rows)
+        for partition in replacing:
             partitions.pop(partition, None)
         for partition, folder in written.items():
             partitions.setdefault(partition, []).append(folder)
@@ -148,6 +144,20 @@ class Store:
         target = self._commits / f"{self._pending['number']:012d}.json"
         target.publish_text(json.dumps(self._pending), self._commits / f".{uuid.uuid4().hex}")
         self._state = copy.deepcopy(self._pending)
+        self.reclaim(GRACE_COMMITS)
+
+    def reclaim(self, grace_commits: int = 0) -> None:
+        """Remove the folders that this object wrote and that have been unused for so long."""
+        number = self._state["number"]
+        used = {name: self._used_folders(name) for name in self._pending["tables"]}
+        for (name, folder), (version, last_used) in list(self._written.items()):
+            if folder in used[name]:
+                self._written[name, folder] = version, number
+            elif number - last_used > grace_commits:
+                version.remove(folder.partition("/")[2])
+                if not version.path.names():
+                    version.remove()
+                del self._written[name, folder]
 
     def unused_folders(self) -> list[str]:
         """The folders that the last commit does not use: replaced, or left by a stopped run.
@@ -155,30 +165,55 @@ class Store:
         They are safe to remove while no job is writing and no reader holds an older commit.
         """
         unused = []
-        for name, partitions in self._state["tables"].items():
-            used = {folder for folders in partitions.values() for folder in folders}
+        for name in self._state["tables"]:
+            used = self._used_folders(name)
             base = self._root / name
             for version in base.names():
                 below = [f"{version}/{part}" for part in (base / version).names() if "=" in part]
                 unused += [f"{base}/{each}" for each in below or [version] if each not in used]
         return unused
 
+    def _used_folders(self, name: str) -> set[str]:
+        partitions = self._state["tables"].get(name, {})
+        return {folder for folders in partitions.values() for folder in folders}
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = StructType.fromDDL(table.schema)
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        base = f"{self._root}/{table.name}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+
+    def _detach_small_folders(self, table: Table, partition: str) -> list[str]:
+        """A folder that outweighs all later ones stays, so a row is rewritten only a few times."""
+        sizes, folders = self.folder_sizes(table, partition), self._pending["tables"][table.name]
+        stay = 0
+        while stay < len(sizes) // 2 and sizes[stay] > sum(sizes[stay + 1 :]):
+            stay += 1
+        folders[partition], small = folders[partition][:stay], folders[partition][stay:]
+        return small
+
     def _bucket(self, table: Table) -> Column:
-        """Uses the hash by which Spark shuffles, so that tasks can be aligned with buckets."""
         return F.pmod(F.hash(*table.bucket_by), F.lit(self._state["buckets"]))
 
-    def _write_version(self, table: Table, rows: DataFrame, rebalance: bool) -> dict[str, str]:
-        version = f"version=v{self._state['number'] + 1}-{uuid.uuid4().hex[:12]}"
-        target = self._root / table.name / version
+    def _write_version(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        number = self._state["number"] + 1
+        version = OwnFolder(self._root / table.name, f"version=v{number}")
         columns = [table.day] if table.day else []
         if table.bucket_by:
             rows, columns = rows.withColumn("bucket", self._bucket(table)), ["bucket"]
-        if rebalance:
-            rows = rows.hint("rebalance", *columns)
-        rows.write.parquet(str(target), partitionBy=columns or None)
-        if not columns:
-            return {NULL_PARTITION: version}
-        return {name.partition("=")[2]: f"{version}/{name}" for name in target.names()}
+        writer = rows.hint("rebalance", *columns).write
+        writer.parquet(str(version.path), partitionBy=columns or None)
+        written = {NULL_PARTITION: version.name}
+        if columns:
+            names = version.path.names()
+            written = {name.partition("=")[2]: f"{version.name}/{name}" for name in names}
+        if not written:
+            version.remove()
+        self._written |= {(table.name, folder): (version, number) for folder in written.values()}
+        return written
 
 
 def _as_name(value: Column) -> Column:

@@ -7,9 +7,17 @@ flattened into that shape here; the raw log gets there through :mod:`shoptrail.o
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.events import event_kind
+from shoptrail.sources.files import SharedPath
 from shoptrail.sources.log import read_log
 
-TABLES = ("event_lines", "shop_events", "shop_event_batches", "product_revisions", "visitor_labels")
+TABLES = (
+    "event_lines",
+    "shop_events",
+    "shop_event_batches",
+    "product_revisions",
+    "visitor_labels",
+    "erasure_requests",
+)
 
 FEED_SCHEMA = (
     "seq bigint, anonymous_id string, user_id string, received_at timestamp, event string, "
@@ -21,6 +29,7 @@ REVISIONS_SCHEMA = (
     "revision_id bigint, product_id string, product_type string, valid_from timestamp"
 )
 LABELS_SCHEMA = "label_id bigint, anonymous_id string, is_robot boolean"
+REQUESTS_SCHEMA = "request_id bigint, user_id string, requested_at timestamp"
 
 EVENT_COLUMNS = {
     "seq": "bigint",
@@ -47,9 +56,20 @@ def flatten_feed(feed: DataFrame) -> DataFrame:
     return feed.select("*", "properties.*", event_kind("event").alias("kind")).drop("properties")
 
 
+def locate_log(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The path and format of the raw log.
+
+    In a folder of Parquet tables it is ``event_lines``. Any other file, folder or pattern is taken
+    to be the log itself, as JSON-lines text.
+    """
+    if any(name.endswith(".parquet") for name in SharedPath(spark, data_dir).names()):
+        return table_path(data_dir, "event_lines"), "parquet"
+    return data_dir, "text"
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived raw log."""
-    return read_log(spark, table_path(data_dir, "event_lines"), "parquet")
+    """The raw log that :func:`locate_log` finds."""
+    return read_log(spark, *locate_log(spark, data_dir))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +97,10 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "visitor_labels", LABELS_SCHEMA)
 
 
+def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of users to be forgotten."""
+    return _read(spark, data_dir, "erasure_requests", REQUESTS_SCHEMA)
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, table))

@@ -7,7 +7,7 @@ from shoptrail.functions.times import utc_day
 from shoptrail.maintenance.counters import USER_PRODUCT_COUNTS
 from shoptrail.operators.decode import COUNTER_KEYS, LENIENT, decode_events
 from shoptrail.operators.filters import with_time
-from shoptrail.operators.merge import merge_counts, read_counts, upsert_rows
+from shoptrail.operators.merge import merge_counts, read_counts
 from shoptrail.operators.touches import (
     COUNTERS,
     COUNTERS_SCHEMA,
@@ -23,26 +23,20 @@ WINDOW_COUNTS = Table(
     "section_windows",
     f"window_start timestamp, section string, {COUNTERS_SCHEMA}, window_day date",
     "window_day",
+    counts=tuple(COUNTERS),
 )
 
 
-def user_product_counter(merge_every: int = 1) -> StreamJob:
-    """A job over log lines that keeps each user's counters per product. Bad lines are dropped.
-
-    For ``merge_every``, see :func:`shoptrail.operators.merge.merge_counts`.
-    """
+def user_product_counter() -> StreamJob:
+    """A job over log lines that keeps each user's counters per product. Bad lines are dropped."""
 
     def condense(lines: DataFrame) -> DataFrame:
         return count_user_products(decode_events(spread_for_decoding(lines), LENIENT, COUNTER_KEYS))
 
-    def apply(counts: DataFrame, store: Store) -> None:
-        touched = store.touched(USER_PRODUCT_COUNTS, counts)
-        merge_counts(store, USER_PRODUCT_COUNTS, counts, touched, merge_every)
-
     return StreamJob(
         name="counters",
         condense=condense,
-        apply=apply,
+        apply=lambda counts, store: merge_counts(store, USER_PRODUCT_COUNTS, counts),
         result=lambda store: read_counts(store, USER_PRODUCT_COUNTS),
     )
 
@@ -50,24 +44,25 @@ def user_product_counter(merge_every: int = 1) -> StreamJob:
 def section_monitor(length: str = "1 hour", slide: str = "15 minutes") -> StreamJob:
     """A job over events that keeps the counters per page section in sliding windows.
 
-    Windows and sections are few, so Spark's own streaming aggregation holds their totals and hands
-    on those that changed.
+    Each micro-batch is totalled on its own and added to the stored windows. So an event counts
+    however late it is, and Spark's state holds nothing.
     """
 
-    def prepare(events: DataFrame) -> DataFrame:
+    def condense(events: DataFrame) -> DataFrame:
         return (
-            weigh_touches(with_time(events))
-            .groupBy(F.window("received_at", length, slide), "section")
+            events.groupBy(F.window("received_at", length, slide), "section")
             .agg(*counters(F.col("touches")))
             .select(F.col("window.start").alias("window_start"), "section", *COUNTERS)
             .withColumn("window_day", utc_day("window_start"))
         )
 
-    def apply(windows: DataFrame, store: Store) -> None:
-        upsert_rows(store, WINDOW_COUNTS, windows, ["window_start", "section"])
-
-    def result(store: Store) -> DataFrame:
-        return store.read(WINDOW_COUNTS).drop("window_day")
+    def prepare(events: DataFrame) -> DataFrame:
+        return weigh_touches(with_time(events)).select("received_at", "section", "kind", "touches")
 
-    name = f"section windows of {length}, every {slide}"
-    return StreamJob(name=name, prepare=prepare, apply=apply, result=result)
+    return StreamJob(
+        name=f"section windows of {length}, every {slide}",
+        prepare=prepare,
+        condense=condense,
+        apply=lambda windows, store: merge_counts(store, WINDOW_COUNTS, windows),
+        result=lambda store: read_counts(store, WINDOW_COUNTS).drop("window_day"),
+    )

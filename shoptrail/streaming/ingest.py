@@ -5,26 +5,33 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_kind
 from shoptrail.functions.times import utc_day
-from shoptrail.maintenance.ingest import BLANK, INGESTED_SCHEMA, REJECTED, classify_lines
+from shoptrail.maintenance.ingest import (
+    BLANK,
+    LOG_FILES,
+    LOGGED_EVENTS,
+    REJECTED,
+    classify_lines,
+    number_files,
+)
 from shoptrail.operators.copies import drop_copies, drop_known
-from shoptrail.sources.log import LINES_SCHEMA, spread_for_decoding
+from shoptrail.sources.log import LINES_SCHEMA, line_id, place_in_file, spread_for_decoding
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import NULL_PARTITION, Store, Table
 from shoptrail.sources.tables import EVENTS_SCHEMA
-from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.job import Notes, StreamJob
 
-LOGGED_EVENTS = Table("events", INGESTED_SCHEMA, "event_day")
 QUARANTINE = Table("quarantine", LINES_SCHEMA)
 BLANK_LINES = Table("blank_lines", "file_name string, line_count bigint")
 UNIQUE_EVENTS = Table("unique_events", f"{EVENTS_SCHEMA}, event_day date", "event_day")
 
 
 def log_ingester() -> StreamJob:
-    """A job over log lines: each becomes an event, goes to quarantine or is counted as blank."""
+    """A job over log lines: each becomes an event, goes to quarantine or is counted as blank.
+
+    Text files are numbered as they arrive, and a line's id is that number and its place there.
+    """
     return StreamJob(
-        name="log lines",
-        condense=lambda lines: classify_lines(spread_for_decoding(lines)),
-        apply=_append_lines,
-        result=_account_for_lines,
+        name="log lines", condense=_classify, apply=_append_lines, result=_account_for_lines
     )
 
 
@@ -38,11 +45,26 @@ def resend_filter() -> StreamJob:
     )
 
 
-def _append_lines(lines: DataFrame, store: Store) -> None:
+def _classify(lines: DataFrame) -> DataFrame:
+    if "line_id" in lines.columns:
+        return classify_lines(spread_for_decoding(lines, "line_id"))
+    placed = lines.withColumn("line_id", place_in_file("split_start"))
+    return classify_lines(spread_for_decoding(placed, "line_id"), "file_uri")
+
+
+def _append_lines(lines: DataFrame, store: Store) -> Notes:
+    files_seen = store.note("files", 0)
+    if "file_uri" in lines.columns:
+        files = number_files(materialize(lines.select("file_uri").distinct()), "file_number")
+        files = materialize(files.withColumn("file_number", F.col("file_number") + files_seen))
+        lines = lines.join(files, "file_uri").withColumn("seq", line_id("file_number", "seq"))
+        store.write(LOG_FILES, files)
+        files_seen += files.count()
     store.write(LOGGED_EVENTS, lines.where(~is_kind(BLANK, REJECTED)))
     store.write(QUARANTINE, lines.where(is_kind(REJECTED)).withColumnRenamed("seq", "line_id"))
     blank = lines.where(is_kind(BLANK)).groupBy("file_name").agg(F.count("*").alias("line_count"))
     store.write(BLANK_LINES, blank)
+    return {"files": files_seen}
 
 
 def _account_for_lines(store: Store) -> DataFrame:

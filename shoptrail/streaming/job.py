@@ -5,15 +5,14 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import utc_day
 from shoptrail.sources.files import SharedPath
 from shoptrail.sources.log import LINES_SCHEMA, check_log_format, source_file_name
 from shoptrail.sources.scratch import materialize, scratch_scope
-from shoptrail.sources.store import Store, Table
+from shoptrail.sources.store import Store
 from shoptrail.sources.tables import FEED_SCHEMA, flatten_feed
 
 Notes = dict[str, Any]
@@ -27,12 +26,17 @@ def stream_events(spark: SparkSession, path: str, files_per_batch: int | None =
 def stream_lines(
     spark: SparkSession, path: str, files_per_batch: int | None = None, log_format: str = "text"
 ) -> DataFrame:
-    """The lines of log files as they arrive. Lines of text files have no ``line_id``."""
+    """The lines of log files as they arrive.
+
+    A stream cannot number rows, so lines of text files come with their ``file_uri`` and the
+    ``split_start`` of their part of it in place of a ``line_id``. A micro-batch can work that out.
+    """
     check_log_format(log_format)
     if log_format == "parquet":
         return _stream_files(spark, path, "parquet", LINES_SCHEMA, files_per_batch)
     return _stream_files(spark, path, "text", "value string", files_per_batch).select(
-        F.lit(None).cast("long").alias("line_id"),
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         source_file_name().alias("file_name"),
         F.col("value").alias("line"),
     )
@@ -74,17 +78,15 @@ class StreamJob:
             raise ValueError(f"{checkpoint} is gone, so nothing tells which files have been read")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(spark):
-                # Consumed even when it is a repeat, since a stateful step must save its state.
-                rows = materialize(self.condense(batch), spark)
-                if batch_id > store.note("batch_id", -1):
+            if batch_id > store.note("batch_id", -1):
+                with scratch_scope():
+                    rows = materialize(self.condense(batch), spark)
                     store.commit(batch_id=batch_id, **(self.apply(rows, store) or {}))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
+            .writeStream.option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(handle)
             .start()
@@ -107,13 +109,6 @@ def days_around(days: Collection[str], *offsets: int) -> set[str]:
     return {*days, *(str(np.datetime64(day) + offset) for day in days for offset in offsets)}
 
 
-def days_since(store: Store, table: Table, rows: DataFrame, time: Column | str) -> set[str]:
-    """The table's stored days from that of the earliest ``time`` in ``rows`` on."""
-    stored = store.partitions(table)
-    earliest = stored and rows.select(utc_day(F.min(time)).cast("string")).first()[0]
-    return {day for day in stored if earliest and day >= earliest}
-
-
 def _stream_files(
     spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int | None
 ) -> DataFrame:

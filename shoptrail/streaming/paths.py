@@ -9,7 +9,7 @@ from shoptrail.functions.times import VISIT_TIMEOUT, micros, utc_day
 from shoptrail.maintenance.path_counts import PATH_COUNTS, frequency_changes
 from shoptrail.operators.changes import ADDED, REMOVED, changed_paths
 from shoptrail.operators.filters import browsing, with_time
-from shoptrail.operators.merge import merge_counts, read_counts
+from shoptrail.operators.merge import merge_counts, read_counts, summed
 from shoptrail.operators.paths import PATH_INPUT, STEPS_TYPE
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import Store, Table
@@ -18,21 +18,18 @@ from shoptrail.streaming.timelines import absorb_events
 
 _PATH_COLUMNS = (
     "first_seq bigint, anonymous_id string, ended_at timestamp, ending string, "
-    f"steps {STEPS_TYPE}, end_day date"
+    f"steps {STEPS_TYPE}, end_day date, sign bigint"
 )
-FINISHED_PATHS = Table("finished_paths", _PATH_COLUMNS, "end_day")
+FINISHED_PATHS = Table("finished_paths", _PATH_COLUMNS, "end_day", counts=("sign",))
 WAITING_PATHS = Table("waiting_paths", _PATH_COLUMNS)
 
 
-def path_counter(merge_every: int = 1) -> StreamJob:
-    """A job over events that keeps path frequencies. A run that is still open counts as a path.
-
-    For ``merge_every``, see :func:`shoptrail.operators.merge.merge_counts`.
-    """
+def path_counter() -> StreamJob:
+    """A job over events that keeps path frequencies. A run that is still open counts as a path."""
 
     def apply(events: DataFrame, store: Store) -> None:
         changes = frequency_changes(absorb_events(events, store))
-        merge_counts(store, PATH_COUNTS, changes.drop("update"), merge_every=merge_every)
+        merge_counts(store, PATH_COUNTS, changes.drop("update"))
 
     return StreamJob(
         name="path counts",
@@ -55,27 +52,20 @@ def path_publisher(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
         paths = changed_paths(absorb_events(browsing(events), store), timeout=timeout)
         ending = F.when(F.col("carted"), "cart").when(F.col("interrupted"), "event")
         waiting = store.read(WAITING_PATHS)
-        changes = materialize(
-            paths.withColumns({"ending": ending, "end_day": utc_day("ended_at")}).select(
-                *waiting.columns, "sign"
-            )
-        )
+        described = paths.withColumns({"ending": ending, "end_day": utc_day("ended_at")})
+        changes = materialize(described.select(*waiting.columns))
         withdrawn = changes.where(F.col("sign") == REMOVED)
 
-        def upheld(stored: DataFrame) -> DataFrame:
-            return stored.join(withdrawn.select("first_seq"), "first_seq", "left_anti")
+        def ended_by(rows: DataFrame, time: int | None) -> DataFrame:
+            timed_out = F.unix_micros("ended_at") + micros(timeout) <= F.lit(time)
+            return rows.withColumn("ending", F.coalesce("ending", F.when(timed_out, "timeout")))
 
-        timed_out = F.unix_micros("ended_at") + micros(timeout) <= F.lit(clock)
-        candidates = (
-            upheld(waiting)
-            .unionByName(changes.where(F.col("sign") == ADDED).drop("sign"))
-            .withColumn("ending", F.coalesce("ending", F.when(timed_out, "timeout")))
-        )
-        revised_days = store.touched(FINISHED_PATHS, withdrawn)
-        finished = upheld(store.read(FINISHED_PATHS, revised_days)).unionByName(
-            candidates.where(F.col("ending").isNotNull())
-        )
-        store.write(FINISHED_PATHS, finished, replacing=revised_days)
+        upheld = waiting.join(withdrawn.select("first_seq"), "first_seq", "left_anti")
+        candidates = ended_by(upheld.unionByName(changes.where(F.col("sign") == ADDED)), clock)
+        # A withdrawn path was published if, and as, it had ended by the time of the last batch.
+        revisions = candidates.unionByName(ended_by(withdrawn, store.note("clock")))
+        published = summed(FINISHED_PATHS, revisions.where(F.isnotnull("ending")))
+        merge_counts(store, FINISHED_PATHS, published)
         store.write(
             WAITING_PATHS,
             candidates.where(F.isnull("ending")),
@@ -87,5 +77,5 @@ def path_publisher(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
         name=f"paths with the timeout {timeout}",
         prepare=lambda events: with_time(events).select(*PATH_INPUT, "section"),
         apply=apply,
-        result=lambda store: store.read(FINISHED_PATHS).drop("end_day"),
+        result=lambda store: read_counts(store, FINISHED_PATHS).drop("end_day", "sign"),
     )

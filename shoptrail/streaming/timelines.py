@@ -3,49 +3,46 @@
 A run of views may go back any length of time, yet a micro-batch should not read all history. So
 an event is not filed under its own day, but under a day on which its run had ended; until then it
 waits among the open runs. ``filed_day`` never falls along a timeline and changes only where a path
-ends. The days since a visitor's earliest new event, plus its open run, therefore hold every path
-that the batch can touch, whole. How much is read depends on how late events are, not on the length
-of the history, and only the visitors with late events have their older days sorted again.
+ends. A new event can therefore only touch what its visitor has filed on the event's day, on the
+next day that it has, or among the open runs. An index of each visitor's days tells which those are,
+so an event that is a year late costs two days of history, not the year.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_kind
 from shoptrail.functions.times import utc_day
-from shoptrail.operators.changes import affected_events, present_since, stretch_timeline
+from shoptrail.maintenance.path_counts import PATH_INPUT_SCHEMA
+from shoptrail.operators.changes import (
+    ADDED,
+    REMOVED,
+    affected_events,
+    present_since,
+    stretch_timeline,
+)
 from shoptrail.operators.measures import first_after
+from shoptrail.operators.merge import merge_counts, summed
 from shoptrail.operators.paths import PATH_INPUT, VISITOR
-from shoptrail.operators.skew import salted_join
+from shoptrail.operators.skew import lookup
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import Store, Table
-from shoptrail.sources.tables import EVENT_COLUMNS
-from shoptrail.streaming.job import days_since
 
-_COLUMNS = ", ".join(f"{name} {EVENT_COLUMNS[name]}" for name in PATH_INPUT)
-FILED_EVENTS = Table("filed_events", f"{_COLUMNS}, filed_day date", "filed_day")
-OPEN_RUNS = Table("open_runs", _COLUMNS, bucket_by=VISITOR)
+FILED_EVENTS = Table("filed_events", f"{PATH_INPUT_SCHEMA}, filed_day date", "filed_day")
+FILED_DAYS = Table("filed_days", "anonymous_id string, filed_day date")
+OPEN_RUNS = Table(
+    "open_runs", f"{PATH_INPUT_SCHEMA}, sign bigint", bucket_by=VISITOR, counts=("sign",)
+)
 
 
 def absorb_events(arrivals: DataFrame, store: Store) -> DataFrame:
     """Add events to the stored timelines, and return the stretches that they affect."""
     arrivals = present_since(arrivals.select(*PATH_INPUT), 1)
-    recent = store.read(FILED_EVENTS, days_since(store, FILED_EVENTS, arrivals, "received_at"))
-    buckets = store.touched(OPEN_RUNS, arrivals)
-    open_runs = store.read(OPEN_RUNS, buckets)
-    stored = present_since(_stack(recent, open_runs), 0)
-
-    timeline = stretch_timeline(_stack(stored, arrivals))
-    visitors = arrivals.groupBy(*VISITOR).agg(utc_day(F.min("received_at")).alias("first_day"))
-    history = (
-        salted_join(stored, visitors, timeline.hot_keys)
-        .where(F.isnull("filed_day") | (F.col("filed_day") >= F.col("first_day")))
-        .drop("first_day")
-    )
+    events = _stack(present_since(_within_reach(arrivals, store), 0), arrivals)
     ending_day = F.when(~is_kind(VIEW), utc_day("received_at"))
     scanned = affected_events(
-        _stack(history, arrivals),
-        timeline,
+        events,
+        stretch_timeline(events),
         next_filed_day=first_after("filed_day"),
         next_ending_day=first_after(ending_day),
     )
@@ -58,14 +55,39 @@ def absorb_events(arrivals: DataFrame, store: Store) -> DataFrame:
     )
 
     unfiled = affected.where("unfiled")
-    store.write(FILED_EVENTS, unfiled.where(F.col("filed_day").isNotNull()))
-    still_open = _stack(
-        open_runs.join(unfiled.select("seq"), "seq", "left_anti"),
-        unfiled.where(F.isnull("filed_day")),
-    )
-    store.write(OPEN_RUNS, still_open, replacing=buckets)
+    is_new, is_open = F.col("since") > 0, F.isnull("filed_day")
+    store.write(FILED_EVENTS, unfiled.where(~is_open))
+    store.write(FILED_DAYS, unfiled.where(~is_open).select(*VISITOR, "filed_day").distinct())
+    sign = F.when(is_new & is_open, ADDED).when(~is_new & ~is_open, REMOVED).otherwise(0)
+    merge_counts(store, OPEN_RUNS, unfiled.select(*PATH_INPUT, sign.alias("sign")))
     return affected.select(*arrivals.columns)
 
 
+def _within_reach(arrivals: DataFrame, store: Store) -> DataFrame:
+    """The stored events of every path that the arrivals can touch, with their ``filed_day``."""
+    open_runs = store.read(OPEN_RUNS, store.touched(OPEN_RUNS, arrivals))
+    if not store.partitions(FILED_DAYS):
+        return _stack(store.read(FILED_EVENTS), open_runs.drop("sign"))
+    arrived = arrivals.select(*VISITOR, utc_day("received_at").alias("filed_day")).distinct()
+    earliest = F.lit(arrivals.select(F.unix_date(utc_day(F.min("received_at")))).first()[0])
+    indexed = store.read(FILED_DAYS).where(F.col("filed_day") >= F.date_from_unix_date(earliest))
+    follows_arrival = F.lag("arrived").over(Window.partitionBy(*VISITOR).orderBy("filed_day"))
+    days = materialize(
+        lookup(indexed, arrived, *VISITOR, how="left_semi")
+        .unionByName(arrived.withColumn("arrived", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*VISITOR, "filed_day")
+        .agg(F.max("arrived").alias("arrived"), F.bool_or(F.isnull("arrived")).alias("filed"))
+        .withColumn("reached", F.col("arrived") | follows_arrival)
+        .where("filed AND reached")
+    )
+    filed = store.read(FILED_EVENTS, store.touched(FILED_EVENTS, days))
+    return materialize(
+        _stack(
+            lookup(filed, days, *VISITOR, "filed_day", how="left_semi"),
+            summed(OPEN_RUNS, lookup(open_runs, arrived, *VISITOR, how="left_semi")).drop("sign"),
+        )
+    )
+
+
 def _stack(rows: DataFrame, more: DataFrame) -> DataFrame:
     return rows.unionByName(more, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.visits import visit_totals
+from shoptrail.analytics.visits import summed_visit_totals, visit_totals
 from shoptrail.functions.events import VIEW, is_kind, moment
 from shoptrail.functions.times import (
     VISIT_TIMEOUT,
@@ -15,20 +15,32 @@ from shoptrail.functions.times import (
     shifted,
     utc_day,
 )
+from shoptrail.operators.changes import ADDED, REMOVED
 from shoptrail.operators.filters import with_ids, with_time
+from shoptrail.operators.merge import (
+    merge_counts,
+    read_counts,
+    read_resolved,
+    summed,
+    write_changes,
+)
 from shoptrail.operators.ranking import top_per_group
+from shoptrail.operators.skew import lookup
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import Store, Table
-from shoptrail.streaming.job import StreamJob, days_since
+from shoptrail.streaming.job import Notes, StreamJob
 
 SESSIONS = Table(
     "sessions",
     "anonymous_id string, started_at timestamp, ended_at timestamp, "
-    "events bigint, views bigint, carts bigint, orders bigint, end_day date",
+    "events bigint, views bigint, carts bigint, orders bigint, end_day date, sign bigint",
     "end_day",
+    counts=("sign",),
 )
 RECENT_VIEWS = Table(
     "recent_views",
-    "anonymous_id string, rank bigint, product_id string, received_at timestamp, seq bigint",
+    "anonymous_id string, rank bigint, product_id string, received_at timestamp, seq bigint, "
+    "edition bigint",
     bucket_by=("anonymous_id",),
 )
 
@@ -38,25 +50,38 @@ def session_tracker(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
 
     Events are first totalled per visitor and period as long as the timeout, since no visit can end
     inside one. That leaves a visitor a few dozen rows a day, however busy. These are merged with
-    the stored visits that end late enough to reach them.
+    the same visitors' stored visits, and only the visits that change are written. Visits are stored
+    by their last day, with a note of how far back each day's go, so few days are read.
     """
 
     def condense(events: DataFrame) -> DataFrame:
         period = period_number("received_at", timeout).alias("period")
         return events.groupBy("anonymous_id", period).agg(*visit_totals()).drop("period")
 
-    def apply(pieces: DataFrame, store: Store) -> None:
-        days = days_since(store, SESSIONS, pieces, shifted("started_at", -timeout))
-        stored = store.read(SESSIONS, days).drop("end_day")
-        merged = _merge_visits(stored.unionByName(pieces), timeout)
-        store.write(SESSIONS, merged.withColumn("end_day", utc_day("ended_at")), replacing=days)
+    def apply(pieces: DataFrame, store: Store) -> Notes:
+        first_days = dict(store.note("first_days", {}))
+        reach = _day_spans(pieces, timeout) if first_days else []
+        days = {
+            last
+            for last, first in first_days.items()
+            if any(first <= end and start <= last for end, start in reach)
+        }
+        theirs = lookup(store.read(SESSIONS, days), pieces, "anonymous_id", how="left_semi")
+        stored = summed(SESSIONS, theirs).drop("end_day", "sign")
+        merged = _merge_visits(stored.unionByName(pieces), timeout).withColumn("sign", F.lit(ADDED))
+        both = merged.unionByName(stored.withColumn("sign", F.lit(REMOVED)))
+        changes = materialize(summed(SESSIONS, both).withColumn("end_day", utc_day("ended_at")))
+        merge_counts(store, SESSIONS, changes)
+        for last, first in _day_spans(changes, timedelta(0)):
+            first_days[last] = min(first, first_days.get(last, first))
+        return {"first_days": first_days}
 
     return StreamJob(
         name=f"visits with the timeout {timeout}",
         prepare=lambda events: with_time(events).select("anonymous_id", "received_at", "kind"),
         condense=condense,
         apply=apply,
-        result=lambda store: store.read(SESSIONS).drop("end_day"),
+        result=lambda store: read_counts(store, SESSIONS).drop("end_day", "sign"),
     )
 
 
@@ -64,7 +89,7 @@ def recent_view_tracker(count: int = 10) -> StreamJob:
     """A job over events that keeps each visitor's most recently viewed products.
 
     The lists are all the state there is: a product that has dropped off one can only return
-    through a newer view.
+    through a newer view. A batch writes a new edition of its own visitors' lists, and no others.
     """
     columns = ["anonymous_id", "product_id", "received_at", "seq"]
 
@@ -73,9 +98,9 @@ def recent_view_tracker(count: int = 10) -> StreamJob:
         return views.select(*columns)
 
     def apply(views: DataFrame, store: Store) -> None:
-        buckets = store.touched(RECENT_VIEWS, views)
         last_views = (
-            store.read(RECENT_VIEWS, buckets)
+            store.read(RECENT_VIEWS, store.touched(RECENT_VIEWS, views))
+            .join(views.select("anonymous_id").distinct(), "anonymous_id", "left_semi")
             .select(*columns)
             .unionByName(views)
             .groupBy("anonymous_id", "product_id")
@@ -84,10 +109,11 @@ def recent_view_tracker(count: int = 10) -> StreamJob:
         )
         newest_first = [F.desc("received_at"), F.desc("seq")]
         lists = top_per_group(last_views, ["anonymous_id"], newest_first, count)
-        store.write(RECENT_VIEWS, lists, replacing=buckets)
+        edition = F.lit(store.note("batch_id", -1) + 1)
+        write_changes(store, RECENT_VIEWS, lists.withColumn("edition", edition), _latest_editions)
 
     def result(store: Store) -> DataFrame:
-        return store.read(RECENT_VIEWS).select(
+        return read_resolved(store, RECENT_VIEWS, _latest_editions).select(
             "anonymous_id", "rank", "product_id", F.col("received_at").alias("viewed_at")
         )
 
@@ -95,6 +121,17 @@ def recent_view_tracker(count: int = 10) -> StreamJob:
     return StreamJob(name=name, prepare=prepare, apply=apply, result=result)
 
 
+def _latest_editions(lists: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("anonymous_id").orderBy(F.desc("edition")))
+    return lists.withColumn("age", age).where("age = 1").drop("age")
+
+
+def _day_spans(visits: DataFrame, margin: timedelta) -> list[tuple[str, str]]:
+    """Each last day of some visits with the earliest of their first days, widened by a margin."""
+    last, first = utc_day(shifted("ended_at", margin)), utc_day(shifted("started_at", -margin))
+    return visits.groupBy(last.cast("string")).agg(F.min(first).cast("string")).collect()
+
+
 def _merge_visits(pieces: DataFrame, timeout: timedelta) -> DataFrame:
     """Join a visitor's pieces that overlap or lie less than ``timeout`` apart."""
     in_order = Window.partitionBy("anonymous_id").orderBy("started_at")
@@ -103,10 +140,6 @@ def _merge_visits(pieces: DataFrame, timeout: timedelta) -> DataFrame:
         pieces.withColumn("opens", micros_between(reached, "started_at") >= micros(timeout))
         .withColumn("visit", F.count_if("opens").over(in_order))
         .groupBy("anonymous_id", "visit")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            *(F.sum(name).alias(name) for name in ("events", "views", "carts", "orders")),
-        )
+        .agg(*summed_visit_totals())
         .drop("visit")
     )

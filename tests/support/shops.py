@@ -39,6 +39,9 @@ SCHEMAS = {
     "visitor_labels": pa.schema(
         {"label_id": pa.int64(), "anonymous_id": _TEXT, "is_robot": pa.bool_()}
     ),
+    "erasure_requests": pa.schema(
+        {"request_id": pa.int64(), "user_id": _TEXT, "requested_at": _TIME}
+    ),
 }
 
 _VISITORS = ["busy"] * 6 + ["a", "b", "c", "u1", "lone", "", None]
@@ -124,6 +127,10 @@ def odd_tables(seed, size=900):
             }
             for label in range(10)
         ],
+        "erasure_requests": [
+            {"request_id": request, "user_id": user}
+            for request, user in enumerate(["u2", "u2", "U1", "u3 ", "", None])
+        ],
     }
 
 

@@ -1,7 +1,11 @@
 """Looking at sessions and plans."""
 
 import io
+import re
 from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 
 @contextmanager
@@ -25,3 +29,22 @@ def plan_of(rows, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+@contextmanager
+def plans_written():
+    """Gives a list that afterwards holds the plan of everything that the block wrote."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def watched(writer, rows):
+        plans.append(plan_of(rows))
+        start(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", watched):
+        yield plans
+
+
+def assert_native_and_keyed(plans):
+    """No plan runs Python on the executors, or joins without a key."""
+    for plan in plans:
+        assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan), plan

@@ -1,10 +1,12 @@
 """Stored tables follow deliveries and backfills, through stops and replays."""
 
-from datetime import date
+import re
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from shoptrail.maintenance import deliveries
+from shoptrail.maintenance import ledger
 from shoptrail.maintenance.backfill import DAILY_PATHS, backfill_daily_paths
 from shoptrail.maintenance.event_table import EVENTS
 from shoptrail.operators.paths import printed
@@ -13,8 +15,10 @@ from shoptrail.plans.catalog import QUERIES
 from shoptrail.sources.store import Store
 from shoptrail.sources.tables import read_events
 from tests.support.compare import assert_matches_sql, statement_for, tuples
-from tests.support.shops import CARTED, event, events_frame, odd_tables, write_shop
+from tests.support.shops import CARTED, START, event, events_frame, odd_tables, write_shop
+from tests.support.spark import plans_written, settings
 from tests.support.stops import Stopped, stopped_at_commit
+from tests.support.stores import files_written, rows_by_file
 
 DAY = 24 * 60
 
@@ -47,7 +51,7 @@ def test_a_stopped_run_resumes_and_a_replay_changes_nothing(
 
 
 def test_deliveries_give_the_same_one_by_one_as_together(spark, odd_shop, monkeypatch):
-    monkeypatch.setattr(deliveries, "DELIVERIES_PER_PASS", 1)
+    monkeypatch.setattr(ledger, "DELIVERIES_PER_PASS", 1)
     result = stored.path_frequency_refresh(spark, odd_shop)
     assert_matches_sql(result, odd_shop, stored_sql.PATH_FREQUENCY_REFRESH)
 
@@ -97,6 +101,118 @@ def test_changed_verdicts_take_paths_out_and_put_them_back(spark, tmp_path, slic
         assert_matches_sql(result, shop, stored_sql.PATH_FREQUENCY_EXCLUSIONS)
 
 
+def test_verdicts_and_deliveries_take_turns_on_one_store(spark, tmp_path):
+    tables, target = odd_tables(seed=5), str(tmp_path / "store")
+
+    def shop_on(last_day, robots):
+        batches = [row for row in tables["shop_event_batches"] if row["batch_day"] <= last_day]
+        labels = [{"label_id": 0, "anonymous_id": robot, "is_robot": True} for robot in robots]
+        changed = {"shop_event_batches": batches, "visitor_labels": labels}
+        return write_shop(tmp_path / f"{last_day}-{len(robots)}", **tables | changed)
+
+    stored.path_frequency_exclusions(spark, shop_on(date(2025, 3, 31), ["busy"]), target)
+    for query, shop in [
+        (stored.path_frequency_refresh, shop_on(date.max, ["busy"])),
+        (stored.path_frequency_exclusions, shop_on(date.max, ["a", "b"])),
+    ]:
+        assert_matches_sql(query(spark, shop, target), shop, stored_sql.PATH_FREQUENCY_EXCLUSIONS)
+
+
+def test_nothing_is_taken_back_that_was_never_counted(spark, tmp_path):
+    target, robot = str(tmp_path / "store"), {"label_id": 0, "anonymous_id": "a", "is_robot": True}
+    stored.path_frequency_refresh(spark, write_shop(tmp_path / "a", shop_events=[event(1)]), target)
+    grown = write_shop(tmp_path / "b", shop_events=[event(1), event(2)], visitor_labels=[robot])
+    with pytest.raises(ValueError, match="first load has changed"):
+        stored.path_frequency_exclusions(spark, grown, target)
+
+
+@pytest.mark.parametrize("name", ["user_product_counts_merge", "path_frequency_refresh"])
+def test_a_small_delivery_writes_a_small_part_of_a_large_store(spark, large_shop, tmp_path, name):
+    batches = pq.read_table(f"{large_shop}/shop_event_batches.parquet").sort_by("batch_day")
+    shop, target = str(tmp_path), str(tmp_path / "store")
+    (tmp_path / "shop_events.parquet").symlink_to(f"{large_shop}/shop_events.parquet")
+    pq.write_table(batches[:0], tmp_path / "shop_event_batches.parquet")
+    QUERIES[name](spark, shop, target)
+
+    pq.write_table(batches[:200], tmp_path / "shop_event_batches.parquet")
+    with files_written(target) as written:
+        result = QUERIES[name](spark, shop, target)
+
+    assert 0 < sum(written.values()) < 0.05 * result.count()
+    assert_matches_sql(result, shop, statement_for(name))
+
+
+def values_in_any_file(root, column):
+    tables = (pq.ParquetFile(file).read() for file in rows_by_file(root))
+    return {row.get(column) for table in tables for row in table.to_pylist()}
+
+
+def test_erased_users_are_in_no_stored_file(spark, odd_shop, tmp_path, sliced):
+    result = stored.erase_users(spark, odd_shop, str(tmp_path))
+    assert_matches_sql(result, odd_shop, stored_sql.ERASE_USERS)
+    assert values_in_any_file(tmp_path, "user_id") == {None, "", "u1", "u3"}
+
+
+def test_erasure_follows_sign_ins_survives_a_stop_and_is_not_undone(spark, tmp_path):
+    loaded = [
+        event(1, product="before", user=""),
+        event(2, product="own", user="gone"),
+        event(3, "search"),
+        event(4, product="theirs", user="stays"),
+    ]
+    target, requests = str(tmp_path / "store"), [{"request_id": 0, "user_id": "gone"}]
+    shop = write_shop(tmp_path / "a", shop_events=loaded, erasure_requests=requests)
+    stored.user_product_counts_merge(spark, shop, target)
+    with stopped_at_commit(2), pytest.raises(Stopped):
+        stored.erase_users(spark, shop, target)
+    with pytest.warns(UserWarning, match="folders of earlier runs"):
+        stored.erase_users(spark, shop, target)
+
+    # The old input is gone by now, and one erased event is sent again.
+    again = delivered(1, loaded[1], event(5, CARTED, "theirs"))
+    later = write_shop(tmp_path / "b", shop_event_batches=again)
+    assert dict(tuples(stored.path_frequency_refresh(spark, later, target))) == {
+        "[theirs, shoe] -> [theirs, shoe, Cart]": 1
+    }
+    counters = stored.user_product_counts_merge(spark, later, target)
+    assert tuples(counters) == [("stays", "theirs", 0, 1, 0, 0)]
+
+
+@pytest.mark.filterwarnings("ignore:.*folders of earlier runs")
+def test_expiring_in_stages_equals_a_recount(spark, odd_shop, tmp_path):
+    first_load = write_shop(tmp_path / "a", shop_events=odd_tables(seed=1)["shop_events"])
+    target = str(tmp_path / "store")
+    stored.expire_old_events(spark, first_load, target, START + timedelta(days=12, seconds=2))
+    result = stored.expire_old_events(spark, odd_shop, target)
+    assert_matches_sql(result, odd_shop, stored_sql.EXPIRE_OLD_EVENTS)
+
+
+def test_a_delivery_extends_expired_views_but_cannot_change_them(spark, tmp_path):
+    loaded = [event(1, CARTED, "old", section="Old"), event(2, product="open", section="Old")]
+    batch = delivered(1, event(2, minute=30), event(3), event(20, CARTED, "new"))
+    shop = write_shop(tmp_path / "shop", shop_events=loaded, shop_event_batches=batch)
+    target = str(tmp_path / "store")
+
+    result = stored.expire_old_events(spark, shop, target, START + timedelta(minutes=10))
+
+    assert set(tuples(result.select("seq", "path"))) == {
+        (20, None),
+        (None, "[old, shoe, Cart]"),
+        (None, "[open, shoe] -> [new, shoe, Cart]"),
+    }
+    assert sorted(tuples(Store(spark, target).read(ledger.QUARANTINE)[["seq"]])) == [(2,), (3,)]
+    assert "Old" not in values_in_any_file(target, "section")
+
+
+def test_a_one_day_backfill_filters_every_scan_by_time(spark, odd_shop):
+    day = date(2025, 3, 15)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 999}), plans_written() as plans:
+        stored.daily_path_backfill(spark, odd_shop, first_day=day, last_day=day)
+    scans = [line for plan in plans for line in plan.splitlines() if "shop_events.parquet" in line]
+    assert len(scans) == 3
+    assert all(re.search(r"PushedFilters: .*Than(OrEqual)?\(received_at", scan) for scan in scans)
+
+
 def test_backfilling_in_ranges_equals_one_run(spark, odd_shop, tmp_path, sliced):
     target = str(tmp_path)
     stored.daily_path_backfill(spark, odd_shop, target, first_day=date(2025, 3, 15))

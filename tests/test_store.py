@@ -1,6 +1,7 @@
 """Stored tables and scratch space."""
 
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,9 +9,16 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pytest
 
+from shoptrail.operators import merge
 from shoptrail.operators.merge import merge_counts, read_counts
 from shoptrail.sources import store as store_module
-from shoptrail.sources.scratch import materialize, scratch_scope, shared_folder
+from shoptrail.sources.scratch import (
+    leaves_only_its_result,
+    materialize,
+    next_pass,
+    scratch_scope,
+    shared_folder,
+)
 from shoptrail.sources.store import NULL_PARTITION, Store, Table
 from tests.support.compare import tuples
 from tests.support.spark import settings
@@ -68,17 +76,48 @@ def test_a_partition_is_compacted_after_many_appends(spark, tmp_path, monkeypatc
     assert len(store.read(NUMBERS).inputFiles()) <= 2
 
 
-@pytest.mark.parametrize(("merge_every", "stored_rows"), [(1, [2, 1, 2, 1]), (3, [2, 3, 4, 1])])
+def test_small_appends_are_compacted_without_a_large_older_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 3)
+    store, files = Store(spark, str(tmp_path)), []
+    for start, stop in pairwise([0, *range(9000, 9005)]):
+        store.write(NOTES, spark.range(start, stop))
+        store.commit()
+        files.append(set(store.read(NOTES).inputFiles()))
+    assert ids(store, NOTES) == list(range(9004))
+    assert files[0] < files[-1] and len(files[-1]) == 3
+
+
+def test_a_run_reclaims_what_it_replaced_and_never_an_earlier_runs_files(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store_module, "GRACE_COMMITS", 1)
+
+    def replace_all(store):
+        store.write(NUMBERS, numbers(spark, 0, 1), replacing=["0"])
+        store.commit()
+        return local(store.read(NUMBERS).inputFiles()[0])
+
+    files = [replace_all(Store(spark, str(tmp_path)))]
+    store = Store(spark, str(tmp_path))
+    files += [replace_all(store) for _ in range(3)]
+    assert [file.exists() for file in files] == [True, False, True, True]
+    store.reclaim()
+    assert [file.exists() for file in files] == [True, False, False, True]
+    assert [local(folder) for folder in store.unused_folders()] == [files[0].parent]
+
+
+@pytest.mark.parametrize(("share", "stored_rows"), [(0.5, [2, 3, 2, 4]), (9, [2, 3, 4, 6])])
 def test_counts_read_the_same_however_often_they_are_merged(
-    spark, tmp_path, merge_every, stored_rows
+    spark, tmp_path, monkeypatch, share, stored_rows
 ):
-    table = Table("counts", "key string, count bigint", bucket_by=("key",))
+    monkeypatch.setattr(merge, "MAX_CHANGE_SHARE", share)
+    table = Table("counts", "key string, count bigint", bucket_by=("key",), counts=("count",))
     with settings(spark, {store_module.BUCKETS_SETTING: 1}):
         store, expected = Store(spark, str(tmp_path)), Counter()
     batches = [{"a": 1, "b": 2}, {"a": -1}, {"c": 5}, {"b": 1, "c": -5}]
     for batch, size in zip(batches, stored_rows):
         changes = spark.createDataFrame(pa.table({"key": [*batch], "count": [*batch.values()]}))
-        merge_counts(store, table, changes, merge_every=merge_every)
+        merge_counts(store, table, changes)
         store.commit()
         expected.update(batch)
         assert sorted(tuples(read_counts(store, table))) == sorted((+expected).items())
@@ -95,13 +134,30 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     lasting = local(materialize(spark.range(1)).inputFiles()[0])
-    with scratch_scope(spark):
+    with scratch_scope():
         passing = local(materialize(spark.range(1)).inputFiles()[0])
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
     assert local(shared_folder(spark)) in set(lasting.parents) & set(passing.parents)
 
 
+def test_a_job_of_many_passes_leaves_its_input_and_its_result(spark):
+    given = materialize(spark.range(1))
+    scratch = local(given.inputFiles()[0]).parents[1]
+    before = set(scratch.iterdir())
+
+    @leaves_only_its_result
+    def job():
+        state = materialize(given)
+        for _ in range(3):
+            state = next_pass(state.selectExpr("id + 1 AS id"), state)
+            assert len(set(scratch.iterdir()) - before) == 1
+        return state.union(given)
+
+    assert sorted(tuples(job())) == [(0,), (3,)]
+    assert len(set(scratch.iterdir()) ^ before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,9 +12,11 @@ from shoptrail.sources.store import Store
 from shoptrail.streaming.ingest import LOGGED_EVENTS, QUARANTINE, log_ingester
 from shoptrail.streaming.job import stream_lines
 from shoptrail.streaming.timelines import FILED_EVENTS
+from shoptrail.streaming.visits import SESSIONS
 from tests.support.compare import assert_matches_sql, statement_for, tuples
 from tests.support.shops import CARTED, ORDERED, event, odd_tables, write_rows
 from tests.support.stops import stopped_at_commit
+from tests.support.stores import files_written, partitions_read
 
 STREAMS = [name for name, query in QUERIES.items() if query.__module__ == streams.__name__]
 OVER_LINES = ("stream_ingest_log", "stream_user_product_counts")
@@ -62,27 +65,60 @@ def test_paths_of_hot_visitors_in_any_order_of_arrival(tmp_path, arrive, catch_u
     assert_matches_sql(result, tmp_path, statement_for("stream_path_frequency"))
 
 
-def test_an_old_open_run_is_extended_without_reading_old_days(arrive, catch_up, monkeypatch):
+def test_an_old_open_run_is_extended_without_reading_old_days(arrive, catch_up):
     arrive([event(1, CARTED, "p0"), event(2, product="p1")])
     catch_up(streams.stream_path_frequency)
 
-    days_read, read = [], Store.read
-
-    def watched(store, table, partitions=None):
-        if table == FILED_EVENTS:
-            days_read.append(partitions)
-        return read(store, table, partitions)
-
-    monkeypatch.setattr(Store, "read", watched)
     arrive([event(3, CARTED, "p2", minute=90 * DAY)])
+    with partitions_read(FILED_EVENTS) as days_read:
+        counts = dict(tuples(catch_up(streams.stream_path_frequency)))
 
-    assert dict(tuples(catch_up(streams.stream_path_frequency))) == {
-        "[p0, shoe, Cart]": 1,
-        "[p1, shoe] -> [p2, shoe, Cart]": 1,
-    }
+    assert counts == {"[p0, shoe, Cart]": 1, "[p1, shoe] -> [p2, shoe, Cart]": 1}
     assert days_read == [set()]
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "days"),
+    [
+        ("stream_path_frequency", FILED_EVENTS, {"2025-03-10", "2025-03-11"}),
+        ("stream_finished_paths", FILED_EVENTS, {"2025-03-10", "2025-03-11"}),
+        ("stream_visitor_sessions", SESSIONS, {"2025-03-10"}),
+    ],
+)
+def test_a_very_late_event_touches_only_the_days_that_it_can_reach(
+    tmp_path, arrive, catch_up, name, table, days
+):
+    arrive([event(n, CARTED, visitor="ab"[n % 2], minute=n // 2 * DAY) for n in range(40)])
+    catch_up(QUERIES[name])
+
+    arrive([event(99, minute=2 * DAY + 5)])
+    with partitions_read(table) as days_read, files_written(tmp_path / "state") as written:
+        result = catch_up(QUERIES[name])
+
+    assert_matches_sql(result, tmp_path, statement_for(name))
+    assert days_read[0] == days
+    assert {file.parent.name[-10:] for file in written if "_day=" in file.parent.name} <= days
+    assert sum(written.values()) <= 5
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_user_product_counts", "stream_path_frequency", "stream_recently_viewed"]
+)
+def test_a_small_batch_writes_a_small_part_of_a_large_store(large_shop, tmp_path, catch_up, name):
+    table = f"{'event_lines' if name in OVER_LINES else 'shop_events'}.parquet"
+    rows, folder = pq.read_table(f"{large_shop}/{table}"), tmp_path / table
+    folder.mkdir()
+    pq.write_table(rows[:-200], folder / "first.parquet")
+    catch_up(QUERIES[name])
+
+    pq.write_table(rows[-200:], folder / "second.parquet")
+    with files_written(tmp_path / "state") as written:
+        result = catch_up(QUERIES[name])
+
+    assert 0 < sum(written.values()) < 0.05 * result.count()
+    assert_matches_sql(result, tmp_path, statement_for(name))
+
+
 def test_a_published_path_is_withdrawn_when_a_late_view_reopens_it(arrive, catch_up):
     def published():
         return tuples(catch_up(streams.stream_finished_paths).select("ending", "path"))
