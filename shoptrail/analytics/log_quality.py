@@ -1,5 +1,7 @@
 """What is wrong with the log: faulty lines, drift, late arrivals, outages and wrong types."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from shoptrail.operators.filters import with_ids, with_time
 from shoptrail.operators.measures import max_before
 from shoptrail.operators.paths import VISITOR
 from shoptrail.operators.timeline import Timeline
+from shoptrail.session import under_settings
 from shoptrail.sources.scratch import materialize
 
 # The faults that make a line unusable for paths. The others are read with a default.
@@ -67,8 +70,9 @@ def profile_schema(lines: DataFrame) -> DataFrame:
     Fields are the top-level keys and those directly inside ``properties``. Lines that are not
     exactly one JSON object are ignored.
     """
+    spark = lines.sparkSession
     # Lets the last of two equal keys win, as it does when events are decoded.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    lines = under_settings(lines, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
     def typed_keys(values: Column, prefix: str) -> Column:
         typed = F.transform(
@@ -90,7 +94,7 @@ def profile_schema(lines: DataFrame) -> DataFrame:
         F.when(_json_type(name) == "string", name.cast("string")).alias("event"),
         F.concat(typed_keys(top, ""), typed_keys(properties, "properties.")).alias("fields"),
     ).count()
-    return (
+    profile = (
         shapes.select("file_name", "event", "count", F.inline(F.array_distinct("fields")))
         .groupBy("event", "field", "json_type")
         .agg(
@@ -99,6 +103,7 @@ def profile_schema(lines: DataFrame) -> DataFrame:
             F.max("file_name").alias("last_file"),
         )
     )
+    return materialize(profile, spark)
 
 
 def measure_lateness(events: DataFrame) -> DataFrame:
@@ -125,23 +130,38 @@ def measure_lateness(events: DataFrame) -> DataFrame:
     return late.join(behind, "event_day")
 
 
-def unusual_hours(events: DataFrame, min_score: float = 4.0) -> DataFrame:
+def unusual_hours(
+    events: DataFrame,
+    min_score: float = 4.0,
+    first_hour: datetime | None = None,
+    last_hour: datetime | None = None,
+) -> DataFrame:
     """The hours with far more or fewer events of a kind than is ``usual`` at that time of day.
 
     These are outages of the tracker, or floods that will distort the counts. ``usual`` is the
     median over all days in the log, where a silent hour counts as 0. ``score`` is the distance from
     it in standard deviations. These are estimated from the median distance, so that the unusual
     hours do not hide each other, but are no less than what chance alone would cause.
+
+    Every hour from ``first_hour`` to ``last_hour`` is judged, by default from that of the first
+    event to that of the last. Name the present hour to learn of an outage that has not ended.
     """
     hourly = materialize(
         with_time(events).groupBy("kind", period_number("received_at", HOUR).alias("hour")).count()
     )
     kinds = hourly.select(F.collect_set("kind")).scalar()
     hour_of_day = F.pmod("hour", F.lit(24))
+
+    def bound(given: datetime | None, logged: Column) -> Column:
+        return F.coalesce(period_number(F.lit(given).cast("timestamp"), HOUR), logged)
+
     calendar = (
-        hourly.select((F.col("hour") - hour_of_day).alias("midnight"))
-        .distinct()
-        .select(F.explode(F.sequence("midnight", F.col("midnight") + 23)).alias("hour"))
+        hourly.select(bound(first_hour, F.min("hour")), bound(last_hour, F.max("hour")))
+        .toDF("first", "last")
+        .where("first <= last")
+        .selectExpr("last", "explode(sequence(first, last, 24L)) AS start")
+        .repartition("start")
+        .selectExpr("explode(sequence(start, least(start + 23, last))) AS hour")
         .withColumn("kinds", kinds)
         .select("hour", F.explode("kinds").alias("kind"))
     )

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import CART, ORDER, OTHER, VIEW, empty_as_null, is_kind, moment
+from shoptrail.functions.events import CART, ORDER, OTHER, VIEW, empty_as_null, is_kind
 from shoptrail.functions.times import VISIT_TIMEOUT, micros, micros_between
 from shoptrail.operators.filters import with_time
 from shoptrail.operators.measures import count_before, previous_row
@@ -75,23 +75,79 @@ def summarize_sessions(events: DataFrame, timeout: timedelta = VISIT_TIMEOUT) ->
     """One row per visit: a stretch of a visitor's timeline with no pause as long as ``timeout``.
 
     ``entry_section`` is the visit's first section and ``user_id`` its last non-empty user.
+
+    The events are read and shuffled once. A hot visitor's visits are totalled inside each slice of
+    its timeline, and only the first and last of each slice are then joined with their neighbours.
     """
     timed = with_time(events)
     timeline = Timeline(timed, VISITOR)
-    opens = previous_row("received_at").then(
-        lambda previous: previous.isNull()
-        | (micros_between(previous.received_at, "received_at") >= micros(timeout))
+    frames = timeline.frames
+    pause = micros_between(F.lag("received_at").over(frames.ordered), "received_at")
+    numbered = (
+        timeline.sliced(timed)
+        .withColumn("opens", F.coalesce(pause >= micros(timeout), F.lit(True)))
+        .withColumn("session_no", F.count_if("opens").over(frames.ordered))
+        .withColumn("viewed", F.when(is_kind(VIEW), empty_as_null("product_id")))
     )
-    numbered = timeline.scan(
-        timeline.scan(timed, opens=opens), earlier_visits=count_before(F.col("opens"))
+    totals = [
+        *visit_totals(),
+        F.count_distinct("viewed").alias("products_viewed"),
+        F.min(_placed(F.col("section"))).alias("entry_section"),
+        F.max(_placed(empty_as_null("user_id"))).alias("user_id"),
+    ]
+    values = {name: F.col(name)["value"] for name in ("entry_section", "user_id")}
+    if not timeline.hot_keys:
+        return numbered.groupBy(*VISITOR, "session_no").agg(*totals).withColumns(values)
+
+    ends = F.col("session_no").isin(F.lit(1), F.max("session_no").over(frames.whole))
+    parts = (
+        numbered.withColumn("at_edge", F.isnotnull(timeline.slice_column) & ends)
+        # Parts that may be joined keep their products apart, so that none is counted twice.
+        .withColumn("product", F.when(F.col("at_edge"), F.col("viewed")))
+        .groupBy(*timeline.partition, "session_no", "at_edge", "product")
+        .agg(*totals)
+        .withColumnRenamed(timeline.slice_column, "slice")
     )
+    return _join_slices(materialize(parts), timeout).withColumns(values)
 
-    session_no = F.col("earlier_visits") + F.col("opens").cast("long")
-    user = empty_as_null("user_id")
-    viewed = F.when(is_kind(VIEW), empty_as_null("product_id"))
-    return numbered.groupBy("anonymous_id", session_no.alias("session_no")).agg(
-        *visit_totals(),
-        F.count_distinct(viewed).alias("products_viewed"),
-        F.min_by("section", F.when(F.col("section").isNotNull(), moment())).alias("entry_section"),
-        F.max_by(user, F.when(user.isNotNull(), moment())).alias("user_id"),
+
+def summed_visit_totals() -> list[Column]:
+    """Aggregates: the :func:`visit_totals` of a visit, from those of its parts."""
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *(F.sum(name).alias(name) for name in ("events", "views", "carts", "orders")),
+    ]
+
+
+def _placed(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct(*TIME_ORDER, value.alias("value")))
+
+
+def _join_slices(parts: DataFrame, timeout: timedelta) -> DataFrame:
+    """Number visits across slices. The sample bounds the slices, so their offsets are broadcast."""
+    in_order = Window.partitionBy(*VISITOR).orderBy("slice")
+    continues = micros_between(F.lag("ended_at").over(in_order), "started_at") < micros(timeout)
+    earlier = F.sum("visits").over(in_order) - F.col("visits")
+    offsets = (
+        parts.where("at_edge")
+        .groupBy(*VISITOR, "slice")
+        .agg(*summed_visit_totals(), F.max("session_no").alias("visits"))
+        .withColumn("continues", continues)
+        .select("slice", (earlier - F.count_if("continues").over(in_order)).alias("offset"))
+    )
+    offsets = F.broadcast(parts.sparkSession.createDataFrame(offsets.toArrow()))
+    numbered = parts.join(offsets, "slice", "left").withColumn(
+        "session_no", F.col("session_no") + F.zeroifnull("offset")
+    )
+    joined = (
+        numbered.where("at_edge")
+        .groupBy(*VISITOR, "session_no")
+        .agg(
+            *summed_visit_totals(),
+            F.count_distinct("product").alias("products_viewed"),
+            F.min("entry_section").alias("entry_section"),
+            F.max("user_id").alias("user_id"),
+        )
     )
+    return joined.unionByName(numbered.where(~F.col("at_edge")).select(*joined.columns))

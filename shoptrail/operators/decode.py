@@ -1,5 +1,6 @@
 """Decoding of raw log lines into events."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import event_kind
 from shoptrail.functions.times import parse_instant
-from shoptrail.operators.once import computed_once
 
 STRICT = "strict"
 LENIENT = "lenient"
@@ -15,7 +15,7 @@ ERROR_MODES = (STRICT, LENIENT)
 
 # The tracker's JSON keys. All are read as text, so no value can have the wrong type.
 _ENVELOPE_FIELDS = "anonymousId: string, userId: string, receivedAt: string, event: string"
-_PROPERTIES_TYPE = "struct<product_id: string, product_type: string, section: string>"
+_PROPERTIES = ("product_id", "product_type", "section")
 
 # The keys without which a line plays no part in the path count, and in the counters.
 PATH_KEYS = ("section",)
@@ -26,7 +26,12 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_END_MARK = "shoptrail_end_of_line"
+
+# Random, so that no line can imitate it.
+_END_MARK = f"end_{uuid.uuid4().hex[:16]}"
+
+# The ways in which a JSON string can start with a bracket.
+_BRACKET_STRINGS = ('"[', '"\\u005b', '"\\u005B')
 
 
 def check_error_mode(on_error: str) -> None:
@@ -40,22 +45,39 @@ def is_blank() -> Column:
     return F.trim("line") == ""
 
 
-def parse_lines(lines: DataFrame, on_error: str = LENIENT) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, on_error: str = LENIENT, more_properties: Sequence[str] = ()
+) -> DataFrame:
     """Add ``record``: the known keys as text, or null unless the line is exactly one JSON object.
 
     In strict mode a line that is neither such an object nor blank stops the job.
+
+    As text, a string that starts with a bracket reads like an array. The rare lines that may have
+    one are parsed again without those brackets, as ``masked``, so that :func:`is_array` can tell.
     """
     check_error_mode(on_error)
-    # The second parse runs only if the first fails, as it does when `properties` is no object.
-    nothing = F.lit(None).cast(_PROPERTIES_TYPE)
-    attempts = [
-        _sole_object(f"{_ENVELOPE_FIELDS}, properties: {_PROPERTIES_TYPE}"),
-        _let(_sole_object(_ENVELOPE_FIELDS), lambda rest: rest.withField("properties", nothing)),
-    ]
+    fields = ", ".join(f"{name}: string" for name in (*_PROPERTIES, *more_properties))
+    nothing = F.lit(None).cast(f"struct<{fields}>")
+
+    def parsed(text: Column) -> Column:
+        # The second parse runs only if the first fails, as it does when `properties` is no object.
+        envelope = _sole_object(text, _ENVELOPE_FIELDS)
+        return F.coalesce(
+            _sole_object(text, f"{_ENVELOPE_FIELDS}, properties: struct<{fields}>"),
+            _let(envelope, lambda rest: rest.withField("properties", nothing)),
+        )
+
+    line = masked_line = F.col("line")
+    for start in _BRACKET_STRINGS:
+        masked_line = F.replace(masked_line, F.lit(start), F.lit('"_'))
+    masked = F.when(line.contains('"[') | line.contains('"\\u005'), parsed(masked_line))
+    record = parsed(line)
     if on_error == STRICT:
         problem = F.format_string("Not a JSON object in %s: %s", "file_name", "line")
-        attempts.append(F.when(~is_blank(), F.raise_error(problem)))
-    return computed_once(lines, "record", F.coalesce(*attempts))
+        record = F.coalesce(record, F.when(~is_blank(), F.raise_error(problem)))
+    # Behind a generator, the parse is not repeated in each filter that Spark pushes down.
+    both = F.struct(record.alias("record"), masked.alias("masked"))
+    return lines.select("*", F.inline(F.array(both)))
 
 
 def raw_field(path: str) -> Column:
@@ -64,19 +86,13 @@ def raw_field(path: str) -> Column:
 
 
 def is_array(path: str) -> Column:
-    """Whether a key of a parsed line holds a JSON array.
+    """Whether a key of a parsed line holds a JSON array."""
+    return F.expr(f"startswith(coalesce(masked.{path}, record.{path}), '[') IS TRUE")
 
-    A string that starts with a bracket, plain or escaped, reads like an array. Only the rare lines
-    that may have such a string are parsed again, with types, to tell the two apart.
-    """
-    return F.expr(
-        rf"""CASE
-            WHEN startswith(record.{path}, '[') IS NOT TRUE THEN false
-            WHEN NOT contains(line, '"[') AND NOT contains(line, r'"\u005') THEN true
-            ELSE schema_of_variant(try_variant_get(try_parse_json(line), '$.{path}'))
-                IS DISTINCT FROM 'STRING'
-        END"""
-    )
+
+def single_value(path: str) -> Column:
+    """The text of a key of a parsed line, or null if it holds an array."""
+    return F.when(~is_array(path), raw_field(path))
 
 
 def event_columns() -> list[Column]:
@@ -85,21 +101,17 @@ def event_columns() -> list[Column]:
     Numbers, booleans and objects read as their text. An array reads as null, except that an array
     of product ids fills ``product_ids``.
     """
-
-    def single(path: str) -> Column:
-        return F.when(~is_array(path), raw_field(path))
-
     listed = F.from_json(raw_field("properties.product_id"), "array<string>")
     return [
         F.col("line_id").alias("seq"),
-        single("anonymousId").alias("anonymous_id"),
-        single("userId").alias("user_id"),
+        single_value("anonymousId").alias("anonymous_id"),
+        single_value("userId").alias("user_id"),
         parse_instant(raw_field("receivedAt")).alias("received_at"),
-        single("event").alias("event"),
-        single("properties.product_id").alias("product_id"),
+        single_value("event").alias("event"),
+        single_value("properties.product_id").alias("product_id"),
         F.when(is_array("properties.product_id"), listed).alias("product_ids"),
-        single("properties.product_type").alias("product_type"),
-        single("properties.section").alias("section"),
+        single_value("properties.product_type").alias("product_type"),
+        single_value("properties.section").alias("section"),
         event_kind(raw_field("event")).alias("kind"),
     ]
 
@@ -129,12 +141,12 @@ def typed_object() -> Column:
     Spark rejects an object that repeats a key, unless ``spark.sql.variant.allowDuplicateKeys`` is
     set.
     """
-    parsed = F.try_parse_json(_marked_line())
+    parsed = F.try_parse_json(_marked(F.col("line")))
     items = F.try_variant_get(parsed, "$.items", "array<map<string, variant>>")
     return _let(items, lambda both: F.when(F.map_contains_key(F.get(both, 1), _END_MARK), both[0]))
 
 
-def _sole_object(fields: str) -> Column:
+def _sole_object(line: Column, fields: str) -> Column:
     schema = f"items array<struct<{_END_MARK}: string, {fields}>>, unreadable string"
 
     def sole_item(parsed: Column) -> Column:
@@ -142,16 +154,16 @@ def _sole_object(fields: str) -> Column:
         intact = F.isnull(parsed.unreadable) & F.isnotnull(F.get(items, 1)[_END_MARK])
         return F.when(intact, F.get(items, 0))
 
-    return _let(F.from_json(_marked_line(), schema, _STANDARD_JSON), sole_item)
+    return _let(F.from_json(_marked(line), schema, _STANDARD_JSON), sole_item)
 
 
-def _marked_line() -> Column:
+def _marked(line: Column) -> Column:
     """The line as the first item of a list whose second is an end mark.
 
     Spark's parsers stop after the first value, so they would accept two lines that were glued
     together. With anything after the line's first value, the mark is not found in its place.
     """
-    return F.concat(F.lit('{"items":['), "line", F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    return F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END_MARK}":""}}]}}'))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -1,4 +1,7 @@
-"""Queries over the raw log. They drop bad lines, unless ``on_error`` is ``strict``."""
+"""Queries over the raw log. They drop bad lines, unless ``on_error`` is ``strict``.
+
+``data_dir`` is the folder of tables, or else a file, folder or pattern of JSON-lines text.
+"""
 
 from collections.abc import Sequence
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import log_jobs
 from shoptrail.analytics.log_quality import profile_schema
+from shoptrail.analytics.searches import decode_searches, paths_after_searches
 from shoptrail.analytics.visits import group_events
 from shoptrail.functions import render
 from shoptrail.maintenance.ingest import ingest_log, validate_log
@@ -24,7 +28,7 @@ from shoptrail.operators.steps import numbered_steps
 from shoptrail.operators.timeline import Timeline
 from shoptrail.sources.scratch import materialize, scratch_path
 from shoptrail.sources.sinks import read_numbered_report, write_report
-from shoptrail.sources.tables import read_lines, table_path
+from shoptrail.sources.tables import locate_log, read_lines
 
 
 def product_path_frequency(
@@ -53,14 +57,9 @@ def view_led_path_report(
 
 def run_log_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the three jobs above, write their results and say how much each wrote."""
-    return log_jobs.run_jobs(
-        spark,
-        table_path(data_dir, "event_lines"),
-        target or scratch_path(spark, "results"),
-        list(log_jobs.JOBS),
-        LENIENT,
-        "parquet",
-    )
+    path, log_format = locate_log(spark, data_dir)
+    target = target or scratch_path(spark, "results")
+    return log_jobs.run_jobs(spark, path, target, list(log_jobs.JOBS), LENIENT, log_format)
 
 
 def ingest_event_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -137,6 +136,11 @@ def user_product_report(spark: SparkSession, data_dir: str, target: str | None =
     return write_report(records, target or scratch_path(spark, "report"))
 
 
+def search_term_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the paths and cart adds that follow each search term."""
+    return paths_after_searches(decode_searches(read_lines(spark, data_dir)))
+
+
 def _events(
     spark: SparkSession, data_dir: str, on_error: str = LENIENT, needed: Sequence[str] = ()
 ) -> DataFrame:

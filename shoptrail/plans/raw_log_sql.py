@@ -140,3 +140,17 @@ VIEW_LED_PATH_FREQUENCY = f"""WITH {LOG_EVENTS}, {paths_of(keep="true")}
 SELECT {path_text()} AS path, count(*) AS frequency FROM paths WHERE views > 0 GROUP BY route"""
 
 USER_PRODUCT_REPORT = f"SELECT record AS line FROM ({USER_PRODUCT_COUNTS})"
+
+SEARCH_TERM_PATHS = f"""WITH {LOG_EVENTS}, {paths_of(keep="true")},
+searches AS (
+    SELECT seq AS search, CASE WHEN json_type(doc, '$.properties.query') <> 'ARRAY'
+        THEN doc ->> '$.properties.query' END AS term
+    FROM ordered WHERE event = 'search_submitted'),
+latest AS (
+    SELECT seq AS path_id, last_value(CASE event WHEN 'search_submitted' THEN seq END IGNORE NULLS)
+        OVER (PARTITION BY anonymous_id ORDER BY received_at, seq) AS search
+    FROM ordered)
+SELECT term, count(DISTINCT search) AS searches, count(path_id) AS paths,
+    count(*) FILTER (carted) AS cart_adds, count(DISTINCT search) FILTER (carted) AS carted_searches
+FROM searches LEFT JOIN (SELECT * FROM paths JOIN latest USING (path_id)) USING (search)
+GROUP BY term"""

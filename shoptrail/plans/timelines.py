@@ -1,5 +1,7 @@
 """Queries about the order and the health of events: timelines, visits, copies and faults."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import log_quality, visits
@@ -32,9 +34,15 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_quality.measure_lateness(read_events(spark, data_dir))
 
 
-def traffic_anomalies(spark: SparkSession, data_dir: str, min_score: float = 4.0) -> DataFrame:
+def traffic_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    min_score: float = 4.0,
+    first_hour: datetime | None = None,
+    last_hour: datetime | None = None,
+) -> DataFrame:
     """Find the hours in which the tracker fell silent or flooded the log."""
-    return log_quality.unusual_hours(read_events(spark, data_dir), min_score)
+    return log_quality.unusual_hours(read_events(spark, data_dir), min_score, first_hour, last_hour)
 
 
 def catalog_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,10 @@ timed AS (
     SELECT kind, date_trunc('hour', received_at) AS hour_start, seq
     FROM events WHERE received_at IS NOT NULL),
 calendar AS (
-    SELECT midnight + to_hours(hour) AS hour_start, kind
-    FROM (SELECT DISTINCT hour_start::DATE::TIMESTAMP AS midnight FROM timed),
-        (SELECT DISTINCT kind FROM timed), range(24) AS hours(hour)),
+    SELECT * FROM (SELECT DISTINCT kind FROM timed), (
+        SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR))
+            AS hour_start
+        FROM timed)),
 compared AS (
     SELECT hour_start, kind, count(seq) AS events,
         median(count(seq)) OVER (PARTITION BY kind, hour(hour_start)) AS usual

@@ -1,6 +1,8 @@
 """The Spark session. The command line starts one here; library users bring their own."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,3 +38,17 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def under_settings(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same rows in a copy of their session with other settings. The original is untouched."""
+    spark, name = rows.sparkSession, f"shoptrail_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    rows.createGlobalTempView(name)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
