@@ -6,8 +6,10 @@ common, two similar sets must share one of their first few products, so only tho
 Detection", 2008). A small bitmap of each set rejects most chance meetings inside that join.
 
 A crowd of alike users would still make the join quadratic. So users first try just their
-neighbours in a sorted order, which satisfies nearly everyone in a crowd. Only those still short
-of matches go through the full join, which finds every match they have.
+neighbours in a sorted order, which satisfies nearly everyone in a crowd. Those still short
+of matches are compared with everybody under their quiet products. Under a crowded product they meet
+their neighbours in several MinHash orders, in which users who share further products lie together.
+So each user and product costs a bounded number of comparisons, however many users there are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +17,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_kind
 from shoptrail.operators.filters import with_ids
-from shoptrail.operators.measures import count_before, next_rows
+from shoptrail.operators.measures import count_before, max_before, next_rows
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.operators.skew import HotKeys, lookup, salted_join
+from shoptrail.operators.skew import lookup
 from shoptrail.operators.timeline import Timeline
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import leaves_only_its_result, materialize
 
 _BITMAP_WORDS = ("bits_0", "bits_1")
 _USER = ("user_id", "size", "remaining", *_BITMAP_WORDS)
@@ -28,32 +30,56 @@ _USER = ("user_id", "size", "remaining", *_BITMAP_WORDS)
 _SLACK = 1e-9
 
 
+@leaves_only_its_result
 def similar_users(
-    events: DataFrame, min_products: int = 3, min_jaccard: float = 0.4, count: int = 5
+    events: DataFrame,
+    min_products: int = 3,
+    min_jaccard: float = 0.4,
+    count: int = 5,
+    crowd: int = 256,
+    orders: int = 12,
 ) -> DataFrame:
-    """``count`` matches for each user, or all there are, each with its exact ``jaccard``.
+    """Up to ``count`` matches for each user, each with its exact ``jaccard``.
 
     Two users match if both viewed ``min_products`` or more and their similarity reaches
     ``min_jaccard``. Where there are more than ``count``, those listed need not be the closest.
+
+    A match can be missed only if the rarest product that the two share has more than ``crowd``
+    users. Each of the ``orders`` then finds it with a chance of about one in three.
     """
     views = with_ids(events, "user_id", "product_id").where(is_kind(VIEW))
     viewed = materialize(views.select("user_id", "product_id").distinct())
-    prefixes = materialize(_prefixes(viewed, min_products, min_jaccard))
+    prefixes = materialize(_prefixes(viewed, min_products, min_jaccard, orders))
 
-    nearby = materialize(_verified(_neighbours(prefixes, min_jaccard, count), viewed, min_jaccard))
+    candidates = _neighbours(prefixes, ["product_id"], [], min_jaccard, count)
+    nearby = materialize(_verified(candidates, viewed, min_jaccard))
     satisfied = nearby.groupBy("user_id").count().where(F.col("count") >= count)
-    seeking = materialize(lookup(prefixes, satisfied, "user_id", how="left_anti"))
-    exhaustive = _verified(_all_candidates(seeking, prefixes, min_jaccard), viewed, min_jaccard)
 
-    matches = lookup(nearby, satisfied, "user_id", how="left_semi").unionByName(exhaustive)
+    def seeking(rows: DataFrame) -> DataFrame:
+        return lookup(rows, satisfied, "user_id", how="left_anti")
+
+    crowded = materialize(prefixes.groupBy("product_id").count().where(F.col("count") > crowd))
+    quiet = prefixes.join(crowded, "product_id", "left_anti")
+    reordered = (
+        prefixes.join(crowded, "product_id", "left_semi")
+        .select("*", F.posexplode("signature").alias("order", "first"))
+        .withColumn("second", F.get("signature", (F.col("order") + 1) % orders))
+    )
+    further = _all_candidates(seeking(quiet), quiet, min_jaccard).unionByName(
+        seeking(
+            _neighbours(reordered, ["product_id", "order"], ["first", "second"], min_jaccard, count)
+        )
+    )
+    matches = nearby.unionByName(_verified(further, viewed, min_jaccard)).distinct()
     closest_first = [F.desc("jaccard"), "other_user"]
     return top_per_group(matches, ["user_id"], closest_first, count).drop("rank")
 
 
-def _prefixes(viewed: DataFrame, min_products: int, min_jaccard: float) -> DataFrame:
+def _prefixes(viewed: DataFrame, min_products: int, min_jaccard: float, orders: int) -> DataFrame:
     """Each user's rarest products, down to the last that could be the first one shared.
 
-    ``remaining`` counts the user's products from that one on.
+    ``remaining`` counts the user's products from that one on, and ``signature`` is a MinHash of
+    those after it.
     """
     bit = F.pmod(F.xxhash64("product_id"), F.lit(64 * len(_BITMAP_WORDS))).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
@@ -64,22 +90,25 @@ def _prefixes(viewed: DataFrame, min_products: int, min_jaccard: float) -> DataF
             for index, word in enumerate(_BITMAP_WORDS)
         ),
     )
-    audiences = viewed.groupBy("product_id").agg(F.count("*").alias("audience"))
-    rated = materialize(lookup(viewed, audiences, "product_id"))
-    by_rarity = Timeline(rated, ["user_id"], ["audience", "product_id"], row_id="product_id")
-    placed = by_rarity.scan(rated, rarer=count_before()).where(F.col("audience") > 1)
+    shared = viewed.groupBy("product_id").agg((-F.count("*")).alias("rarity")).where("rarity < -1")
+    rated = materialize(lookup(viewed, shared, "product_id"))
+    hashes = {f"hash_{n}": max_before(F.hash(F.lit(n), "product_id")) for n in range(orders)}
+    commonest_first = Timeline(rated, ["user_id"], ["rarity", "product_id"], row_id="product_id")
+    placed = commonest_first.scan(rated, commoner=count_before(), **hashes)
     return (
         lookup(placed, users.where(F.col("size") >= min_products), "user_id")
-        .withColumn("remaining", F.col("size") - F.col("rarer"))
+        .withColumn("remaining", F.col("commoner") + 1)
         .where(F.col("remaining") >= min_jaccard * F.col("size") - _SLACK)
-        .select("product_id", *_USER)
+        .select("product_id", *_USER, F.array(*hashes).alias("signature"))
     )
 
 
-def _neighbours(prefixes: DataFrame, min_jaccard: float, count: int) -> DataFrame:
-    """Pair each user with the next few under the same product, where equal sets lie together."""
-    order = ["size", "remaining", *_BITMAP_WORDS, "user_id"]
-    timeline = Timeline(prefixes, ["product_id"], order, row_id="user_id")
+def _neighbours(
+    prefixes: DataFrame, keys: list[str], first_by: list[str], min_jaccard: float, count: int
+) -> DataFrame:
+    """Pair each user with the next few under the same keys, where equal sets lie together."""
+    order = [*first_by, "size", "remaining", *_BITMAP_WORDS, "user_id"]
+    timeline = Timeline(prefixes, keys, order, row_id="user_id")
     both_ways = F.stack(F.lit(2), "user_id", "other.user_id", "other.user_id", "user_id")
     return (
         timeline.scan(prefixes, others=next_rows(count, *_USER))
@@ -91,9 +120,8 @@ def _neighbours(prefixes: DataFrame, min_jaccard: float, count: int) -> DataFram
 
 def _all_candidates(seeking: DataFrame, prefixes: DataFrame, min_jaccard: float) -> DataFrame:
     others = prefixes.select("product_id", F.struct(*_USER).alias("other"))
-    hot = HotKeys.sample(seeking, ["product_id"], "user_id")
     return (
-        salted_join(seeking, others, hot, row_id="user_id")
+        seeking.join(others, "product_id")
         .where(_could_match(min_jaccard))
         .select("user_id", F.col("other.user_id").alias("other_user"))
     )

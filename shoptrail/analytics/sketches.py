@@ -11,7 +11,7 @@ from shoptrail.operators.filters import browsing, with_ids, with_time
 from shoptrail.operators.paths import find_paths, printed
 from shoptrail.operators.ranking import number_rows
 from shoptrail.operators.steps import summarize_paths
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import leaves_only_its_result, materialize
 
 # Sketches with 2^14 entries have a standard error under 1%.
 SKETCH_BITS = 14
@@ -77,11 +77,12 @@ def rolling_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def audience_overlap(events: DataFrame) -> DataFrame:
+@leaves_only_its_result
+def audience_overlap(events: DataFrame, types_per_block: int = 32) -> DataFrame:
     """For each two product types, the visitors who viewed either and both, from theta sketches.
 
-    Visitors are never paired. The only pairs are the rows of the result, which are laid out as
-    numbers and spread over the cluster before the sketches are joined to them.
+    Visitors are never paired. The only pairs are the rows of the result. Sketches travel in
+    blocks of types, once for each other block, and are paired inside the tasks.
     """
     audiences = materialize(
         with_ids(events, "anonymous_id", "product_type")
@@ -89,25 +90,20 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         .groupBy("product_type")
         .agg(F.theta_sketch_agg("anonymous_id", SKETCH_BITS).alias("sketch"))
     )
-    numbered = materialize(number_rows(audiences, ["product_type"], "number"))
-
-    def side(suffix: str) -> DataFrame:
-        return numbered.select(
-            F.col("number").alias(f"number_{suffix}"),
-            F.col("product_type").alias(f"type_{suffix}"),
-            F.col("sketch").alias(f"sketch_{suffix}"),
-        )
-
-    earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
-    cells = numbered.where(F.col("number") > 1).select(
-        earlier_numbers.alias("number_a"), F.col("number").alias("number_b")
+    blocks = materialize(
+        number_rows(audiences, ["product_type"], "number")
+        .groupBy(F.ceil(F.col("number") / types_per_block).alias("block"))
+        .agg(F.collect_list(F.struct("product_type", "sketch")).alias("types"))
     )
+    cells = blocks.selectExpr("explode(sequence(1, block)) AS block_a", "block AS block_b")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        cells.repartition(events.sparkSession.sparkContext.defaultParallelism, "number_a")
-        .join(side("a"), "number_a")
-        .join(side("b"), "number_b")
+        cells.join(blocks.toDF("block_a", "types_a"), "block_a")
+        .join(blocks.toDF("block_b", "types_b"), "block_b")
+        .select("types_b", F.inline("types_a").alias("type_a", "sketch_a"))
+        .select("type_a", "sketch_a", F.inline("types_b").alias("type_b", "sketch_b"))
+        .where("type_a < type_b")
         .select("type_a", "type_b", either.alias("either_visitors"), both.alias("both_visitors"))
         .withColumn("both_visitors", F.least("both_visitors", "either_visitors"))
     )

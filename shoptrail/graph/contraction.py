@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.graph.edges import merge_parallel
 from shoptrail.operators.skew import lookup
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import next_pass
 
 # Each pass multiplies the distance that a node has climbed by one more than this.
 _HOPS_PER_PASS = 3
@@ -33,7 +33,7 @@ def find_roots(picks: DataFrame) -> DataFrame:
                 F.col("grandparent").alias("parent"),
                 (F.col("grandparent") != F.col("parent")).alias("moved"),
             )
-        trees = materialize(climbed)
+        trees = next_pass(climbed, trees)
         if trees.where("moved").isEmpty():
             return trees.select("node", F.col("parent").alias("root"))
 

@@ -2,20 +2,25 @@
 
 import itertools
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.graph.edges import NavigationGraph
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import leaves_only_its_result, materialize, next_pass
 
 # A search that is still going after this many passes is following a long chain.
 _PLAIN_PASSES = 12
 
+# The tables of this many passes are merged into one.
+_MAX_LAYERS = 8
+
 # No shortest way is longer than 2 to this power, so shortcuts that circle stop growing there.
 _MAX_DOUBLINGS = 40
 
 
+@leaves_only_its_result
 def click_depth(graph: NavigationGraph, sources: int = 10) -> DataFrame:
     """Each product's ``depth`` from the products that start the most paths, without limit.
 
@@ -23,57 +28,66 @@ def click_depth(graph: NavigationGraph, sources: int = 10) -> DataFrame:
     none reaches.
 
     In each pass, the products whose depth has just improved make offers to their successors, until
-    none improves. A crawler can leave a chain of thousands of products, so a search that goes on
-    for long gets shortcuts, with which it needs only logarithmically many passes for the chain.
+    none improves. A pass writes only its improvements. A crawler can leave a chain of thousands of
+    products, so a search that goes on for long gets shortcuts, with which it needs only
+    logarithmically many passes for the chain.
     """
     nodes = graph.nodes()
     entrances = nodes.where(F.col("entries") > 0).orderBy(F.desc("entries"), "node").limit(sources)
-    best = materialize(_offers(entrances, "node", F.lit(0).cast("long"), "node"))
+    improved = materialize(_best_offers(entrances, "node", F.lit(0).cast("long"), F.col("node")))
     links = graph.moves.where(F.col("source") != F.col("target")).select(
         "source", "target", F.lit(1).cast("long").alias("length")
     )
-    shortcuts = iter(())
+    layers, shortcuts = [improved], iter(())
     for passes in itertools.count():
-        improved = best.where("improved")
         if improved.isEmpty():
             break
+        known = reduce(DataFrame.union, layers).toDF("target", "known")
         if passes == _PLAIN_PASSES:
-            shortcuts = _shortcuts(links.join(best, F.col("target") == F.col("node"), "left_anti"))
+            shortcuts = _shortcuts(links.join(known, "target", "left_anti"))
         if (longer := next(shortcuts, None)) is not None:
             links = links.unionByName(longer)
 
         onward = links.join(improved, F.col("source") == F.col("node"))
-        offers = _offers(onward, "target", F.col("depth") + F.col("length"), "source_product")
-        best = materialize(
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("depth", "source_product", "improved")).alias("best"))
-            .select("node", "best.*")
-        )
-
-    return nodes.join(best, "node", "left").select(
-        F.col("node").alias("product_id"), "depth", "source_product"
-    )
+        depth = F.col("offer.depth") + F.col("length")
+        offers = _best_offers(onward, "target", depth, F.col("offer.source_product"))
+        is_beaten = (F.col("target") == F.col("node")) & (F.col("known") <= F.col("offer"))
+        improved = materialize(offers.join(known, is_beaten, "left_anti"))
+        if len(layers) == _MAX_LAYERS:
+            layers = [next_pass(_best_of(layers), *layers)]
+        layers.append(improved)
 
+    return nodes.join(_best_of(layers), "node", "left").selectExpr("node AS product_id", "offer.*")
+
+
+def _best_offers(rows: DataFrame, node: str, depth: Column, source_product: Column) -> DataFrame:
+    offer = F.struct(depth.alias("depth"), source_product.alias("source_product"))
+    return _best_of([rows.select(F.col(node).alias("node"), offer.alias("offer"))])
 
-def _offers(rows: DataFrame, node: str, depth: Column, source_product: str) -> DataFrame:
-    return rows.select(
-        F.col(node).alias("node"),
-        depth.alias("depth"),
-        F.col(source_product).alias("source_product"),
-        F.lit(True).alias("improved"),
-    )
+
+def _best_of(layers: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, layers).groupBy("node").agg(F.min("offer").alias("offer"))
 
 
 def _shortcuts(links: DataFrame) -> Iterator[DataFrame]:
-    """Tables of real ways of 2, 4, 8 and more links, each with at most one way into a product."""
-    ways = links.groupBy("target").agg(F.min("source").alias("source"))
+    """Tables of real ways of 3, 5, 9 and more links, each with at most two ways into a product.
+
+    Two links into each product are kept, and each is traced back to one link before it that does
+    not come from its own target. As ways never turn round, they run along a chain both ways.
+    """
+    sources = F.array_distinct(F.array(F.min("source"), F.max("source")))
+    kept = links.groupBy("target").agg(sources.alias("sources"))
+    kept = kept.select(F.explode("sources").alias("source"), "target")
+    ways = (
+        kept.join(kept.toDF("earlier", "source"), "source")
+        .where("earlier != target")
+        .groupBy(F.struct("source", "target").alias("last"))
+        .agg(F.expr("min(struct(earlier AS source, source AS target)) AS first"))
+    )
     for doublings in range(1, _MAX_DOUBLINGS + 1):
-        first = ways.withColumnRenamed("target", "middle")
-        second = ways.withColumnRenamed("source", "middle")
-        joined = first.join(second, "middle").where(F.col("source") != F.col("target"))
-        ways = materialize(joined.drop("middle"))
+        earlier = ways.withColumnRenamed("last", "middle")
+        joined = earlier.join(ways.withColumnRenamed("first", "middle"), "middle")
+        ways = materialize(joined.drop("middle").where("first != last"))
         if ways.isEmpty():
             return
-        yield ways.withColumn("length", F.lit(1 << doublings))
+        yield ways.select("first.source", "last.target", F.lit(2**doublings + 1).alias("length"))

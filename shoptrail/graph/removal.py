@@ -1,26 +1,20 @@
 """Markov attribution of cart adds to page sections."""
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, is_kind
-from shoptrail.graph.walks import STEPS_PER_PASS
 from shoptrail.operators.filters import browsing
 from shoptrail.operators.skew import lookup
 from shoptrail.operators.steps import next_step, path_steps
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import leaves_only_its_result, materialize, next_pass
 
-# Up to this many sections, the chain's matrix takes 8 MB at most and is inverted in memory.
-DENSE_SECTIONS = 1000
+# Walks are followed until no more than this share of them is left, which is rounding error.
+_NEGLIGIBLE = 1e-15
 
-# Walks are followed until no more than this share of those from any one section is left.
-_NEGLIGIBLE = 1e-12
 
-
-def removal_effects(events: DataFrame, dense_sections: int = DENSE_SECTIONS) -> DataFrame:
+@leaves_only_its_result
+def removal_effects(events: DataFrame) -> DataFrame:
     """Per section, the share of cart adds that would be lost if entering it ended a path.
 
     Paths define a first-order Markov chain over sections. What removing a section loses is the
@@ -42,59 +36,43 @@ def removal_effects(events: DataFrame, dense_sections: int = DENSE_SECTIONS) ->
     chain = lookup(moves.dropna(), sections, "section").select(
         "section", "target", (F.col("moves") / F.col("steps")).alias("chance")
     )
-    section_count, carts = moves.agg(F.count_distinct("section"), F.sum("carts")).first()
-    solve = _solve_in_memory if section_count <= dense_sections else _solve_by_walking
+    carts = moves.agg(F.sum("carts")).first()[0]
+    at_origin = F.col("origin") == F.col("section")
+    walks = (
+        lookup(_expected_visits(sections, chain), sections, "section")
+        .groupBy("origin")
+        .agg(
+            F.max(F.when(at_origin, F.col("steps"))).alias("steps"),
+            F.max(F.when(at_origin, F.col("visits"))).alias("own_visits"),
+            F.sum(F.col("visits") * F.col("direct")).alias("success"),
+        )
+    )
 
     # A chain fitted to paths reproduces their counts: its walks visit a section `steps` times.
     reaching_paths = F.col("steps") / F.col("own_visits")
     effect = F.try_divide(reaching_paths * F.col("success"), F.lit(carts or 0))
-    effects = solve(sections, chain).select("section", effect.alias("removal_effect"))
+    effects = walks.select(F.col("origin").alias("section"), effect.alias("removal_effect"))
     total = effects.select(F.sum("removal_effect")).scalar()
     return effects.withColumn("share", F.col("removal_effect") / total)
 
 
-def _solve_in_memory(sections: DataFrame, chain: DataFrame) -> DataFrame:
-    """For a walk from each section: its ``own_visits`` to it, and its chance of ``success``."""
-    table, links = sections.toArrow().to_pandas(), chain.toArrow().to_pandas()
-    index = pd.Index(table["section"])
-    system = np.eye(len(index))
-    rows, columns = index.get_indexer(links["section"]), index.get_indexer(links["target"])
-    system[rows, columns] -= links["chance"]
-    visits = np.linalg.inv(system)
-    solved = table[["section", "steps"]].assign(
-        own_visits=visits.diagonal(), success=visits @ table["direct"].to_numpy()
-    )
-    schema = "section string, steps long, own_visits double, success double"
-    return sections.sparkSession.createDataFrame(pa.Table.from_pandas(solved), schema)
-
+def _expected_visits(sections: DataFrame, chain: DataFrame) -> DataFrame:
+    """The ``visits`` that a walk from each ``origin`` pays to each ``section`` that it can reach.
 
-def _solve_by_walking(sections: DataFrame, chain: DataFrame) -> DataFrame:
-    """The same for any number of sections, by following the walks from all of them together."""
-    stays = sections.select("section", F.col("section").alias("target"))
-    links = materialize(chain.unionByName(stays, allowMissingColumns=True))
-    walks = sections.selectExpr("section AS origin", "section", "1D AS walking", "0D AS visits")
-    going_on = (F.sum("walking") > _NEGLIGIBLE).alias("going_on")
-    while not walks.groupBy("origin").agg(going_on).where("going_on").isEmpty():
-        for _ in range(STEPS_PER_PASS):
-            visited = F.when(F.isnull("chance"), F.col("visits") + F.col("walking")).otherwise(0.0)
-            walks = (
-                walks.join(links, "section")
-                .groupBy("origin", F.col("target").alias("section"))
-                .agg(
-                    F.sum(F.col("walking") * F.coalesce("chance", F.lit(0.0))).alias("walking"),
-                    F.sum(visited).alias("visits"),
-                )
-            )
-        walks = materialize(walks)
-
-    at_origin = F.col("origin") == F.col("section")
-    return (
-        walks.join(sections, "section")
-        .groupBy("origin")
-        .agg(
-            F.max(F.when(at_origin, F.col("steps"))).alias("steps"),
-            F.max(F.when(at_origin, F.col("visits"))).alias("own_visits"),
-            F.sum(F.col("visits") * F.col("direct")).alias("success"),
+    The table holds the visits within the first n steps, and the ``chance`` of being in the section
+    after exactly n. Joining it with itself doubles n, so walks of any length take few passes.
+    """
+    starts = sections.selectExpr("section AS origin", "section", "0D AS chance", "1D AS visits")
+    walks = materialize(starts.union(chain.selectExpr("section", "target", "chance", "0D")))
+    while (walks.agg(F.sum("chance")).first()[0] or 0) > _NEGLIGIBLE:
+        first = walks.where("chance > 0").selectExpr("origin", "section AS via", "chance AS weight")
+        onward = first.join(walks.withColumnRenamed("origin", "via"), "via").selectExpr(
+            "origin", "section", "weight * chance AS chance", "weight * visits AS visits"
         )
-        .withColumnRenamed("origin", "section")
-    )
+        doubled = (
+            onward.unionByName(walks.withColumn("chance", F.lit(0.0)))
+            .groupBy("origin", "section")
+            .agg(F.sum("chance").alias("chance"), F.sum("visits").alias("visits"))
+        )
+        walks = next_pass(doubled, walks)
+    return walks

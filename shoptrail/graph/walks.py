@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, VIEW, is_kind
 from shoptrail.graph.edges import NavigationGraph
 from shoptrail.operators.skew import lookup
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import leaves_only_its_result, materialize, next_pass
 
 # Steps are chained into one query, which shuffles the links only once, up to this many at a time.
 STEPS_PER_PASS = 8
 
 
+@leaves_only_its_result
 def page_rank(graph: NavigationGraph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each product's weighted PageRank ``score``, within ``tolerance`` of its own exact value.
 
@@ -51,6 +52,7 @@ def page_rank(graph: NavigationGraph, damping: float = 0.85, tolerance: float =
     return scores.join(products, "node").select("product_id", (value / total).alias("score"))
 
 
+@leaves_only_its_result
 def cart_reach(graph: NavigationGraph, steps: int = 10) -> DataFrame:
     """For each viewed product, the ``probability`` of a cart add within ``steps`` further steps.
 
@@ -101,6 +103,7 @@ def _with_loops(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _advance(state: DataFrame, links: DataFrame, base: Column, steps: int) -> DataFrame:
     """Set each ``value`` to ``base`` plus the weighted values that link to it, ``steps`` times."""
     own_columns = [name for name in links.columns if name not in ("source", "target", "weight")]
+    earlier = state
     for _ in range(steps):
         state = (
             lookup(links, state.select(F.col("node").alias("source"), "value"), "source")
@@ -112,4 +115,4 @@ def _advance(state: DataFrame, links: DataFrame, base: Column, steps: int) -> Da
             )
             .withColumn("value", base + F.col("value"))
         )
-    return materialize(state)
+    return next_pass(state, earlier)

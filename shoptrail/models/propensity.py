@@ -1,6 +1,10 @@
 """The chance of the next step towards a purchase.
 
 Each model is trained as if the log ended at the cutoff, and scores the events from then on.
+
+Every earlier event is a training example. Those after a visitor's first ``full_weight_events``
+weigh less and less, so that a robot cannot outvote the shoppers; a number above the longest history
+gives all the same weight.
 """
 
 from datetime import datetime, timedelta
@@ -13,6 +17,7 @@ from shoptrail.functions.times import DAY, shifted
 from shoptrail.models.features import (
     HISTORY_CATEGORIES,
     HISTORY_NUMBERS,
+    HUMAN_EVENTS,
     fading_weight,
     with_history,
 )
@@ -20,13 +25,16 @@ from shoptrail.models.learners import learn_chance
 from shoptrail.operators.enrich import carts_with_order_time
 from shoptrail.operators.filters import browsing, with_ids, with_time
 from shoptrail.operators.measures import next_row
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import leaves_only_its_result, materialize
 
 _CATEGORIES = ("section", "product_type", *HISTORY_CATEGORIES)
 _EXAMPLE = ("seq", "received_at", *HISTORY_NUMBERS, *_CATEGORIES)
 
 
-def cart_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
+@leaves_only_its_result
+def cart_propensity(
+    events: DataFrame, cutoff: datetime, full_weight_events: int = HUMAN_EVENTS
+) -> DataFrame:
     """For each view from the cutoff on: whether a cart add came next, and its ``probability``."""
     rows = with_history(browsing(events), following=next_row("kind", "received_at"))
     carted_at = F.when(F.col("following.kind") == CART, F.col("following.received_at"))
@@ -36,11 +44,18 @@ def cart_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
     known_in_time = (F.col("carted_at") < cutoff).eqNullSafe(True)
     training = views.where(is_early).withColumn("carted", known_in_time)
     later = views.where(~is_early).withColumn("carted", F.isnotnull("carted_at"))
-    chance = learn_chance(training, "carted", HISTORY_NUMBERS, _CATEGORIES, fading_weight())
+    weight = fading_weight(full_weight_events)
+    chance = learn_chance(training, "carted", HISTORY_NUMBERS, _CATEGORIES, weight)
     return later.select("seq", "carted", chance.alias("probability"))
 
 
-def order_propensity(events: DataFrame, cutoff: datetime, within: timedelta = DAY) -> DataFrame:
+@leaves_only_its_result
+def order_propensity(
+    events: DataFrame,
+    cutoff: datetime,
+    within: timedelta = DAY,
+    full_weight_events: int = HUMAN_EVENTS,
+) -> DataFrame:
     """For each cart add from the cutoff on: whether it was ``ordered``, and its ``probability``.
 
     It is ordered if the visitor orders the product ``within`` the given time. Cart adds for which
@@ -55,5 +70,6 @@ def order_propensity(events: DataFrame, cutoff: datetime, within: timedelta = DA
 
     training = carts.where(shifted("received_at", within) < cutoff)
     later = carts.where(F.col("received_at") >= cutoff)
-    chance = learn_chance(training, "ordered", HISTORY_NUMBERS, _CATEGORIES, fading_weight())
+    weight = fading_weight(full_weight_events)
+    chance = learn_chance(training, "ordered", HISTORY_NUMBERS, _CATEGORIES, weight)
     return later.select("seq", "ordered", chance.alias("probability"))

@@ -1,21 +1,26 @@
 """Recommending products that a user has not engaged with yet.
 
 The score of a product is a mixture of three chances that it is the user's next: as a neighbour of
-their strongest products, as a favourite within their preferred types, and as a favourite overall.
-Each part is sparse, so users are never scored against the whole catalog.
+their products, as a favourite within their types, and as a favourite overall. Every product and
+type that a user has engaged with has its say, in proportion to their interest in it.
+
+Each of those ranks the products that go with it. A user who knows n products and wants ``count``
+more reads each ranking down to place n + ``count``, which is sure to hold that many new ones. So
+users are never scored against the whole catalog.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, ORDER, VIEW, is_kind, moment
 from shoptrail.operators.filters import with_ids
 from shoptrail.operators.measures import count_before, next_rows
 from shoptrail.operators.ranking import number_rows, top_per_group, with_share
-from shoptrail.operators.timeline import scan
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.skew import lookup
+from shoptrail.operators.timeline import Timeline, scan
+from shoptrail.sources.scratch import leaves_only_its_result, materialize
 
 # How much interest each kind of event shows.
 INTEREST = {VIEW: 1, CART: 3, ORDER: 5}
@@ -23,32 +28,26 @@ INTEREST = {VIEW: 1, CART: 3, ORDER: 5}
 # The weights of the three parts of a score.
 NEIGHBOUR_WEIGHT, TYPE_WEIGHT, POPULARITY_WEIGHT = 0.3, 0.4, 0.3
 
-# The size of the model: it keeps this many of each.
-SEEDS_PER_USER, NEIGHBOURS_PER_PRODUCT = 10, 10
-TYPES_PER_USER, FAVOURITES_PER_TYPE = 3, 20
-
-# Products are neighbours if a user came upon them at most this many new products apart.
-_NEIGHBOUR_DISTANCE = 3
-
 # Scores are added as whole points, this many to 1, so that every run ranks near ties the same.
 _POINTS = 1e15
 
 
-def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
+@leaves_only_its_result
+def recommend(events: DataFrame, cutoff: datetime, count: int = 10, distance: int = 3) -> DataFrame:
     """``count`` new products for each user, learned from the engagement before the cutoff.
 
-    A user gets fewer only if no more products are known.
+    A user gets fewer only if no more products are known. Two products are neighbours if users came
+    upon them at most ``distance`` new products apart.
     """
-    known = materialize(_engagement(events, cutoff))
+    known = materialize(_engagement(events, cutoff, distance))
     products = materialize(
         known.groupBy("product_id").agg(
             F.count("*").alias("users"), F.mode("product_type", True).alias("product_type")
         )
     )
-    parts = (
-        _from_neighbours(known)
-        .unionByName(_from_types(known, products))
-        .unionByName(_from_popularity(known, products, count))
+    chances = _neighbour_chances(known).unionByName(_type_chances(products))
+    parts = _from_rankings(known, materialize(chances), count).unionByName(
+        _from_popularity(known, products, count)
     )
     scores = (
         parts.groupBy("user_id", "product_id")
@@ -59,7 +58,7 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame
     return ranked.select("user_id", "rank", "product_id", "score")
 
 
-def _engagement(events: DataFrame, cutoff: datetime) -> DataFrame:
+def _engagement(events: DataFrame, cutoff: datetime, distance: int) -> DataFrame:
     """Per user and product: the ``interest``, and its ``place`` among the user's discoveries."""
     weight = F.coalesce(*(F.when(is_kind(kind), value) for kind, value in INTEREST.items()))
     pairs = materialize(
@@ -73,51 +72,54 @@ def _engagement(events: DataFrame, cutoff: datetime) -> DataFrame:
         )
         .select("user_id", "product_id", "interest", "product_type", "first.*")
     )
-    return scan(
-        pairs, ["user_id"], place=count_before(), ahead=next_rows(_NEIGHBOUR_DISTANCE, "product_id")
-    )
+    return scan(pairs, ["user_id"], place=count_before(), ahead=next_rows(distance, "product_id"))
 
 
-def _from_neighbours(known: DataFrame) -> DataFrame:
+def _neighbour_chances(known: DataFrame) -> DataFrame:
     pairs = known.select("product_id", F.explode("ahead.product_id").alias("other"))
     both_ways = F.stack(F.lit(2), "product_id", "other", "other", "product_id")
-    meetings = pairs.select(both_ways.alias("seed", "product_id"))
-    together = meetings.groupBy("seed", "product_id").count()
+    together = pairs.select(both_ways.alias("from", "to")).groupBy("from", "to").count()
     # One user is taken off each count, since a single meeting is mostly chance.
-    chance = F.col("share") * (F.col("count") - 1) / F.col("count")
-    neighbours = top_per_group(
-        with_share(together, ["seed"], "count", "share").where(F.col("count") > 1),
-        ["seed"],
-        [F.desc("count"), "product_id"],
-        NEIGHBOURS_PER_PRODUCT,
-    ).select("seed", "product_id", chance.alias("chance"))
-
-    strongest = top_per_group(
-        known, ["user_id"], [F.desc("interest"), F.desc("place")], SEEDS_PER_USER
-    ).select("user_id", F.col("product_id").alias("seed"), "interest")
-    tastes = with_share(strongest, ["user_id"], "interest", "taste")
-    return _mix(tastes, neighbours, "seed", NEIGHBOUR_WEIGHT)
-
-
-def _from_types(known: DataFrame, products: DataFrame) -> DataFrame:
-    favourites = top_per_group(
-        with_share(products, ["product_type"], "users", "chance"),
-        ["product_type"],
-        [F.desc("users"), "product_id"],
-        FAVOURITES_PER_TYPE,
-    ).select("product_type", "product_id", "chance")
+    chance = NEIGHBOUR_WEIGHT * F.col("share") * (F.col("count") - 1) / F.col("count")
+    return (
+        with_share(together, ["from"], "count", "share")
+        .where(chance > 0)
+        .select(_seed("from", False), F.col("to").alias("product_id"), chance.alias("chance"))
+    )
+
+
+def _type_chances(products: DataFrame) -> DataFrame:
+    return with_share(products, ["product_type"], "users", "share").select(
+        _seed("product_type", True), "product_id", (TYPE_WEIGHT * F.col("share")).alias("chance")
+    )
+
+
+def _seed(name: str, is_type: bool) -> Column:
+    """A product or a type, as the key of a ranking."""
+    return F.struct(F.col(name).alias("name"), F.lit(is_type).alias("is_type")).alias("seed")
+
+
+def _from_rankings(known: DataFrame, chances: DataFrame, count: int) -> DataFrame:
+    """Let each user ask the ranking of each of their products and types for its first places."""
+    chances = chances.withColumn("likeliest_first", -F.col("chance"))
+    timeline = Timeline(chances, ["seed"], ["likeliest_first", "product_id"], row_id="product_id")
+    rankings = timeline.unsliced(timeline.scan(chances, rank=count_before()))
+    lengths = chances.groupBy("seed").agg(F.count("*").alias("length"))
+    users = known.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("interest").alias("total"))
+    seeds = F.explode(F.array(_seed("product_id", False), _seed("product_type", True)))
     interests = (
-        known.dropna(subset=["product_type"])
-        .groupBy("user_id", "product_type")
+        known.select("user_id", "interest", seeds.alias("seed"))
+        .where(F.isnotnull("seed.name"))
+        .groupBy("user_id", "seed")
         .agg(F.sum("interest").alias("interest"))
     )
-    preferred = top_per_group(
-        with_share(interests, ["user_id"], "interest", "taste"),
-        ["user_id"],
-        [F.desc("interest"), "product_type"],
-        TYPES_PER_USER,
+    wanted = lookup(lookup(interests, users, "user_id"), lengths, "seed").select(
+        "user_id",
+        "seed",
+        F.explode(F.sequence(F.lit(0), F.least("length", F.col("n") + count) - 1)).alias("rank"),
+        (F.col("interest") / F.col("total")).alias("taste"),
     )
-    return _mix(preferred, favourites, "product_type", TYPE_WEIGHT)
+    return _mix(wanted, rankings, ["seed", "rank"])
 
 
 def _from_popularity(known: DataFrame, products: DataFrame, count: int) -> DataFrame:
@@ -130,13 +132,13 @@ def _from_popularity(known: DataFrame, products: DataFrame, count: int) -> DataF
     )
     last = F.col("place") + 1 + count
     ranks = F.explode(F.sequence(F.when(F.col("place") == 0, 1).otherwise(last), last))
-    wanted = known.select("user_id", ranks.alias("rank"), F.lit(1.0).alias("taste"))
+    wanted = known.select("user_id", ranks.alias("rank"), F.lit(POPULARITY_WEIGHT).alias("taste"))
     chance = F.col("users") / products.select(F.sum("users")).scalar()
     chances = ranked.select("rank", "product_id", chance.alias("chance"))
-    return _mix(wanted, chances, "rank", POPULARITY_WEIGHT)
+    return _mix(wanted, chances, ["rank"])
 
 
-def _mix(tastes: DataFrame, chances: DataFrame, key: str, weight: float) -> DataFrame:
+def _mix(tastes: DataFrame, chances: DataFrame, keys: list[str]) -> DataFrame:
     """Score products by a user's ``taste`` for a key times the key's ``chance`` of the product."""
-    points = (weight * F.col("taste") * F.col("chance") * _POINTS).cast("long").alias("points")
-    return tastes.join(materialize(chances), key).select("user_id", "product_id", points)
+    points = (F.col("taste") * F.col("chance") * _POINTS).cast("long").alias("points")
+    return lookup(tastes, chances, *keys).select("user_id", "product_id", points)

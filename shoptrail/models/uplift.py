@@ -4,48 +4,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, RECOMMENDATION_SECTION, VIEW, is_kind
-from shoptrail.models.features import (
-    HISTORY_CATEGORIES,
-    HISTORY_NUMBERS,
-    flag,
-    log_rate,
-    with_history,
-)
+from shoptrail.models.features import HISTORY_CATEGORIES, HISTORY_NUMBERS, flag, with_history
 from shoptrail.models.learners import learn_chance
 from shoptrail.operators.filters import browsing
 from shoptrail.operators.measures import next_row
-from shoptrail.operators.skew import HotKeys, salted_join
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.skew import lookup
+from shoptrail.sources.scratch import leaves_only_its_result, materialize
 
-_NUMBERS = (*HISTORY_NUMBERS, "log_product_views", "log_product_exposure", "log_product_cart_rate")
 _CATEGORIES = ("product_type", *HISTORY_CATEGORIES)
-
-# No view outside the section stands in for more than this many views inside it.
-_MAX_WEIGHT = 100.0
+_PRODUCT = ("product_id", "product_type")
 
 
+@leaves_only_its_result
 def section_uplift(events: DataFrame, section: str = RECOMMENDATION_SECTION) -> DataFrame:
     """Estimate the section's effect on cart adds, per product type and, with ``is_total``, overall.
 
-    The outcome of a view is whether a cart add comes next. ``expected_carts`` is what the views in
-    the section would have yielded elsewhere, and ``extra_carts`` what they yielded beyond that.
+    The outcome of a view is whether a cart add comes next. A model of the views elsewhere predicts
+    it from the visitor's history. What it leaves unexplained is then compared inside and outside
+    the section for each product on its own, so a product's appeal cancels out even if it has only
+    two views. Like any estimate without an experiment, it cannot allow for what the log omits.
 
-    The estimate is doubly robust. One model predicts the outcome outside the section from the
-    visitor's history and the product; its errors there are then added back, weighted by a second
-    model's odds that such a view is in the section. It holds if either model is right, but like
-    any estimate without an experiment it cannot allow for what the log does not show.
-    ``standard_error`` treats visitors, not views, as independent.
+    ``uncompared_views`` are the section's views of products that were never viewed elsewhere. Of
+    its other views, ``expected_carts`` is what they would have yielded elsewhere, and
+    ``extra_carts`` what they yielded beyond that. ``standard_error`` treats visitors, not views, as
+    independent.
     """
-    views = _with_product_history(_views(events, section))
-    inside = F.col("inside")
-    scored = views.withColumns(
-        {
-            "exposure": learn_chance(views, "inside", _NUMBERS, _CATEGORIES),
-            "elsewhere": learn_chance(views.where(~inside), "carted", _NUMBERS, _CATEGORIES),
-        }
+    views, inside = _views(events, section), F.col("inside")
+    products = views.groupBy(*_PRODUCT).agg(
+        F.try_divide(F.count_if(inside), F.count_if(~inside)).alias("odds")
     )
+    elsewhere = learn_chance(views.where(~inside), "carted", HISTORY_NUMBERS, _CATEGORIES)
+    scored = lookup(views.withColumn("elsewhere", elsewhere), products, *_PRODUCT)
 
-    odds = F.least(F.try_divide("exposure", 1 - F.col("exposure")), F.lit(_MAX_WEIGHT))
+    compared = inside & F.isnotnull("odds")
+    weight = F.when(compared, 1.0).otherwise(-F.col("odds"))
     surprise = flag(F.col("carted")) - F.col("elsewhere")
     per_visitor = scored.groupingSets(
         [["anonymous_id", "product_type"], ["anonymous_id"]], "anonymous_id", "product_type"
@@ -55,7 +47,9 @@ def section_uplift(events: DataFrame, section: str = RECOMMENDATION_SECTION) ->
         F.count_if(inside & F.col("carted")).alias("carts"),
         F.count_if(~inside).alias("other_views"),
         F.count_if(~inside & F.col("carted")).alias("other_carts"),
-        F.sum(F.when(inside, surprise).otherwise(-odds * surprise)).alias("extra"),
+        F.count_if(compared).alias("compared_views"),
+        F.count_if(compared & F.col("carted")).alias("compared_carts"),
+        F.sum(weight * surprise).alias("extra"),
     )
     return (
         per_visitor.groupBy("is_total", "product_type")
@@ -68,7 +62,6 @@ def _views(events: DataFrame, section: str) -> DataFrame:
     views = with_history(browsing(events), following=next_row("kind")).where(is_kind(VIEW))
     return materialize(
         views.select(
-            "seq",
             "anonymous_id",
             "product_id",
             *HISTORY_NUMBERS,
@@ -79,37 +72,20 @@ def _views(events: DataFrame, section: str) -> DataFrame:
     )
 
 
-def _with_product_history(views: DataFrame) -> DataFrame:
-    """Describe each view's product by its other views, so that no view sees its own outcome."""
-    tallies = {"seen": F.lit(True), "seen_inside": F.col("inside"), "led_to_cart": F.col("carted")}
-    products = views.groupBy("product_id").agg(
-        *(F.count_if(condition).alias(name) for name, condition in tallies.items())
-    )
-    others = {name: F.col(name) - flag(condition) for name, condition in tallies.items()}
-    described = salted_join(views, products, HotKeys.sample(views, ["product_id"])).withColumns(
-        {
-            "log_product_views": F.log1p(others["seen"]),
-            "log_product_exposure": log_rate(others["seen_inside"], others["seen"]),
-            "log_product_cart_rate": log_rate(others["led_to_cart"], others["seen"]),
-        }
-    )
-    return materialize(described.drop("seq", "product_id", *tallies))
-
-
 def _estimates() -> list[Column]:
-    views, extra = F.col("views").cast("double"), F.col("extra")
-    comparable = F.sum("other_views") > 0
-    extra_carts = F.when(comparable, F.sum(extra))
+    views, extra = F.col("compared_views").cast("double"), F.col("extra")
+    extra_carts = F.when(F.sum(views) > 0, F.sum(extra))
     uplift = F.try_divide(extra_carts, F.sum(views))
     # The sum over visitors of (extra - uplift * views) squared, multiplied out.
     squares = F.sum(extra**2) - 2 * uplift * F.sum(extra * views) + uplift**2 * F.sum(views**2)
-    raw_difference = F.try_divide(F.sum("carts"), F.sum(views)) - F.try_divide(
+    raw_difference = F.try_divide(F.sum("carts"), F.sum("views")) - F.try_divide(
         F.sum("other_carts"), F.sum("other_views")
     )
     return [
         F.sum("views").alias("section_views"),
         F.sum("carts").alias("section_carts"),
-        (F.sum("carts") - extra_carts).alias("expected_carts"),
+        (F.sum("views") - F.sum("compared_views")).alias("uncompared_views"),
+        (F.sum("compared_carts") - extra_carts).alias("expected_carts"),
         extra_carts.alias("extra_carts"),
         F.sqrt(F.abs(squares)).alias("standard_error"),
         uplift.alias("uplift_per_view"),

@@ -47,7 +47,13 @@ def approx_time_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, min_products: int = 3, min_jaccard: float = 0.4
+    spark: SparkSession,
+    data_dir: str,
+    min_products: int = 3,
+    min_jaccard: float = 0.4,
+    crowd: int = 256,
+    orders: int = 12,
 ) -> DataFrame:
     """Find up to five look-alikes for each user, by the products that they viewed."""
-    return similar_users(read_events(spark, data_dir), min_products, min_jaccard)
+    events = read_events(spark, data_dir)
+    return similar_users(events, min_products, min_jaccard, crowd=crowd, orders=orders)

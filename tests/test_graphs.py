@@ -3,7 +3,6 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
-from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,11 +12,10 @@ from shoptrail.graph.edges import NavigationGraph
 from shoptrail.graph.identities import identity_groups
 from shoptrail.graph.removal import removal_effects
 from shoptrail.plans import graphs
-from shoptrail.sources.tables import read_events
 from tests.support.brute_force import edge_weights, load_paths
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.shops import CARTED, event, events_frame
-from tests.support.spark import settings
+from tests.support.shops import CARTED, event, events_frame, write_shop
+from tests.support.spark import plans_written, settings
 
 
 def solved_page_rank(data_dir):
@@ -79,9 +77,14 @@ def test_removal_effects_equal_those_of_the_cut_chains(spark, request, shop):
     assert_same_rows(effects, solved_removal_effects(data_dir))
 
 
-def test_removal_effects_are_the_same_with_too_many_sections_for_a_matrix(spark, odd_shop):
-    effects = tuples(removal_effects(read_events(spark, odd_shop), dense_sections=0))
-    assert_same_rows(effects, solved_removal_effects(odd_shop))
+def test_removal_effects_of_a_crawl_that_circles_for_long_take_few_passes(spark, tmp_path):
+    rows = [event(seq, section=f"s{seq % 12}") for seq in range(6000)] + [event(6000, CARTED)]
+    rows += [event(seq, section=f"s{seq % 5}", visitor=f"v{seq}") for seq in range(7000, 7003)]
+    shop = write_shop(tmp_path, shop_events=rows)
+    with plans_written() as plans:
+        effects = tuples(graphs.section_removal_effect(spark, shop))
+    assert_same_rows(effects, solved_removal_effects(shop))
+    assert len(plans) < 25
 
 
 def test_removal_effects_are_null_without_a_cart_add(spark):
@@ -99,7 +102,7 @@ def test_a_long_chain_of_shared_devices_is_one_group(spark):
     assert groups == {("u000", 300, 301): 300, (None, 1, 0): 1}
 
 
-def test_click_depth_follows_a_long_crawl_to_its_end_in_few_passes(spark, monkeypatch):
+def test_click_depth_follows_a_long_crawl_to_its_end_in_few_passes(spark):
     chance = random.Random(6)
     moves = [(step, step + 1) for step in range(1500)] + [(1500, 1400), (2000, 40), (3000, 7)]
     moves += [(step, step + chance.randint(-9, 9)) for step in chance.sample(range(9, 1400), 5)]
@@ -115,13 +118,21 @@ def test_click_depth_follows_a_long_crawl_to_its_end_in_few_passes(spark, monkey
             if source == product and target not in reached:
                 reached[target] = (reached[source][0] + 1, reached[source][1])
                 queue.append(target)
-    written = Mock(wraps=depth.materialize)
-    monkeypatch.setattr(depth, "materialize", written)
 
-    depths = depth.click_depth(NavigationGraph(events_frame(spark, rows)), sources=2)
+    with plans_written() as written:
+        depths = depth.click_depth(NavigationGraph(events_frame(spark, rows)), sources=2)
 
     assert_same_rows(tuples(depths), [(f"p{key:04}", *value) for key, value in reached.items()])
-    assert written.call_count < 60
+    assert len(written) < 60
+
+
+def test_click_depth_follows_a_chain_of_shuffled_ids_there_and_back_in_few_passes(spark):
+    chain = [f"p{number}" for number in random.Random(7).sample(range(1500), 1500)]
+    rows = [event(seq, product=product) for seq, product in enumerate(chain + chain[::-1])]
+    with plans_written() as written:
+        depths = depth.click_depth(NavigationGraph(events_frame(spark, rows)))
+    assert_same_rows(tuples(depths), [(product, n, chain[0]) for n, product in enumerate(chain)])
+    assert len(written) < 60
 
 
 def test_communities_are_connected_modular_and_repeatable(spark, small_shop):

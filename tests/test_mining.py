@@ -6,13 +6,17 @@ from datetime import timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoptrail.analytics import similar_users as look_alikes
 from shoptrail.analytics.similar_users import similar_users
+from shoptrail.analytics.sketches import audience_overlap
 from shoptrail.plans import mining
 from shoptrail.plans.paths_sql import PATH_FREQUENCY
 from tests.support.brute_force import load_events, load_paths, sets_by
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.shops import CARTED, ORDERED, VIEWED, event, events_frame, write_shop
+from tests.support.spark import plans_written
 
 
 def grow_patterns(prefix, suffixes, needed):
@@ -112,6 +116,57 @@ def test_a_crowd_of_equal_users_and_one_at_the_threshold(spark):
     assert {jaccard for user, _, jaccard in found if user == "near"} <= {0.4, 0.5}
 
 
+@pytest.mark.parametrize("crowd", [256, 8])
+def test_similar_users_find_nine_in_ten_possible_matches(spark, large_shop, crowd):
+    viewed = sets_by(large_shop, VIEWED, "user_id", "product_id")
+    viewers = sets_by(large_shop, VIEWED, "product_id", "user_id")
+    matches = {}
+    for user, products in viewed.items():
+        for other, shared in Counter(u for product in products for u in viewers[product]).items():
+            jaccard = shared / (len(products) + len(viewed[other]) - shared)
+            if jaccard >= 0.4 and other != user and min(len(products), len(viewed[other])) >= 3:
+                matches[user, other] = jaccard
+    possible = sum(min(count, 5) for count in Counter(user for user, _ in matches).values())
+
+    rows = tuples(mining.approx_similar_users(spark, large_shop, crowd=crowd))
+
+    assert all(matches[user, other] == jaccard for user, other, jaccard in rows)
+    assert len(set(rows)) >= 0.9 * possible > 0
+
+
+def crowd_around_bestsellers(spark, users):
+    """Everybody views three bestsellers, and two of a dozen other popular products."""
+    chance = random.Random(users)
+    sets = [[*"abc", *chance.sample("mnopqrstuvwx", 2), f"own{user}"] for user in range(users)]
+    views = [(f"u{user}", product) for user, products in enumerate(sets) for product in products]
+    return events_frame(spark, [event(n, product=p, user=u) for n, (u, p) in enumerate(views)])
+
+
+def test_twice_the_crowd_costs_about_twice_the_comparisons(spark, monkeypatch):
+    compared, verified = [], look_alikes._verified
+
+    def counting(candidates, *more):
+        compared.append(candidates.count())
+        return verified(candidates.limit(0), *more)
+
+    # Without the filters, every pair that is looked at becomes a candidate.
+    monkeypatch.setattr(look_alikes, "_could_match", lambda min_jaccard: F.lit(True))
+    monkeypatch.setattr(look_alikes, "_verified", counting)
+    for users in (2000, 4000):
+        similar_users(crowd_around_bestsellers(spark, users))
+    assert 1.8 < sum(compared[2:]) / sum(compared[:2]) < 2.2
+
+
+def test_audiences_are_paired_inside_blocks_and_across_them(spark):
+    views = [(f"t{kind}", f"v{visitor}") for kind in range(7) for visitor in range(kind + 1)]
+    rows = [event(seq, product_type=kind, visitor=who) for seq, (kind, who) in enumerate(views)]
+    with plans_written() as plans:
+        overlaps = tuples(audience_overlap(events_frame(spark, rows), types_per_block=3))
+    pairs = combinations(range(7), 2)
+    assert sorted(overlaps) == [(f"t{a}", f"t{b}", b + 1, a + 1) for a, b in pairs]
+    assert "Exchange" not in plans[-1].partition("inline(types_a")[0]
+
+
 def printed_path_counts(data_dir):
     counts = Counter()
     for path, frequency in tuples(run_sql(data_dir, PATH_FREQUENCY)):

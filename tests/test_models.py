@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.models.recommendations import recommend
 from shoptrail.models.segments import segment_users
 from shoptrail.models.uplift import section_uplift
 from shoptrail.plans import learning
+from shoptrail.plans.common_sql import COUNTERS, FEED_EVENTS, TOUCHES
 from shoptrail.plans.learning import CUTOFF
 from shoptrail.plans.paths_sql import PATH_FREQUENCY
 from tests.support.brute_force import area_under_curve, edge_weights, load_events, load_paths
@@ -157,6 +159,26 @@ def test_recommendations(spark, shop, large_shop):
         assert hits(own) >= 1.25 * hits(own[1:] + own[:1])
 
 
+def test_a_users_weakest_product_and_type_both_count(spark):
+    strong = [(f"p{n}", f"t{n % 3}") for n in range(10)] * 2
+    seen = {
+        "plain": [*strong, ("idle", "t0")],
+        "by_product": [*strong, ("eleventh", "t0")],
+        "by_type": [*strong, ("unlinked", "fourth")],
+        "a": [("eleventh", "t0"), ("neighbour", None)],
+        "b": [("eleventh", "t0"), ("neighbour", None)],
+        "c": [("of_fourth", "fourth")],
+    }
+    views = [(user, *view) for user, own in seen.items() for view in own]
+    rows = [event(n, product=p, product_type=t, user=u) for n, (u, p, t) in enumerate(views)]
+
+    lists = recommend(events_frame(spark, rows), CUTOFF)
+
+    score = {(user, product): value for user, _, product, value in tuples(lists)}
+    assert score["by_product", "neighbour"] > score["plain", "neighbour"]
+    assert score["by_type", "of_fourth"] > score["plain", "of_fourth"]
+
+
 def test_embeddings(spark, shop, large_shop):
     steps = Counter(step.product_id for step in named_steps(shop))
     products, counts, vectors = zip(*tuples(learning.product_embeddings(spark, shop)))
@@ -181,6 +203,9 @@ def test_user_segments_are_tight(spark, large_shop):
     centres = points.groupby(users["segment"]).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
 
+    counted = f"SELECT user_id, {COUNTERS} FROM touches WHERE user_id <> '' GROUP BY ALL"
+    expected = run_sql(large_shop, f"WITH {FEED_EVENTS}, {TOUCHES} {counted}")
+    assert sorted(users[expected.column_names].itertuples(index=False)) == sorted(tuples(expected))
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == users["segment"]).mean() >= 0.95
     within = distances[np.arange(len(users)), users["segment"]].sum()
@@ -242,6 +267,26 @@ def test_uplift_recovers_a_planted_effect_despite_a_keener_audience(spark):
     assert abs(total.extra_carts - 0.1 * total.section_views) < 3 * total.standard_error
 
 
+@pytest.mark.parametrize("effect", [0, 0.1])
+@pytest.mark.parametrize("seed", range(3))
+def test_uplift_allows_for_better_products_with_few_views_each(spark, seed, effect):
+    chance, rows = np.random.default_rng(seed), []
+    for index in range(24_000):
+        product, visitor, is_good = f"p{index // 8}", f"v{index}", index // 8 % 2
+        in_box = chance.random() < (0.8 if is_good else 0.2)
+        section = "UserRecoPDP" if in_box else "Home"
+        rows.append(event(2 * index, VIEWED, product, section=section, visitor=visitor))
+        if chance.random() < 0.1 + 0.4 * is_good + effect * in_box:
+            rows.append(event(2 * index + 1, CARTED, product, visitor=visitor))
+
+    total = section_uplift(events_frame(spark, rows)).where("is_total").first()
+
+    compared = total.section_views - total.uncompared_views
+    assert total.unadjusted_per_view > effect + 0.2
+    assert total.uncompared_views == pytest.approx(12_000 * 0.8**8, rel=0.2)
+    assert abs(total.extra_carts - effect * compared) < 3 * total.standard_error < 0.04 * compared
+
+
 def test_uplift_by_type_adds_up_to_the_total(spark, odd_shop):
     estimates = learning.reco_section_uplift(spark, odd_shop).toPandas()
     sums = estimates.groupby("is_total")[["section_views", "section_carts"]].sum()
