@@ -1,9 +1,10 @@
-"""Every query that SQL can state returns what its statement returns."""
+"""Every query that SQL can state returns what its statement returns, by a sound plan."""
 
 import pytest
 
 from shoptrail.plans.catalog import QUERIES
 from tests.support.compare import assert_matches_sql, statement_for
+from tests.support.spark import assert_native_and_keyed, plan_of, plans_written
 
 STATED = [name for name in QUERIES if statement_for(name)]
 
@@ -25,7 +26,10 @@ ACROSS_CUTS = [
 
 @pytest.mark.parametrize("name", STATED)
 def test_usual_tables(spark, small_shop, name):
-    assert_matches_sql(QUERIES[name](spark, small_shop), small_shop, statement_for(name))
+    with plans_written() as plans:
+        result = QUERIES[name](spark, small_shop)
+    assert_native_and_keyed([*plans, plan_of(result)])
+    assert_matches_sql(result, small_shop, statement_for(name))
 
 
 @pytest.mark.parametrize("name", ONE_SHOT)

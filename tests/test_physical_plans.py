@@ -6,12 +6,13 @@ from unittest.mock import patch
 
 import pytest
 
-from shoptrail.plans import engagement, navigation, paths, raw_log
+from shoptrail.plans import engagement, navigation, paths, raw_log, timelines
 from shoptrail.plans.catalog import QUERIES
 from shoptrail.sources.log import read_log
 from shoptrail.sources.scratch import materialize
+from tests.support.compare import statement_for
 from tests.support.shops import CARTED, VIEWED, event, write_shop
-from tests.support.spark import plan_of, settings
+from tests.support.spark import assert_native_and_keyed, plan_of, plans_written, settings
 
 
 @pytest.fixture
@@ -86,6 +87,22 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, odd_sh
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
 
 
+def test_sessions_of_hot_visitors_read_and_shuffle_the_events_once(spark, busy_shop):
+    with plans_written() as plans:
+        afterwards = plan_of(timelines.visitor_sessions(spark, busy_shop))
+    (totalling,) = plans
+    assert totalling.count("FileScan") == totalling.count("Exchange hashpartitioning") == 1
+    assert afterwards.count("FileScan") == 2 and "shop_events" not in afterwards
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not statement_for(name)])
+def test_all_stages_stay_in_the_jvm_and_join_on_keys(spark, odd_shop, name):
+    """The plans of the other queries are looked at when they are compared with SQL."""
+    with plans_written() as plans:
+        result = QUERIES[name](spark, odd_shop)
+    assert_native_and_keyed([*plans, plan_of(result)])
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, small_shop):
     plan = plan_of(engagement.user_top_products(spark, small_shop))
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)
@@ -96,5 +113,5 @@ def test_every_query_stays_in_the_jvm_joins_on_keys_and_accepts_empty_tables(
     spark, empty_shop, name
 ):
     result = QUERIES[name](spark, empty_shop)
-    assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan_of(result))
+    assert_native_and_keyed([plan_of(result)])
     assert result.collect() == []
