@@ -126,6 +126,7 @@ def score_texts(
         words, word_of_token = np.unique(tokens.keys[0], return_inverse=True)
         counts = _look_up(*common.value, words)[word_of_token]
         known = tokens.text_sums((counts > 0).astype(np.int64))
+        rare = tokens.keys[0][counts == 0].view(np.int64)
         return pa.record_batch(
             {
                 "doc_id": block["doc_id"],
@@ -133,7 +134,7 @@ def score_texts(
                 "score": tokens.text_sums(np.log10(_probabilities(tokens, levels, outcomes))),
                 "n_known": known,
                 "log_counts": tokens.text_sums(np.log10(counts + 1.0)),
-                "rare": as_lists(tokens.keys[0][counts == 0].view(np.int64), tokens.lengths - known),
+                "rare": as_lists(rare, tokens.lengths - known),
             }
         )
 
@@ -215,7 +216,7 @@ def _add_counts(
 
 
 def _split_vocabulary(vocabulary: DataFrame, most: int) -> tuple[tuple, DataFrame]:
-    """At most so many of the commonest words, as sorted keys and counts, and a table of the rest."""
+    """Up to so many commonest words as sorted keys and counts, and the rest as a table."""
     level = F.floor(F.log2("count"))
     too_low, taken = -1, 0
     for own, words in sorted(vocabulary.groupBy(level).agg(F.count("*")).collect(), reverse=True):

@@ -167,7 +167,7 @@ def _fit_rates(scored: DataFrame, weights: Sequence[float], mixture: Mixture) ->
 
     The loss is each domain's squared error over its tokens in the corpus. With documents weighted
     by their tokens, its curvature is at most 1, so a step of 1 is always safe. The rates stay in
-    the table; a step brings only one total per domain to the driver.
+    the table; a step collects only one total per domain.
     """
     has_tokens = F.col("n_tokens") > 0
     start = F.when(has_tokens, float(min(mixture.size, mixture.max_rate))).otherwise(0.0)

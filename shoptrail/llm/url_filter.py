@@ -91,7 +91,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
         raise ValueError(f"The rule {unindexable.rule!r} has no whole literal token")
     options = rules.withColumn("token", F.explode("tokens"))
     in_rules = materialize(options.groupBy("token").agg(F.count("*").alias("rules")))
-    in_urls = url_tokens.join(broadcast_if_small(in_rules), "token", "semi").groupBy("token").count()
+    in_urls = url_tokens.join(broadcast_if_small(in_rules), "token", "semi")
+    in_urls = in_urls.groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), "rules", "token")
     return materialize(
         options.join(materialize(in_rules.join(in_urls, "token", "left")), "token")

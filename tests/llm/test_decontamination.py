@@ -50,7 +50,8 @@ def test_edited_items_of_all_sizes_inside_long_documents(spark, monkeypatch, bro
     for n in range(300):
         text = rng.choice(items)[1]
         passage = edited(text, rng.sample(range(len(text.split())), rng.randint(0, 3)))
-        rows.append((n, f"{prose(-n - 1, rng.choice([0, 40, 2000]))}\n{passage} {prose(n + 99, 9)}"))
+        opening = prose(-n - 1, rng.choice([0, 40, 2000]))
+        rows.append((n, f"{opening}\n{passage} {prose(n + 99, 9)}"))
     flags = flag_contaminated(documents_of(spark, rows), benchmark_of(spark, items))
     assert bag(flags) == expected_flags(rows, items)
 

@@ -72,7 +72,8 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
 
 
 def test_disclosure_is_the_share_of_the_information_content(spark):
-    rows = term_disclosures(documents_of(spark, [*CORPUS, CORPUS[2]]), Policy(min_texts=2)).collect()
+    documents = documents_of(spark, [*CORPUS, CORPUS[2]])
+    rows = term_disclosures(documents, Policy(min_texts=2)).collect()
     assert {row.entity for row in rows} == {"email:t@example.org"}
     disclosure = {row.term: row.disclosure for row in rows}
     assert disclosure["thornby"] == pytest.approx(1)

@@ -21,7 +21,8 @@ def as_stored(documents):
 def test_each_filter_drops_what_was_planted_for_it(spark, medium_shop):
     texts = dict(stored_rows(medium_shop, "documents", "doc_id", "text"))
     items = [text for (text,) in stored_rows(medium_shop, "benchmark", "text")]
-    good = [texts[n] for n, label in stored_rows(medium_shop, "labels", "doc_id", "quality") if label]
+    labels = stored_rows(medium_shop, "labels", "doc_id", "quality")
+    good = [texts[doc_id] for doc_id, label in labels if label]
     clean = [text for text in good if len(text) > 2000 and not any(item in text for item in items)]
     # The first text is junk made up for the test.
     planted = ["BUY!! " * 300, clean[0], clean[0], clean[0] + " end", f"{clean[1]} {items[0]}"]

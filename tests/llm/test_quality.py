@@ -76,7 +76,7 @@ def test_no_rows_or_no_labels(spark, odd_documents, no_documents):
     assert not score_quality(no_documents, model).collect()
 
 
-def test_the_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, medium_shop, tmp_path):
+def test_the_query_predicts_held_out_labels_and_never_reads_them(spark, medium_shop, tmp_path):
     truth = dict(stored_rows(medium_shop, "labels", "doc_id", "quality"))
     rows = sorted(queries.quality_scores(spark, medium_shop).collect())
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
@@ -84,6 +84,7 @@ def test_the_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, me
     assert np.mean([truth[doc_id] == label for doc_id, label in held_out.items()]) > 0.96
 
     flipped = [label ^ (doc_id in held_out) for doc_id, label in truth.items()]
-    pq.write_table(pa.table({"doc_id": list(truth), "quality": flipped}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": list(truth), "quality": flipped})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_shop}/documents.parquet")
     assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == rows

@@ -32,7 +32,7 @@ def test_cases_worked_out_by_hand(spark):
         "http://a.net:80/": ("a.net:80", "/", None, "allow"),
         "http://planet/": ("planet", "/", None, "allow"),
         "http://a.com/b.net/": ("a.com", "/b.net/", None, "allow"),
-        "x://casino.example.net/en/1#a": ("casino.example.net", "/en/1", "example.net/en/", "allow"),
+        "x://casino.example.net/en/#a": ("casino.example.net", "/en/", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://my-example.com/de/": ("my-example.com", "/de/", None, "allow"),
         "http://É\n.org/fr/?u=http://b": ("É\n.org", "/fr/", "org/fr/", "allow"),
