@@ -5,6 +5,8 @@ benchmark, and works on all of ``docs``. A null text counts as empty, a null id
 other, and no documents give no documents. Further columns are passed on, whatever their names.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.llm.decontamination import drop_contaminated
@@ -14,7 +16,9 @@ from shoptrail.llm.near_duplicates import drop_near_duplicates
 from shoptrail.llm.quality import drop_low_quality
 from shoptrail.llm.queries import MIXTURE, domain_examples, quality_model
 from shoptrail.llm.tables import read_table
-from shoptrail.sources.scratch import materialize
+from shoptrail.session import build_session
+from shoptrail.sources.scratch import leaves_only_its_result
+from shoptrail.sources.sinks import check_target, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +61,25 @@ STAGES = [
 ]
 
 
+@leaves_only_its_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each result written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = leaves_only_its_result(stage)(spark, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Prepare the corpus in a folder of tables, and write the mixture as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder to write to")
+    options = parser.parse_args()
+    spark = build_session()
+    check_target(spark, options.output, options.data)
+    write_table(run(spark, options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
