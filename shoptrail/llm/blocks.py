@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 ROW_BYTES = 256
 
 _applications_with_package: set[str] = set()
@@ -33,6 +33,8 @@ def map_blocks(
             starts = run_starts((np.cumsum(sizes) - sizes) // block_bytes)
             for start, end in pairwise([*starts, len(batch)]):
                 yield function(batch.slice(start, end - start))
+            # Workers outlive their tasks, and would keep whatever their largest block needed.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

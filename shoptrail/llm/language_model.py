@@ -24,7 +24,7 @@ from shoptrail.sources.scratch import materialize
 
 _END_KEY = np.uint64(0x5EED5EED5EED5EED)
 _HEAPS_FACTOR, _HEAPS_EXPONENT = 16.0, 0.75
-_COUNTING_BLOCK_BYTES = 6 << 20
+_COUNTING_BLOCK_BYTES = 3 << 20
 _BLOCKS_PER_SALT = 100_000
 _SCORES = (
     "doc_id long, n_tokens long, score double, n_known long, log_counts double, rare array<long>"
