@@ -72,3 +72,13 @@ def bands_needed(similarity: float, band_rows: int, miss_rate: float) -> int:
     """The bands with which two sets of this similarity share no bucket at most at that rate."""
     differs = 1 - similarity**band_rows
     return math.ceil(math.log(miss_rate) / math.log(differs)) if differs else 1
+
+
+def parity_bitmaps(shingles: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
+    """For each set, ``words`` 64-bit words in which each shingle flips one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits.
+    """
+    bits = 64 * words
+    cells = np.repeat(np.arange(len(sizes)) * bits, sizes) + scale(shingles, bits)
+    return np.packbits(np.bincount(cells, minlength=len(sizes) * bits) % 2).view(np.int64)

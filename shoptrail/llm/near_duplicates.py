@@ -25,6 +25,8 @@ from shoptrail.sources.scratch import materialize
 # The stars that an unfinished bucket gets at first, and the factor by which each pass has more.
 _STARS = 16
 
+_BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -122,7 +124,7 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     divided = rays.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("divided"))
     unfinished = lookup(rays, divided.where("divided"), "bucket", how="semi")[["node"]].distinct()
     texts = texts.join(broadcast_if_small(materialize(unfinished)), "node", "semi")
-    return _finish(_rare_buckets(texts, similarity), texts, roots, similarity)
+    return _finish(texts, roots, similarity)
 
 
 def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,22 +146,30 @@ def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return links.selectExpr("node AS source", "centre AS target", "1 AS weight")
 
 
-def _rare_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _hashed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def shingle(block: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, sizes = minhash.hashed_shingles(block["text"], similarity.shingle_words)
+        bitmaps = minhash.parity_bitmaps(shingles, sizes, _BITMAP_WORDS)
+        return pa.record_batch(
+            {
+                "node": block["node"],
+                "size": sizes,
+                "shingles": as_lists(shingles.view(np.int64), sizes),
+                "bitmap": as_lists(bitmaps, np.full(len(sizes), _BITMAP_WORDS)),
+            }
+        )
+
+    schema = "node long, size long, shingles array<long>, bitmap array<long>"
+    return map_blocks(texts, shingle, schema)
+
+
+def _rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
     """Put each node in a bucket for each of its rarest shingles (prefix filtering).
 
     Two sets have in common at most what follows their rarest common shingle. So in that shingle's
     bucket, a node can only be similar to nodes whose ``size`` is within its ``reach``.
     """
-
-    def shingle(block: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, sizes = minhash.hashed_shingles(block["text"], similarity.shingle_words)
-        buckets = as_lists(shingles.view(np.int64), sizes)
-        return pa.record_batch({"node": block["node"], "size": sizes, "buckets": buckets})
-
-    percent = similarity.percent
-    shingles = map_blocks(texts, shingle, "node long, size long, buckets array<long>").selectExpr(
-        "node", "size", "explode(buckets) AS bucket"
-    )
+    shingles = sets.selectExpr("node", "size", "explode(shingles) AS bucket")
     shared = shingles.groupBy("bucket").count().where("count > 1")
     return (
         lookup(shingles, shared, "bucket")
@@ -172,29 +182,32 @@ def _rare_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _finish(
-    members: DataFrame, texts: DataFrame, roots: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _finish(texts: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """Draw stars until no bucket can join two components. A centre then leaves its bucket."""
-    stars = _STARS
+    sets, percent = materialize(_hashed_sets(texts, similarity)), similarity.percent
+    members, stars = _rare_buckets(sets, percent), _STARS
+    flipped = " + ".join(f"bit_count(bitmap[{n}] ^ its.bitmap[{n}])" for n in range(_BITMAP_WORDS))
     while True:
-        members = materialize(_open_members(materialize(_with_root(members, roots))))
+        members = _open_members(materialize(_with_root(members, roots)))
+        members = materialize(members.join(sets[["node", "bitmap"]], "node"))
         if members.isEmpty():
             return roots
         draw = F.pmod(F.xxhash64("node", F.lit(stars)), F.lit(1 << 40)) / (1 << 40)
         is_centre = draw * F.col("members") < stars
         centres = members.where(is_centre).selectExpr(
-            "bucket", "node AS centre", "struct(root, size, reach) AS its"
+            "bucket", "node AS centre", "struct(root, size, reach, bitmap) AS its"
         )
-        edges = members.join(centres, "bucket").where(
-            "root != its.root AND size <= its.reach AND its.size <= reach"
+        edges = (
+            members.join(centres, "bucket")
+            .where("root != its.root AND size <= its.reach AND its.size <= reach")
+            .where(f"{100 + percent} * ({flipped}) <= {100 - percent} * (size + its.size)")
         )
         edges = edges.selectExpr("greatest(node, centre) AS node", "least(node, centre) AS centre")
         links = _confirm(edges, texts, similarity)
         if not links.isEmpty():
             known = roots.selectExpr("node AS source", "root AS target", "1 AS weight")
             roots = connected_components(known.unionByName(links))
-        members = members.where(~is_centre).drop("root", "members")
+        members = members.where(~is_centre).drop("root", "members", "bitmap")
         stars *= _STARS
 
 
