@@ -9,7 +9,7 @@ the share of an entity's information content that it carries in the corpus (Sanc
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,11 +20,12 @@ from pyspark.sql.types import StructType
 
 from shoptrail.llm.blocks import map_blocks
 from shoptrail.llm.entities import Span, find_entities
-from shoptrail.llm.frames import broadcast_if_small, row_key, whole_text
+from shoptrail.llm.frames import broadcast_if_small, id_and_text, row_key
 from shoptrail.operators.skew import lookup
 from shoptrail.sources.scratch import materialize
 
 _TERM = re.compile(r"[^\W_]+")
+_COUNTING_BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -56,21 +57,21 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Mask each entity, and throughout its text the terms near it that disclose it.
 
     Such a term is generalised if its generalisation is safe by the same measure, and otherwise
-    removed. Texts without an entity stay as they are, and a null text becomes empty. Every row
-    gets a result, also if its id is null or repeated. Other columns are ignored.
+    removed. Texts without an entity are neither changed nor shuffled, and a null text becomes
+    empty. Every row gets a result, also if its id is null or repeated. Other columns are ignored.
 
     Returns:
         ``doc_id``, the sanitised ``text``, and ``spans`` of ``kind``, ``start`` and ``end`` in code
         points of the original, by start. A kind is an entity's, ``generalised`` or ``removed``.
     """
-    texts = documents.select(row_key(), whole_text())
-    mentions = materialize(_mentions(texts, policy))
-    disclosing = _disclosures(texts, mentions, policy).where(
-        F.col("disclosure") >= policy.max_disclosure
-    )
+    texts = id_and_text(documents)
+    personal = materialize(_with_entities(texts))
+    mentions = materialize(_mentions(personal, policy))
+    disclosures = _disclosures(texts, mentions, policy)
+    disclosing = materialize(disclosures.where(F.col("disclosure") >= policy.max_disclosure))
     risky = materialize(
         mentions.select("key", "entity", F.explode("terms").alias("term"))
-        .join(broadcast_if_small(materialize(disclosing)), ["entity", "term"], "semi")
+        .join(disclosing, ["entity", "term"], "semi")
         .groupBy("key")
         .agg(F.collect_set("term").alias("risky"))
     )
@@ -79,14 +80,25 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         text, spans = _rewrite(row["text"], set(row["risky"] or ()), policy)
         yield {"doc_id": row["key"]["doc_id"], "text": text, "spans": spans}
 
+    def pass_on(row: dict) -> Iterable[dict]:
+        return [] if find_entities(row["text"]) else [{**row, "spans": []}]
+
     schema = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>"
-    return _flat_map(texts.join(broadcast_if_small(risky), "key", "left"), rewrite, schema)
+    rewritten = _flat_map(personal.join(risky, "key", "left"), rewrite, schema)
+    return rewritten.union(_flat_map(texts, pass_on, schema))
 
 
 def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``term`` that meets it in enough texts."""
-    texts = documents.select(row_key(), whole_text())
-    return _disclosures(texts, materialize(_mentions(texts, policy)), policy)
+    texts = id_and_text(documents)
+    return _disclosures(texts, materialize(_mentions(_with_entities(texts), policy)), policy)
+
+
+def _with_entities(texts: DataFrame) -> DataFrame:
+    def keep(row: dict) -> Iterable[dict]:
+        return [row] if find_entities(row["text"]) else []
+
+    return _flat_map(texts, keep, "doc_id long, text string").select(row_key(), "text")
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -123,7 +135,7 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
         .where(F.col("texts") >= policy.min_texts)
     )
     with_term = (
-        map_blocks(texts[["text"]], count_terms, "term string, n long")
+        map_blocks(texts[["text"]], count_terms, "term string, n long", _COUNTING_BLOCK_BYTES)
         .join(broadcast_if_small(materialize(meetings[["term"]].distinct())), "term", "semi")
         .groupBy("term")
         .agg(F.sum("n").alias("with_term"))
@@ -162,7 +174,7 @@ def _rewrite(text: str, risky: set[str], policy: Policy) -> tuple[str, list[Span
     return "".join([*parts, text[done:]]), [span for span, _ in edits]
 
 
-def _flat_map(rows: DataFrame, function, schema: str) -> DataFrame:
+def _flat_map(rows: DataFrame, function: Callable[[dict], Iterable], schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(block: pa.RecordBatch) -> pa.RecordBatch:
