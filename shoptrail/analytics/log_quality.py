@@ -22,7 +22,7 @@ from shoptrail.operators.filters import with_ids, with_time
 from shoptrail.operators.measures import max_before
 from shoptrail.operators.paths import VISITOR
 from shoptrail.operators.timeline import Timeline
-from shoptrail.session import under_settings
+from shoptrail.session import settings
 from shoptrail.sources.scratch import materialize
 
 # The faults that make a line unusable for paths. The others are read with a default.
@@ -70,10 +70,12 @@ def profile_schema(lines: DataFrame) -> DataFrame:
     Fields are the top-level keys and those directly inside ``properties``. Lines that are not
     exactly one JSON object are ignored.
     """
-    spark = lines.sparkSession
     # Lets the last of two equal keys win, as it does when events are decoded.
-    lines = under_settings(lines, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    with settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(_count_fields(lines))
 
+
+def _count_fields(lines: DataFrame) -> DataFrame:
     def typed_keys(values: Column, prefix: str) -> Column:
         typed = F.transform(
             F.map_entries(values),
@@ -94,7 +96,7 @@ def profile_schema(lines: DataFrame) -> DataFrame:
         F.when(_json_type(name) == "string", name.cast("string")).alias("event"),
         F.concat(typed_keys(top, ""), typed_keys(properties, "properties.")).alias("fields"),
     ).count()
-    profile = (
+    return (
         shapes.select("file_name", "event", "count", F.inline(F.array_distinct("fields")))
         .groupBy("event", "field", "json_type")
         .agg(
@@ -103,7 +105,6 @@ def profile_schema(lines: DataFrame) -> DataFrame:
             F.max("file_name").alias("last_file"),
         )
     )
-    return materialize(profile, spark)
 
 
 def measure_lateness(events: DataFrame) -> DataFrame:

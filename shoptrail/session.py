@@ -1,8 +1,9 @@
 """The Spark session. The command line starts one here; library users bring their own."""
 
-import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,16 +23,14 @@ _SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: dict[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start a session. The master, memory and partition counts are left to ``spark-submit``.
 
     A session that is running already is returned as it is.
     """
     if running := SparkSession.getActiveSession():
         return running
-    builder = SparkSession.builder.appName("shoptrail").config(map=_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("shoptrail").config(map=_SETTINGS | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -40,15 +39,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def under_settings(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
-    """The same rows in a copy of their session with other settings. The original is untouched."""
-    spark, name = rows.sparkSession, f"shoptrail_{uuid.uuid4().hex}"
-    own = spark.newSession()
-    for key, value in (spark.conf.getAll | settings).items():
-        if own.conf.isModifiable(key):
-            own.conf.set(key, value)
-    rows.createGlobalTempView(name)
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Set session options for a block, and leave the session as it was found."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
     try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+        yield
     finally:
-        spark.catalog.dropGlobalTempView(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

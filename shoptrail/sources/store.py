@@ -8,7 +8,7 @@ each partition, along with the job's notes on its progress::
     <root>/commits/<number>.json
 
 Until that file appears, readers and a restarted job see the state before. A store has a single
-writer. It reclaims the replaced folders that it wrote itself; those of earlier runs it only lists.
+writer. A run reclaims the replaced folders that it wrote itself, and only lists those of others.
 """
 
 import copy
@@ -36,6 +36,9 @@ MAX_FOLDERS_PER_PARTITION = 32
 # A replaced folder is kept for this many commits, so that readers who began earlier can finish.
 GRACE_COMMITS = 10
 
+# What this run wrote, by store, table and folder: the version, and the last commit that used it.
+_written_in_this_run: dict[str, dict[tuple[str, str], tuple[OwnFolder, int]]] = {}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -72,8 +75,7 @@ class Store:
             buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
             self._state = {"number": 0, "buckets": buckets, "notes": {}, "tables": {}}
         self._pending = copy.deepcopy(self._state)
-        # By table and folder: the version that this object wrote, and the last commit to use it.
-        self._written: dict[tuple[str, str], tuple[OwnFolder, int]] = {}
+        self._written = _written_in_this_run.setdefault(str(self._root), {})
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value that was saved with a commit."""
@@ -147,11 +149,11 @@ class Store:
         self.reclaim(GRACE_COMMITS)
 
     def reclaim(self, grace_commits: int = 0) -> None:
-        """Remove the folders that this object wrote and that have been unused for so long."""
+        """Remove the folders that this run wrote and that have been unused for so long."""
         number = self._state["number"]
-        used = {name: self._used_folders(name) for name in self._pending["tables"]}
+        used = {name: self._used_folders(name) for name in self._state["tables"]}
         for (name, folder), (version, last_used) in list(self._written.items()):
-            if folder in used[name]:
+            if folder in used.get(name, ()):
                 self._written[name, folder] = version, number
             elif number - last_used > grace_commits:
                 version.remove(folder.partition("/")[2])
@@ -181,7 +183,8 @@ class Store:
         schema = StructType.fromDDL(table.schema)
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            # In this form the optimizer knows that it is empty, and drops joins with it.
+            return self.spark.range(1).select(*nulls).where(F.lit(False))
         base = f"{self._root}/{table.name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
@@ -199,8 +202,8 @@ class Store:
         return F.pmod(F.hash(*table.bucket_by), F.lit(self._state["buckets"]))
 
     def _write_version(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        number = self._state["number"] + 1
-        version = OwnFolder(self._root / table.name, f"version=v{number}")
+        number = self._state["number"]
+        version = OwnFolder(self._root / table.name, f"version=v{number + 1}")
         columns = [table.day] if table.day else []
         if table.bucket_by:
             rows, columns = rows.withColumn("bucket", self._bucket(table)), ["bucket"]

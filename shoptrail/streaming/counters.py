@@ -15,9 +15,8 @@ from shoptrail.operators.touches import (
     counters,
     weigh_touches,
 )
-from shoptrail.sources.log import spread_for_decoding
-from shoptrail.sources.store import Store, Table
-from shoptrail.streaming.job import StreamJob
+from shoptrail.sources.store import Table
+from shoptrail.streaming.job import StreamJob, batch_lines
 
 WINDOW_COUNTS = Table(
     "section_windows",
@@ -31,7 +30,7 @@ def user_product_counter() -> StreamJob:
     """A job over log lines that keeps each user's counters per product. Bad lines are dropped."""
 
     def condense(lines: DataFrame) -> DataFrame:
-        return count_user_products(decode_events(spread_for_decoding(lines), LENIENT, COUNTER_KEYS))
+        return count_user_products(decode_events(batch_lines(lines), LENIENT, COUNTER_KEYS))
 
     return StreamJob(
         name="counters",

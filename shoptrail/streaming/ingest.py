@@ -14,11 +14,11 @@ from shoptrail.maintenance.ingest import (
     number_files,
 )
 from shoptrail.operators.copies import drop_copies, drop_known
-from shoptrail.sources.log import LINES_SCHEMA, line_id, place_in_file, spread_for_decoding
+from shoptrail.sources.log import LINES_SCHEMA, line_id
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import NULL_PARTITION, Store, Table
 from shoptrail.sources.tables import EVENTS_SCHEMA
-from shoptrail.streaming.job import Notes, StreamJob
+from shoptrail.streaming.job import Notes, StreamJob, batch_lines
 
 QUARANTINE = Table("quarantine", LINES_SCHEMA)
 BLANK_LINES = Table("blank_lines", "file_name string, line_count bigint")
@@ -46,10 +46,7 @@ def resend_filter() -> StreamJob:
 
 
 def _classify(lines: DataFrame) -> DataFrame:
-    if "line_id" in lines.columns:
-        return classify_lines(spread_for_decoding(lines, "line_id"))
-    placed = lines.withColumn("line_id", place_in_file("split_start"))
-    return classify_lines(spread_for_decoding(placed, "line_id"), "file_uri")
+    return classify_lines(batch_lines(lines), *{"file_uri"}.intersection(lines.columns))
 
 
 def _append_lines(lines: DataFrame, store: Store) -> Notes:

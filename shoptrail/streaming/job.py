@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.sources.files import SharedPath
-from shoptrail.sources.log import LINES_SCHEMA, check_log_format, source_file_name
+from shoptrail.sources.log import (
+    LINES_SCHEMA,
+    check_log_format,
+    place_in_file,
+    source_file_name,
+    spread_for_decoding,
+)
 from shoptrail.sources.scratch import materialize, scratch_scope
 from shoptrail.sources.store import Store
 from shoptrail.sources.tables import FEED_SCHEMA, flatten_feed
@@ -29,7 +35,7 @@ def stream_lines(
     """The lines of log files as they arrive.
 
     A stream cannot number rows, so lines of text files come with their ``file_uri`` and the
-    ``split_start`` of their part of it in place of a ``line_id``. A micro-batch can work that out.
+    ``split_start`` of their part of it in place of a ``line_id``; see :func:`batch_lines`.
     """
     check_log_format(log_format)
     if log_format == "parquet":
@@ -42,6 +48,13 @@ def stream_lines(
     )
 
 
+def batch_lines(lines: DataFrame) -> DataFrame:
+    """A micro-batch of lines, ready to decode. A text line's id is its place in its own file."""
+    if "line_id" not in lines.columns:
+        lines = lines.withColumn("line_id", place_in_file("split_start"))
+    return spread_for_decoding(lines, "line_id")
+
+
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 

@@ -6,10 +6,9 @@ import pytest
 
 from shoptrail.operators import timeline
 from shoptrail.operators.skew import STRIDE_SETTING, THRESHOLD_SETTING
-from shoptrail.session import build_session
+from shoptrail.session import build_session, settings
 from shoptrail.sources.store import BUCKETS_SETTING
 from tests.support.shops import odd_tables, write_shop
-from tests.support.spark import settings
 
 pytest.register_assert_rewrite("tests.support.compare")
 

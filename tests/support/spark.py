@@ -8,22 +8,6 @@ from unittest.mock import patch
 from pyspark.sql import DataFrameWriter
 
 
-@contextmanager
-def settings(spark, values):
-    """Set session options for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def plan_of(rows, mode="simple"):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:

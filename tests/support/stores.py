@@ -9,6 +9,11 @@ import pyarrow.parquet as pq
 from shoptrail.sources.store import Store
 
 
+def an_earlier_run():
+    """What is written in this block counts as the work of another process."""
+    return patch("shoptrail.sources.store._written_in_this_run", {})
+
+
 def rows_by_file(root):
     """The number of rows in each data file below a folder."""
     return {file: pq.read_metadata(file).num_rows for file in Path(root).rglob("part-*.parquet")}

@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 from shoptrail.analytics.log_quality import diagnose_lines, profile_schema
 from shoptrail.maintenance.ingest import ingest_log, read_rejected, validate_log
 from shoptrail.operators.decode import LENIENT, STRICT, decode_events
+from shoptrail.session import settings
 from shoptrail.sources.log import read_log
 from tests.support.compare import tuples
 from tests.support.shops import CARTED, LISTED, ORDERED, SCHEMAS, VIEWED
-from tests.support.spark import settings
 
 NOT_ONE_OBJECT = [
     "{bad",

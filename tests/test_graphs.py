@@ -12,10 +12,11 @@ from shoptrail.graph.edges import NavigationGraph
 from shoptrail.graph.identities import identity_groups
 from shoptrail.graph.removal import removal_effects
 from shoptrail.plans import graphs
+from shoptrail.session import settings
 from tests.support.brute_force import edge_weights, load_paths
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.shops import CARTED, event, events_frame, write_shop
-from tests.support.spark import plans_written, settings
+from tests.support.spark import plans_written
 
 
 def solved_page_rank(data_dir):

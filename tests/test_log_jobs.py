@@ -11,11 +11,11 @@ from shoptrail.cli import main
 from shoptrail.maintenance.ingest import ingest_log
 from shoptrail.operators.decode import LENIENT
 from shoptrail.plans import raw_log_sql
+from shoptrail.session import settings
 from shoptrail.sources.sinks import read_numbered_report
 from shoptrail.sources.tables import read_lines
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.shops import CARTED, LISTED, ORDERED, VIEWED
-from tests.support.spark import settings
 
 PATHS, COUNTS, REPORT = log_jobs.JOBS
 JOB_FAILURE = (PySparkException, Py4JJavaError)

@@ -12,13 +12,14 @@ from shoptrail.maintenance.event_table import EVENTS
 from shoptrail.operators.paths import printed
 from shoptrail.plans import stored, stored_sql
 from shoptrail.plans.catalog import QUERIES
+from shoptrail.session import settings
 from shoptrail.sources.store import Store
 from shoptrail.sources.tables import read_events
 from tests.support.compare import assert_matches_sql, statement_for, tuples
 from tests.support.shops import CARTED, START, event, events_frame, odd_tables, write_shop
-from tests.support.spark import plans_written, settings
+from tests.support.spark import plans_written
 from tests.support.stops import Stopped, stopped_at_commit
-from tests.support.stores import files_written, rows_by_file
+from tests.support.stores import an_earlier_run, files_written, rows_by_file
 
 DAY = 24 * 60
 
@@ -148,6 +149,7 @@ def values_in_any_file(root, column):
 
 
 def test_erased_users_are_in_no_stored_file(spark, odd_shop, tmp_path, sliced):
+    stored.event_table_upsert(spark, odd_shop, str(tmp_path))
     result = stored.erase_users(spark, odd_shop, str(tmp_path))
     assert_matches_sql(result, odd_shop, stored_sql.ERASE_USERS)
     assert values_in_any_file(tmp_path, "user_id") == {None, "", "u1", "u3"}
@@ -162,7 +164,8 @@ def test_erasure_follows_sign_ins_survives_a_stop_and_is_not_undone(spark, tmp_p
     ]
     target, requests = str(tmp_path / "store"), [{"request_id": 0, "user_id": "gone"}]
     shop = write_shop(tmp_path / "a", shop_events=loaded, erasure_requests=requests)
-    stored.user_product_counts_merge(spark, shop, target)
+    with an_earlier_run():
+        stored.user_product_counts_merge(spark, shop, target)
     with stopped_at_commit(2), pytest.raises(Stopped):
         stored.erase_users(spark, shop, target)
     with pytest.warns(UserWarning, match="folders of earlier runs"):
@@ -178,7 +181,6 @@ def test_erasure_follows_sign_ins_survives_a_stop_and_is_not_undone(spark, tmp_p
     assert tuples(counters) == [("stays", "theirs", 0, 1, 0, 0)]
 
 
-@pytest.mark.filterwarnings("ignore:.*folders of earlier runs")
 def test_expiring_in_stages_equals_a_recount(spark, odd_shop, tmp_path):
     first_load = write_shop(tmp_path / "a", shop_events=odd_tables(seed=1)["shop_events"])
     target = str(tmp_path / "store")

@@ -8,11 +8,12 @@ import pytest
 
 from shoptrail.plans import engagement, navigation, paths, raw_log, timelines
 from shoptrail.plans.catalog import QUERIES
+from shoptrail.session import settings
 from shoptrail.sources.log import read_log
 from shoptrail.sources.scratch import materialize
 from tests.support.compare import statement_for
 from tests.support.shops import CARTED, VIEWED, event, write_shop
-from tests.support.spark import assert_native_and_keyed, plan_of, plans_written, settings
+from tests.support.spark import assert_native_and_keyed, plan_of, plans_written
 
 
 @pytest.fixture

@@ -11,6 +11,7 @@ import pytest
 
 from shoptrail.operators import merge
 from shoptrail.operators.merge import merge_counts, read_counts
+from shoptrail.session import settings
 from shoptrail.sources import store as store_module
 from shoptrail.sources.scratch import (
     leaves_only_its_result,
@@ -21,7 +22,7 @@ from shoptrail.sources.scratch import (
 )
 from shoptrail.sources.store import NULL_PARTITION, Store, Table
 from tests.support.compare import tuples
-from tests.support.spark import settings
+from tests.support.stores import an_earlier_run
 
 NUMBERS = Table("numbers", "id bigint, part int", "part")
 NOTES = Table("notes", "id bigint")
@@ -97,7 +98,8 @@ def test_a_run_reclaims_what_it_replaced_and_never_an_earlier_runs_files(
         store.commit()
         return local(store.read(NUMBERS).inputFiles()[0])
 
-    files = [replace_all(Store(spark, str(tmp_path)))]
+    with an_earlier_run():
+        files = [replace_all(Store(spark, str(tmp_path)))]
     store = Store(spark, str(tmp_path))
     files += [replace_all(store) for _ in range(3)]
     assert [file.exists() for file in files] == [True, False, True, True]

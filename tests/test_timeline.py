@@ -14,9 +14,10 @@ from shoptrail.operators.ranking import number_rows
 from shoptrail.operators.skew import STRIDE_SETTING, HotKeys, lookup, salted_join
 from shoptrail.operators.steps import numbered_steps
 from shoptrail.operators.timeline import scan
+from shoptrail.session import settings
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.shops import CARTED, VIEWED, event, events_frame
-from tests.support.spark import plan_of, settings
+from tests.support.spark import plan_of
 
 ROWS = 90_000
 
