@@ -71,7 +71,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     disclosing = materialize(disclosures.where(F.col("disclosure") >= policy.max_disclosure))
     risky = materialize(
         mentions.select("key", "entity", F.explode("terms").alias("term"))
-        .join(disclosing, ["entity", "term"], "semi")
+        .join(broadcast_if_small(disclosing), ["entity", "term"], "semi")
         .groupBy("key")
         .agg(F.collect_set("term").alias("risky"))
     )
@@ -84,7 +84,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         return [] if find_entities(row["text"]) else [{**row, "spans": []}]
 
     schema = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>"
-    rewritten = _flat_map(personal.join(risky, "key", "left"), rewrite, schema)
+    rewritten = _flat_map(personal.join(broadcast_if_small(risky), "key", "left"), rewrite, schema)
     return rewritten.union(_flat_map(texts, pass_on, schema))
 
 
@@ -128,23 +128,28 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
         terms, numbers = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
         return pa.record_batch({"term": terms, "n": numbers})
 
+    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    # Copies of a text are merged, and entities counted, before there is a row for each term.
+    in_texts = mentions.groupBy("key.digest", "entity").agg(
+        F.count("*").alias("copies"), F.first("terms").alias("terms")
+    )
     meetings = materialize(
-        mentions.select("key.digest", "entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("digest").alias("texts"))
+        lookup(in_texts, with_entity, "entity")
+        .withColumn("term", F.explode("terms"))
+        .groupBy("entity", "with_entity", "term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
-    with_term = (
+    with_term = materialize(
         map_blocks(texts[["text"]], count_terms, "term string, n long", _COUNTING_BLOCK_BYTES)
         .join(broadcast_if_small(materialize(meetings[["term"]].distinct())), "term", "semi")
         .groupBy("term")
         .agg(F.sum("n").alias("with_term"))
     )
-    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
     # One more document is assumed, so that an entity in all of them still has information.
     information = F.log((texts.count() + 1) / F.col("with_entity"))
     mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-    return lookup(lookup(meetings, with_term, "term"), with_entity, "entity").select(
+    return meetings.join(broadcast_if_small(with_term), "term").select(
         "entity", "term", (mutual / information).alias("disclosure")
     )
 
