@@ -25,8 +25,10 @@ from shoptrail.sources.scratch import leaves_only_its_result, materialize
 # A prefix whose sequences hold more items than this is grown by the whole cluster, not one task.
 _ITEMS_PER_TASK = 4_000_000
 
-# Paths are long from the length at which they can supply at most this share of a pattern's count.
-_LONG_PATH_SHARE = 0.25
+_SET_SIZE = 3
+
+# The long paths or baskets that are set aside can supply at most this share of a pattern's count.
+_LONG_SHARE = 0.25
 
 
 @leaves_only_its_result
@@ -47,7 +49,7 @@ def sequential_patterns(
     )
     total, step_count = steps.agg(F.count_if(F.col("depth") == 1), F.count("*")).first()
     needed = _needed(min_paths, min_support, total)
-    long_paths = steps.where(F.col("depth") == ceil(step_count / needed / _LONG_PATH_SHARE))
+    long_paths = steps.where(F.col("depth") == ceil(step_count / needed / _LONG_SHARE))
     long_count = long_paths.count()
 
     short_steps = named = steps.dropna(subset=["product_id"])
@@ -73,13 +75,18 @@ def sequential_patterns(
 
 @leaves_only_its_result
 def association_rules(
-    events: DataFrame, min_users: int = 2, min_support: float = 0.0001
+    events: DataFrame, min_users: int = 2, min_support: float = 0.0001, long_basket: int = 1000
 ) -> DataFrame:
     """Rules from one or two products to another, among the sets that many users have ordered.
 
     A user's basket is every product they ever ordered. A set needs ``min_users`` baskets, and the
     share ``min_support`` of all of them. The subsets of a basket are the subsequences of its
     sorted products; FP-growth would find them too, but cannot stop at three items.
+
+    The longest baskets, like a robot's, are never gathered: those of more than ``long_basket``
+    frequent products, up to a quarter as many as a set needs. The others are mined with the
+    threshold lowered by that many, and each candidate is then looked up in the long ones, so the
+    result does not depend on ``long_basket``.
     """
     orders = with_ids(events, "user_id", "product_id").where(is_kind(ORDER))
     bought = materialize(orders.select("user_id", "product_id").distinct())
@@ -88,12 +95,19 @@ def association_rules(
 
     # Without its rare products, no basket is larger than the mean basket over `min_support`.
     common = bought.groupBy("product_id").count().where(F.col("count") >= needed)
-    baskets = (
-        lookup(bought, common, "product_id", how="left_semi")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("items"))
-    )
-    sets = materialize(frequent_subsequences(baskets, needed, 3))
+    short = contents = materialize(lookup(bought, common, "product_id", how="left_semi"))
+    sizes = contents.groupBy("user_id").count().where(F.col("count") > long_basket)
+    longest = sizes.orderBy(F.desc("count"), "user_id").limit(int(needed * _LONG_SHARE))
+    long_count = longest.count()
+    if long_count:
+        longest = materialize(longest.select("user_id"))
+        short = contents.join(longest, "user_id", "left_anti")
+    in_order = F.sort_array(F.collect_list("product_id"))
+    baskets = short.groupBy("user_id").agg(in_order.alias("items"))
+    sets = materialize(frequent_subsequences(baskets, needed - long_count, _SET_SIZE))
+    if long_count:
+        long_contents = materialize(contents.join(longest, "user_id", "left_semi"))
+        sets = materialize(_also_held_in(sets, long_contents).where(F.col("count") >= needed))
 
     rules = (
         sets.where(F.size("items") > 1)
@@ -161,5 +175,16 @@ def _also_counted_in(patterns: DataFrame, steps: DataFrame) -> DataFrame:
     return patterns.groupBy("items").agg(F.sum("count").alias("count"))
 
 
+def _also_held_in(sets: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add to each set's ``count`` the users in ``contents`` who have all its ``items``."""
+    holders = sets.select("items", F.get("items", 0).alias("product_id"))
+    holders = holders.join(contents, "product_id")
+    for place in range(1, _SET_SIZE):
+        wanted = holders.withColumn("product_id", F.coalesce(F.get("items", place), "product_id"))
+        holders = wanted.join(contents, ["user_id", "product_id"], "left_semi")
+    counted = sets.unionByName(holders.select("items", F.lit(1).alias("count")))
+    return counted.groupBy("items").agg(F.sum("count").alias("count"))
+
+
 def _needed(min_count: int, min_share: float, total: int) -> int:
     return max(min_count, ceil(Fraction(str(min_share)) * total), 1)

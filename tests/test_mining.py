@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.analytics import patterns
 from shoptrail.analytics import similar_users as look_alikes
 from shoptrail.analytics.similar_users import similar_users
 from shoptrail.analytics.sketches import audience_overlap
@@ -70,7 +71,7 @@ def test_sequential_patterns(spark, request, name, needed):
     assert_same_rows(tuples(mining.sequential_patterns(spark, shop, needed)), expected)
 
 
-def test_association_rules(spark, shop):
+def exhaustive_rules(shop, needed):
     baskets = sets_by(shop, ORDERED, "user_id", "product_id").values()
     counts = Counter(
         subset
@@ -80,13 +81,36 @@ def test_association_rules(spark, shop):
     )
     expected = []
     for subset, users in counts.items():
-        for outcome in subset if users >= 2 and len(subset) > 1 else ():
+        for outcome in subset if users >= needed and len(subset) > 1 else ():
             premise = tuple(product for product in subset if product != outcome)
             confidence = users / counts[premise]
             lift = confidence * len(baskets) / counts[(outcome,)]
             expected.append((*(*premise, None)[:2], outcome, users, confidence, lift))
     assert expected
-    assert_same_rows(tuples(mining.ordered_together_rules(spark, shop)), expected)
+    return expected
+
+
+def test_association_rules(spark, shop):
+    assert_same_rows(tuples(mining.ordered_together_rules(spark, shop)), exhaustive_rules(shop, 2))
+
+
+def test_long_baskets_count_in_full_without_being_gathered(spark, tmp_path, monkeypatch):
+    chance, products = random.Random(3), "abcdefghij"
+    baskets = [chance.sample(products, chance.randint(1, 4)) for _ in range(500)]
+    baskets += [products, products[2:]]
+    orders = [(f"u{index}", product) for index, basket in enumerate(baskets) for product in basket]
+    rows = [event(seq, ORDERED, product, user=who) for seq, (who, product) in enumerate(orders)]
+    gathered, mine = [], patterns.frequent_subsequences
+
+    def watched(sequences, *limits):
+        gathered.append(sequences.agg(F.max(F.size("items"))).first()[0])
+        return mine(sequences, *limits)
+
+    monkeypatch.setattr(patterns, "frequent_subsequences", watched)
+    rules = patterns.association_rules(events_frame(spark, rows), min_users=8, long_basket=4)
+
+    assert_same_rows(tuples(rules), exhaustive_rules(write_shop(tmp_path, shop_events=rows), 8))
+    assert gathered == [4]
 
 
 def test_similar_users_get_five_true_matches_or_all_they_have(spark, shop, sliced):
