@@ -2,6 +2,9 @@
 
 A key with count c has the *level* ``1 + floor(log2 c)``, and is inserted once for each level up to
 that. Reading probes level after level until one is missing, so a level is never too low.
+
+The upper half of a 64-bit key picks its shard. The lower half, its *fingerprint*, picks the bits
+there, and is all that has to be sent to the shard.
 """
 
 from collections.abc import Iterator
@@ -16,6 +19,11 @@ BITS_PER_ENTRY, _HASHES = 10, 7
 _MIN_BYTES, _MAX_LEVEL = 1024, 63
 
 
+def fingerprints(keys: np.ndarray) -> np.ndarray:
+    """The lower half of each key, as a signed integer. A fingerprint is its own fingerprint."""
+    return keys.astype(np.int32)
+
+
 def quantise(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1]
 
@@ -62,7 +70,7 @@ class FrequencyFilter:
 
 
 def _hashes(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    hashes = extend(keys, np.uint64(level))
+    hashes = extend(fingerprints(keys).astype(np.uint64), np.uint64(level))
     stride = mix(hashes)
     for _ in range(_HASHES):
         yield hashes

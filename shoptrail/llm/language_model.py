@@ -1,8 +1,9 @@
 """Scoring texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 Tokens are a text's words and then one end mark. Every n-gram of the training texts is counted under
-a 64-bit hash, its *key*, and none is pruned. Keys are summed in each block, shuffled to shards of
-bounded size, and each shard builds its own part of the filter.
+a 64-bit hash, its *key*, and none is pruned. Keys are summed in each block, their fingerprints are
+shuffled to shards of bounded size, and each shard builds its own part of the filter. By default,
+under one key in 1,000 shares its fingerprint there, far fewer than the filter itself confuses.
 
 Orders are interpolated as in Witten-Bell smoothing. The number of different words after a history,
 which sets the weight of the shorter n-gram, is estimated from the history's count by Heaps' law.
@@ -10,6 +11,7 @@ which sets the weight of the shorter n-gram, is estimated from the history's cou
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.blocks import Words, as_lists, extend, map_blocks, places, run_starts, scale
-from shoptrail.llm.bloom import FrequencyFilter, build_shard, typical_count
+from shoptrail.llm.bloom import FrequencyFilter, build_shard, fingerprints, typical_count
 from shoptrail.llm.frames import id_and_text
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import leaves_only_its_result, materialize
 
 _END_KEY = np.uint64(0x5EED5EED5EED5EED)
 _HEAPS_FACTOR, _HEAPS_EXPONENT = 16.0, 0.75
@@ -78,11 +80,14 @@ def train_language_model(
         tokens, parts = _Tokens(block["text"], order), []
         for history, (keys, valid) in enumerate(zip(tokens.keys, tokens.valid)):
             keys, counts = np.unique(keys[valid], return_counts=True)
-            part = _by_shard(keys, shards, counts=counts.astype(np.int32))
-            parts.append(part.append_column("is_word", pa.repeat(history == 0, len(part))))
+            part = _by_shard(keys, shards, counts=counts.astype(np.int32), keys=keys.view(np.int64))
+            if history:  # Only the vocabulary needs whole keys.
+                no_keys = pa.nulls(len(part), part["keys"].type)
+                part = part.drop_columns("keys").append_column("keys", no_keys)
+            parts.append(part)
         return pa.concat_batches(parts)
 
-    partial_counts = "shard long, keys array<long>, counts array<int>, is_word boolean"
+    partial_counts = "shard long, fingerprints array<int>, counts array<int>, keys array<long>"
     built = materialize(
         map_blocks(texts, count_block, partial_counts, _COUNTING_BLOCK_BYTES)
         .groupBy("shard")
@@ -177,12 +182,12 @@ def _probabilities(tokens: _Tokens, levels: Callable, outcomes: int) -> np.ndarr
     return probabilities
 
 
-def _by_shard(keys: np.ndarray, shards: int, **more: np.ndarray) -> pa.RecordBatch:
-    """Cut sorted keys, and values that go with them, into a row of lists for each shard."""
+def _by_shard(keys: np.ndarray, shards: int, /, **more: np.ndarray) -> pa.RecordBatch:
+    """Cut the fingerprints of sorted keys, and further values, into a row of lists per shard."""
     shard = scale(keys, shards)
     starts = run_starts(shard)
     lengths = np.diff(starts, append=len(keys))
-    columns = {"keys": keys.view(np.int64), **more}
+    columns = {"fingerprints": fingerprints(keys), **more}
     lists = {name: as_lists(values, lengths) for name, values in columns.items()}
     return pa.record_batch({"shard": shard[starts], **lists})
 
@@ -193,8 +198,8 @@ def _build(
     """Sum a shard's partial counts as they arrive, so that a frequent key takes no more room."""
     ngrams = words = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        ngrams = _add_counts(*ngrams, batch)
-        words = _add_counts(*words, batch.filter(batch["is_word"]))
+        ngrams = _add_counts(*ngrams, batch, "fingerprints")
+        words = _add_counts(*words, batch.drop_null(), "keys")
     yield pa.record_batch(
         {
             "shard": [shard[0].as_py()],
@@ -206,9 +211,9 @@ def _build(
 
 
 def _add_counts(
-    keys: np.ndarray, counts: np.ndarray, more: pa.RecordBatch
+    keys: np.ndarray, counts: np.ndarray, more: pa.RecordBatch, key_column: str
 ) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([keys, more["keys"].flatten().to_numpy()])
+    keys = np.concatenate([keys, more[key_column].flatten().to_numpy()])
     counts = np.concatenate([counts, more["counts"].flatten().to_numpy()])
     order = np.argsort(keys)
     starts = run_starts(keys[order])
@@ -252,51 +257,64 @@ def _gather_filter(model: LanguageModel) -> FrequencyFilter:
     return FrequencyFilter(content, sizes)
 
 
+@leaves_only_its_result
 def _score_at_shards(texts: DataFrame, model: LanguageModel, score: Callable) -> DataFrame:
     """Send each block's distinct keys to their shards, and score it with the levels returned.
 
-    Every block asks for the commonest keys, so the requests to a shard are salted.
+    A probe travels as its fingerprint and comes back as one byte, which its place in the block's
+    sorted keys identifies. Meanwhile the block waits compressed. Every block asks for the commonest
+    keys, so the requests to a shard are salted.
     """
     order, shards = model.order, model.shards
 
-    def pack(block: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"rows": as_lists(block.to_struct_array(), [len(block)])})
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                yield row, pa.RecordBatch.from_struct_array(row["rows"].values)
+    def keys_of(block: pa.RecordBatch) -> np.ndarray:
+        keys = np.sort(np.concatenate(_Tokens(block["text"], order).keys))
+        return keys[run_starts(keys)]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block in unpack(batches):
-            keys = np.sort(np.concatenate(_Tokens(block["text"], order).keys))
-            asked = _by_shard(keys[run_starts(keys)], shards)
+        for row, block in _unpack(batches):
+            asked = _by_shard(keys_of(block), shards)
             yield asked.append_column("block", pa.repeat(row["block"], len(asked)))
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         content = np.frombuffer(b"".join(shard["bits"].to_pylist()), np.uint8)
-        keys = pc.list_flatten(asked["keys"]).to_numpy().view(np.uint64)
+        keys = pc.list_flatten(asked["fingerprints"]).to_numpy().astype(np.uint64)
         levels = FrequencyFilter(content, np.array([len(content)])).levels(keys)
-        lengths = pc.list_value_length(asked["keys"]).to_numpy()
-        return asked.select(["block", "keys"]).append_column("levels", as_lists(levels, lengths))
+        lengths = pc.list_value_length(asked["fingerprints"]).to_numpy()
+        return asked.select(["block", "shard"]).append_column("levels", as_lists(levels, lengths))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block in unpack(batches):
-            table = _sorted_table(row["keys"].values, row["levels"].values)
-            yield score(block, lambda keys: _look_up(*table, keys))
+        for row, block in _unpack(batches):
+            yield score(block, partial(_look_up, keys_of(block), row["levels"].values.to_numpy()))
 
-    blocks = map_blocks(texts, pack, "rows array<struct<doc_id: long, text: string>>")
+    blocks = map_blocks(texts, _pack, "packed binary")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     salts = 1 + blocks.count() // _BLOCKS_PER_SALT
     copies = model.filter.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     answers = (
-        blocks.mapInArrow(ask, "shard long, keys array<long>, block long")
+        blocks.mapInArrow(ask, "shard long, fingerprints array<int>, block long")
         .withColumn("salt", F.pmod(F.hash("block"), F.lit(salts)))
         .groupBy("shard", "salt")
         .cogroup(copies.groupBy("shard", "salt"))
-        .applyInArrow(answer, "block long, keys array<long>, levels array<byte>")
+        .applyInArrow(answer, "block long, shard long, levels array<byte>")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("keys", "levels")).alias("parts"))
-        .selectExpr("block", "flatten(parts.keys) AS keys", "flatten(parts.levels) AS levels")
+        .agg(F.sort_array(F.collect_list(F.struct("shard", "levels"))).alias("parts"))
+        .selectExpr("block", "flatten(parts.levels) AS levels")
     )
-    return blocks.join(answers, "block").mapInArrow(finish, _SCORES)
+    # The answers can look small enough to broadcast, but they grow with the corpus.
+    return blocks.join(answers.hint("merge"), "block").mapInArrow(finish, _SCORES)
+
+
+def _pack(block: pa.RecordBatch) -> pa.RecordBatch:
+    """The whole block as one compressed value, ``packed``."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+        writer.write_batch(block)
+    return pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, pa.RecordBatch]]:
+    """Each row, with the block that is ``packed`` in it."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            yield row, pa.ipc.open_stream(row["packed"].as_py()).read_next_batch()

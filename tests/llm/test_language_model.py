@@ -7,7 +7,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from shoptrail.llm import bloom, queries
+from shoptrail.llm import bloom, language_model, queries
 from shoptrail.llm.language_model import score_texts, train_language_model
 from tests.llm.corpora import ODD_ROWS, bag, documents_of, prose, stored_rows, words_of
 
@@ -82,6 +82,25 @@ def test_odd_rows(odd_documents):
     assert not expected
 
 
+def test_salted_probes_give_odd_rows_the_broadcast_scores(odd_documents, no_documents, monkeypatch):
+    monkeypatch.setattr(language_model, "_BLOCKS_PER_SALT", 1)
+    columns = "doc_id", "n_tokens", "n_known", "score"
+    for training in (odd_documents, no_documents):
+        model = train_language_model(training, shard_text_bytes=50_000)
+        routed = score_texts(odd_documents, model, max_filter_bytes=0)
+        assert bag(routed, *columns) == bag(score_texts(odd_documents, model), *columns)
+    assert not score_texts(no_documents, model, max_filter_bytes=0).collect()
+
+
+def test_a_shard_answers_a_fingerprint_as_it_does_the_whole_key():
+    keys = np.random.default_rng(2).integers(0, 2**64, 5_000, dtype=np.uint64)
+    halves, counts = bloom.fingerprints(keys).astype(np.uint64), np.arange(1, 5_001)
+    content = np.frombuffer(bloom.build_shard(halves, counts), np.uint8)
+    stored = bloom.FrequencyFilter(content, np.array([len(content)]))
+    assert (stored.levels(keys) == stored.levels(halves)).all()
+    assert (stored.levels(keys) >= bloom.quantise(counts)).all()
+
+
 def test_no_rows_to_score_or_to_train_on(odd_documents, no_documents):
     model = train_language_model(no_documents)
     assert not score_texts(no_documents, model).collect()
