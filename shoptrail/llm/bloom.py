@@ -5,17 +5,21 @@ that. Reading probes level after level until one is missing, so a level is never
 
 The upper half of a 64-bit key picks its shard. The lower half, its *fingerprint*, picks the bits
 there, and is all that has to be sent to the shard.
+
+An entry sets one bit in each word of a single cache line (Putze, Sanders and Singler, 2007), so a
+probe costs one read from memory however large the filter is.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
 from shoptrail.llm.blocks import extend, mix, scale
 
-# With these, about one probe in 120 for a missing entry succeeds.
-BITS_PER_ENTRY, _HASHES = 10, 7
+# With these, about one probe in 100 for a missing entry succeeds.
+BITS_PER_ENTRY, _LINE_WORDS, _WORD_BITS = 10, 8, 64
+_LINE_BYTES = _LINE_WORDS * _WORD_BITS // 8
 _MIN_BYTES, _MAX_LEVEL = 1024, 63
 
 
@@ -36,10 +40,11 @@ def typical_count(levels: np.ndarray) -> np.ndarray:
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits for distinct keys, as many as it takes to keep the error rate."""
     levels = quantise(counts)
-    bits = np.zeros(8 * max(_MIN_BYTES, int(levels.sum()) * BITS_PER_ENTRY // 8), bool)
+    size = max(_MIN_BYTES, int(levels.sum()) * BITS_PER_ENTRY // 8)
+    bits = np.zeros((ceil(size / _LINE_BYTES), _LINE_WORDS, _WORD_BITS), bool)
     for level in range(1, levels.max(initial=0) + 1):
-        for hashes in _hashes(keys[levels >= level], level):
-            bits[scale(hashes, len(bits))] = True
+        line, places = _entries(keys[levels >= level], level, len(bits))
+        bits[line[:, None], np.arange(_LINE_WORDS), places] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -53,25 +58,23 @@ class FrequencyFilter:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Each key's level; 0 if it was never inserted."""
         shards = scale(keys, len(self.sizes))
-        starts = np.cumsum(self.sizes) - self.sizes
+        lines, lengths = self.content.reshape(-1, _LINE_BYTES), self.sizes // _LINE_BYTES
+        starts = np.cumsum(lengths) - lengths
         levels = np.zeros(len(keys), np.int8)
         rising = np.flatnonzero(self.sizes[shards])
         for level in range(1, _MAX_LEVEL + 1):
             if not len(rising):
                 break
-            start, bits = starts[shards[rising]], (8 * self.sizes[shards[rising]]).astype(np.uint64)
-            present = np.ones(len(rising), np.uint8)
-            for hashes in _hashes(keys[rising], level):
-                place = scale(hashes, bits)
-                present &= self.content[start + (place >> 3)] >> (place & 7).astype(np.uint8)
-            rising = rising[present.view(bool)]
+            line, places = _entries(keys[rising], level, lengths[shards[rising]])
+            words = lines.take(starts[shards[rising]] + line, axis=0).view("<u8")
+            words >>= places
+            rising = rising[(words.astype(np.uint8) & 1).all(axis=1)]
             levels[rising] = level
         return levels
 
 
-def _hashes(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+def _entries(keys: np.ndarray, level: int, lines: int | np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each key at this level, its line among ``lines`` and its bit in each word there."""
     hashes = extend(fingerprints(keys).astype(np.uint64), np.uint64(level))
-    stride = mix(hashes)
-    for _ in range(_HASHES):
-        yield hashes
-        hashes = hashes + stride
+    places = mix(hashes).astype("<u8", copy=False).view(np.uint8) & (_WORD_BITS - 1)
+    return scale(hashes, lines), places.reshape(-1, _LINE_WORDS)
