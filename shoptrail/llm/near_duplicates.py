@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.graph.identities import connected_components
 from shoptrail.llm import minhash
 from shoptrail.llm.blocks import as_lists, map_blocks
+from shoptrail.llm.components import merge_components
 from shoptrail.llm.frames import broadcast_if_small, keyed_rows, row_key, whole_text
 from shoptrail.operators.skew import lookup
 from shoptrail.sources.scratch import materialize
@@ -110,7 +110,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` that has a link, with the ``root`` of its component."""
+    """Each ``node`` that links lead to a smaller one, with the ``root`` of its component."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
     centres = materialize(centres.where("n > 1").drop("n"))
@@ -119,7 +119,7 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     texts = texts.join(broadcast_if_small(candidates), "key")[["node", "text"]]
     texts = materialize(texts.dropDuplicates(["node"]))
 
-    roots = connected_components(_confirm(members.where("node != centre"), texts, similarity))
+    roots = merge_components(_confirm(members.where("node != centre"), texts, similarity))
     rays = materialize(_with_root(members.where("node != centre"), roots))
     divided = rays.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("divided"))
     unfinished = lookup(rays, divided.where("divided"), "bucket", how="semi")[["node"]].distinct()
@@ -143,7 +143,7 @@ def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     others = others.join(broadcast_if_small(edges[["centre"]]), "centre", "semi")
     pairs = texts.join(broadcast_if_small(edges), "node").join(others, "centre")
     links = materialize(map_blocks(pairs, compare, "node long, centre long"))
-    return links.selectExpr("node AS source", "centre AS target", "1 AS weight")
+    return links.selectExpr("node AS source", "centre AS target")
 
 
 def _hashed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -203,10 +203,7 @@ def _finish(texts: DataFrame, roots: DataFrame, similarity: Similarity) -> DataF
             .where(f"{100 + percent} * ({flipped}) <= {100 - percent} * (size + its.size)")
         )
         edges = edges.selectExpr("greatest(node, centre) AS node", "least(node, centre) AS centre")
-        links = _confirm(edges, texts, similarity)
-        if not links.isEmpty():
-            known = roots.selectExpr("node AS source", "root AS target", "1 AS weight")
-            roots = connected_components(known.unionByName(links))
+        roots = merge_components(_confirm(edges, texts, similarity), known=roots)
         members = members.where(~is_centre).drop("root", "members", "bitmap")
         stars *= _STARS
 
