@@ -1,19 +1,19 @@
 """Sanitising texts: masking personal data, and the terms that would give it away.
 
 Patterns find the protected *entities*: email and IP addresses, card and phone numbers. Masking one
-is not enough if a nearby term, such as a surname, hardly occurs elsewhere. A term's *disclosure* is
+is not enough if another term, such as a surname, hardly occurs elsewhere. A term's *disclosure* is
 the share of an entity's information content that it carries in the corpus (Sanchez and Batet,
 2016): ``PMI(entity; term) / -log P(entity)``, which is 1 if the term never occurs without it.
+The two *meet* in every text that holds both, however far apart.
 """
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,13 +36,11 @@ class Policy:
         max_disclosure: A term that carries this share of an entity's information must go.
         min_texts: The different texts in which the two must meet. With 1, a name that occurs only
             once goes too; a higher number spares rare words that are there by chance.
-        window: They meet if the term is among this many before or after the entity.
         stem: A term is generalised to this many characters and a star, as postcodes often are.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 1
-    window: int = 20
     stem: int = 3
 
     def generalise(self, term: str) -> str:
@@ -54,7 +52,7 @@ class Policy:
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Mask each entity, and throughout its text the terms near it that disclose it.
+    """Mask each entity, and the terms that disclose it wherever they stand in a text with it.
 
     Such a term is generalised if its generalisation is safe by the same measure, and otherwise
     removed. Texts without an entity are neither changed nor shuffled, and a null text becomes
@@ -66,94 +64,136 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = id_and_text(documents)
     personal = materialize(_with_entities(texts))
-    mentions = materialize(_mentions(personal, policy))
-    disclosures = _disclosures(texts, mentions, policy)
+    contents = materialize(_contents(personal, policy))
+    # Entities with the same texts have the same disclosures, so one can stand for them all. A
+    # directory then costs the sum of its entities and terms, not their product.
+    entities = _entities(contents, policy).dropDuplicates(["texts_hash"])
+    # A pair cannot meet more often than the rarer of the two occurs.
+    at_most = _disclosure(F.least("with_entity", "with_term"))
+    meetings = materialize(
+        _meetings(texts, contents, entities, policy).where(at_most >= policy.max_disclosure)
+    )
+    disclosures = _disclosures(meetings, policy)
     disclosing = materialize(disclosures.where(F.col("disclosure") >= policy.max_disclosure))
     risky = materialize(
-        mentions.select("key", "entity", F.explode("terms").alias("term"))
-        .join(broadcast_if_small(disclosing), ["entity", "term"], "semi")
-        .groupBy("key")
+        meetings.join(broadcast_if_small(disclosing), ["entity", "term"], "semi")
+        .groupBy("digest")
         .agg(F.collect_set("term").alias("risky"))
     )
 
     def rewrite(row: dict) -> Iterable[dict]:
         text, spans = _rewrite(row["text"], set(row["risky"] or ()), policy)
-        yield {"doc_id": row["key"]["doc_id"], "text": text, "spans": spans}
+        yield {"doc_id": row["doc_id"], "text": text, "spans": spans}
 
     def pass_on(row: dict) -> Iterable[dict]:
         return [] if find_entities(row["text"]) else [{**row, "spans": []}]
 
     schema = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>"
-    rewritten = _flat_map(personal.join(broadcast_if_small(risky), "key", "left"), rewrite, schema)
-    return rewritten.union(_flat_map(texts, pass_on, schema))
+    marked = personal.join(broadcast_if_small(risky), "digest", "left")
+    return _flat_map(marked, rewrite, schema).union(_flat_map(texts, pass_on, schema))
 
 
 def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``term`` that meets it in enough texts."""
     texts = id_and_text(documents)
-    return _disclosures(texts, materialize(_mentions(_with_entities(texts), policy)), policy)
+    contents = materialize(_contents(_with_entities(texts), policy))
+    return _disclosures(_meetings(texts, contents, _entities(contents, policy), policy), policy)
 
 
 def _with_entities(texts: DataFrame) -> DataFrame:
     def keep(row: dict) -> Iterable[dict]:
         return [row] if find_entities(row["text"]) else []
 
-    return _flat_map(texts, keep, "doc_id long, text string").select(row_key(), "text")
+    kept = _flat_map(texts, keep, "doc_id long, text string")
+    return kept.select(row_key(), "text").select("key.*", "text")
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each document and ``entity`` in it, with the ``terms`` that it meets there."""
+def _contents(personal: DataFrame, policy: Policy) -> DataFrame:
+    """Each different text's ``digest``, its number of ``copies``, ``entities`` and ``terms``."""
 
     def find(row: dict) -> Iterable[dict]:
-        entities = find_entities(row["text"])
-        terms = _terms_between(row["text"], entities) if entities else []
-        starts = [term.start() for term in terms]
-        met: dict[str, set[str]] = {}
-        for span in entities:
-            place = bisect_left(starts, span.start)
-            near = terms[max(0, place - policy.window) : place + policy.window]
-            met.setdefault(span.entity(row["text"]), set()).update(term[0] for term in near)
-        for entity, near in met.items():
-            yield {"key": row["key"], "entity": entity, "terms": policy.with_generalisations(near)}
-
-    schema = "key struct<doc_id: long, digest: binary>, entity string, terms array<string>"
-    return _flat_map(texts, find, schema)
-
-
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+        spans = find_entities(row["text"])
+        yield {
+            "digest": row["digest"],
+            "entities": {span.entity(row["text"]) for span in spans},
+            "terms": _distinct_terms(row["text"], spans, policy),
+        }
+
+    found = _flat_map(personal, find, "digest binary, entities array<string>, terms array<string>")
+    return found.groupBy("digest").agg(
+        F.count("*").alias("copies"),
+        F.first("entities").alias("entities"),
+        F.first("terms").alias("terms"),
+    )
+
+
+def _mentions(contents: DataFrame) -> DataFrame:
+    return contents.select("digest", "copies", F.explode("entities").alias("entity"))
+
+
+def _entities(contents: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` in enough texts, the documents ``with_entity`` and a hash of their texts."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2))
+    return (
+        _mentions(contents)
+        .groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("texts"),
+            F.array(*hashes).alias("texts_hash"),
+        )
+        .where(F.col("texts") >= policy.min_texts)
+    )
+
+
+def _meetings(
+    texts: DataFrame, contents: DataFrame, entities: DataFrame, policy: Policy
+) -> DataFrame:
+    """A row for each ``entity`` and ``term`` of each different text, with their document counts."""
+
     def count_terms(block: pa.RecordBatch) -> pa.RecordBatch:
         counts = Counter()
         for text in block["text"].to_pylist():
-            counts.update(policy.with_generalisations(_TERM.findall(text)))
+            counts.update(_distinct_terms(text, find_entities(text), policy))
         terms, numbers = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
         return pa.record_batch({"term": terms, "n": numbers})
 
-    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    # Copies of a text are merged, and entities counted, before there is a row for each term.
-    in_texts = mentions.groupBy("key.digest", "entity").agg(
-        F.count("*").alias("copies"), F.first("terms").alias("terms")
-    )
-    meetings = materialize(
-        lookup(in_texts, with_entity, "entity")
-        .withColumn("term", F.explode("terms"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
+    in_texts = contents.select("digest", F.explode("terms").alias("term"))
     with_term = materialize(
         map_blocks(texts[["text"]], count_terms, "term string, n long", _COUNTING_BLOCK_BYTES)
-        .join(broadcast_if_small(materialize(meetings[["term"]].distinct())), "term", "semi")
+        .join(broadcast_if_small(materialize(in_texts[["term"]].distinct())), "term", "semi")
         .groupBy("term")
         .agg(F.sum("n").alias("with_term"))
     )
-    # One more document is assumed, so that an entity in all of them still has information.
-    information = F.log((texts.count() + 1) / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-    return meetings.join(broadcast_if_small(with_term), "term").select(
-        "entity", "term", (mutual / information).alias("disclosure")
+    mentions = lookup(_mentions(contents), entities[["entity", "with_entity"]], "entity")
+    return (
+        in_texts.join(broadcast_if_small(with_term), "term")
+        .join(broadcast_if_small(materialize(mentions)), "digest")
+        .withColumn("documents", F.lit(texts.count()).cast("long"))
+    )
+
+
+def _disclosures(meetings: DataFrame, policy: Policy) -> DataFrame:
+    return (
+        meetings.groupBy("entity", "term", "with_entity", "with_term", "documents")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+        .select("entity", "term", _disclosure(F.col("with_both")).alias("disclosure"))
     )
 
 
+def _disclosure(with_both: Column) -> Column:
+    # One more document is assumed, so that an entity in all of them still has information.
+    information = F.log((F.col("documents") + 1) / F.col("with_entity"))
+    return (information + F.log(with_both / F.col("with_term"))) / information
+
+
+def _distinct_terms(text: str, entities: list[Span], policy: Policy) -> set[str]:
+    """The terms of a whole text, and what masking leaves of those that run into an entity."""
+    left = [term[0] for term in _terms_between(text, entities)] if entities else []
+    return policy.with_generalisations(_TERM.findall(text) + left)
+
+
 def _terms_between(text: str, entities: list[Span]) -> list[re.Match]:
     terms, start = [], 0
     for span in entities:

@@ -8,10 +8,10 @@ from hashlib import sha256
 
 import pytest
 
-from shoptrail.llm import queries
+from shoptrail.llm import frames, queries
 from shoptrail.llm.entities import KINDS, find_entities
 from shoptrail.llm.personal_data import Policy, sanitise, term_disclosures
-from tests.llm.corpora import ODD_ROWS, documents_of, stored_rows
+from tests.llm.corpora import ODD_ROWS, documents_of, prose, stored_rows
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -44,6 +44,38 @@ def plain_spans(text):
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def plain_term_spans(texts):
+    """The terms to sanitise in each text, from a count of every pair of an entity and a term."""
+
+    def general(term):
+        return term[:3] + "*" if len(term) > 3 else term
+
+    def discloses(entity, term):
+        total = len(texts) + 1
+        mutual = math.log(total * with_both[entity, term] / with_entity[entity] / with_term[term])
+        return mutual / math.log(total / with_entity[entity]) >= 0.9
+
+    with_entity, with_term, with_both, parsed = Counter(), Counter(), Counter(), []
+    for text in texts:
+        masked, entities = text, {span.entity(text) for span in find_entities(text)}
+        for _, start, end in find_entities(text):
+            masked = masked[:start] + " " * (end - start) + masked[end:]
+        terms = {term.lower() for term in re.findall(r"[^\W_]+", f"{text} {masked}")}
+        terms |= set(map(general, terms))
+        with_entity.update(entities)
+        with_term.update(terms)
+        with_both.update((entity, term) for entity in entities for term in terms)
+        parsed.append((masked, entities))
+    for masked, entities in parsed:
+        spans = []
+        for match in re.finditer(r"[^\W_]+", masked):
+            term = match[0].lower()
+            if any(discloses(entity, term) for entity in entities):
+                unsafe = any(discloses(entity, general(term)) for entity in entities)
+                spans.append(("removed" if unsafe else "generalised", *match.span()))
+        yield spans
+
+
 def test_the_detectors_match_the_plain_patterns():
     rng = random.Random(1)
     parts = [*"a_@@....  -+()😀٣\n", "1", "0", "255", "256", "0042", "4111", "1.2", "b.c", "+49"]
@@ -80,6 +112,39 @@ def test_disclosure_is_the_share_of_the_information_content(spark):
     assert disclosure["tho*"] == pytest.approx(math.log(62 / 59) / math.log(62 / 2))
 
 
+def test_terms_disclose_an_entity_from_any_distance(spark):
+    body = " today" * 200
+    letters = [
+        (0, f"Thornby Qux{body} t@example.org"),
+        (1, f"Thornby{body} Qux t@example.org"),
+        (2, f"t@example.org{body} Qux Thornby"),
+    ]
+    documents = documents_of(spark, [*letters, *CORPUS[3:]])
+    assert [row.text for row in sorted(sanitise(documents).collect())[:3]] == [
+        f"tho* [REMOVED]{body} [EMAIL]",
+        f"tho*{body} [REMOVED] [EMAIL]",
+        f"[EMAIL]{body} [REMOVED] tho*",
+    ]
+    disclosure = {row.term: row.disclosure for row in term_disclosures(documents).collect()}
+    assert disclosure["thornby"] == disclosure["qux"] == pytest.approx(1)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1])
+def test_sanitised_terms_are_those_of_a_count_of_all_pairs(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rng, texts = random.Random(1), [prose(n, 60) for n in range(300)]
+    for n in range(120):
+        owner = rng.choice([0, 0, 0, 1, 2, 3, 4])
+        name = f"name{owner}" if rng.random() < 0.9 else ""
+        ending = rng.choices([f"name{owner}@example.org", f"glued10.0.0.{owner}", ""], [8, 1, 1])[0]
+        texts[n] = f"{name} {texts[n]} {ending}"
+    directory = " ".join(f"member{n} m{n}@example.org" for n in range(50))
+    texts += [*texts[:10], directory, f"{directory} name1@example.org", "lone10.9.9.9"]
+    rows = sorted(sanitise(documents_of(spark, enumerate(texts))).collect())
+    found = [[span for span in row.spans if span.kind not in KINDS] for row in rows]
+    assert found == list(plain_term_spans(texts))
+
+
 def test_overlapping_entities_are_masked_once(spark):
     documents = documents_of(spark, [(1, "é +1 10.20.30.40 5 end")])
     row = sanitise(documents, Policy(min_texts=2)).first()
