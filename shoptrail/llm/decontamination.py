@@ -63,8 +63,8 @@ def contained_items(
 ) -> DataFrame:
     """All pairs of a document and an item of which it has at least ``percent`` of the shingles.
 
-    Words are lower-cased runs between white space. A text of fewer than ``shingle_words`` words is
-    one shingle, so such an item is found only in a document of just those words. Null and empty
+    Words are lower-cased runs between white space. An item of fewer than ``shingle_words`` words is
+    one shingle, and is found in every document that has those words in a row. Null and empty
     texts match nothing. Repeated rows count once, and null ids are ids like any other.
 
     Args:
@@ -75,12 +75,14 @@ def contained_items(
     """
     item = F.struct("item_id", F.xxhash64("text").alias("hash")).alias("item")
     item_shingles = materialize(
-        _shingles(benchmark.select(item, whole_text()), shingle_words).drop("length").distinct()
+        _shingles(benchmark.select(item, whole_text()), [shingle_words]).drop("length").distinct()
     )
+    widths = item_shingles.select(F.size(F.split("shingle", " "))).distinct().collect()
+    widths = sorted(width for (width,) in widths) or [shingle_words]
     index = materialize(_signatures(item_shingles, percent))
     texts = documents.select(row_key(), whole_text())
     candidates = materialize(
-        _shingles(texts, shingle_words)
+        _shingles(texts, widths)
         .where(_within_a_partition(index))
         .join(broadcast_if_small(index), "hash")
         .where(F.col("length") >= F.col("needed"))
@@ -88,7 +90,7 @@ def contained_items(
         .distinct()
     )
     suspects = texts.join(broadcast_if_small(candidates[["key"]]), "key", "semi")
-    present = _shingles(suspects, shingle_words).join(
+    present = _shingles(suspects, widths).join(
         broadcast_if_small(item_shingles[["hash"]]), "hash", "semi"
     )
     return (
@@ -101,17 +103,24 @@ def contained_items(
     )
 
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """A row for each ``shingle`` of a text, with its ``hash`` and the text's ``length`` in them."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0)
-    parts = [F.get("words", F.col("start") + offset) for offset in range(width)]
+def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """A row for each ``shingle`` of each width, its ``hash`` and the text's ``length`` in them.
+
+    Null parts are skipped, so the same words give the same shingle and hash at any width.
+    """
+    words, width = F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), 0), F.col("width")
+    parts = [
+        F.when(width > offset, F.get("words", F.col("start") + offset))
+        for offset in range(max(widths))
+    ]
     return (
         computed_once(texts, "words", words)
         .where(F.size("words") > 0)
+        .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("length", F.greatest(F.size("words") - width + 1, F.lit(1)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
         .withColumns({"hash": F.xxhash64(*parts), "shingle": F.concat_ws(" ", *parts)})
-        .drop("text", "words", "start")
+        .drop("text", "words", "width", "start")
     )
 
 

@@ -20,6 +20,13 @@ def _shingles(table: str, key: str, text: str) -> str:
         WHERE len(words) > 0))"""
 
 
+def _phrases(table: str, key: str) -> str:
+    """Each row's lower-cased ``words``, and as one ``phrase`` with a space around each."""
+    return rf"""(
+    SELECT {key}, regexp_extract_all(lower(text), '[^ \t-\r]+') AS words,
+        ' ' || array_to_string(words, ' ') || ' ' AS phrase FROM {table})"""
+
+
 EXACT_DUPLICATES = """SELECT doc_id, max(doc_id) OVER copies AS keep_id,
     count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
     sha256(coalesce(text, '')) AS text_sha256
@@ -42,7 +49,11 @@ BENCHMARK_LEAKS = f"""WITH found AS (
     SELECT doc_id, item_id, count(*) / items.size AS share
     FROM {_shingles("documents", "doc_id", "lower(text)")}
         JOIN {_shingles("benchmark", "item_id", "lower(text)")} items USING (shingle)
-    GROUP BY doc_id, item_id, items.size HAVING 100 * count(*) >= 80 * items.size)
+    GROUP BY doc_id, item_id, items.size HAVING 100 * count(*) >= 80 * items.size
+    UNION ALL SELECT doc_id, item_id, 1
+    FROM {_phrases("documents", "doc_id")} texts JOIN {_phrases("benchmark", "item_id")} items
+        ON len(texts.words) > len(items.words) AND contains(texts.phrase, items.phrase)
+    WHERE len(items.words) BETWEEN 1 AND 4)
 SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
     first(item_id ORDER BY share DESC, item_id) AS item_id, coalesce(max(share), 0) AS containment
 FROM documents LEFT JOIN found USING (doc_id) GROUP BY doc_id"""

@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import duckdb
 import pytest
 
-from shoptrail.llm import frames, queries
+from shoptrail.llm import frames, queries, queries_sql
 from shoptrail.llm.decontamination import drop_contaminated, flag_contaminated
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -28,7 +29,7 @@ def expected_flags(rows, items, percent=80):
     sets = [(item_id, shingles_of(text.lower())) for item_id, text in set(items) if text]
     result = Counter()
     for doc_id, text in rows:
-        own = shingles_of((text or "").lower())
+        own = set().union(*(shingles_of((text or "").lower(), width) for width in range(1, 6)))
         found = sorted(
             (-len(own & item) / len(item), item_id)
             for item_id, item in sets
@@ -56,6 +57,26 @@ def test_edited_items_of_all_sizes_inside_long_documents(spark, monkeypatch, bro
     assert bag(flags) == expected_flags(rows, items)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1])
+def test_items_shorter_than_a_shingle_inside_longer_documents(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    items = list(enumerate(["Zebra", "two words", "just three words", "a b c d", prose(1, 20)]))
+    rows = [(-1, "zebras two or words a b c x d"), (-2, "words two"), (-3, None)]
+    for n, item in items:
+        spaced = item.upper().replace(" ", " \n")
+        texts = [item, f"{item} x", f"{prose(2, 40)} {item}", f"x {spaced} {item} {prose(3, 40)}"]
+        rows += enumerate(texts, 10 * n)
+    rows.append((99, " ".join(item for _, item in items)))
+    documents, benchmark = documents_of(spark, rows), benchmark_of(spark, items)
+    flags = bag(flag_contaminated(documents, benchmark))
+    assert flags == expected_flags(rows, items)
+    assert {row.doc_id for row in drop_contaminated(documents, benchmark).collect()} == {-1, -2, -3}
+    with duckdb.connect() as connection:
+        connection.register("documents", documents.toArrow())
+        connection.register("benchmark", benchmark.toArrow())
+        assert Counter(connection.sql(queries_sql.BENCHMARK_LEAKS).fetchall()) == flags
+
+
 def test_odd_rows_and_items(spark, odd_documents):
     ending = " ".join(prose(5, 30_000).split()[-12:])
     items = [(1, ending), (1, ending), (None, prose(6, 20)), (2, None), (3, ""), (4, "Word")]
