@@ -29,7 +29,8 @@ class Mixture:
     Attributes:
         weights: Each domain's share of the tokens, on any scale.
         size: The tokens of the mixture, as a multiple of the corpus's.
-        max_rate: The highest rate that a document may get.
+        max_rate: The highest rate that a document may get, by default without bound. Under a
+            bound, a rare domain may fall short of its share.
         tolerance: The fit ends when a step moves the totals by less than this share of the corpus.
         max_steps: It also ends after this many steps, each a pass over the posteriors.
         seed: Decides how rates are rounded to whole copies.
@@ -37,7 +38,7 @@ class Mixture:
 
     weights: Mapping[str, float]
     size: float = 1.0
-    max_rate: float = 8.0
+    max_rate: float = math.inf
     tolerance: float = 1e-5
     max_steps: int = 200
     seed: int = 0
@@ -74,8 +75,11 @@ def mix_documents(documents: DataFrame, examples: DataFrame, mixture: Mixture) -
     decided = _decide(documents, examples, mixture).select("key", "domain", "rate", "copies")
     drawn = broadcast_if_small(materialize(decided.where("copies > 0")))
     rows = keyed_rows(documents.drop("domain", "rate", "copy")).join(drawn, "key")
-    rows = rows.select("row.*", "domain", "rate", F.sequence(F.lit(1), "copies").alias("copy"))
-    return rows.withColumn("copy", F.explode("copy"))
+    rows = rows.select("row.*", "domain", "rate", F.col("copies").alias("copy"))
+    step = F.lit(1 << 16)  # Counting in two steps keeps the arrays small at any rate.
+    rows = rows.withColumn("copy", F.explode(F.sequence("copy", F.lit(1), -step)))
+    first = F.greatest(F.col("copy") - step + 1, F.lit(1))
+    return rows.withColumn("copy", F.explode(F.sequence(first, "copy")))
 
 
 def _decide(documents: DataFrame, examples: DataFrame, mixture: Mixture) -> DataFrame:

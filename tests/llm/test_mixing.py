@@ -45,6 +45,20 @@ def test_expected_tokens_meet_the_targets(corpus, examples):
     )
 
 
+def test_a_rare_domain_reaches_its_target(spark, examples):
+    shapes = [(0, 40)] + [(40, 0)] * 199
+    documents = documents_of(spark, [(n, text_of(n, *shapes[n % 200])) for n in range(1, 1000)])
+    rows = mixing_rates(documents, examples, Mixture({"small": 4, "capital": 1})).collect()
+    assert shares(rows, "capital") == pytest.approx(0.2, abs=0.001)
+    assert shares(rows, "small") == pytest.approx(0.8, abs=0.001)
+
+
+def test_every_copy_is_numbered_at_a_very_high_rate(spark, examples):
+    documents = documents_of(spark, [(1, text_of(1, 3, 0))])
+    mixed = mix_documents(documents, examples, Mixture({"small": 1}, size=70_000))
+    assert sorted(row["copy"] for row in mixed[["copy"]].collect()) == list(range(1, 70_001))
+
+
 def test_a_target_out_of_reach_drives_rates_to_their_bounds(corpus, examples):
     mixture = Mixture({"small": 0, "capital": 1}, max_rate=2)
     rates = dict(mixing_rates(corpus, examples, mixture).select("doc_id", "rate").collect())
