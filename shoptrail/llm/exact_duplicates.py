@@ -7,6 +7,9 @@ open-addressing table. Hashes only say where to look: the table compares whole t
 A *record* stands for ``size`` equal documents, of which it carries the one that stays. Its
 ``members`` are the records that were merged into it, or at first the documents' ids. Copies are
 merged before every spill, so a huge group climbs a tree of small merges and never fills a task.
+
+Where only the groups are wanted, a text whose hash no other text has cannot have a copy, so its
+record carries its digests in its place. All texts that may be equal are still compared whole.
 """
 
 from collections.abc import Iterator
@@ -23,11 +26,13 @@ from xxhash import xxh3_64_intdigest
 
 from shoptrail.llm.blocks import ROW_BYTES, as_lists, map_blocks, run_starts
 from shoptrail.llm.frames import broadcast_if_small, id_and_text, whole_text
+from shoptrail.operators.sieve import Sieve
 from shoptrail.session import shuffle_partitions
 from shoptrail.sources.scratch import materialize
 
 BUCKET_BYTES = 16 << 20
-_BUCKETS_PER_PARTITION = 32
+_BUCKETS_PER_PARTITION = 4
+_SHA256_DIGITS = 64
 
 
 def exact_duplicate_groups(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -45,11 +50,11 @@ def exact_duplicate_groups(documents: DataFrame, bucket_bytes: int = BUCKET_BYTE
     group = F.struct(
         F.col("doc_id").alias("keep_id"),
         F.col("size").alias("group_size"),
-        F.sha2("text", 256).alias("text_sha256"),
+        F.substring("text", 1, _SHA256_DIGITS).alias("text_sha256"),
     ).alias("group")
     member = F.explode("members").alias("record")
     below = []
-    for spilled, distinct in reversed(list(_levels(id_and_text(documents), bucket_bytes))):
+    for spilled, distinct in reversed(list(_levels(_abridged(documents), bucket_bytes))):
         finished = distinct.select(group, "members").select("group", member)
         known = reduce(DataFrame.unionByName, below, finished)
         below = [known.join(spilled[["record", "members"]], "record").select("group", member)]
@@ -83,6 +88,17 @@ def first_equal(texts: list[bytes]) -> np.ndarray:
     return firsts
 
 
+def _abridged(documents: DataFrame) -> DataFrame:
+    """Replace each text by its SHA-256 and its hash, followed by itself if it may have a copy.
+
+    Texts with the same hash all stay whole, so the results are equal exactly if the texts are.
+    """
+    hashed = id_and_text(documents).withColumn("hash", F.xxhash64("text"))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    text = F.concat_ws(" ", F.sha2("text", 256), "hash", F.when(F.col("repeats"), F.col("text")))
+    return Sieve(repeated, "hash").flagged(hashed, "repeats").select("doc_id", text.alias("text"))
+
+
 def _levels(documents: DataFrame, bucket_bytes: int) -> Iterator[tuple[DataFrame, DataFrame]]:
     """For each level: the records spilled, and the distinct texts of the buckets that fit."""
     records = documents.select(
@@ -96,7 +112,11 @@ def _levels(documents: DataFrame, bucket_bytes: int) -> Iterator[tuple[DataFrame
     merged = map_blocks(records, _merge_copies, schema, bucket_bytes)
     buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(documents.sparkSession)
     for level in count():
-        spilled = materialize(merged.withColumns(_placement(level, buckets)))
+        spilled = materialize(merged.withColumns(_placement(level)))
+        # With too few buckets all of them would overflow, and everything be spilled once more.
+        total = spilled.agg(F.sum("bytes")).first()[0] or 0
+        buckets = max(buckets, 4 * total // bucket_bytes)
+        spilled = spilled.withColumn("bucket", F.pmod("hash", F.lit(buckets))).drop("hash")
         too_large = materialize(
             spilled.groupBy("bucket")
             .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("records"))
@@ -116,11 +136,11 @@ def _levels(documents: DataFrame, bucket_bytes: int) -> Iterator[tuple[DataFrame
         merged, buckets = _merge_by(salted, schema, "bucket", "salt"), 4 * parts
 
 
-def _placement(level: int, buckets: int) -> dict[str, Column]:
+def _placement(level: int) -> dict[str, Column]:
     carried = F.octet_length(F.col("row").cast("string")).cast("long")
     return {
         "record": F.monotonically_increasing_id(),
-        "bucket": F.pmod(F.xxhash64(F.lit(level), whole_text()), F.lit(buckets)),
+        "hash": F.xxhash64(F.lit(level), whole_text()),
         "bytes": carried + F.octet_length(whole_text()) + ROW_BYTES,
     }
 

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from hashlib import sha256
+from unittest.mock import patch
 
 from shoptrail.llm import exact_duplicates, queries
 from shoptrail.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
@@ -36,6 +37,19 @@ def test_buckets_that_do_not_fit_are_partitioned_again(spark):
     assert bag(kept) == Counter((n, text) for text, n in {t: n for n, t in rows}.items())
 
 
+def test_a_larger_corpus_gets_more_buckets_instead_of_a_second_spill(spark):
+    documents = documents_of(spark, [(n, f"text {n}") for n in range(6000)])
+    assert len(list(exact_duplicates._levels(documents, 10_000))) == 1
+
+
+def test_only_texts_that_may_have_a_copy_are_spilled_and_those_whole(spark):
+    rows = [(n, prose(n % 48, 200)) for n in range(50)]
+    with patch.object(exact_duplicates, "_levels", wraps=exact_duplicates._levels) as levels:
+        assert bag(exact_duplicate_groups(documents_of(spark, rows))) == expected_groups(rows)
+    records = dict(levels.call_args.args[0].collect())
+    assert [n for n, text in rows if text in records[n]] == [0, 1, 48, 49]
+
+
 def test_odd_rows(odd_documents):
     assert bag(exact_duplicate_groups(odd_documents)) == expected_groups(ODD_ROWS)
     kept = drop_exact_duplicates(odd_documents)
