@@ -28,7 +28,7 @@ USER_PRODUCT_COUNTS = Table(
 
 
 def _load(store: Store, events: DataFrame) -> None:
-    store.write(USER_PRODUCT_COUNTS, count_user_products(events))
+    store.load(USER_PRODUCT_COUNTS, count_user_products(events))
 
 
 def _find_changes(store: Store, history: History, changed: DataFrame, updates: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """An event table, partitioned by day, that follows changing events.
 
 An update rewrites only the days that hold a row it replaces, which a correction may move to another
-day. Days that merely gain rows are appended to, and all others stay as they are.
+day. Days that merely gain rows are appended to, and all others stay as they are. Nearly all rows
+that stay in a rewritten day go from file to file, without a shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import utc_day
 from shoptrail.maintenance.deliveries import Follower, History
 from shoptrail.operators.changes import ADDED, REMOVED, signed_changes
+from shoptrail.operators.sieve import Sieve
 from shoptrail.sources.store import Store, Table
 from shoptrail.sources.tables import EVENTS_SCHEMA
 
@@ -17,7 +19,7 @@ EVENTS = Table("events", f"{EVENTS_SCHEMA}, batch_day date, event_day date", "ev
 
 
 def _load(store: Store, events: DataFrame) -> None:
-    store.write(EVENTS, events.withColumn("event_day", utc_day("received_at")))
+    store.load(EVENTS, events.withColumn("event_day", utc_day("received_at")))
 
 
 def _find_changes(store: Store, history: History, changed: DataFrame, updates: int) -> DataFrame:
@@ -27,9 +29,10 @@ def _find_changes(store: Store, history: History, changed: DataFrame, updates: i
 def _merge(store: Store, changes: DataFrame, rewrite: bool) -> None:
     replaced = changes.where(F.col("sign") == REMOVED)
     days = store.touched(EVENTS, replaced)
-    kept = store.read(EVENTS, days).join(replaced.select("seq"), "seq", "left_anti")
+    stored, sieve = store.read(EVENTS, days), Sieve(replaced, "seq")
+    kept = sieve.passing(stored).join(replaced.select("seq"), "seq", "left_anti")
     added = changes.where(F.col("sign") == ADDED).drop("sign")
-    store.write(EVENTS, kept.unionByName(added), replacing=days)
+    store.write(EVENTS, kept.unionByName(added), replacing=days, arranged=sieve.failing(stored))
 
 
 FOLLOWER = Follower(table=EVENTS, load=_load, find_changes=_find_changes, merge=_merge)

@@ -89,11 +89,13 @@ class Ledger:
         """What some changed events do to each table, by its name."""
         names = self.store.note("tables")
         history = self.history()
-        changed = materialize(changed) if len(names) > 1 else changed
-        return {
-            name: materialize(_FOLLOWERS[name].find_changes(self.store, history, changed, updates))
-            for name in names
-        }
+        changed = materialize(changed) if len(names) > 1 or EVENTS.name in names else changed
+        changes = {}
+        for name in names:
+            rows = _FOLLOWERS[name].find_changes(self.store, history, changed, updates)
+            # Those of the event table are the changed events themselves, which are stored already.
+            changes[name] = rows if name == EVENTS.name else materialize(rows)
+        return changes
 
     def write_changes(
         self, changes: dict[str, DataFrame], update: int = 1, rewrite: bool = False

@@ -21,6 +21,7 @@ from shoptrail.operators.enrich import with_owner
 from shoptrail.operators.filters import browsing, with_ids
 from shoptrail.operators.merge import summed
 from shoptrail.operators.paths import PATH_INPUT, VISITOR
+from shoptrail.operators.sieve import Sieve
 from shoptrail.operators.skew import lookup
 from shoptrail.sources.scratch import materialize, scratch_scope
 from shoptrail.sources.store import Store
@@ -41,7 +42,7 @@ def erase_users(ledger: Ledger, requests: DataFrame) -> None:
         def of_others(rows: DataFrame) -> DataFrame:
             return rows.join(users, "user_id", "left_anti")
 
-        erased = materialize(_owned_by(ledger.history().versions, users))
+        erased = _owned_by(ledger.history().versions, users)
         changes = ledger.find_changes(erased.withColumns({"since": F.lit(0), "until": F.lit(1)}))
         # A user's own counters go whole, since they may also count events that have expired.
         taken_back = changes.pop(USER_PRODUCT_COUNTS.name).drop("update")
@@ -50,9 +51,9 @@ def erase_users(ledger: Ledger, requests: DataFrame) -> None:
             USER_PRODUCT_COUNTS: summed(USER_PRODUCT_COUNTS, of_others(counts)),
             QUARANTINE: of_others(store.read(QUARANTINE)),
         }.items():
-            store.write(table, rows, replacing=store.partitions(table))
+            store.load(table, rows)
         ledger.write_changes(changes, rewrite=True)
-        store.write(DELETED, erased.withColumn("reason", F.lit(ERASED)))
+        store.write(DELETED, changes[EVENTS.name].withColumn("reason", F.lit(ERASED)))
         store.commit()
     _remove_replaced_files(store)
 
@@ -80,8 +81,10 @@ def expire_events(ledger: Ledger, cutoff: datetime) -> None:
 
 
 def _owned_by(events: DataFrame, users: DataFrame) -> DataFrame:
-    visitors = events.join(users, "user_id", "left_semi").select(*VISITOR).distinct()
-    theirs = materialize(lookup(events, visitors, *VISITOR, how="left_semi"))
+    signed_in = Sieve(users, "user_id").passing(events).join(users, "user_id", "left_semi")
+    visitors = materialize(signed_in.select(*VISITOR).distinct())
+    likely = Sieve(visitors, *VISITOR).passing(events)
+    theirs = materialize(lookup(likely, visitors, *VISITOR, how="left_semi"))
     return with_owner(theirs).join(users.toDF("owner"), "owner", "left_semi").drop("owner")
 
 
