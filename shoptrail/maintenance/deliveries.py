@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.sieve import Sieve
 from shoptrail.sources.store import Store, Table
 
 
@@ -61,7 +62,8 @@ class Deliveries:
 
     def brought(self, days: Sequence[str]) -> DataFrame:
         """The rows of some consecutive deliveries, without copies."""
-        return self._delivered.where(F.col("batch_day").between(days[0], days[-1])).distinct()
+        # Later steps go by seq too, and share this shuffle.
+        return self._of_days(days).repartition("seq").distinct()
 
     def history(self, applied: Sequence[str]) -> History:
         """The events after the first so many deliveries, as the inputs record them."""
@@ -81,14 +83,19 @@ class Deliveries:
         Files of the history that lie outside the deliveries' span of ``seq`` are skipped.
         """
         ends = [end for day in days for end in self._spans[day]]
-        outdated = history.versions.where(F.col("seq").between(min(ends), max(ends))).join(
-            brought.select("seq").distinct(), "seq", "left_semi"
-        )
+        in_span = history.versions.where(F.col("seq").between(min(ends), max(ends)))
+        sieve = Sieve(self._of_days(days), "seq")
         update = F.array_position(F.lit(list(days)).cast("array<date>"), F.col("batch_day"))
-        in_order = Window.partitionBy("seq").orderBy("batch_day")
-        return (
-            outdated.unionByName(brought)
-            .withColumn("since", F.coalesce(update.cast("int"), F.lit(0)))
-            .withColumn("until", F.lead("since").over(in_order))
-            .where(~F.col("until").eqNullSafe(0))
+        brought = brought.withColumn("since", update.cast("int"))
+        following = F.lead("since").over(Window.partitionBy("seq").orderBy("batch_day"))
+        outdated = (
+            sieve.passing(in_span)
+            .withColumn("since", F.lit(0))
+            .join(brought.groupBy("seq").agg(F.min("since").alias("until")), "seq")
+            .withColumn("until", F.coalesce(following, "until"))
+            .where(F.col("until") > 0)
         )
+        return outdated.unionByName(brought.withColumn("until", following))
+
+    def _of_days(self, days: Sequence[str]) -> DataFrame:
+        return self._delivered.where(F.col("batch_day").between(days[0], days[-1]))

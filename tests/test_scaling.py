@@ -70,3 +70,16 @@ def test_a_sieve_passes_its_keys_even_null_and_stops_others(spark):
     low = sieve.Sieve(rows.where("key IS NULL OR key = '1'"), "key")
     assert set(tuples(low.passing(rows))) == {(None,), ("1",)}
     assert low.failing(rows).count() == 998
+
+
+def test_a_correction_does_not_shuffle_the_other_events_of_its_day(spark, quiet_shop):
+    with rows_given(Store, "write", 2) as shuffled:
+        assert_right(spark, "event_table_upsert", quiet_shop)
+    assert sum(shuffled) == 1
+
+
+def test_a_first_load_that_mixes_many_days_is_shuffled_by_day(spark, tmp_path):
+    shop = write_shop(tmp_path, shop_events=[event(n, minute=24 * 60 * n) for n in range(50)])
+    with rows_given(Store, "write", 2) as shuffled:
+        assert_right(spark, "event_table_upsert", shop)
+    assert shuffled == [50]
