@@ -74,7 +74,8 @@ def expire_events(ledger: Ledger, cutoff: datetime) -> None:
         steps = browsing(events.where(is_old)).select(*PATH_INPUT)
         runs = _last_runs(steps.unionByName(store.read(EXPIRED_RUNS)))
         store.write(EXPIRED_RUNS, runs, replacing=store.partitions(EXPIRED_RUNS))
-        store.write(DELETED, events.where(is_old).withColumn("reason", F.lit(EXPIRED)))
+        expired = events.where(is_old).withColumn("reason", F.lit(EXPIRED))
+        store.write(DELETED, store.read(DELETED, ()), arranged=expired)
         store.write(EVENTS, events.where(~is_old), replacing=days)
         store.commit(expired_before=instant)
     _remove_replaced_files(store)

@@ -83,3 +83,9 @@ def test_a_first_load_that_mixes_many_days_is_shuffled_by_day(spark, tmp_path):
     with rows_given(Store, "write", 2) as shuffled:
         assert_right(spark, "event_table_upsert", shop)
     assert shuffled == [50]
+
+
+def test_expired_events_are_noted_without_a_shuffle(spark, quiet_shop):
+    with rows_given(Store, "write", 2) as shuffled:
+        assert_right(spark, "expire_old_events", quiet_shop)
+    assert max(shuffled) == 1
