@@ -1,5 +1,6 @@
 """What jobs shuffle follows what they change, and their tasks do not grow with the tables."""
 
+import re
 from contextlib import contextmanager
 from datetime import date
 from unittest.mock import patch
@@ -7,10 +8,13 @@ from unittest.mock import patch
 import pytest
 
 from shoptrail.operators import sieve
+from shoptrail.operators.skew import STRIDE_SETTING, TASK_ROWS_SETTING
 from shoptrail.plans.catalog import QUERIES
+from shoptrail.session import settings
 from shoptrail.sources.store import Store
 from tests.support.compare import assert_matches_sql, statement_for, tuples
 from tests.support.shops import CARTED, VIEWED, event, write_shop
+from tests.support.spark import plan_of, plans_written
 
 
 def visits(count):
@@ -89,3 +93,16 @@ def test_expired_events_are_noted_without_a_shuffle(spark, quiet_shop):
     with rows_given(Store, "write", 2) as shuffled:
         assert_right(spark, "expire_old_events", quiet_shop)
     assert max(shuffled) == 1
+
+
+def assert_tasks_follow_rows(spark, name, shop):
+    """The 400 events go to about 20 tasks of 20 rows, although the session has 4 partitions."""
+    with settings(spark, {STRIDE_SETTING: 1, TASK_ROWS_SETTING: 20}), plans_written() as plans:
+        plans.append(plan_of(assert_right(spark, name, shop)))
+    tasks = re.findall(r"hashpartitioning\(anonymous_id.* (\d+)\), REPARTITION", "".join(plans))
+    assert tasks and all(16 <= int(count) <= 25 for count in tasks)
+    return plans
+
+
+def test_subpaths_are_found_in_tasks_of_bounded_size(spark, quiet_shop):
+    assert_tasks_follow_rows(spark, "frequent_subpaths", quiet_shop)
