@@ -106,3 +106,8 @@ def assert_tasks_follow_rows(spark, name, shop):
 
 def test_subpaths_are_found_in_tasks_of_bounded_size(spark, quiet_shop):
     assert_tasks_follow_rows(spark, "frequent_subpaths", quiet_shop)
+
+
+def test_cart_assists_are_credited_in_bounded_tasks_behind_one_shuffle(spark, quiet_shop):
+    (plan,) = assert_tasks_follow_rows(spark, "cart_assist_attribution", quiet_shop)
+    assert plan.partition("Initial Plan")[0].count("hashpartitioning(anonymous_id") == 1
