@@ -17,6 +17,7 @@ from shoptrail.operators.changes import (
 from shoptrail.operators.filters import browsing
 from shoptrail.operators.merge import merge_counts
 from shoptrail.operators.paths import PATH_INPUT, STEPS_TYPE, VISITOR, count_paths, find_paths
+from shoptrail.operators.sieve import Sieve
 from shoptrail.operators.skew import HotKeys, lookup, salted_join
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import Store, Table
@@ -40,18 +41,33 @@ EXPIRED_RUNS = Table("expired_runs", PATH_INPUT_SCHEMA)
 
 def frequency_changes(affected: DataFrame, updates: int = 1) -> DataFrame:
     """Per ``update`` and ``steps``, the gain or loss in ``frequency`` among affected events."""
+    # Summed side by side, so that the steps are shuffled once and not for each update.
+    gains = (
+        F.struct(
+            F.lit(update).alias("update"),
+            F.sum(F.when(F.col("update") == update, F.col("sign"))).alias("frequency"),
+        )
+        for update in range(1, updates + 1)
+    )
     return (
         changed_paths(affected, updates)
-        .groupBy("update", "steps")
-        .agg(F.sum("sign").alias("frequency"))
+        .groupBy("steps")
+        .agg(F.array(*gains).alias("gains"))
+        .select("steps", F.inline("gains"))
         .where(F.col("frequency") != 0)
     )
 
 
 def timelines_of(store: Store, history: History, visitors: DataFrame, hot: HotKeys) -> DataFrame:
     """The events that the paths of ``visitors`` are made of, with the visitors' own columns."""
-    events = history.current(salted_join(browsing(history.versions), visitors, hot))
-    expired = salted_join(store.read(EXPIRED_RUNS), visitors, hot)
+    return salted_join(_sifted_timelines(store, history, visitors), visitors, hot)
+
+
+def _sifted_timelines(store: Store, history: History, visitors: DataFrame) -> DataFrame:
+    """The whole timelines of ``visitors``, and of the few others that pass their sieve."""
+    sieve = Sieve(visitors, *VISITOR)
+    events = history.current(sieve.passing(browsing(history.versions)))
+    expired = sieve.passing(store.read(EXPIRED_RUNS))
     return events.select(*expired.columns).unionByName(expired)
 
 
@@ -60,19 +76,16 @@ def _counted(store: Store, events: DataFrame) -> DataFrame:
 
 
 def _load(store: Store, events: DataFrame) -> None:
-    store.write(PATH_COUNTS, count_paths(find_paths(_counted(store, events))))
+    store.load(PATH_COUNTS, count_paths(find_paths(_counted(store, events))))
 
 
 def _find_changes(store: Store, history: History, changed: DataFrame, updates: int) -> DataFrame:
     changed = materialize(_counted(store, changed).select(*PATH_INPUT, "since", "until"))
-
-    def among(events: DataFrame) -> DataFrame:
-        unchanged = events.select(*PATH_INPUT).join(changed.select("seq"), "seq", "left_anti")
-        return present_since(unchanged, 0).unionByName(changed)
-
-    timeline = stretch_timeline(among(history.current(browsing(history.versions))))
-    touched = timelines_of(store, history, changed.select(*VISITOR).distinct(), timeline.hot_keys)
-    return frequency_changes(materialize(affected_events(among(touched), timeline)), updates)
+    touched, sieve = _sifted_timelines(store, history, changed), Sieve(changed, "seq")
+    checked = sieve.passing(touched).join(changed.select("seq"), "seq", "left_anti")
+    events = present_since(sieve.failing(touched).unionByName(checked), 0).unionByName(changed)
+    affected = affected_events(events, stretch_timeline(events))
+    return frequency_changes(materialize(affected), updates)
 
 
 def _merge(store: Store, changes: DataFrame, rewrite: bool) -> None:

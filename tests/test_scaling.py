@@ -111,3 +111,11 @@ def test_subpaths_are_found_in_tasks_of_bounded_size(spark, quiet_shop):
 def test_cart_assists_are_credited_in_bounded_tasks_behind_one_shuffle(spark, quiet_shop):
     (plan,) = assert_tasks_follow_rows(spark, "cart_assist_attribution", quiet_shop)
     assert plan.partition("Initial Plan")[0].count("hashpartitioning(anonymous_id") == 1
+
+
+def test_a_delivery_sifts_the_history_before_any_shuffle(spark, quiet_shop):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), plans_written() as plans:
+        assert_right(spark, "path_frequency_refresh", quiet_shop)
+    (search,) = (plan for plan in plans if "change_before" in plan)
+    assert re.search(r"BroadcastHashJoin .*anonymous_id.* LeftSemi", search)
+    assert not re.search(r"SortMergeJoin .*anonymous_id", search)
