@@ -4,26 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.filters import with_time
-from shoptrail.operators.skew import join_null_safe
+from shoptrail.operators.skew import HotKeys, join_null_safe, partitioned
 from shoptrail.sources.tables import EVENT_COLUMNS
 
 _CONTENT = [name for name in EVENT_COLUMNS if name != "seq"]
+_GROUP = [*_CONTENT, "untimed"]
 
 
 def drop_copies(events: DataFrame) -> DataFrame:
     """Keep the first of each group of events that agree in all but ``seq``, with its ``copies``.
 
     Null equals null and differs from empty. An event without a time is never a copy, since nothing
-    tells it from a true repeat. Groups shrink to one row per task before the shuffle.
+    tells it from a true repeat.
+
+    Only floods of one event shrink to a row per task before the shuffle. Most events have no copy,
+    so grouping them there would hold a whole input split in memory and save nothing.
     """
-    untimed = F.when(F.isnull("received_at"), F.col("seq"))
-    return (
-        events.groupBy(*_CONTENT, untimed)
-        .agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
-        .select(*EVENT_COLUMNS, "copies")
-    )
+    events = events.withColumn("untimed", F.when(F.isnull("received_at"), F.col("seq")))
+    digest = F.xxhash64(*_GROUP)
+    floods = HotKeys.sample(events.select("seq", digest.alias("digest")), ["digest"])
+    in_flood = digest.isin(floods.values("digest"))
+    kept = _first_of_groups(partitioned(events.where(~in_flood), floods.tasks, *_GROUP))
+    return kept.unionByName(_first_of_groups(events.where(in_flood))) if floods else kept
 
 
 def drop_known(events: DataFrame, known: DataFrame) -> DataFrame:
     """Remove the events that are copies of ``known`` ones. Neither side should hold copies."""
     return join_null_safe(events, with_time(known).select(*_CONTENT), _CONTENT, "left_anti")
+
+
+def _first_of_groups(events: DataFrame) -> DataFrame:
+    return (
+        events.groupBy(*_GROUP)
+        .agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
+        .select(*EVENT_COLUMNS, "copies")
+    )

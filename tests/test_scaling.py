@@ -119,3 +119,16 @@ def test_a_delivery_sifts_the_history_before_any_shuffle(spark, quiet_shop):
     (search,) = (plan for plan in plans if "change_before" in plan)
     assert re.search(r"BroadcastHashJoin .*anonymous_id.* LeftSemi", search)
     assert not re.search(r"SortMergeJoin .*anonymous_id", search)
+
+
+def test_resends_are_grouped_only_in_tasks_of_bounded_size(spark, quiet_shop):
+    writing = assert_tasks_follow_rows(spark, "drop_resent_events", quiet_shop)[0]
+    assert "Aggregate" not in writing.partition("Exchange")[2]
+
+
+def test_a_flood_of_one_event_shrinks_before_the_shuffle(spark, tmp_path, sliced):
+    flood = [event(seq, minute=0) for seq in range(100, 200)]
+    shop = write_shop(tmp_path, shop_events=visits(10) + flood)
+    with plans_written() as plans:
+        assert_right(spark, "drop_resent_events", shop)
+    assert "partial_count" in plans[0].rpartition("Exchange")[2]
