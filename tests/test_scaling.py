@@ -132,3 +132,10 @@ def test_a_flood_of_one_event_shrinks_before_the_shuffle(spark, tmp_path, sliced
     with plans_written() as plans:
         assert_right(spark, "drop_resent_events", shop)
     assert "partial_count" in plans[0].rpartition("Exchange")[2]
+
+
+def test_streamed_resends_are_grouped_only_in_tasks_of_bounded_size(spark, quiet_shop):
+    with settings(spark, {STRIDE_SETTING: 1, TASK_ROWS_SETTING: 20}), plans_written() as plans:
+        assert QUERIES["stream_drop_resent_events"](spark, quiet_shop).count() == 300
+    _, shuffle, below = plans[0].partition("REPARTITION_BY_NUM")
+    assert shuffle and "Aggregate" not in below
