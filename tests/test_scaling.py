@@ -139,3 +139,7 @@ def test_streamed_resends_are_grouped_only_in_tasks_of_bounded_size(spark, quiet
         assert QUERIES["stream_drop_resent_events"](spark, quiet_shop).count() == 300
     _, shuffle, below = plans[0].partition("REPARTITION_BY_NUM")
     assert shuffle and "Aggregate" not in below
+
+
+def test_comparisons_are_found_in_tasks_of_bounded_size(spark, quiet_shop):
+    assert_tasks_follow_rows(spark, "compared_products", quiet_shop)
