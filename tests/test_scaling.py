@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
+from shoptrail.maintenance import path_counts
 from shoptrail.operators import sieve
 from shoptrail.operators.skew import STRIDE_SETTING, TASK_ROWS_SETTING
 from shoptrail.plans.catalog import QUERIES
@@ -143,3 +144,9 @@ def test_streamed_resends_are_grouped_only_in_tasks_of_bounded_size(spark, quiet
 
 def test_comparisons_are_found_in_tasks_of_bounded_size(spark, quiet_shop):
     assert_tasks_follow_rows(spark, "compared_products", quiet_shop)
+
+
+def test_excluding_a_visitor_joins_only_their_events(spark, quiet_shop):
+    with rows_given(path_counts, "salted_join", 0) as joined:
+        assert_right(spark, "path_frequency_exclusions", quiet_shop)
+    assert max(joined) == 4
