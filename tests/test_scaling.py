@@ -150,3 +150,7 @@ def test_excluding_a_visitor_joins_only_their_events(spark, quiet_shop):
     with rows_given(path_counts, "salted_join", 0) as joined:
         assert_right(spark, "path_frequency_exclusions", quiet_shop)
     assert max(joined) == 4
+
+
+def test_co_views_are_paired_in_tasks_of_bounded_size(spark, quiet_shop):
+    assert_tasks_follow_rows(spark, "co_viewed_products", quiet_shop)
