@@ -24,10 +24,12 @@ def page_rank(graph: NavigationGraph, damping: float = 0.85, tolerance: float =
     put, which speeds convergence up. Products are numbered first, as numbers join faster than ids.
     """
     onward = F.when(F.col("source") != F.col("target"), F.col("steps"))
+    # Odd for a product with successors. A column for that would have the links shuffled twice.
+    number = 2 * F.monotonically_increasing_id() + F.isnotnull("outgoing").cast("long")
     products = materialize(
         graph.moves.groupBy(F.col("source").alias("product_id"))
         .agg(F.sum(onward).alias("outgoing"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", number)
     )
     shares = (
         graph.moves.where(onward.isNotNull())
@@ -36,11 +38,11 @@ def page_rank(graph: NavigationGraph, damping: float = 0.85, tolerance: float =
         .groupBy(F.col("source_node").alias("source"), F.col("node").alias("target"))
         .agg(F.sum(damping * F.col("steps") / F.col("outgoing")).alias("weight"))
     )
-    nodes = products.select("node", F.isnotnull("outgoing").alias("passes_on"))
+    nodes = products.select("node")
     links = _with_loops(shares, nodes)
 
     value = F.col("value")
-    spread = F.avg(value * F.when(F.col("passes_on"), 1 - damping).otherwise(1))
+    spread = F.avg(value * F.when(F.col("node") % 2 == 1, 1 - damping).otherwise(1))
     scores = nodes.withColumn("value", F.lit(1.0))
     total, base = scores.agg(F.sum(value), spread).first()
     count, error = total, inf

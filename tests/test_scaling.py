@@ -16,6 +16,7 @@ from shoptrail.sources.store import Store
 from tests.support.compare import assert_matches_sql, statement_for, tuples
 from tests.support.shops import CARTED, VIEWED, event, write_shop
 from tests.support.spark import plan_of, plans_written
+from tests.test_graphs import solved_page_rank
 
 
 def visits(count):
@@ -154,3 +155,10 @@ def test_excluding_a_visitor_joins_only_their_events(spark, quiet_shop):
 
 def test_co_views_are_paired_in_tasks_of_bounded_size(spark, quiet_shop):
     assert_tasks_follow_rows(spark, "co_viewed_products", quiet_shop)
+
+
+def test_all_steps_of_page_rank_read_the_links_alike_and_so_share_a_shuffle(spark, quiet_shop):
+    with plans_written() as plans:
+        scores = dict(tuples(QUERIES["product_rank"](spark, quiet_shop)))
+    assert scores == pytest.approx(dict(solved_page_rank(quiet_shop)), rel=1e-3)
+    assert len(set(re.findall(r"ReadSchema: struct<source:bigint.*", "".join(plans)))) == 1
