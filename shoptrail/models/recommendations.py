@@ -7,6 +7,9 @@ type that a user has engaged with has its say, in proportion to their interest i
 Each of those ranks the products that go with it. A user who knows n products and wants ``count``
 more reads each ranking down to place n + ``count``, which is sure to hold that many new ones. So
 users are never scored against the whole catalog.
+
+Those places far outnumber the events. They travel as *offers*: rows with a user's ``taste`` and a
+page of ``offered`` products with their chances, unpacked only in the task that scores the user.
 """
 
 from datetime import datetime
@@ -18,7 +21,7 @@ from shoptrail.functions.events import CART, ORDER, VIEW, is_kind, moment
 from shoptrail.operators.filters import with_ids
 from shoptrail.operators.measures import count_before, next_rows
 from shoptrail.operators.ranking import number_rows, top_per_group, with_share
-from shoptrail.operators.skew import lookup
+from shoptrail.operators.skew import HotKeys, lookup, partitioned, tasks_for
 from shoptrail.operators.timeline import Timeline, scan
 from shoptrail.sources.scratch import leaves_only_its_result, materialize
 
@@ -31,6 +34,9 @@ NEIGHBOUR_WEIGHT, TYPE_WEIGHT, POPULARITY_WEIGHT = 0.3, 0.4, 0.3
 # Scores are added as whole points, this many to 1, so that every run ranks near ties the same.
 _POINTS = 1e15
 
+# The places of a ranking that travel in one row.
+_PAGE = 64
+
 
 @leaves_only_its_result
 def recommend(events: DataFrame, cutoff: datetime, count: int = 10, distance: int = 3) -> DataFrame:
@@ -46,15 +52,14 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10, distance: in
         )
     )
     chances = _neighbour_chances(known).unionByName(_type_chances(products))
-    parts = _from_rankings(known, materialize(chances), count).unionByName(
-        _from_popularity(known, products, count)
-    )
-    scores = (
-        parts.groupBy("user_id", "product_id")
-        .agg((F.sum("points") / _POINTS).alias("score"))
-        .join(known, ["user_id", "product_id"], "left_anti")
-    )
-    ranked = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], count)
+    chances = materialize(chances)
+    wanted = materialize(_wanted_places(known, chances, count))
+    offers = _from_rankings(wanted, chances).unionByName(_from_popularity(known, products, count))
+    places = (wanted.agg(F.sum("places")).first()[0] or 0) + known.count()
+    scores = _new_scores(offers, known, tasks_for(events.sparkSession, places))
+    best_first = [F.desc("score"), "product_id"]
+    leaders = top_per_group(scores, ["user_id", "part"], best_first, count).drop("part", "rank")
+    ranked = top_per_group(leaders, ["user_id"], best_first, count)
     return ranked.select("user_id", "rank", "product_id", "score")
 
 
@@ -99,11 +104,8 @@ def _seed(name: str, is_type: bool) -> Column:
     return F.struct(F.col(name).alias("name"), F.lit(is_type).alias("is_type")).alias("seed")
 
 
-def _from_rankings(known: DataFrame, chances: DataFrame, count: int) -> DataFrame:
-    """Let each user ask the ranking of each of their products and types for its first places."""
-    chances = chances.withColumn("likeliest_first", -F.col("chance"))
-    timeline = Timeline(chances, ["seed"], ["likeliest_first", "product_id"], row_id="product_id")
-    rankings = timeline.unsliced(timeline.scan(chances, rank=count_before()))
+def _wanted_places(known: DataFrame, chances: DataFrame, count: int) -> DataFrame:
+    """How many ``places`` each user asks of the ranking of each of their products and types."""
     lengths = chances.groupBy("seed").agg(F.count("*").alias("length"))
     users = known.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("interest").alias("total"))
     seeds = F.explode(F.array(_seed("product_id", False), _seed("product_type", True)))
@@ -113,13 +115,27 @@ def _from_rankings(known: DataFrame, chances: DataFrame, count: int) -> DataFram
         .groupBy("user_id", "seed")
         .agg(F.sum("interest").alias("interest"))
     )
-    wanted = lookup(lookup(interests, users, "user_id"), lengths, "seed").select(
+    return lookup(lookup(interests, users, "user_id"), lengths, "seed").select(
         "user_id",
         "seed",
-        F.explode(F.sequence(F.lit(0), F.least("length", F.col("n") + count) - 1)).alias("rank"),
+        F.least("length", F.col("n") + count).alias("places"),
         (F.col("interest") / F.col("total")).alias("taste"),
     )
-    return _mix(wanted, rankings, ["seed", "rank"])
+
+
+def _from_rankings(wanted: DataFrame, chances: DataFrame) -> DataFrame:
+    """Offer each user the first places of the rankings that they ask."""
+    chances = chances.withColumn("likeliest_first", -F.col("chance"))
+    timeline = Timeline(chances, ["seed"], ["likeliest_first", "product_id"], row_id="product_id")
+    rankings = timeline.unsliced(timeline.scan(chances, rank=count_before()))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_id", "chance")))
+    pages = rankings.groupBy("seed", F.floor(F.col("rank") / _PAGE).alias("page")).agg(
+        F.transform(in_order, lambda place: place.dropFields("rank")).alias("offered")
+    )
+    numbers = F.sequence(F.lit(0), F.floor((F.col("places") - 1) / _PAGE))
+    left = F.least(F.col("places") - F.col("page") * _PAGE, F.lit(_PAGE)).cast("int")
+    asked = wanted.withColumn("page", F.explode(numbers)).withColumn("places", left)
+    return _mix(asked, pages, ["seed", "page"])
 
 
 def _from_popularity(known: DataFrame, products: DataFrame, count: int) -> DataFrame:
@@ -134,11 +150,41 @@ def _from_popularity(known: DataFrame, products: DataFrame, count: int) -> DataF
     ranks = F.explode(F.sequence(F.when(F.col("place") == 0, 1).otherwise(last), last))
     wanted = known.select("user_id", ranks.alias("rank"), F.lit(POPULARITY_WEIGHT).alias("taste"))
     chance = F.col("users") / products.select(F.sum("users")).scalar()
-    chances = ranked.select("rank", "product_id", chance.alias("chance"))
-    return _mix(wanted, chances, ["rank"])
+    chances = ranked.select("rank", _page_of_one(chance))
+    return _mix(wanted.withColumn("places", F.lit(1)), chances, ["rank"])
+
+
+def _page_of_one(chance: Column) -> Column:
+    return F.array(F.struct("product_id", chance.alias("chance"))).alias("offered")
 
 
 def _mix(tastes: DataFrame, chances: DataFrame, keys: list[str]) -> DataFrame:
-    """Score products by a user's ``taste`` for a key times the key's ``chance`` of the product."""
-    points = (F.col("taste") * F.col("chance") * _POINTS).cast("long").alias("points")
-    return lookup(tastes, chances, *keys).select("user_id", "product_id", points)
+    """Pair a user's ``taste`` for a key with the first ``places`` of the key's page."""
+    offered = F.slice("offered", 1, F.col("places")).alias("offered")
+    return lookup(tastes, chances, *keys).select("user_id", "taste", offered)
+
+
+def _new_scores(offers: DataFrame, known: DataFrame, tasks: int | None) -> DataFrame:
+    """Score the products that are new to a user by their tastes times their chances.
+
+    Known products join the offers without a chance, so one shuffle serves to sum and to exclude.
+    The offers to a hot user are split by product, and each ``part`` is scored on its own.
+    """
+    theirs = known.select("user_id", _page_of_one(F.lit(None).cast("double")))
+    offers = offers.unionByName(theirs, allowMissingColumns=True)
+    if hot := HotKeys.sample(known, ["user_id"]):
+        singly = F.transform("offered", lambda place: F.array(place))
+        pages = F.when(F.isnull("parts"), F.array("offered")).otherwise(singly)
+        part = F.pmod(F.xxhash64(F.get("offered", 0).product_id), "parts")
+        split = hot.attach(offers, parts=F.size("marks")).withColumn("offered", F.explode(pages))
+        offers = partitioned(split.withColumn("part", part), tasks, "user_id", "part")
+    else:
+        offers = partitioned(offers, tasks, "user_id").withColumn("part", F.lit(0))
+    points = (F.col("taste") * F.col("chance") * _POINTS).cast("long")
+    return (
+        offers.select("user_id", "part", "taste", F.inline("offered"))
+        .groupBy("user_id", "part", "product_id")
+        .agg((F.sum(points) / _POINTS).alias("score"), F.every(F.isnotnull("chance")).alias("new"))
+        .where("new")
+        .drop("new")
+    )

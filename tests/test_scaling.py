@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from shoptrail.maintenance import path_counts
+from shoptrail.models import recommendations
 from shoptrail.operators import sieve
 from shoptrail.operators.skew import STRIDE_SETTING, TASK_ROWS_SETTING
 from shoptrail.plans.catalog import QUERIES
@@ -162,3 +163,16 @@ def test_all_steps_of_page_rank_read_the_links_alike_and_so_share_a_shuffle(spar
         scores = dict(tuples(QUERIES["product_rank"](spark, quiet_shop)))
     assert scores == pytest.approx(dict(solved_page_rank(quiet_shop)), rel=1e-3)
     assert len(set(re.findall(r"ReadSchema: struct<source:bigint.*", "".join(plans)))) == 1
+
+
+def test_offers_travel_in_pages_and_give_the_same_however_they_are_cut(
+    spark, quiet_shop, monkeypatch, request
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), plans_written() as plans:
+        whole = sorted(tuples(QUERIES["user_recommendations"](spark, quiet_shop)))
+    assert not re.search(r"hashpartitioning\(user_id#\d+, product_id", plans[-1])
+    assert len(whole) == 1000
+
+    monkeypatch.setattr(recommendations, "_PAGE", 5)
+    request.getfixturevalue("sliced")
+    assert sorted(tuples(QUERIES["user_recommendations"](spark, quiet_shop))) == whole
