@@ -176,3 +176,7 @@ def test_offers_travel_in_pages_and_give_the_same_however_they_are_cut(
     monkeypatch.setattr(recommendations, "_PAGE", 5)
     request.getfixturevalue("sliced")
     assert sorted(tuples(QUERIES["user_recommendations"](spark, quiet_shop))) == whole
+
+
+def test_entries_and_exits_are_counted_in_tasks_of_bounded_size(spark, quiet_shop):
+    assert_tasks_follow_rows(spark, "product_entry_exit", quiet_shop)
