@@ -180,3 +180,7 @@ def test_offers_travel_in_pages_and_give_the_same_however_they_are_cut(
 
 def test_entries_and_exits_are_counted_in_tasks_of_bounded_size(spark, quiet_shop):
     assert_tasks_follow_rows(spark, "product_entry_exit", quiet_shop)
+
+
+def test_streamed_paths_are_finished_in_tasks_of_bounded_size(spark, quiet_shop):
+    assert_tasks_follow_rows(spark, "stream_finished_paths", quiet_shop)
