@@ -184,3 +184,7 @@ def test_entries_and_exits_are_counted_in_tasks_of_bounded_size(spark, quiet_sho
 
 def test_streamed_paths_are_finished_in_tasks_of_bounded_size(spark, quiet_shop):
     assert_tasks_follow_rows(spark, "stream_finished_paths", quiet_shop)
+
+
+def test_streamed_paths_are_counted_in_tasks_of_bounded_size(spark, quiet_shop):
+    assert_tasks_follow_rows(spark, "stream_path_frequency", quiet_shop)
