@@ -11,6 +11,7 @@ from shoptrail.maintenance import path_counts
 from shoptrail.models import recommendations
 from shoptrail.operators import sieve
 from shoptrail.operators.skew import STRIDE_SETTING, TASK_ROWS_SETTING
+from shoptrail.operators.timeline import Timeline
 from shoptrail.plans.catalog import QUERIES
 from shoptrail.session import settings
 from shoptrail.sources.store import Store
@@ -188,3 +189,13 @@ def test_streamed_paths_are_finished_in_tasks_of_bounded_size(spark, quiet_shop)
 
 def test_streamed_paths_are_counted_in_tasks_of_bounded_size(spark, quiet_shop):
     assert_tasks_follow_rows(spark, "stream_path_frequency", quiet_shop)
+
+
+@pytest.mark.parametrize("count", [10_000, 100_000])
+def test_the_slices_of_a_hot_visitor_do_not_grow_with_the_table(spark, count):
+    rows = spark.range(count).selectExpr("id AS seq", "if(id % 2 = 0, 0, id) AS anonymous_id")
+    with settings(spark, {STRIDE_SETTING: 16, TASK_ROWS_SETTING: 1000}):
+        timeline = Timeline(rows, ["anonymous_id"], ["seq"])
+        sizes = timeline.sliced(rows).groupBy(*timeline.partition).count()
+        largest, total = sizes.selectExpr("max(count)", "sum(count)").first()
+    assert largest < 250 and total == count
