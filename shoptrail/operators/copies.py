@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.filters import with_time
-from shoptrail.operators.skew import HotKeys, join_null_safe, partitioned
+from shoptrail.operators.skew import HotKeys, partitioned, tasks_for
 from shoptrail.sources.tables import EVENT_COLUMNS
 
 _CONTENT = [name for name in EVENT_COLUMNS if name != "seq"]
@@ -29,8 +29,19 @@ def drop_copies(events: DataFrame) -> DataFrame:
 
 
 def drop_known(events: DataFrame, known: DataFrame) -> DataFrame:
-    """Remove the events that are copies of ``known`` ones. Neither side should hold copies."""
-    return join_null_safe(events, with_time(known).select(*_CONTENT), _CONTENT, "left_anti")
+    """Remove the events that are copies of ``known`` ones. Neither side should hold copies.
+
+    Both are counted to size the tasks that compare them, so they should come straight from a table.
+    """
+    known_count = known.count()
+    if not known_count:
+        return events
+    # Inside a struct, null equals null.
+    content = F.struct(*_CONTENT)
+    known = with_time(known).select(content.alias("_known"))
+    if tasks := tasks_for(events.sparkSession, events.count() + known_count):
+        events, known = events.repartition(tasks, content), known.repartition(tasks, "_known")
+    return events.join(known, content == F.col("_known"), "left_anti")
 
 
 def _first_of_groups(events: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ import pytest
 from shoptrail.maintenance import path_counts
 from shoptrail.models import recommendations
 from shoptrail.operators import sieve
+from shoptrail.operators.copies import drop_known
 from shoptrail.operators.skew import STRIDE_SETTING, TASK_ROWS_SETTING
 from shoptrail.operators.timeline import Timeline
 from shoptrail.plans.catalog import QUERIES
 from shoptrail.session import settings
 from shoptrail.sources.store import Store
+from shoptrail.sources.tables import read_events
 from tests.support.compare import assert_matches_sql, statement_for, tuples
 from tests.support.shops import CARTED, VIEWED, event, write_shop
 from tests.support.spark import plan_of, plans_written
@@ -199,3 +201,16 @@ def test_the_slices_of_a_hot_visitor_do_not_grow_with_the_table(spark, count):
         sizes = timeline.sliced(rows).groupBy(*timeline.partition).count()
         largest, total = sizes.selectExpr("max(count)", "sum(count)").first()
     assert largest < 250 and total == count
+
+
+def test_a_backlog_is_compared_with_known_events_in_tasks_of_bounded_size(spark, tmp_path):
+    visitors = [None, *(f"v{n}" for n in range(198))]
+    sent = [event(seq, visitor=name, minute=0) for seq, name in enumerate(visitors)]
+    sent.append({**event(199), "received_at": None})
+    resent = [{**row, "seq": row["seq"] + 200} for row in sent]
+    shop = write_shop(tmp_path, shop_events=[*sent, *resent, event(400, visitor="", minute=0)])
+    events = read_events(spark, shop)
+    with settings(spark, {TASK_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        unseen = drop_known(events.where("seq >= 200"), events.where("seq < 200"))
+        assert re.findall(r"Exchange hashpartitioning.* (\d+)\), ", plan_of(unseen)) == ["21"] * 2
+        assert sorted(row.seq for row in unseen.collect()) == [399, 400]
