@@ -214,3 +214,16 @@ def test_a_backlog_is_compared_with_known_events_in_tasks_of_bounded_size(spark,
         unseen = drop_known(events.where("seq >= 200"), events.where("seq < 200"))
         assert re.findall(r"Exchange hashpartitioning.* (\d+)\), ", plan_of(unseen)) == ["21"] * 2
         assert sorted(row.seq for row in unseen.collect()) == [399, 400]
+
+
+@pytest.fixture(scope="module")
+def crawled_shop(tmp_path_factory):
+    """400 events that form one path, whose run of views has to be cut."""
+    views = [event(seq, VIEWED, f"p{seq // 10 + seq % 2}") for seq in range(399)]
+    folder = tmp_path_factory.mktemp("crawled_shop")
+    return write_shop(folder, shop_events=[*views, event(399, CARTED, "p1")])
+
+
+def test_the_slices_of_a_crawler_are_summed_up_in_tasks_of_bounded_size(spark, crawled_shop):
+    (plan,) = assert_tasks_follow_rows(spark, "compared_products", crawled_shop)
+    assert not re.search(r"hashpartitioning\(anonymous_id#\d+, _slice\w+#\w+, 4\)", plan)
