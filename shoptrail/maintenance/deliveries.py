@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.sieve import Sieve
+from shoptrail.operators.skew import partitioned, tasks_for
 from shoptrail.sources.store import Store, Table
 
 
@@ -56,14 +57,17 @@ class Deliveries:
     def __init__(self, events: DataFrame, delivered: DataFrame):
         self.first_load = events.withColumn("batch_day", F.lit(None).cast("date"))
         self._delivered = delivered
-        spans = delivered.groupBy(F.col("batch_day").cast("string")).agg(F.min("seq"), F.max("seq"))
-        self._spans = {day: (first, last) for day, first, last in spans.collect()}
+        by_day = delivered.groupBy(F.col("batch_day").cast("string"))
+        extents = by_day.agg(F.min("seq"), F.max("seq"), F.count("*")).collect()
+        self._spans = {day: (first, last) for day, first, last, _ in extents}
+        self._sizes = {day: size for day, _, _, size in extents}
         self.days = sorted(self._spans)
 
     def brought(self, days: Sequence[str]) -> DataFrame:
         """The rows of some consecutive deliveries, without copies."""
+        tasks = tasks_for(self._delivered.sparkSession, sum(self._sizes[day] for day in days))
         # Later steps go by seq too, and share this shuffle.
-        return self._of_days(days).repartition("seq").distinct()
+        return partitioned(self._of_days(days), tasks, "seq").distinct()
 
     def history(self, applied: Sequence[str]) -> History:
         """The events after the first so many deliveries, as the inputs record them."""

@@ -227,3 +227,16 @@ def crawled_shop(tmp_path_factory):
 def test_the_slices_of_a_crawler_are_summed_up_in_tasks_of_bounded_size(spark, crawled_shop):
     (plan,) = assert_tasks_follow_rows(spark, "compared_products", crawled_shop)
     assert not re.search(r"hashpartitioning\(anonymous_id#\d+, _slice\w+#\w+, 4\)", plan)
+
+
+def test_large_deliveries_are_matched_in_tasks_of_bounded_size(spark, tmp_path):
+    shop = write_shop(
+        tmp_path,
+        shop_events=visits(10),
+        shop_event_batches=[{**row, "batch_day": date(2025, 4, 1)} for row in visits(100)],
+        visitor_labels=[{"label_id": 0, "anonymous_id": "v1", "is_robot": True}],
+    )
+    small_tasks = {TASK_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, small_tasks), plans_written() as plans:
+        assert_right(spark, "path_frequency_exclusions", shop)
+    assert set(re.findall(r"hashpartitioning\(seq#\w+, (\d+)\), REPART", "".join(plans))) == {"20"}
