@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, VIEW, distinct_visitors, is_kind
 from shoptrail.operators.filters import browsing, product_browsing
 from shoptrail.operators.measures import next_row
+from shoptrail.operators.paths import path_timeline
 from shoptrail.operators.ranking import top_per_group, with_share
+from shoptrail.operators.skew import spread_over
 from shoptrail.operators.steps import (
     PATH_KEY,
     closing_cart,
@@ -16,6 +18,7 @@ from shoptrail.operators.steps import (
     path_steps,
     steps_looking_ahead,
 )
+from shoptrail.sources.scratch import materialize
 
 PATTERN_COLUMNS = ("product_1", "product_2", "product_3", "product_4")
 
@@ -127,8 +130,11 @@ def co_viewed(events: DataFrame, max_distance: int = 5, count: int = 10) -> Data
     """Each product's top partners, by the runs of views that show both within ``max_distance``.
 
     A view is paired only with the few that follow it, so the work is linear in a run's length.
+    The pairs of a large table are counted and ranked at once, in as many tasks as its events need.
     """
-    steps = steps_looking_ahead(product_browsing(events), max_distance)
+    events = product_browsing(events)
+    timeline = path_timeline(events)
+    steps = steps_looking_ahead(events, max_distance, timeline)
     nearby = steps.select(*PATH_KEY, "product_id", F.explode("ahead").alias("other"))
     pairs = (
         nearby.where(
@@ -142,6 +148,9 @@ def co_viewed(events: DataFrame, max_distance: int = 5, count: int = 10) -> Data
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
     partners = pairs.select(both_ways.alias("product_id", "other_product"), "runs")
     ranked = top_per_group(partners, ["product_id"], [F.desc("runs"), "other_product"], count)
+    if tasks := timeline.hot_keys.tasks:
+        with spread_over(events.sparkSession, tasks):
+            ranked = materialize(ranked)
     return ranked.select("product_id", "rank", "other_product", "runs")
 
 

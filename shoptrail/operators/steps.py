@@ -54,22 +54,26 @@ def closing_cart() -> Measure:
     return first_after(ending).then(cart_only)
 
 
-def path_steps(events: DataFrame, **measures: Measure) -> DataFrame:
+def path_steps(
+    events: DataFrame, timeline: Timeline | None = None, **measures: Measure
+) -> DataFrame:
     """The views and cart adds, each with its ``PATH_KEY`` and a column for each measure.
 
     A measure may look no further than the step's path and the event that ends it.
     """
-    timeline = path_timeline(events)
+    timeline = timeline or path_timeline(events)
     scanned = timeline.scan_stretches(events, segment=segment_number(), **measures)
     return _with_part(timeline, scanned).where(is_kind(VIEW, CART))
 
 
-def steps_looking_ahead(events: DataFrame, count: int, **measures: Measure) -> DataFrame:
+def steps_looking_ahead(
+    events: DataFrame, count: int, timeline: Timeline | None = None, **measures: Measure
+) -> DataFrame:
     """As :func:`path_steps`, with the path's next ``count`` steps or fewer in the array ``ahead``.
 
     Each of those has its ``kind`` and ``product_id``.
     """
-    steps = path_steps(events, ahead=next_rows(count, "kind", "product_id"), **measures)
+    steps = path_steps(events, timeline, ahead=next_rows(count, "kind", "product_id"), **measures)
     within_path = F.when(~is_kind(VIEW), 0)
     for index in range(count):
         kind = F.get("ahead", index).kind

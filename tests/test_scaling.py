@@ -240,3 +240,10 @@ def test_large_deliveries_are_matched_in_tasks_of_bounded_size(spark, tmp_path):
     with settings(spark, small_tasks), plans_written() as plans:
         assert_right(spark, "path_frequency_exclusions", shop)
     assert set(re.findall(r"hashpartitioning\(seq#\w+, (\d+)\), REPART", "".join(plans))) == {"20"}
+
+
+def test_pairs_shrink_first_and_are_counted_and_ranked_in_tasks_of_bounded_size(spark, quiet_shop):
+    plans = "".join(assert_tasks_follow_rows(spark, "co_viewed_products", quiet_shop))
+    assert re.findall(r"hashpartitioning\(product_.* (\d+)\), ENSURE", plans) == ["20", "20"]
+    assert re.search(r"WindowGroupLimit .*, 10, Partial", plans)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
