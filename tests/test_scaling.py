@@ -7,11 +7,12 @@ from unittest.mock import patch
 
 import pytest
 
+from shoptrail.analytics.navigation import entries_and_exits
 from shoptrail.maintenance import path_counts
 from shoptrail.models import recommendations
 from shoptrail.operators import sieve
 from shoptrail.operators.copies import drop_known
-from shoptrail.operators.skew import STRIDE_SETTING, TASK_ROWS_SETTING
+from shoptrail.operators.skew import STRIDE_SETTING, TASK_ROWS_SETTING, partitioned
 from shoptrail.operators.timeline import Timeline
 from shoptrail.plans.catalog import QUERIES
 from shoptrail.session import settings
@@ -247,3 +248,19 @@ def test_pairs_shrink_first_and_are_counted_and_ranked_in_tasks_of_bounded_size(
     assert re.findall(r"hashpartitioning\(product_.* (\d+)\), ENSURE", plans) == ["20", "20"]
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plans)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_entries_and_exits_of_a_busy_visitor_are_counted_in_small_slices(spark):
+    events = spark.range(100_000).selectExpr(
+        "id AS seq",
+        "string(id % 1) AS anonymous_id",
+        "timestamp_seconds(id) AS received_at",
+        "if(id % 2 = 0, 'view', 'other') AS kind",
+        "'p1' AS product_id",
+        "'Home' AS section",
+    )
+    watched = patch("shoptrail.operators.timeline.partitioned", wraps=partitioned)
+    with settings(spark, {STRIDE_SETTING: 16}), watched as shuffle:
+        assert tuples(entries_and_exits(events)) == [("p1", *[50_000] * 4, 0, 1.0)]
+    rows, _, *keys = shuffle.call_args.args
+    assert rows.groupBy(*keys).count().selectExpr("max(count)").first()[0] < 500
