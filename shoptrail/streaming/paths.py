@@ -11,6 +11,7 @@ from shoptrail.operators.changes import ADDED, REMOVED, changed_paths
 from shoptrail.operators.filters import browsing, with_time
 from shoptrail.operators.merge import merge_counts, read_counts, summed
 from shoptrail.operators.paths import PATH_INPUT, STEPS_TYPE
+from shoptrail.operators.skew import partitioned, tasks_for
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import Store, Table
 from shoptrail.streaming.job import Notes, StreamJob, advanced_clock
@@ -64,8 +65,10 @@ def path_publisher(timeout: timedelta = VISIT_TIMEOUT) -> StreamJob:
         candidates = ended_by(upheld.unionByName(changes.where(F.col("sign") == ADDED)), clock)
         # A withdrawn path was published if, and as, it had ended by the time of the last batch.
         revisions = candidates.unionByName(ended_by(withdrawn, store.note("clock")))
-        published = summed(FINISHED_PATHS, revisions.where(F.isnotnull("ending")))
-        merge_counts(store, FINISHED_PATHS, published)
+        # A path has few revisions, so summing before the shuffle would hold a split for nothing.
+        tasks = tasks_for(store.spark, changes.count() + waiting.count())
+        ended = partitioned(revisions.where(F.isnotnull("ending")), tasks, "first_seq")
+        merge_counts(store, FINISHED_PATHS, summed(FINISHED_PATHS, ended))
         store.write(
             WAITING_PATHS,
             candidates.where(F.isnull("ending")),

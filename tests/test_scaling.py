@@ -264,3 +264,10 @@ def test_entries_and_exits_of_a_busy_visitor_are_counted_in_small_slices(spark):
         assert tuples(entries_and_exits(events)) == [("p1", *[50_000] * 4, 0, 1.0)]
     rows, _, *keys = shuffle.call_args.args
     assert rows.groupBy(*keys).count().selectExpr("max(count)").first()[0] < 500
+
+
+def test_finished_paths_are_summed_only_in_tasks_of_bounded_size(spark, quiet_shop):
+    plans = assert_tasks_follow_rows(spark, "stream_finished_paths", quiet_shop)
+    (publishing,) = (plan for plan in plans if "hashpartitioning(end_day" in plan)
+    _, shuffle, below = publishing.partition(", 5), REPARTITION_BY_NUM")
+    assert shuffle and "Aggregate" not in below
