@@ -11,7 +11,7 @@ from shoptrail.operators.changes import ADDED, REMOVED, changed_paths
 from shoptrail.operators.filters import browsing, with_time
 from shoptrail.operators.merge import merge_counts, read_counts, summed
 from shoptrail.operators.paths import PATH_INPUT, STEPS_TYPE
-from shoptrail.operators.skew import partitioned, tasks_for
+from shoptrail.operators.skew import partitioned, spread_over, tasks_for
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.store import Store, Table
 from shoptrail.streaming.job import Notes, StreamJob, advanced_clock
@@ -29,8 +29,10 @@ def path_counter() -> StreamJob:
     """A job over events that keeps path frequencies. A run that is still open counts as a path."""
 
     def apply(events: DataFrame, store: Store) -> None:
-        changes = frequency_changes(absorb_events(events, store))
-        merge_counts(store, PATH_COUNTS, changes.drop("update"))
+        affected = absorb_events(events, store)
+        changes = frequency_changes(affected)
+        with spread_over(store.spark, tasks_for(store.spark, affected.count())):
+            merge_counts(store, PATH_COUNTS, changes.drop("update"))
 
     return StreamJob(
         name="path counts",

@@ -271,3 +271,8 @@ def test_finished_paths_are_summed_only_in_tasks_of_bounded_size(spark, quiet_sh
     (publishing,) = (plan for plan in plans if "hashpartitioning(end_day" in plan)
     _, shuffle, below = publishing.partition(", 5), REPARTITION_BY_NUM")
     assert shuffle and "Aggregate" not in below
+
+
+def test_streamed_frequencies_shrink_first_and_are_summed_in_bounded_tasks(spark, quiet_shop):
+    plans = "".join(assert_tasks_follow_rows(spark, "stream_path_frequency", quiet_shop))
+    assert re.findall(r"hashpartitioning\(steps.* (\d+)\), ENSURE", plans) == ["20"]
